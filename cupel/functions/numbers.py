@@ -4,29 +4,31 @@ Spark's own casts also accept Java spellings such as ``1d``, ``0x1p3`` and ``NaN
 faults, so the text has to look like a plain number before it is cast.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.text import strip
 from cupel.schema import EXACT_NUMBER
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_PADDING = r"\p{IsWhite_Space}*+"
+_INTEGER = rf"\A{_PADDING}([+-]?[0-9]++){_PADDING}\z"
+_NUMBER = rf"\A{_PADDING}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){_PADDING}\z"
 
 
 def number_text(text: Column) -> Column:
     """`text` without padding if it is a plain decimal number with an optional exponent, else empty text."""
-    return F.regexp_extract(strip(text), _NUMBER, 0)
+    return F.regexp_extract(text, _NUMBER, 1)
 
 
 def safe_long(text: Column) -> Column:
     """A signed 64-bit integer; null for fractions, overflow and other text."""
-    return F.regexp_extract(strip(text), _INTEGER, 0).try_cast("long")
+    return F.regexp_extract(text, _INTEGER, 1).try_cast("long")
 
 
 def safe_double(text: Column) -> Column:
     """A finite double; null for overflow and other text."""
-    return finite(number_text(text).try_cast("double"))
+    return strictly_between(number_text(text).try_cast("double"), -math.inf, math.inf)
 
 
 def safe_decimal(text: Column) -> Column:
@@ -38,7 +40,13 @@ def safe_decimal(text: Column) -> Column:
 
 def finite(value: Column) -> Column:
     """`value` with NaN and the infinities made null."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def strictly_between(value: Column, low: float, high: float) -> Column:
+    """`value` if it lies between the bounds, else null. Unlike a CASE, this evaluates a costly `value` only once."""
+    clamped = F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return F.nullif(F.nullif(clamped, F.lit(low)), F.lit(high))
 
 
 def exceeds(left: Column, left_factor: int, right: Column, right_factor: int) -> Column:

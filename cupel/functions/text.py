@@ -39,7 +39,9 @@ NULL_TOKENS = (
 
 def strip(text: Column) -> Column:
     """`text` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Nearly all values begin and end with visible ASCII, and two byte comparisons cost far less than trimming.
+    unpadded = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalized(text: Column) -> Column:

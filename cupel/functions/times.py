@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import number_text, safe_long
+from cupel.functions.numbers import number_text, safe_long, strictly_between
 from cupel.functions.text import strip
 
 MICROS_PER_SECOND = 1_000_000
@@ -99,7 +99,7 @@ def _floor_divide(value: Column, divisor: int) -> Column:
 
 
 def _instant(micros: Column) -> Column:
-    return F.timestamp_micros(F.when(micros.between(_FIRST_MICRO, _LAST_MICRO), micros))
+    return F.timestamp_micros(strictly_between(micros, _FIRST_MICRO - 1, _LAST_MICRO + 1))
 
 
 def _short_fraction(number: Column) -> Column:

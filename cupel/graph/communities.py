@@ -5,49 +5,52 @@ label propagation, it therefore does not let one address that everybody pays swa
 """
 
 import itertools
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.graph.links import OutgoingLinks, both_directions, outgoing, payment_links
+from cupel.graph.links import ENDS, OutgoingLinks, both_directions, hubs_of, number_nodes, outgoing, payment_links, relabel
 from cupel.operators.skew import find_hot_keys
 from cupel.reports.measures import mean_of_parts, row_count, score_parts, total_amount
 from cupel.schema import AMOUNT, SCORE
 from cupel.sources.scratch import Saved, Scratch, keep, scratch_space
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Split:
-    """Each node's `community`, and the modularity of that split."""
+    """Each `node` with its `community`, and the modularity of that split."""
 
-    nodes: Saved
+    members: DataFrame
+    node_count: int
     modularity: float
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def find_communities(links: Saved, min_gain: float = 0.005) -> Saved:
     """The `community` of each `address` in `links`, which count by their positive whole `weight` in either direction.
 
     Nodes move between communities while modularity grows by `min_gain` a sweep. Each community then becomes one node
     of a smaller graph, and the same is done there until that no longer helps.
     """
-    with scratch_space(links.sparkSession) as scratch:
-        graph = _saved_graph(both_directions(links), scratch)
+    with scratch_space(links.rows.sparkSession) as scratch:
+        addresses, numbered = number_nodes(links, scratch)
+        graph = _summed(both_directions(numbered), scratch)
         levels = [_improve(graph, scratch, min_gain)]
-        while graph.count:
-            graph = _saved_graph(_between_communities(graph, levels[-1].nodes.rows), scratch)
-            split = _improve(graph, scratch, min_gain)
-            gain = split.modularity - levels[-1].modularity
-            levels.append(split)
-            if gain < min_gain:
-                break
+        gain = levels[0].modularity
+        while gain >= min_gain:
+            graph = _summed(relabel(graph.rows, levels[-1].members, hubs_of(graph)), scratch)
+            levels.append(_improve(graph, scratch, min_gain))
+            gain = levels[-1].modularity - levels[-2].modularity
 
-        members = levels.pop().nodes.rows.select("address", "community")
+        members = levels.pop().members
         for level in reversed(levels):
-            large = find_hot_keys(level.nodes.rows, "community", at_most=level.nodes.count)
-            traced = large.join(level.nodes.rows.select("address", "community"), members.toDF("community", "final"), "community")
-            members = traced.select("address", F.col("final").alias("community"))
-        return keep(members).rows
+            large = find_hot_keys(level.members, "community", at_most=level.node_count)
+            traced = large.join(level.members, members.toDF("community", "final"), "community")
+            members = traced.selectExpr("node", "final AS community")
+        return keep(addresses.rows.join(members, "node").drop("node"))
 
 
 def trading_communities(silver: DataFrame) -> DataFrame:
@@ -56,98 +59,87 @@ def trading_communities(silver: DataFrame) -> DataFrame:
     Addresses are close if they pay each other often. `internal_amount` is the part of `total_amount` that stays in
     the community.
     """
-    pairs = payment_links(silver, AMOUNT, SCORE).groupBy("source", "target")
-    flows = keep(pairs.agg(row_count(), total_amount(), *score_parts()))
-    members = find_communities(flows.rows.select("source", "target", F.col("row_count").alias("weight")))
+    pairs = payment_links(silver, AMOUNT, SCORE).groupBy(*ENDS).agg(row_count(), total_amount(), *score_parts())
+    flows = keep(pairs.withColumnRenamed("row_count", "weight"))
+    members = find_communities(flows)
 
     sent = (
-        _between_communities(flows, members)
+        relabel(flows.rows, members.rows, hubs_of(flows))
         .groupBy(F.col("source").alias("community"))
         .agg(
-            F.sum("row_count").alias("row_count"),
+            F.sum("weight").alias("row_count"),
             F.sum("total_amount").alias("total_amount"),
             F.sum(F.when(F.col("source") == F.col("target"), F.col("total_amount"))).alias("internal_amount"),
             mean_of_parts().alias("average_risk_score"),
         )
     )
-    named = members.groupBy("community").agg(F.min("address").alias("community_id"), F.count("*").alias("community_size"))
+    named = members.rows.groupBy("community").agg(F.min("address").alias("community_id"), F.count("*").alias("community_size"))
     sums = {name: F.coalesce(name, F.lit(0)) for name in ("row_count", "total_amount", "internal_amount")}
     figures = named.join(sent, "community", "left").withColumns(sums)
-    return find_hot_keys(members, "community", at_most=2 * flows.count).join(members, figures, "community").drop("community")
-
-
-def _saved_graph(links: DataFrame, scratch: Scratch) -> Saved:
-    return scratch.save(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")), weight=F.sum("weight"))
+    large = find_hot_keys(members.rows, "community", at_most=members.count)
+    return large.join(members.rows, figures, "community").drop("community")
 
 
-def _between_communities(links: Saved, members: DataFrame) -> DataFrame:
-    """The links with each end replaced by its community."""
-    rows = links.rows
-    for end in ("source", "target"):
-        hubs = find_hot_keys(links.rows, end, at_most=links.count)
-        joined = hubs.join(rows, members.select(F.col("address").alias(end), "community"), end)
-        rows = joined.drop(end).withColumnRenamed("community", end)
-    return rows
+def _summed(links: DataFrame, scratch: Scratch) -> Saved:
+    return scratch.save(links.groupBy(*ENDS).agg(F.sum("weight").alias("weight")), weight=F.sum("weight"))
 
 
 def _improve(graph: Saved, scratch: Scratch, min_gain: float) -> _Split:
     """The best split that moving single nodes reaches, starting with each node on its own."""
-    degrees = graph.rows.groupBy(F.col("source").alias("address")).agg(F.sum("weight").alias("degree"))
-    nodes = degrees.withColumns({"community": F.col("address"), "community_degree": F.col("degree")})
+    degrees = graph.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    nodes = degrees.selectExpr("*", "node AS community", "degree AS community_degree")
     splits: list[_Split] = []
     with outgoing(graph) as links:
         for sweep in itertools.count():
             choices = _choices(links, nodes, graph.measures["weight"] or 1, sweep)
-            saved = scratch.save(choices, modularity=F.sum("modularity"), restless=F.count_if("restless"))
-            splits.append(_Split(saved, round(saved.measures["modularity"] or 0.0, 9)))
+            saved = scratch.save(choices, modularity=F.sum("modularity"), prospect=F.sum("prospect"))
+            modularity, prospect = (round(saved.measures[name] or 0.0, 9) for name in ("modularity", "prospect"))
+            log.info("%d nodes, sweep %d: modularity %.4f, moves promise %.4f", saved.count, sweep, modularity, prospect)
+            splits.append(_Split(saved.rows.select("node", "community"), saved.count, modularity))
             # Moves that are made at the same time can cancel out, so progress is judged over two sweeps.
-            stalled = len(splits) > 2 and splits[-1].modularity - splits[-3].modularity < 2 * min_gain
-            if stalled or not saved.measures["restless"]:
-                return max(splits, key=lambda split: split.modularity)
-            moved = saved.rows.select("address", "degree", F.col("next_community").alias("community"))
+            if prospect < min_gain or (sweep >= 2 and modularity - splits[-3].modularity < 2 * min_gain):
+                break
+            moved = saved.rows.selectExpr("node", "degree", "next_community AS community")
             totals = moved.groupBy("community").agg(F.sum("degree").alias("community_degree"))
             nodes = find_hot_keys(moved, "community", at_most=saved.count).join(moved, totals, "community")
+    return max(splits, key=lambda split: split.modularity)
 
 
 def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int, sweep: int) -> DataFrame:
-    """For each node: its part of the present modularity, whether any move would gain, and where it goes next.
+    """For each node: its part of the present modularity, what its best move would add, and where it goes next.
 
     Communities draw lots, and a sweep allows moves in only one direction of the lots, so two nodes never just swap
-    places. The following sweep allows the other direction.
+    places. The following sweep allows the other direction. The lots also settle equal gains.
     """
-    neighbours = links.leaving(nodes).select(
-        F.col("target").alias("address"),
-        "community",
-        "community_degree",
-        F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0).alias("ties"),
-        F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0).alias("loop"),
-    )
-    options = neighbours.groupBy("address", "community", "community_degree").agg(
-        F.sum("ties").alias("ties"), F.sum("loop").alias("loop")
+    is_loop = F.col("source") == F.col("target")
+    options = (
+        links.leaving(nodes)
+        .groupBy(F.col("target").alias("node"), "community", "community_degree")
+        .agg(F.sum(F.when(~is_loop, F.col("weight"))).alias("ties"), F.sum(F.when(is_loop, F.col("weight"))).alias("loop"))
     )
-    own = nodes.select("address", "degree", F.col("community").alias("home"), F.col("community_degree").alias("home_degree"))
+    own = nodes.selectExpr("node", "degree", "community AS home", "community_degree AS home_degree")
+
+    def lot(community: str) -> str:
+        return f"xxhash64({sweep // 2}, {community}) * {'-' if sweep % 2 else ''}1E-27"
 
-    is_home, share = F.col("community") == F.col("home"), F.col("degree") / total_weight
-    lots = [F.xxhash64(F.lit(sweep // 2), name) for name in ("community", "home")]
-    is_allowed = lots[sweep % 2] < lots[1 - sweep % 2]
-    appeal = F.struct((F.col("ties") - share * F.col("community_degree")).alias("gain"), lots[0].alias("lot"), "community")
+    share = f"degree / {total_weight}"
+    gain = f"IF(community = home, NULL, ties - {share} * community_degree)"
     weighed = (
-        links.hubs.join(options, own, "address")
+        links.hubs.join(options, own, "node")
         .groupBy(*own.columns)
         .agg(
-            F.sum(F.when(is_home, F.col("ties")).otherwise(0)).alias("home_ties"),
-            F.sum("loop").alias("loop"),
-            F.max(F.when(~is_home, appeal["gain"])).alias("top_gain"),
-            F.max(F.when(is_allowed, appeal)).alias("best"),
+            F.expr("coalesce(sum(IF(community = home, ties, 0)), 0) AS home_ties"),
+            F.expr("coalesce(sum(loop), 0) AS loop"),
+            F.expr(f"max({gain}) AS best_gain"),
+            F.expr(f"max_by(community, {gain} + {lot('community')}) AS best"),
         )
+        .withColumn("advantage", F.expr(f"greatest(best_gain - home_ties + {share} * (home_degree - degree), 0)"))
     )
-    staying = F.col("home_ties") - share * (F.col("home_degree") - F.col("degree"))
-    moves = (F.col("best.gain") > staying) & (F.col("best.gain") == F.col("top_gain"))
-    return weighed.select(
-        "address",
+    return weighed.selectExpr(
+        "node",
         "degree",
-        F.col("home").alias("community"),
-        ((F.col("home_ties") + F.col("loop") - share * F.col("home_degree")) / total_weight).alias("modularity"),
-        (F.col("top_gain") > staying).alias("restless"),
-        F.when(moves, F.col("best.community")).otherwise(F.col("home")).alias("next_community"),
+        "home AS community",
+        f"(home_ties + loop - {share} * home_degree) / {total_weight} AS modularity",
+        f"2 * advantage / {total_weight} AS prospect",
+        f"IF(advantage > 0 AND {lot('best')} > {lot('home')}, best, home) AS next_community",
     )

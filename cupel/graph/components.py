@@ -1,11 +1,9 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.graph.links import both_directions
+from cupel.graph.links import both_directions, hubs_of, relabel
 from cupel.operators.skew import find_hot_keys
 from cupel.sources.scratch import keep, scratch_space
 
@@ -17,27 +15,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
     by a constant factor on average, so even a long chain needs only logarithmically many passes, each smaller.
     """
     with scratch_space(links.sparkSession) as scratch:
-        remaining, merges = _simple(links), []
-        for step in itertools.count():
-            best = F.least(F.min(_lot("target", step)), _lot("source", step))
-            choices = both_directions(remaining).groupBy("source").agg(best["node"].alias("leader"), F.count("*").alias("degree"))
-            leaders = scratch.save(choices.withColumnRenamed("source", "node"), top_degree=F.max("degree"))
-            top_degree = leaders.measures["top_degree"] or 0
-            hubs = find_hot_keys(leaders.rows, "node", size=F.max("degree"), at_most=top_degree)
-            merges.append((leaders.rows.drop("degree"), hubs))
-            # Only separate pairs were left, and each has just merged.
-            if top_degree <= 1:
-                break
-            for end in ("source", "target"):
-                relabelled = hubs.join(remaining, leaders.rows.select(F.col("node").alias(end), "leader"), end)
-                remaining = relabelled.drop(end).withColumnRenamed("leader", end)
-            remaining = scratch.save(_simple(remaining)).rows
+        remaining, merges = scratch.save(_simple(links)), []
+        while remaining.count or not merges:
+            leaders, hubs = _leaders(remaining.rows, draw=len(merges)), hubs_of(remaining)
+            merges.append((leaders, hubs))
+            remaining = scratch.save(_simple(relabel(remaining.rows, leaders, hubs)))
 
         # Only a hub can have many followers, so the hubs of a pass are also its hot leaders.
         roots, _ = merges.pop()
         for leaders, hubs in reversed(merges):
             traced = hubs.join(leaders, roots.toDF("leader", "root"), "leader", "left")
-            roots = traced.select("node", F.coalesce("root", "leader").alias("leader"))
+            roots = traced.select("node", F.coalesce("root", "leader"))
         members = keep(roots.toDF("address", "root"))
 
     groups = members.rows.groupBy("root").agg(F.min("address").alias("group_id"), F.count("*").alias("group_size"))
@@ -47,9 +35,15 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def _simple(links: DataFrame) -> DataFrame:
     """Each pair of different linked nodes once."""
-    ends = (F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-    return links.where("source != target").select(*ends).distinct()
+    different = links.where("source != target")
+    return different.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+
+
+def _leaders(links: DataFrame, draw: int) -> DataFrame:
+    """Each `node` with the `leader` that it merges into, which may be itself."""
 
+    def lot(node: str) -> Column:
+        return F.expr(f"struct(xxhash64({draw}, {node}) AS lot, {node} AS node)")
 
-def _lot(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(step), node).alias("lot"), F.col(node).alias("node"))
+    lowest = F.min(F.least(lot("source"), lot("target")))
+    return both_directions(links).groupBy(F.col("source").alias("node")).agg(lowest["node"].alias("leader"))

@@ -1,5 +1,6 @@
-"""Frames of links, and keeping one ready for repeated joins."""
+"""Frames of links: building them, renaming their ends, and keeping them ready for repeated joins."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 
 from cupel.operators.skew import HotKeys, find_hot_keys
 from cupel.schema import RECEIVER, SENDER
-from cupel.sources.scratch import Saved
+from cupel.sources.scratch import Saved, Scratch
+
+ENDS = ("source", "target")
+
+_NODES_PER_PARTITION = 250_000
 
 
 def payment_links(silver: DataFrame, *columns: Column | str) -> DataFrame:
@@ -19,8 +24,31 @@ def payment_links(silver: DataFrame, *columns: Column | str) -> DataFrame:
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link and its reverse, from one scan. Other columns are copied."""
-    ends = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    return links.select(F.inline(ends), *(name for name in links.columns if name not in ("source", "target")))
+    ends = F.expr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
+    return links.select(ends, *(name for name in links.columns if name not in ENDS))
+
+
+def hubs_of(links: Saved) -> HotKeys:
+    """The nodes with too many links, in either direction, for one task."""
+    return find_hot_keys(_ends(links.rows), "node", at_most=links.count)
+
+
+def relabel(links: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Replace both ends of every link by their label. `labels` has two columns: the node, then its label."""
+    for end in ENDS:
+        links = hubs.join(links, labels.toDF(end, "_label"), end).drop(end).withColumnRenamed("_label", end)
+    return links
+
+
+def number_nodes(links: Saved, scratch: Scratch) -> tuple[Saved, DataFrame]:
+    """Give each `address` a number, `node`, and return those with the links between the numbers.
+
+    Passes over numbers shuffle a fraction of the bytes. The same links always get the same numbers.
+    """
+    addresses = _ends(links.rows).distinct().toDF("address")
+    laid_out = addresses.repartition(math.ceil((links.count + 1) / _NODES_PER_PARTITION), "address")
+    numbers = scratch.save(laid_out.sortWithinPartitions("address").withColumn("node", F.monotonically_increasing_id()))
+    return numbers, relabel(links.rows, numbers.rows, hubs_of(links))
 
 
 @dataclass(frozen=True)
@@ -30,9 +58,17 @@ class OutgoingLinks:
     rows: DataFrame
     hubs: HotKeys
 
-    def leaving(self, nodes: DataFrame) -> DataFrame:
-        """The links out of `nodes`, with the columns of their source; `nodes` has one row per `address`."""
-        return self.hubs.join_split(self.rows, nodes.withColumnRenamed("address", "source"), "source")
+    def leaving(self, nodes: DataFrame, only_if: Column | None = None) -> DataFrame:
+        """The links out of `nodes`, each with its source's columns; `nodes` has one row per `node`.
+
+        With `only_if`, just the nodes that meet it get their links, but every node appears, if need be with nulls.
+        """
+        senders = self.hubs.replicate(nodes, "node").hint("merge")
+        links, matches = self.rows, [F.col("node") == F.col("source")]
+        if self.hubs:
+            links = links.withColumnRenamed("_shard", "_link_shard")
+            matches.append(F.col("_shard") == F.col("_link_shard"))
+        return links.join(senders, matches) if only_if is None else links.join(senders, [*matches, only_if], "right")
 
 
 @contextmanager
@@ -42,7 +78,12 @@ def outgoing(links: Saved) -> Iterator[OutgoingLinks]:
     layout = hubs.join_columns("source")
     rows = hubs.split(links.rows, "source").repartition(*layout).sortWithinPartitions(*layout).persist()
     try:
+        # Plans can rely on a cache's partitioning only once it is filled.
         rows.count()
         yield OutgoingLinks(rows, hubs)
     finally:
         rows.unpersist()
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array(*ENDS)).alias("node"))

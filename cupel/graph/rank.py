@@ -3,69 +3,67 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.graph.links import outgoing
+from cupel.graph.links import ENDS, OutgoingLinks, number_nodes, outgoing
 from cupel.operators.skew import find_hot_keys
-from cupel.sources.scratch import Saved, Scratch, keep, scratch_space
+from cupel.sources.scratch import Saved, keep, scratch_space
 
 # Steps that run as one plan between two written states.
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 6
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """`flow_rank` of each `address` in `links`, within the relative `tolerance` of the exact value; they sum to 1.
 
     Rank flows along links in proportion to their `weight`; self-links and weights of zero or less carry none. Random
-    jumps, and the rank of addresses with nowhere to send it, give every address the same `base`. That base only
-    scales the solution, so it is held fixed within a pass and no step needs a global sum. And once no value moves by
-    more than a fraction of the base, none is further than that fraction from its limit.
+    jumps, and the rank of dead ends, give every address the same base. The base only scales the solution, so each
+    pass works in units of it and no step needs a global sum. Once no value moves by more than some fraction of the
+    base, none is further than that fraction from its limit.
     """
+    carried = F.when((F.col("weight") > 0) & (F.col("source") != F.col("target")), F.col("weight").cast("double"))
     with scratch_space(links.sparkSession) as scratch:
-        nodes, shares = _transitions(links, scratch)
-        state = nodes.rows.select("address", F.lit(1.0).alias("rank"))
-        total, stranded = nodes.count, nodes.measures["dead_ends"]
+        addresses, numbered = number_nodes(scratch.save(links.groupBy(*ENDS).agg(F.sum(carried).alias("weight"))), scratch)
+        weighted = scratch.save(numbered.where("weight IS NOT NULL"))
+        shares = scratch.save(_shares(weighted, addresses.rows), dead_ends=F.count_if("dead_end"))
+
+        state = addresses.rows.select("node", F.lit(1.0).alias("rank"))
+        total, stranded, settled = addresses.count, shares.measures["dead_ends"], addresses.count == 0
         with outgoing(shares) as graph:
-            settled = nodes.count == 0
             while not settled:
-                base = ((1 - damping) * total + damping * stranded) / nodes.count
-                for _ in range(_STEPS_PER_PASS):
-                    state = _step(graph.leaving(state.select("address", "rank")), base, damping)
+                base = ((1 - damping) * total + damping * stranded) / addresses.count
                 saved = scratch.save(
-                    state,
+                    _advance(graph, state.withColumn("rank", F.col("rank") / base), damping),
                     total=F.sum("rank"),
                     stranded=F.sum(F.when(F.col("dead_end"), F.col("rank")).otherwise(0.0)),
                     move=F.max(F.abs(F.col("rank") - F.col("previous"))),
                 )
                 state, total, stranded = saved.rows, saved.measures["total"], saved.measures["stranded"]
                 # Dividing by the total can double the relative error.
-                settled = saved.measures["move"] <= base * tolerance / (2 + tolerance)
-        return keep(state.select("address", (F.col("rank") / total).alias("flow_rank"))).rows
+                settled = saved.measures["move"] <= tolerance / (2 + tolerance)
+        flow_rank = F.try_divide("rank", F.lit(total)).alias("flow_rank")
+        return keep(addresses.rows.join(state, "node").select("address", flow_rank)).rows
 
 
-def _transitions(links: DataFrame, scratch: Scratch) -> tuple[Saved, Saved]:
-    """The addresses, and each link's `share` of its source's outflow.
+def _shares(links: Saved, nodes: DataFrame) -> DataFrame:
+    """Each link's `share` of its source's outflow.
 
-    Every address also gets a link to itself with no share, which keeps it in the state if nobody pays it.
+    Every node also gets a link to itself with no share, which keeps it in the state if nobody pays it and tells
+    whether it is a `dead_end`.
     """
-    carried = F.when((F.col("weight") > 0) & (F.col("source") != F.col("target")), F.col("weight").cast("double"))
-    weights = scratch.save(links.groupBy("source", "target").agg(F.sum(carried).alias("weight"))).rows
-    ends = weights.select("source", "weight").unionByName(weights.select(F.col("target").alias("source")), allowMissingColumns=True)
-    nodes = scratch.save(
-        ends.groupBy(F.col("source").alias("address")).agg(F.sum("weight").alias("outflow"), F.count("weight").alias("degree")),
-        dead_ends=F.count_if(F.col("degree") == 0),
-        top_degree=F.max("degree"),
-    )
-    hubs = find_hot_keys(nodes.rows, "address", size=F.max("degree"), at_most=nodes.measures["top_degree"] or 0)
-    sources = nodes.rows.withColumnRenamed("address", "source")
-    flows = hubs.join(weights.where("weight IS NOT NULL"), sources, "source")
-    shares = flows.selectExpr("source", "target", "weight / outflow AS share", "false AS dead_end").unionByName(
-        sources.selectExpr("source", "source AS target", "0D AS share", "degree = 0 AS dead_end")
+    outflows = links.rows.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    flows = find_hot_keys(links.rows, "source", at_most=links.count).join(links.rows, outflows, "source")
+    selves = nodes.selectExpr("node AS source", "node AS target").join(outflows, "source", "left")
+    return flows.selectExpr(*ENDS, "weight / outflow AS share", "false AS dead_end").unionByName(
+        selves.selectExpr(*ENDS, "0D AS share", "outflow IS NULL AS dead_end")
     )
-    return nodes, scratch.save(shares)
 
 
-def _step(flows: DataFrame, base: float, damping: float) -> DataFrame:
-    return flows.groupBy(F.col("target").alias("address")).agg(
-        (base + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
+def _advance(graph: OutgoingLinks, state: DataFrame, damping: float) -> DataFrame:
+    """The state one pass later, with each node's `previous` rank, from one step before the end."""
+    figures = (
+        (1 + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
         F.max(F.when(F.col("source") == F.col("target"), F.col("rank"))).alias("previous"),
         F.bool_or("dead_end").alias("dead_end"),
     )
+    for _ in range(_STEPS_PER_PASS):
+        state = graph.leaving(state.select("node", "rank")).groupBy(F.col("target").alias("node")).agg(*figures)
+    return state

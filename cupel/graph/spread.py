@@ -9,26 +9,29 @@ from cupel.reports.measures import is_high_risk
 from cupel.schema import RECEIVER, SENDER, TIME
 from cupel.sources.scratch import keep, scratch_space
 
+# Steps that run as one plan between two written states.
+_STEPS_PER_PASS = 4
+
 
 def spread_minimum(seeds: DataFrame, links: DataFrame, offer: Column) -> DataFrame:
-    """The least `value` that can reach each `address` from `seeds` along `links`.
+    """The least `value` that can reach each `node` from `seeds` along `links`.
 
     `offer` is what a link hands to its target, from its own columns and its source's `value`; null hands over
-    nothing. A lower value must never lead to a higher offer. Only addresses whose value has just fallen make offers,
-    and the search ends when there are none.
+    nothing. A lower value must never lead to a higher offer. Only nodes whose value has just fallen make offers, and
+    the search ends when there are none.
     """
-    value, known = F.col("value"), F.min(F.when(F.col("known"), F.col("value")))
+    held = F.expr("struct(node, value, true AS held)")
+    offered = F.struct(F.col("target").alias("node"), offer.alias("value"), F.lit(False).alias("held"))
+    outcome = (F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(IF(held, value, NULL)) AS fell"))
     with scratch_space(links.sparkSession) as scratch, outgoing(scratch.save(links)) as graph:
-        candidates = seeds.select("address", value, F.lit(False).alias("known"))
-        while True:
-            best = candidates.groupBy("address").agg(F.min(value).alias("value"), (~known.eqNullSafe(F.min(value))).alias("fell"))
-            state = scratch.save(best, fallen=F.count_if("fell"))
-            if not state.measures["fallen"]:
-                return keep(state.rows.drop("fell")).rows
-            offers = graph.leaving(state.rows.where("fell")).select(F.col("target").alias("address"), offer.alias("value"))
-            candidates = state.rows.select("address", value, F.lit(True).alias("known")).unionByName(
-                offers.where(value.isNotNull()).withColumn("known", F.lit(False))
-            )
+        state, active = seeds.groupBy("node").agg(F.min("value").alias("value"), F.lit(True).alias("fell")), True
+        while active:
+            for _ in range(_STEPS_PER_PASS):
+                candidates = graph.leaving(state, only_if=F.col("fell")).select(F.inline(F.array(held, offered)))
+                state = candidates.where("node IS NOT NULL AND value IS NOT NULL").groupBy("node").agg(*outcome)
+            saved = scratch.save(state, active=F.bool_or("fell"))
+            state, active = saved.rows, saved.measures["active"]
+        return keep(state.drop("fell")).rows
 
 
 def hops_from_suspects(silver: DataFrame) -> DataFrame:
@@ -36,17 +39,17 @@ def hops_from_suspects(silver: DataFrame) -> DataFrame:
 
     A suspect is a sender more than half of whose rows are high risk.
     """
-    senders = silver.groupBy(F.col(SENDER).alias("address"))
+    senders = silver.groupBy(F.col(SENDER).alias("node"))
     suspects = senders.agg((F.count_if(is_high_risk()) * 2 > F.count("*")).alias("suspect")).where("suspect")
-    seeds = suspects.withColumn("value", F.struct(F.lit(0).alias("hops"), F.col("address").alias("nearest_suspect")))
-    one_hop_more = F.col("value").withField("hops", F.col("value.hops") + 1)
-    return spread_minimum(seeds, payment_links(silver.where(is_transfer())).distinct(), one_hop_more).select("address", "value.*")
+    seeds = suspects.selectExpr("node", "struct(0 AS hops, node AS nearest_suspect) AS value")
+    one_hop_more = F.expr("struct(value.hops + 1 AS hops, value.nearest_suspect)")
+    reached = spread_minimum(seeds, payment_links(silver.where(is_transfer())).distinct(), one_hop_more)
+    return reached.selectExpr("node AS address", "value.*")
 
 
 def earliest_exposure(silver: DataFrame) -> DataFrame:
     """When money from a high-risk transfer could first have reached each address, moving only forward in time."""
     transfers = silver.where(is_transfer())
-    seeds = transfers.where(is_high_risk()).select(F.col(RECEIVER).alias("address"), F.col(TIME).alias("value"))
+    seeds = transfers.where(is_high_risk()).select(RECEIVER, TIME).toDF("node", "value")
     sent_after_exposure = F.when(F.col(TIME) > F.col("value"), F.col(TIME))
-    exposed = spread_minimum(seeds, payment_links(transfers, TIME).distinct(), sent_after_exposure)
-    return exposed.withColumnRenamed("value", "first_exposed")
+    return spread_minimum(seeds, payment_links(transfers, TIME).distinct(), sent_after_exposure).toDF("address", "first_exposed")

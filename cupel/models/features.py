@@ -53,5 +53,6 @@ def commonest_levels(rows: DataFrame, features: Sequence[str], weight: Column) -
 
 def look_up(feature: str, values: Mapping[int | None, float], default: float) -> Column:
     """The value listed for the row's level of `feature`."""
-    cases = [f"WHEN {feature} <=> {'NULL' if level is None else level} THEN {float(value)!r}D" for level, value in values.items()]
-    return F.expr(f"CASE {' '.join(cases)} ELSE {float(default)!r}D END") if cases else F.lit(float(default))
+    entries = ", ".join(f"{level}L, {float(value)!r}D" for level, value in values.items() if level is not None)
+    listed = F.try_element_at(F.expr(f"CAST(map({entries}) AS map<long, double>)"), F.col(feature))
+    return F.when(F.col(feature).isNull(), values.get(None, default)).otherwise(F.coalesce(listed, F.lit(default)))

@@ -40,8 +40,9 @@ def segment_senders(silver: DataFrame, segments: int = 5, restarts: int = 4) ->
     coordinates = {f"standard_{name}": _standardised(axis, *senders.measures[name]) for name, axis in axes.items()}
     placed = senders.rows.withColumns(coordinates)
 
-    centres = [[0.0] * len(coordinates)]
-    if senders.count:
+    # With no more distinct points than segments, each point is its own centre.
+    centres = sorted(placed.select(*coordinates).distinct().take(segments + 1)) or [[0.0] * len(coordinates)]
+    if len(centres) > segments:
         # Seeding samples rows by position, so they are laid out in a way that depends on nothing but themselves.
         laid_out = placed.repartition(math.ceil(senders.count / _SENDERS_PER_PARTITION), SENDER).sortWithinPartitions(SENDER)
         centres = _best_centres(laid_out.select(*coordinates), segments, restarts)

@@ -75,8 +75,9 @@ def _reversed(value: Column, kind: DataType) -> list[Column]:
     if isinstance(kind, IntegralType):
         return [F.bitwise_not(value)]
     if isinstance(kind, DecimalType):
-        # Negation keeps only 34 digits, so the whole part and the fraction are negated separately.
-        return [-F.floor(value), -F.pmod(value, F.lit(1).cast("decimal(1,0)"))]
+        # Negation keeps only 34 digits, so longer values are also told apart by whole part and fraction.
+        is_long = value.try_cast(DecimalType(max(33, kind.scale), kind.scale)).isNull()
+        return [-value, F.when(is_long, F.struct(-F.floor(value), -F.pmod(value, F.lit(1).cast("decimal(1,0)"))))]
     if isinstance(kind, FractionalType):
         return [~F.isnan(value), -value]
     raise TypeError(f"cannot prefer the greatest value of a {kind.simpleString()} column")

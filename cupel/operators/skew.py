@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 # Session setting: the number of rows above which a key is split over several tasks.
 HOT_KEY_ROWS = "spark.cupel.hotKeyRows"
@@ -32,19 +33,21 @@ class HotKeys:
         """Deal the rows of hot keys out to shards by their content, so a retried task deals them the same way."""
         if not self:
             return many
-        shard = F.pmod(F.hash(*many.columns), F.lit(self.shards))
+        plain = (field.name for field in many.schema if isinstance(field.dataType, AtomicType))
+        shard = F.pmod(F.xxhash64(*plain), F.lit(self.shards)).cast("int")
         return many.withColumn("_shard", F.when(self.holds(key), shard).otherwise(0))
 
-    def join_split(self, split: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """`join` for rows that went through `split` already. Only the hot keys' rows of `one` are copied."""
-        if self:
-            last_shard = F.when(self.holds(key), self.shards - 1).otherwise(0)
-            one = one.withColumn("_shard", F.explode(F.sequence(F.lit(0), last_shard)))
-        return split.join(one, self.join_columns(key), how).drop("_shard")
+    def replicate(self, one: DataFrame, key: str) -> DataFrame:
+        """Copy the rows of hot keys to every shard, to meet rows that went through `split`."""
+        if not self:
+            return one
+        last_shard = F.when(self.holds(key), self.shards - 1).otherwise(0)
+        return one.withColumn("_shard", F.explode(F.sequence(F.lit(0), last_shard)))
 
     def join(self, many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Inner or left join of `many` with the at most one row per key in `one`."""
-        return self.join_split(self.split(many, key), one, key, how)
+        joined = self.split(many, key).join(self.replicate(one, key), self.join_columns(key), how)
+        return joined.drop("_shard") if self else joined
 
 
 def find_hot_keys(rows: DataFrame, key: str, *, size: Column | None = None, at_most: int | None = None) -> HotKeys:

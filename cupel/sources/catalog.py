@@ -19,15 +19,18 @@ def register(warehouse: Warehouse, database: str) -> list[str]:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     for name, table in tables.items():
         qualified, columns = f"{namespace}.{name}", table.schema.toDDL()
-        location = "LOCATION '" + table.location.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        create = f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet"
         if isinstance(table, BatchTable):
             table.create()
-            layout = "PARTITIONED BY (batch_id BIGINT)"
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet {layout} {location}")
+            spark.sql(f"{create} PARTITIONED BY (batch_id BIGINT) LOCATION {_literal(table.location.path)}")
             if partitions := " ".join(f"PARTITION (batch_id = {batch})" for batch in table.batches()):
                 spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partitions}")
         else:
             table.location.make_folder()
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet {location}")
+            spark.sql(f"{create} LOCATION {_literal(table.location.pattern)}")
         spark.catalog.refreshTable(qualified)
     return [f"{database}.{name}" for name in tables]
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -28,6 +28,12 @@ CSV_GLOB = "*.[cC][sS][vV]"
 # With column pruning off, the parser hands over the text of every line that has too few or too many fields.
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit", "columnPruning": False}
 
+# One more than the commas outside quotes.
+_MISFIT_FIELDS = """length(regexp_replace(misfit, '"[^"]*+"|[^",]++|"', '')) + 1"""
+
+# Spark reports a percent-encoded URI, in which a plus sign stands for itself.
+_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 
 @dataclass(frozen=True)
 class CsvFile(ListedFile):
@@ -124,15 +130,12 @@ class LandingFolder:
             .options(header=bool(header), **_CSV_OPTIONS)
             .csv([location.pattern for location in locations])
         )
-        separators = F.regexp_replace("misfit", r'"[^"]*+"|[^",]++|"', "")
-        fields = F.coalesce(F.length(separators) + 1, F.lit(width))
-        file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        described = lines.select(
+        described = lines.selectExpr(
             "*",
-            F.substr(file_path, F.lit(len((self.location / "").path) + 1)).alias("path"),
-            F.col("_metadata.file_modification_time").alias(RAW_STAMP),
+            f"substr({_FILE_PATH}, {len((self.location / '').path) + 1}) AS path",
+            f"_metadata.file_modification_time AS {RAW_STAMP}",
             # Spark refuses a scan of nothing but the misfit lines, so the count also looks at the first field.
-            F.greatest(fields, F.col("field_0").isNotNull().cast("int")).alias("fields"),
+            f"greatest(coalesce({_MISFIT_FIELDS}, {width}), int(field_0 IS NOT NULL)) AS fields",
         )
 
         def bound(column: str) -> str:

@@ -41,11 +41,6 @@ class Location:
         """The path for Spark's readers, which take every path as a glob."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
-    @property
-    def uri(self) -> str:
-        """The path as Spark's ``_metadata.file_path`` column spells it."""
-        return self._handle.toUri().toString()
-
     @property
     def _prefix(self) -> str:
         return self.path.removesuffix("/") + "/"

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.schema import RAW, RAW_STAMP, STAMP, TRANSACTIONS
+from cupel.schema import QUALITY_REPORT, RAW, RAW_STAMP, STAMP, TRANSACTIONS
 from cupel.session import MICROSECOND_TIMESTAMPS, concurrently, settings
 from cupel.sources.landing import LandingFolder
 from cupel.sources.location import Location
@@ -22,6 +22,19 @@ from cupel.sources.scratch import new_folder
 from cupel.sources.tables import ExportedLayer, Layer, overwrite
 from cupel.sources.warehouse import Warehouse
 
+TABLE_TYPES = {
+    "raw_transactions": RAW,
+    "bronze_transactions": TRANSACTIONS,
+    "silver_transactions": TRANSACTIONS,
+    "landing_files": "file_id long, path string, updated_at timestamp, header string",
+    "landing_lines": "line_id long, file_id long, line_text string",
+    "quality_rules": (
+        "rule_id long, tabela string, coluna string, regra string, "
+        "error_when string, descricao_erro string, critical boolean"
+    ),
+    "quality_history": QUALITY_REPORT,
+}
+
 
 class Snapshot:
     """Reads the tables of a snapshot folder and restores working copies of them."""
@@ -39,7 +52,7 @@ class Snapshot:
         return {"raw": self.raw, "bronze": self.bronze, "silver": self.silver}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet((self.location / f"{name}.parquet").pattern)
+        return self.spark.read.schema(TABLE_TYPES[name]).parquet((self.location / f"{name}.parquet").pattern)
 
     def restore(self, *parts: str) -> Warehouse:
         """A new warehouse with copies of the named parts; all its other tables are missing.
@@ -108,8 +121,8 @@ def landing_of(warehouse: Warehouse) -> LandingFolder:
 
 
 def read_silver(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """The silver table of the snapshot at `path`."""
-    return Snapshot(spark, path).silver.read()
+    """The declared columns of the silver table of the snapshot at `path`."""
+    return Snapshot(spark, path).table("silver_transactions")
 
 
 def replay(layer: Layer, feed: Location, increments: int) -> Iterator[int]:
