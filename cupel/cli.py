@@ -43,7 +43,9 @@ _LANDING_JOBS: dict[str, tuple[str, Callable[[LandingFolder, Warehouse], object]
 # Command -> (help, job on a warehouse).
 _WAREHOUSE_JOBS: dict[str, tuple[str, Callable[[Warehouse], object]]] = {
     "load-bronze": ("type the newest raw batch", lambda w: promotion.load_bronze(w.raw, w.bronze)),
-    "catch-up-bronze": ("type all raw batches after bronze's mark", lambda w: promotion.catch_up_bronze(w.raw, w.bronze)),
+    "catch-up-bronze": (
+        "type all raw batches after bronze's mark", lambda w: promotion.catch_up_bronze(w.raw, w.bronze)
+    ),
     "load-silver": ("clean the newest bronze batch", lambda w: promotion.load_silver(w.bronze, w.silver)),
     "backfill-silver": ("clean all batches that silver lacks", lambda w: promotion.backfill_silver(w.bronze, w.silver)),
     "redo-silver": ("clean all of bronze again", lambda w: promotion.replace_silver_batches(w.bronze, w.silver)),
@@ -135,7 +137,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     scheduled = job("daily", "load the next upload, promote it if it is new, and audit", landing=True)
-    scheduled.add_argument("--retry-after", type=float, default=300, help="seconds before a failed stage is tried again")
+    scheduled.add_argument(
+        "--retry-after", type=float, default=300, help="seconds before a failed stage is tried again"
+    )
     watch = job("watch", "stream new landing files to silver", landing=True)
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute', instead of catching up once")
     for name, (summary, _) in (_LANDING_JOBS | _WAREHOUSE_JOBS).items():

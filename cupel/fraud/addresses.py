@@ -25,7 +25,9 @@ def address_profiles(silver: DataFrame) -> DataFrame:
         )
 
     def seen_from(own: str, other: str) -> Column:
-        return F.struct(F.col(own).alias("address"), F.col(f"from_{own}").alias("sent"), F.col(f"from_{other}").alias("received"))
+        return F.struct(
+            F.col(own).alias("address"), F.col(f"from_{own}").alias("sent"), F.col(f"from_{other}").alias("received")
+        )
 
     pairs = silver.groupBy(low.alias("low"), high.alias("high")).agg(
         sent_by(low).alias("from_low"),

@@ -18,7 +18,9 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     distinct = rows.distinct()
     # Hashing passes over nulls, so the flags keep rows apart that differ only in where their nulls are.
     content = [part for name in rows.columns for part in (column(name).isNull(), column(name))]
-    drawn = top_per_group(distinct, strata, [F.xxhash64(F.lit(seed).cast("long"), *content), *map(column, rows.columns)], size)
+    drawn = top_per_group(
+        distinct, strata, [F.xxhash64(F.lit(seed).cast("long"), *content), *map(column, rows.columns)], size
+    )
     stratum = F.struct(*strata).alias("_stratum")
     sizes = distinct.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
     return drawn.select("*", stratum).join(sizes, "_stratum").drop("_stratum", "place")

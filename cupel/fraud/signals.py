@@ -23,7 +23,9 @@ def distinct_transactions(silver: DataFrame) -> DataFrame:
 
 def bursts(silver: DataFrame, seconds: int = 600, at_least: int = 5) -> DataFrame:
     """The moments at which a sender has made `at_least` transactions in the last `seconds`, with their amount."""
-    instants = distinct_transactions(silver).groupBy(SENDER, TIME).agg(F.count("*").alias("count"), F.sum(AMOUNT).alias("sum"))
+    instants = distinct_transactions(silver).groupBy(SENDER, TIME).agg(
+        F.count("*").alias("count"), F.sum(AMOUNT).alias("sum")
+    )
     recent = trailing_sums(instants, SENDER, TIME, seconds, {"recent_transactions": "count", "recent_amount": "sum"})
     return recent.where(F.col("recent_transactions") >= at_least)
 
@@ -41,17 +43,23 @@ def outsized_amounts(silver: DataFrame, factor: int = 10, min_history: int = 10)
     is_lower_middle = F.col("position") == F.floor((F.col("sender_transactions") + 1) / 2)
     compared = (
         distinct_transactions(rows.where(~hot.holds(SENDER)).repartition(SENDER))
-        .withColumns({"position": F.row_number().over(sender.orderBy(AMOUNT)), "sender_transactions": F.count("*").over(sender)})
+        .withColumns(
+            {"position": F.row_number().over(sender.orderBy(AMOUNT)), "sender_transactions": F.count("*").over(sender)}
+        )
         .withColumn("sender_median", F.max(F.when(is_lower_middle, F.col(AMOUNT))).over(sender))
         .select(*KEY, AMOUNT, "sender_median", "sender_transactions")
     )
     if hot:
         busy = distinct_transactions(rows.where(hot.holds(SENDER)))
         medians = exact_percentiles(busy, [SENDER], AMOUNT, {"sender_median": 50})
-        compared = compared.unionByName(busy.join(F.broadcast(medians.withColumnRenamed("total", "sender_transactions")), SENDER))
+        compared = compared.unionByName(
+            busy.join(F.broadcast(medians.withColumnRenamed("total", "sender_transactions")), SENDER)
+        )
 
     median = F.col("sender_median")
-    return compared.where((F.col("sender_transactions") >= min_history) & (median > 0) & exceeds(F.col(AMOUNT), 1, median, factor))
+    return compared.where(
+        (F.col("sender_transactions") >= min_history) & (median > 0) & exceeds(F.col(AMOUNT), 1, median, factor)
+    )
 
 
 def pass_throughs(silver: DataFrame, seconds: int = 3600, min_percent: int = 80) -> DataFrame:
@@ -60,7 +68,8 @@ def pass_throughs(silver: DataFrame, seconds: int = 3600, min_percent: int = 80)
     Of incoming transfers at the same instant, the largest counts, then that of the least sender.
     """
     transfers = silver.where(is_transfer())
-    outgoing = transfers.select(SENDER, TIME, RECEIVER, AMOUNT).toDF("address", "time", "target_address", "out_amount")
+    sent = transfers.select(SENDER, TIME, RECEIVER, AMOUNT).distinct()
+    outgoing = sent.toDF("address", "time", "target_address", "out_amount")
     incoming = transfers.select(RECEIVER, TIME, SENDER, AMOUNT).toDF("address", "time", "source_address", "in_amount")
     funding = latest_before(outgoing, winners(incoming, ["address", "time"], ["in_amount"]), "address", "time", seconds)
 
@@ -75,4 +84,4 @@ def pass_throughs(silver: DataFrame, seconds: int = 3600, min_percent: int = 80)
         "target_address",
         F.col("time").alias("out_time"),
         "out_amount",
-    ).distinct()
+    )

@@ -12,19 +12,22 @@ ADDRESS_PROFILES = f"""
     )
     SELECT address, count(*) FILTER (sends) AS sent_rows, coalesce(sum({AMOUNT}) FILTER (sends), 0) AS sent_amount,
         count(*) FILTER (NOT sends) AS received_rows, coalesce(sum({AMOUNT}) FILTER (NOT sends), 0) AS received_amount,
-        count(DISTINCT partner) FILTER (partner <> address) AS partners, min({TIME}) AS first_seen, max({TIME}) AS last_seen,
+        count(DISTINCT partner) FILTER (partner <> address) AS partners, min({TIME}) AS first_seen,
+            max({TIME}) AS last_seen,
         avg({SCORE}) FILTER (sends) AS average_sent_risk
     FROM sides GROUP BY address"""
 
 BURSTS = f"""
-    SELECT DISTINCT {SENDER}, {TIME}, count(*) OVER recent AS recent_transactions, sum({AMOUNT}) OVER recent AS recent_amount
+    SELECT DISTINCT {SENDER}, {TIME}, count(*) OVER recent AS recent_transactions,
+        sum({AMOUNT}) OVER recent AS recent_amount
     FROM {_TRANSACTIONS}
     WINDOW recent AS (PARTITION BY {SENDER} ORDER BY epoch_us({TIME}) RANGE 600000000 PRECEDING)
     QUALIFY recent_transactions >= 5"""
 
 OUTSIZED_AMOUNTS = f"""
     WITH senders AS (
-        SELECT {SENDER}, list({AMOUNT} ORDER BY {AMOUNT})[(count(*) + 1) // 2] AS sender_median, count(*) AS sender_transactions
+        SELECT {SENDER}, list({AMOUNT} ORDER BY {AMOUNT})[(count(*) + 1) // 2] AS sender_median,
+            count(*) AS sender_transactions
         FROM {_TRANSACTIONS} GROUP BY {SENDER}
     )
     SELECT * FROM {_TRANSACTIONS} JOIN senders USING ({SENDER})
@@ -32,14 +35,16 @@ OUTSIZED_AMOUNTS = f"""
 
 PASS_THROUGHS = f"""
     WITH transfers AS (
-        SELECT DISTINCT {KEY_COLUMNS}, {AMOUNT} FROM silver_transactions WHERE {TYPE} = 'transfer' AND {SENDER} <> {RECEIVER}
+        SELECT DISTINCT {KEY_COLUMNS}, {AMOUNT} FROM silver_transactions
+        WHERE {TYPE} = 'transfer' AND {SENDER} <> {RECEIVER}
     ), matched AS (
         SELECT o.{SENDER} AS address, i.{SENDER} AS source_address, i.{TIME} AS in_time, i.{AMOUNT} AS in_amount,
             o.{RECEIVER} AS target_address, o.{TIME} AS out_time, o.{AMOUNT} AS out_amount
         FROM transfers o JOIN transfers i
             ON i.{RECEIVER} = o.{SENDER} AND epoch_us(o.{TIME}) - epoch_us(i.{TIME}) BETWEEN 1 AND 3600000000
         QUALIFY row_number() OVER (
-            PARTITION BY address, target_address, out_time, out_amount ORDER BY in_time DESC, in_amount DESC, source_address
+            PARTITION BY address, target_address, out_time, out_amount
+            ORDER BY in_time DESC, in_amount DESC, source_address
         ) = 1
     )
     SELECT * FROM matched WHERE in_amount > 0 AND 5 * out_amount BETWEEN 4 * in_amount AND 5 * in_amount"""

@@ -1 +1 @@
-"""Column expressions for dirty text, numbers and times. All are built-in Spark functions, and none raises on bad data."""
+"""Column expressions for dirty text, numbers and times. All run inside the JVM, and none raises on bad data."""

@@ -32,3 +32,15 @@ def floor_divide(value: str, divisor: int) -> str:
 
 def utc_date(time: str) -> str:
     return f"make_timestamp(epoch_us({time}))::DATE"
+
+
+def date_text_micros(text: str) -> str:
+    zone = r"(Z|[+-]\d\d:\d\d)"
+    shape = rf"\d{{4}}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?{zone}?)?"
+    ending = f"CASE WHEN len({text}) = 10 THEN ' 00:00:00Z' WHEN regexp_matches({text}, '{zone}$') THEN '' ELSE 'Z' END"
+    micros = f"epoch_us(try_cast({text} || {ending} AS TIMESTAMPTZ))"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {micros} END"
+
+
+def epoch_number(text: str) -> str:
+    return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+(\.\d+)?') THEN try_cast({text} AS DECIMAL(30,9)) END"

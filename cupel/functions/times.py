@@ -1,4 +1,4 @@
-"""UTC instants from epochs and date text. Everything is integer arithmetic, so the session's time zone is irrelevant."""
+"""UTC instants from epochs and date text. It is all arithmetic, so the session's time zone is irrelevant."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ _LAST_MICRO = 253_402_300_799_999_999
 _LARGEST_SECONDS = 100_000_000_000
 
 # The power of ten that turns each epoch unit into seconds.
-_UNIT_EXPONENTS = {"seconds": 0, "milliseconds": -3, "microseconds": -6, "nanoseconds": -9}
+EPOCH_UNITS = {"seconds": 0, "milliseconds": -3, "microseconds": -6, "nanoseconds": -9}
 
 _EPOCH = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 _DATE_TEXT = (
@@ -70,8 +70,8 @@ def parse_instant(text: Column, unit: str | None = None) -> Column:
     `form` is the epoch unit, 'text', 'missing' or 'invalid'. Without a `unit`, numbers above 10**11 are nanoseconds
     and all others seconds; feeds that send milliseconds or microseconds have to say so. Text without a zone is UTC.
     """
-    if unit is not None and unit not in _UNIT_EXPONENTS:
-        raise ValueError(f"unit must be one of {', '.join(_UNIT_EXPONENTS)}, not {unit!r}")
+    if unit is not None and unit not in EPOCH_UNITS:
+        raise ValueError(f"unit must be one of {', '.join(EPOCH_UNITS)}, not {unit!r}")
     value = strip(text)
     number = _short_fraction(value)
 
@@ -80,7 +80,7 @@ def parse_instant(text: Column, unit: str | None = None) -> Column:
         return F.when(instant.isNotNull(), F.struct(F.lit(form).alias("form"), instant.alias("instant")))
 
     def epoch(name: str) -> Column:
-        return reading(name, _floor_micros(F.concat(number, F.lit(f"e{_UNIT_EXPONENTS[name]}"))))
+        return reading(name, _floor_micros(F.concat(number, F.lit(f"e{EPOCH_UNITS[name]}"))))
 
     if unit is None:
         is_nanoseconds = number.try_cast("decimal(38,19)") > F.lit(_LARGEST_SECONDS).cast("decimal(38,19)")
@@ -89,7 +89,9 @@ def parse_instant(text: Column, unit: str | None = None) -> Column:
         )
     else:
         from_number = epoch(unit)
-    readable = F.when(value.rlike(_EPOCH), from_number).when(value.rlike(_DATE_TEXT), reading("text", _date_micros(value)))
+    readable = F.when(value.rlike(_EPOCH), from_number).when(
+        value.rlike(_DATE_TEXT), reading("text", _date_micros(value))
+    )
     fault = F.when(text.isNull(), "missing").otherwise("invalid")
     return F.coalesce(readable, F.struct(fault.alias("form"), F.lit(None).cast("timestamp").alias("instant")))
 

@@ -11,7 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.graph.links import ENDS, OutgoingLinks, both_directions, hubs_of, number_nodes, outgoing, payment_links, relabel
+from cupel.graph.links import (
+    ENDS,
+    OutgoingLinks,
+    both_directions,
+    hubs_of,
+    number_nodes,
+    outgoing,
+    payment_links,
+    relabel,
+)
 from cupel.operators.skew import find_hot_keys
 from cupel.reports.measures import mean_of_parts, row_count, score_parts, total_amount
 from cupel.schema import AMOUNT, SCORE
@@ -73,7 +82,9 @@ def trading_communities(silver: DataFrame) -> DataFrame:
             mean_of_parts().alias("average_risk_score"),
         )
     )
-    named = members.rows.groupBy("community").agg(F.min("address").alias("community_id"), F.count("*").alias("community_size"))
+    named = members.rows.groupBy("community").agg(
+        F.min("address").alias("community_id"), F.count("*").alias("community_size")
+    )
     sums = {name: F.coalesce(name, F.lit(0)) for name in ("row_count", "total_amount", "internal_amount")}
     figures = named.join(sent, "community", "left").withColumns(sums)
     large = find_hot_keys(members.rows, "community", at_most=members.count)
@@ -94,7 +105,9 @@ def _improve(graph: Saved, scratch: Scratch, min_gain: float) -> _Split:
             choices = _choices(links, nodes, graph.measures["weight"] or 1, sweep)
             saved = scratch.save(choices, modularity=F.sum("modularity"), prospect=F.sum("prospect"))
             modularity, prospect = (round(saved.measures[name] or 0.0, 9) for name in ("modularity", "prospect"))
-            log.info("%d nodes, sweep %d: modularity %.4f, moves promise %.4f", saved.count, sweep, modularity, prospect)
+            log.info(
+                "%d nodes, sweep %d: modularity %.4f, moves promise %.4f", saved.count, sweep, modularity, prospect
+            )
             splits.append(_Split(saved.rows.select("node", "community"), saved.count, modularity))
             # Moves that are made at the same time can cancel out, so progress is judged over two sweeps.
             if prospect < min_gain or (sweep >= 2 and modularity - splits[-3].modularity < 2 * min_gain):
@@ -115,7 +128,10 @@ def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int, sweep: i
     options = (
         links.leaving(nodes)
         .groupBy(F.col("target").alias("node"), "community", "community_degree")
-        .agg(F.sum(F.when(~is_loop, F.col("weight"))).alias("ties"), F.sum(F.when(is_loop, F.col("weight"))).alias("loop"))
+        .agg(
+            F.sum(F.when(~is_loop, F.col("weight"))).alias("ties"),
+            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
+        )
     )
     own = nodes.selectExpr("node", "degree", "community AS home", "community_degree AS home_degree")
 

@@ -21,7 +21,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     carried = F.when((F.col("weight") > 0) & (F.col("source") != F.col("target")), F.col("weight").cast("double"))
     with scratch_space(links.sparkSession) as scratch:
-        addresses, numbered = number_nodes(scratch.save(links.groupBy(*ENDS).agg(F.sum(carried).alias("weight"))), scratch)
+        addresses, numbered = number_nodes(
+            scratch.save(links.groupBy(*ENDS).agg(F.sum(carried).alias("weight"))), scratch
+        )
         weighted = scratch.save(numbered.where("weight IS NOT NULL"))
         shares = scratch.save(_shares(weighted, addresses.rows), dead_ends=F.count_if("dead_end"))
 

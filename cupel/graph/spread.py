@@ -52,4 +52,5 @@ def earliest_exposure(silver: DataFrame) -> DataFrame:
     transfers = silver.where(is_transfer())
     seeds = transfers.where(is_high_risk()).select(RECEIVER, TIME).toDF("node", "value")
     sent_after_exposure = F.when(F.col(TIME) > F.col("value"), F.col(TIME))
-    return spread_minimum(seeds, payment_links(transfers, TIME).distinct(), sent_after_exposure).toDF("address", "first_exposed")
+    exposed = spread_minimum(seeds, payment_links(transfers, TIME).distinct(), sent_after_exposure)
+    return exposed.toDF("address", "first_exposed")

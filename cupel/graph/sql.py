@@ -3,12 +3,14 @@
 from cupel.schema import AMOUNT, CATEGORY, RECEIVER, SENDER, TIME, TYPE
 
 _TRANSFERS = f"""transfers AS (
-    SELECT {SENDER} AS payer, {RECEIVER} AS payee, {TIME} AS sent_at, {AMOUNT} AS amount, {CATEGORY} = 'high_risk' AS risky
+    SELECT {SENDER} AS payer, {RECEIVER} AS payee, {TIME} AS sent_at, {AMOUNT} AS amount,
+        {CATEGORY} = 'high_risk' AS risky
     FROM silver_transactions WHERE {TYPE} = 'transfer' AND {SENDER} <> {RECEIVER})"""
 
 THREE_CYCLES = f"""
     WITH {_TRANSFERS}, links AS (SELECT payer, payee, sum(amount) AS amount FROM transfers GROUP BY ALL)
-    SELECT a.payer AS address_a, b.payer AS address_b, c.payer AS address_c, least(a.amount, b.amount, c.amount) AS circled_amount
+    SELECT a.payer AS address_a, b.payer AS address_b, c.payer AS address_c,
+        least(a.amount, b.amount, c.amount) AS circled_amount
     FROM links a JOIN links b ON b.payer = a.payee JOIN links c ON c.payer = b.payee AND c.payee = a.payer
     WHERE a.payer < b.payer AND a.payer < c.payer"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import safe_long
-from cupel.functions.text import NULL_TOKENS
+from cupel.functions.text import NULL_TOKENS, clean_name
 from cupel.schema import LANDING_COLUMNS
 from cupel.session import small_frame
 from cupel.sources.landing import CsvFile, LandingFolder
@@ -26,14 +26,20 @@ def load_queue(landing: LandingFolder, raw: Layer) -> DataFrame:
     A 'missed' file has rows, but raw's mark passed its upload time without loading it; no regular run ever will.
     """
     files = landing.csv_files()
-    lines = landing.read_fields(files).groupBy("path").agg(F.count("*").alias("data_lines"))
-    stored = small_frame(landing.spark, [(batch, True) for batch in raw.batches()], "updated_at timestamp, stored boolean")
+    stored = small_frame(
+        landing.spark, [(batch, True) for batch in raw.batches()], "updated_at timestamp, stored boolean"
+    )
     is_new = F.coalesce(F.unix_micros("updated_at") > F.lit(raw.mark()), F.lit(True))
-    state = F.when(F.col("data_lines") == 0, "empty").when(is_new, "pending").when(F.col("stored"), "loaded").otherwise("missed")
+    state = (
+        F.when(F.col("data_lines") == 0, "empty")
+        .when(is_new, "pending")
+        .when(F.col("stored"), "loaded")
+        .otherwise("missed")
+    )
     place = F.dense_rank().over(Window.partitionBy("state").orderBy("updated_at")).cast("long")
     return (
         _described(landing, files)
-        .join(lines, "path", "left")
+        .join(_data_lines(landing, files), "path", "left")
         .join(stored, "updated_at", "left")
         .fillna({"data_lines": 0})
         .select("path", "updated_at", "data_lines", state.alias("state"))
@@ -72,9 +78,37 @@ def null_token_usage(landing: LandingFolder) -> DataFrame:
     )
 
 
+def header_drift(landing: LandingFolder) -> DataFrame:
+    """Each departure from the declared columns in the header of a file with rows, and how many lines it affects.
+
+    The `finding` is 'missing' or 'misspelled' for a declared column that loads as null; cleaning the header would
+    bind a misspelled one. It is 'undeclared' or 'repeated' for a column whose values the load drops. Only files with
+    findings are read.
+    """
+    findings = {file: _header_findings(file.header) for file in landing.csv_files() if file.has_rows}
+    listed = [(file.path, name, finding) for file, found in findings.items() for name, finding in found.items()]
+    lines = _data_lines(landing, [file for file, found in findings.items() if found])
+    return small_frame(landing.spark, listed, "path string, column_name string, finding string").join(lines, "path")
+
+
+def _header_findings(header: Sequence[str]) -> dict[str, str]:
+    absent, cleaned = set(LANDING_COLUMNS).difference(header), set(map(clean_name, header))
+    return {
+        **{name: "undeclared" for name in header if name not in LANDING_COLUMNS and clean_name(name) not in absent},
+        **{name: "repeated" for name in LANDING_COLUMNS if header.count(name) > 1},
+        **{name: "misspelled" if name in cleaned else "missing" for name in absent},
+    }
+
+
+def _data_lines(landing: LandingFolder, files: Sequence[CsvFile]) -> DataFrame:
+    return landing.read_fields(files).groupBy("path").agg(F.count("*").alias("data_lines"))
+
+
 def _described(landing: LandingFolder, files: Sequence[CsvFile]) -> DataFrame:
     rows = [
         (file.path, file.updated_at, len(set(LANDING_COLUMNS).difference(file.header)), "timestamp" in file.header)
         for file in files
     ]
-    return small_frame(landing.spark, rows, "path string, updated_at timestamp, missing_columns long, has_timestamp boolean")
+    return small_frame(
+        landing.spark, rows, "path string, updated_at timestamp, missing_columns long, has_timestamp boolean"
+    )

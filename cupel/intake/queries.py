@@ -57,3 +57,8 @@ def landing_strict_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def null_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the spellings of "missing" per column while they are still visible; raw stores them all as null."""
     return inspection.null_token_usage(Snapshot(spark, sf_dir).restore_landing())
+
+
+def landing_header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name the columns that each landing file lacks, misspells or adds, since loading passes over all that silently."""
+    return inspection.header_drift(Snapshot(spark, sf_dir).restore_landing())

@@ -18,10 +18,16 @@ _LINES = f"""(
     FROM {_FILES} JOIN landing_lines USING (file_id)
     WHERE header IS NOT NULL AND trim(line_text, ' ') <> '')"""
 
+_CLEAN_NAMES = (
+    rf"[regexp_replace(replace({normalized('name')}, ' ', '_'), '[^\pL\pN_\s\pZ]', '', 'g') FOR name IN names]"
+)
+
 
 def _bound(names: str) -> str:
     fields = {column: f"fields[list_position(bound_names, '{column}')]" for column in LANDING_COLUMNS}
-    columns = (f'CASE WHEN {field} NOT IN {NULL_TOKENS} THEN {field} END AS "{column}"' for column, field in fields.items())
+    columns = (
+        f'CASE WHEN {field} NOT IN {NULL_TOKENS} THEN {field} END AS "{column}"' for column, field in fields.items()
+    )
     return f"""
         SELECT path, {", ".join(columns)}, updated_at AS date_upload_file_bucket
         FROM (SELECT *, {names} AS bound_names FROM {_LINES})"""
@@ -29,15 +35,14 @@ def _bound(names: str) -> str:
 
 LANDING_ROWS = _bound("names")
 
-LANDING_ROWS_BY_CLEAN_HEADERS = _bound(
-    rf"[regexp_replace(replace({normalized('name')}, ' ', '_'), '[^\pL\pN_\s\pZ]', '', 'g') FOR name IN names]"
-)
+LANDING_ROWS_BY_CLEAN_HEADERS = _bound(_CLEAN_NAMES)
 
 WAITING_UPLOADS = f"""
     SELECT * EXCLUDE (path) FROM ({LANDING_ROWS})
     WHERE coalesce(date_upload_file_bucket > (SELECT max(date_upload_file_bucket) FROM raw_transactions), true)"""
 
-NEXT_UPLOAD = f"SELECT * FROM ({WAITING_UPLOADS}) QUALIFY date_upload_file_bucket = min(date_upload_file_bucket) OVER ()"
+NEXT_UPLOAD = f"""
+    SELECT * FROM ({WAITING_UPLOADS}) QUALIFY date_upload_file_bucket = min(date_upload_file_bucket) OVER ()"""
 
 LOAD_QUEUE = f"""
     WITH counted AS (
@@ -50,7 +55,8 @@ LOAD_QUEUE = f"""
             ELSE 'missed' END AS state
         FROM counted
     )
-    SELECT *, CASE WHEN state = 'pending' THEN dense_rank() OVER (PARTITION BY state ORDER BY updated_at) END AS run_number
+    SELECT *,
+        CASE WHEN state = 'pending' THEN dense_rank() OVER (PARTITION BY state ORDER BY updated_at) END AS run_number
     FROM judged"""
 
 FILE_TIMES = f"""
@@ -73,3 +79,16 @@ NULL_TOKEN_USAGE = f"""
     FROM (SELECT *, unnest({list(LANDING_COLUMNS)}) AS column_name FROM {_LINES})
     WHERE token IN {NULL_TOKENS}
     GROUP BY ALL"""
+
+HEADER_DRIFT = f"""
+    WITH files AS (SELECT path, names, count(*) AS data_lines FROM {_LINES} GROUP BY ALL),
+    declared AS (SELECT *, unnest({list(LANDING_COLUMNS)}) AS column_name FROM files),
+    sent AS (SELECT *, unnest(names) AS column_name, unnest({_CLEAN_NAMES}) AS clean FROM files)
+    SELECT path, column_name, CASE
+        WHEN list_contains(names, column_name) THEN 'repeated'
+        WHEN list_contains({_CLEAN_NAMES}, column_name) THEN 'misspelled' ELSE 'missing' END AS finding, data_lines
+    FROM declared WHERE len([name FOR name IN names IF name = column_name]) <> 1
+    UNION
+    SELECT path, column_name, 'undeclared', data_lines FROM sent
+    WHERE names <> [''] AND column_name NOT IN {LANDING_COLUMNS}
+        AND (clean NOT IN {LANDING_COLUMNS} OR list_contains(names, clean))"""

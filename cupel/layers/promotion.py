@@ -73,11 +73,12 @@ def load_float_bronze(raw: Layer, bronze: BatchTable) -> StageCounts:
 
 def load_silver_any_schema(bronze: Layer, silver: BatchTable) -> StageCounts:
     """Clean the newest bronze batch leniently. A missing silver table is created with all of bronze's columns."""
-    if bronze.mark() in (None, *silver.batches()):
+    newest = bronze.batches()[-1:]
+    silver.create(bronze.read(newest).schema.toNullable())
+    if set(newest) <= set(silver.batches()):
         return StageCounts()
-    silver.create(bronze.read([bronze.mark()]).schema.toNullable())
     counts = Observation()
-    written = promote(bronze, silver, lambda rows: to_silver_any_schema(rows, counts), [bronze.mark()])
+    written = promote(bronze, silver, lambda rows: to_silver_any_schema(rows, counts), newest)
     return _logged("silver", StageCounts(written.batches, rows_written=written.rows, **counts.get))
 
 
@@ -91,7 +92,9 @@ def replace_silver_batches(bronze: Layer, silver: BatchTable) -> DataFrame:
     silver.write(to_silver(bronze.read(batches)), batches)
     after = silver.read().groupBy(STAMP).agg(F.count("*").alias("rows_after"), F.sum(AMOUNT).alias("amount_after"))
 
-    redone = small_frame(before.sparkSession, [(batch, True) for batch in batches], f"{STAMP} timestamp, redone boolean")
+    redone = small_frame(
+        before.sparkSession, [(batch, True) for batch in batches], f"{STAMP} timestamp, redone boolean"
+    )
     action = F.when(F.col("redone").isNull(), "kept").when(F.col("rows_before").isNull(), "added").otherwise("replaced")
     figures = (F.coalesce(name, F.lit(0)).alias(name) for name in ("rows_before", "rows_after", "amount_after"))
     return before.join(redone, STAMP, "full").join(after, STAMP, "left").select(STAMP, action.alias("action"), *figures)

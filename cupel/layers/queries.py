@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.layers import promotion
 from cupel.layers.current import merge_transactions
+from cupel.layers.recovery import recover_times
 from cupel.layers.silver import newest_copies, to_silver
 from cupel.operators.upsert import OUTCOME
 from cupel.sources.snapshot import Snapshot, read_silver
@@ -79,6 +80,11 @@ def silver_global_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return newest_copies(read_silver(spark, sf_dir), count_as="copies")
 
 
+def silver_time_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The valid transactions that silver misses only because their time came as a date, a fraction or a finer unit."""
+    return recover_times(Snapshot(spark, sf_dir).raw.read())
+
+
 def new_batch_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell a scheduler whether bronze and silver each have something to load, and how much."""
     return promotion.waiting_work(Snapshot(spark, sf_dir).layers)

@@ -51,7 +51,9 @@ def to_silver_any_schema(bronze: DataFrame, counts: Observation | None = None) -
     unique = counted_winners(bronze, KEY_IN_BATCH, [AMOUNT], "_copies")
     if counts is not None:
         rows_read = F.coalesce(F.sum("_copies"), F.lit(0))
-        unique = unique.observe(counts, rows_read.alias("rows_read"), (rows_read - F.count("*")).alias("duplicates_removed"))
+        unique = unique.observe(
+            counts, rows_read.alias("rows_read"), (rows_read - F.count("*")).alias("duplicates_removed")
+        )
     valid = unique.drop("_copies").where(is_valid() & ~F.isnan(AMOUNT))
     return normalize_text(valid.withColumn(REGION, null_if_in(F.col(REGION), ["0"])))
 

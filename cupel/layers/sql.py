@@ -1,7 +1,23 @@
 """What the layer queries return, stated independently in DuckDB's SQL over a snapshot's tables."""
 
-from cupel.functions.sql import instant, integer, normalized, number, strip
-from cupel.schema import AGE_BAND, AMOUNT, CATEGORY, DURATION, LOGINS, PATTERN, PREFIX, RAW_STAMP, RECEIVER, REGION, SCORE, SENDER, STAMP, TIME, TYPE
+from cupel.functions.sql import date_text_micros, epoch_number, instant, integer, normalized, number, strip
+from cupel.schema import (
+    AGE_BAND,
+    AMOUNT,
+    CATEGORY,
+    DURATION,
+    LOGINS,
+    PATTERN,
+    PREFIX,
+    RAW_STAMP,
+    RECEIVER,
+    REGION,
+    SCORE,
+    SENDER,
+    STAMP,
+    TIME,
+    TYPE,
+)
 
 KEY_COLUMNS = f"{TIME}, {SENDER}, {RECEIVER}"
 TEXT_COLUMNS = (SENDER, RECEIVER, TYPE, REGION, PREFIX, PATTERN, AGE_BAND, CATEGORY)
@@ -19,7 +35,8 @@ def typed(raw: str, *, lenient: bool = False) -> str:
         measure, region = "DOUBLE", "location_region"
         micros = f"floor({number('timestamp', 'DECIMAL(28,12)')} * 1000000)"
     else:
-        measure, region = "DECIMAL(38,9)", f"CASE WHEN {strip('location_region')} NOT IN ('0', '') THEN location_region END"
+        measure = "DECIMAL(38,9)"
+        region = f"CASE WHEN {strip('location_region')} NOT IN ('0', '') THEN location_region END"
         micros = f"{integer('timestamp')}::HUGEINT * 1000000"
     return f"""(
         SELECT {instant(micros)} AS {TIME}, sending_address AS {SENDER}, receiving_address AS {RECEIVER},
@@ -75,11 +92,13 @@ NEWEST_BATCH_CLEANED_LENIENTLY = f"SELECT * FROM {cleaned(newest('bronze_transac
 
 MISSING_BATCHES_CLEANED = f"SELECT * FROM {cleaned(unknown_to_silver('bronze_transactions'))}"
 
-WAITING_WORK = f"{_gate('bronze', 'raw_transactions', RAW_STAMP)} UNION ALL {_gate('silver', 'bronze_transactions', STAMP)}"
+WAITING_WORK = f"""
+    {_gate('bronze', 'raw_transactions', RAW_STAMP)} UNION ALL {_gate('silver', 'bronze_transactions', STAMP)}"""
 
 REPLACED_BATCHES = f"""
     WITH afterwards AS (
-        FROM {cleaned("bronze_transactions")} UNION ALL FROM silver_transactions ANTI JOIN bronze_transactions USING ({STAMP})
+        FROM {cleaned("bronze_transactions")}
+        UNION ALL FROM silver_transactions ANTI JOIN bronze_transactions USING ({STAMP})
     )
     SELECT {STAMP},
         CASE WHEN {STAMP} NOT IN (SELECT {STAMP} FROM bronze_transactions) THEN 'kept'
@@ -97,7 +116,8 @@ REJECTED_ROWS = f"""
     FROM bronze_transactions QUALIFY reason IS NOT NULL"""
 
 NEWEST_COPIES = f"""
-    SELECT *, count(*) OVER (PARTITION BY {KEY_COLUMNS}) AS copies FROM silver_transactions QUALIFY {_PLACE_OVERALL} = 1"""
+    SELECT *, count(*) OVER (PARTITION BY {KEY_COLUMNS}) AS copies FROM silver_transactions
+    QUALIFY {_PLACE_OVERALL} = 1"""
 
 CURRENT_TRANSACTIONS = f"""
     WITH candidates AS (
@@ -109,3 +129,17 @@ CURRENT_TRANSACTIONS = f"""
         WHEN NOT is_new THEN 'kept' WHEN count(*) OVER (PARTITION BY {KEY_COLUMNS}) = 1 THEN 'inserted'
         ELSE 'updated' END AS outcome
     FROM candidates QUALIFY row_number() OVER (PARTITION BY {KEY_COLUMNS} ORDER BY {STAMP} DESC, is_new) = 1"""
+
+RECOVERED_TRANSACTIONS = f"""
+    WITH unreadable AS (
+        SELECT *, {strip("timestamp")} AS bare FROM raw_transactions
+        WHERE {instant(f"{integer('timestamp')}::HUGEINT * 1000000")} IS NULL
+    ), readings AS (
+        SELECT *, floor({epoch_number("bare")})::HUGEINT // unnest([1, 1000, 1000000, 1000000000]) AS seconds
+        FROM unreadable
+        UNION ALL SELECT *, {date_text_micros("bare")} // 1000000 FROM unreadable
+    ), repaired AS (
+        SELECT * REPLACE (seconds::TEXT AS timestamp) FROM readings
+        WHERE abs(epoch_us({RAW_STAMP}) // 1000000 - seconds) <= 366 * 86400
+    )
+    SELECT * FROM {cleaned(typed("repaired"))}"""

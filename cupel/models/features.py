@@ -24,7 +24,7 @@ def log_size(name: str) -> Column:
     return F.log1p(F.abs(finite(F.col(name).cast("double"))))
 
 
-def band(logarithm: Column, per_unit: int) -> Column:
+def _band(logarithm: Column, per_unit: int) -> Column:
     return F.floor(logarithm * per_unit)
 
 
@@ -33,9 +33,9 @@ def transaction_levels() -> dict[str, Column]:
     categories = {"type": TYPE, "region": REGION, "pattern": PATTERN, "age_band": AGE_BAND}
     return {
         "hour": F.pmod(period_of(F.col(TIME), HOUR), F.lit(24)),
-        "amount": band(log_size(AMOUNT), 2),
-        "logins": band(log_size(LOGINS), 4),
-        "duration": band(log_size(DURATION), 3),
+        "amount": _band(log_size(AMOUNT), 2),
+        "logins": _band(log_size(LOGINS), 4),
+        "duration": _band(log_size(DURATION), 3),
         **{feature: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for feature, name in categories.items()},
     }
 

@@ -14,7 +14,7 @@ def high_risk_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def risk_score_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A usable risk score for every row: the supplied one, or else one predicted from the transaction's other fields."""
+    """A usable risk score for every row: the supplied one, or else one predicted from the row's other fields."""
     return filled_scores(read_silver(spark, sf_dir))
 
 

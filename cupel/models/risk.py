@@ -12,7 +12,7 @@ from cupel.reports.measures import is_high_risk
 from cupel.schema import KEY, SCORE, STAMP
 from cupel.sources.tables import batches_of
 
-_LOWEST_SCORE, _HIGHEST_SCORE = 0.0, 100.0
+_HIGHEST_SCORE = 100.0
 
 
 def hold_out_newest(silver: DataFrame, one_in: int = 5) -> DataFrame:
@@ -27,14 +27,16 @@ def high_risk_probabilities(silver: DataFrame) -> DataFrame:
     rows = hold_out_newest(silver).withColumn("is_high_risk", is_high_risk())
     card = fit_scorecard(rows.where("NOT held_out"), F.col("is_high_risk"), logistic=True)
     probability = 1 / (1 + F.exp(-F.col("log_odds")))
-    return card.with_total(rows, "log_odds").select(*KEY, STAMP, "held_out", "is_high_risk", probability.alias("probability"))
+    return card.with_total(rows, "log_odds").select(
+        *KEY, STAMP, "held_out", "is_high_risk", probability.alias("probability")
+    )
 
 
 def filled_scores(silver: DataFrame) -> DataFrame:
     """Each row's `predicted_score`, and as `filled_score` its own score if that is finite, else the prediction."""
 
     def on_scale(score: Column) -> Column:
-        return F.when(score < _LOWEST_SCORE, _LOWEST_SCORE).when(score > _HIGHEST_SCORE, _HIGHEST_SCORE).otherwise(score)
+        return F.when(score < 0, 0.0).when(score > _HIGHEST_SCORE, _HIGHEST_SCORE).otherwise(score)
 
     rows, own = hold_out_newest(silver), finite(F.col(SCORE))
     card = fit_scorecard(rows.where("NOT held_out"), on_scale(own), logistic=False)

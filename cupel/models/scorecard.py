@@ -51,7 +51,11 @@ def fit_scorecard(transactions: DataFrame, label: Column, *, logistic: bool) ->
         if least == greatest:
             return Scorecard(_log_odds(least) if logistic else least)
 
-        terms = [(name, level) for name, found in commonest_levels(saved.rows, levels, F.col("weight")).items() for level in found]
+        terms = [
+            (name, level)
+            for name, found in commonest_levels(saved.rows, levels, F.col("weight")).items()
+            for level in found
+        ]
         examples = _vectorised(saved.rows, list(levels), terms).persist()
         try:
             model = GeneralizedLinearRegression(
@@ -67,7 +71,9 @@ def fit_scorecard(transactions: DataFrame, label: Column, *, logistic: bool) ->
     points: dict[str, dict[int | None, float]] = {name: {} for name in levels}
     for (name, level), value in zip(terms, learned):
         points[name][level] = value
-    return Scorecard(round(model.intercept, _POINT_DIGITS), points, dict(zip(BANDED, learned[len(terms) :], strict=True)))
+    return Scorecard(
+        round(model.intercept, _POINT_DIGITS), points, dict(zip(BANDED, learned[len(terms) :], strict=True))
+    )
 
 
 def _vectorised(cells: DataFrame, features: list[str], terms: list[tuple[str, int | None]]) -> DataFrame:

@@ -35,7 +35,10 @@ def segment_senders(silver: DataFrame, segments: int = 5, restarts: int = 4) ->
     K-means can settle on a poor split, so the tightest of several seeded runs is taken.
     """
     behaviour = sender_behaviour(silver)
-    axes = {"activity": F.log("row_count"), **{name: F.col(name) for name in behaviour.columns if name.startswith("mean_")}}
+    axes = {
+        "activity": F.log("row_count"),
+        **{name: F.col(name) for name in behaviour.columns if name.startswith("mean_")},
+    }
     senders = keep(behaviour, **{name: F.array(F.avg(axis), F.stddev_pop(axis)) for name, axis in axes.items()})
     coordinates = {f"standard_{name}": _standardised(axis, *senders.measures[name]) for name, axis in axes.items()}
     placed = senders.rows.withColumns(coordinates)
@@ -44,9 +47,12 @@ def segment_senders(silver: DataFrame, segments: int = 5, restarts: int = 4) ->
     centres = sorted(placed.select(*coordinates).distinct().take(segments + 1)) or [[0.0] * len(coordinates)]
     if len(centres) > segments:
         # Seeding samples rows by position, so they are laid out in a way that depends on nothing but themselves.
-        laid_out = placed.repartition(math.ceil(senders.count / _SENDERS_PER_PARTITION), SENDER).sortWithinPartitions(SENDER)
+        partitions = math.ceil(senders.count / _SENDERS_PER_PARTITION)
+        laid_out = placed.repartition(partitions, SENDER).sortWithinPartitions(SENDER)
         centres = _best_centres(laid_out.select(*coordinates), segments, restarts)
-    distances = F.array(*(sum((F.col(name) - at) ** 2 for name, at in zip(coordinates, centre, strict=True)) for centre in centres))
+    distances = F.array(
+        *(sum((F.col(name) - at) ** 2 for name, at in zip(coordinates, centre, strict=True)) for centre in centres)
+    )
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     return placed.withColumn("distances", distances).select(*behaviour.columns, nearest.cast("int").alias("segment"))
 
@@ -59,7 +65,8 @@ def _standardised(axis: Column, mean: float | None, deviation: float | None) ->
 
 
 def _best_centres(points: DataFrame, segments: int, restarts: int) -> list[list[float]]:
-    vectors = VectorAssembler(inputCols=points.columns, outputCol="features").transform(points).select("features").persist()
+    assembler = VectorAssembler(inputCols=points.columns, outputCol="features")
+    vectors = assembler.transform(points).select("features").persist()
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=0.01).fit(vectors)

@@ -1,11 +1,12 @@
 """Finding odd transactions without labels, by histogram-based outlier scores (Goldstein and Dengel, 2012)."""
 
 import math
+import statistics
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.models.features import band, commonest_levels, log_size, look_up, transaction_levels
+from cupel.models.features import commonest_levels, log_size, look_up, transaction_levels
 from cupel.operators.ordered import with_running_total
 from cupel.operators.ranking import winners
 from cupel.operators.skew import find_hot_keys
@@ -28,7 +29,8 @@ def unusual_low_risk(silver: DataFrame, low_score: float = 40.0, top_share: floa
         histograms = commonest_levels(described.rows, features, F.lit(1))
         surprises = {name: look_up(name, *_excess_bits(counts, described.count)) for name, counts in histograms.items()}
 
-        reason = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in features))["name"]
+        named = (F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in features)
+        reason = F.greatest(*named)["name"]
         scored = (
             described.rows.withColumns(surprises)
             .withColumns({"unusualness": sum(map(F.col, features)), "main_reason": reason})
@@ -42,14 +44,17 @@ def unusual_low_risk(silver: DataFrame, low_score: float = 40.0, top_share: floa
 
 def _with_levels(silver: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows with their levels, and with bands of how far each number is from the mean of the sender's other rows."""
-    usual = (F.struct(F.sum(log_size(of)).alias("sum"), F.count(log_size(of)).alias("count")).alias(name) for name, of in _HABITS.items())
+    usual = (
+        F.struct(F.sum(log_size(of)).alias("sum"), F.count(log_size(of)).alias("count")).alias(name)
+        for name, of in _HABITS.items()
+    )
     habits = scratch.save(silver.groupBy(SENDER).agg(F.count("*").alias("rows"), *usual), busiest=F.max("rows"))
     busy = find_hot_keys(habits.rows, SENDER, size=F.max("rows"), at_most=habits.measures["busiest"] or 0)
 
     departures = {}
     for name, of in _HABITS.items():
         others = F.try_divide(F.col(f"{name}.sum") - log_size(of), F.col(f"{name}.count") - 1)
-        departures[name] = F.coalesce(band(log_size(of) - others + 0.25, 2), F.lit(0))
+        departures[name] = F.coalesce(F.rint(2 * (log_size(of) - others)).cast("long"), F.lit(0))
     return busy.join(silver, habits.rows, SENDER).withColumns({**transaction_levels(), **departures})
 
 
@@ -59,7 +64,7 @@ def _excess_bits(counts: dict[int | None, int], total: int) -> tuple[dict[int |
         return {}, 0.0
     bits = {level: math.log2(total / count) for level, count in counts.items()}
     unlisted = max(bits.values())
-    average = (sum(bits[level] * count for level, count in counts.items()) + unlisted * (total - sum(counts.values()))) / total
+    average = statistics.fmean([*bits.values(), unlisted], [*counts.values(), total - sum(counts.values())])
     return {level: value - average for level, value in bits.items()}, unlisted - average
 
 

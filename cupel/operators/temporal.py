@@ -40,7 +40,9 @@ def latest_before(probes: DataFrame, events: DataFrame, key: str, time: str, sec
     the last `seconds` are left out. Both sides are merged into one timeline, so no pairs are formed.
     """
     payload = F.struct(*(name for name in events.columns if name != key)).alias("event")
-    timeline = events.select(key, time, payload).unionByName(probes.select(key, time).distinct(), allowMissingColumns=True)
+    timeline = events.select(key, time, payload).unionByName(
+        probes.select(key, time).distinct(), allowMissingColumns=True
+    )
     is_event = F.col("event").isNotNull()
     earlier = Window.partitionBy(key, "_block").orderBy(time, is_event).rowsBetween(Window.unboundedPreceding, 0)
     matched = _in_blocks(timeline, time, seconds).withColumn("_match", F.last("event", ignorenulls=True).over(earlier))

@@ -14,7 +14,8 @@ AUDIT_FIGURES_AFTER_DAILY_RUN = f"""
     all_silver AS (FROM silver_transactions UNION ALL FROM {cleaned(unknown_to_silver("promoted"))})
     SELECT * FROM ({audited("all_bronze", "all_silver")}) WHERE EXISTS (FROM promoted)"""
 
-SILVER_AFTER_UNGATED_RUN = f"SELECT * FROM {cleaned(typed(newest(RAW_AFTER_LOAD, RAW_STAMP), lenient=True), lenient=True)}"
+SILVER_AFTER_UNGATED_RUN = f"""
+    SELECT * FROM {cleaned(typed(newest(RAW_AFTER_LOAD, RAW_STAMP), lenient=True), lenient=True)}"""
 
 SILVER_FROM_LANDING = f"SELECT * FROM {cleaned(typed(f'({LANDING_ROWS})'))}"
 

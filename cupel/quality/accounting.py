@@ -59,12 +59,12 @@ def reconcile(raw: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame
 
 
 def compare_loaders(raw: DataFrame) -> DataFrame:
-    """Transactions and regions that the standard loaders (first) and the lenient ones (second) store unequally often."""
+    """What the standard loaders (first) and the lenient ones (second) store unequally often, by key and region."""
     compared = [STAMP, *KEY, REGION]
     # Columns after the region only break ties between copies that agree on it, so they need not be read or typed.
     deciding = [*KEY, AMOUNT, TYPE, REGION, STAMP]
-    first = to_silver(to_bronze(raw).select(*deciding)).select(*compared, F.lit(True).alias("is_first"))
-    second = to_silver_any_schema(to_float_bronze(raw).select(*deciding)).select(*compared, F.lit(False).alias("is_first"))
+    first = to_silver(to_bronze(raw).select(*deciding)).withColumn("is_first", F.lit(True))
+    second = to_silver_any_schema(to_float_bronze(raw).select(*deciding)).withColumn("is_first", F.lit(False))
     return (
         first.unionByName(second)
         .groupBy(*compared)

@@ -54,9 +54,9 @@ class Audit:
     def problems(self) -> list[str]:
         """Everything that fails the run. Failures of non-critical rules are only reported."""
         breaches = (
-            f"{result.tabela}.{result.coluna} breaks {result.regra} in {result.qtd_erros} of {result.qtd_registros} rows"
-            for result in self.results
-            if result.critical and result.status == "FAIL"
+            f"{row.tabela}.{row.coluna} breaks {row.regra} in {row.qtd_erros} of {row.qtd_registros} rows"
+            for row in self.results
+            if row.critical and row.status == "FAIL"
         )
         return [*breaches, *(f"{table} could not be audited: {error}" for table, error in self.unreadable.items())]
 

@@ -20,14 +20,18 @@ def batch_verdicts(bronze: DataFrame, cleaned: DataFrame) -> DataFrame:
         F.count_if(F.col(TIME).isNull()).alias("null_times"),
         F.count_if(F.col(AMOUNT).isNull()).alias("null_amounts"),
     )
-    kept = cleaned.groupBy(STAMP).agg(F.count("*").alias("clean_rows"), F.count_if(F.col(SCORE).isNull()).alias("null_scores"))
+    kept = cleaned.groupBy(STAMP).agg(
+        F.count("*").alias("clean_rows"), F.count_if(F.col(SCORE).isNull()).alias("null_scores")
+    )
     passes = (
         within_tolerance(F.col("null_times"), F.col("bronze_rows"), CRITICAL_TOLERANCE)
         & within_tolerance(F.col("null_amounts"), F.col("bronze_rows"), CRITICAL_TOLERANCE)
         & within_tolerance(F.col("null_scores"), F.col("clean_rows"), CRITICAL_TOLERANCE)
     )
     counts = arrived.join(kept, STAMP, "left").fillna(0)
-    return counts.select(STAMP, "bronze_rows", "clean_rows", "null_times", "null_amounts", "null_scores", passes.alias("published"))
+    return counts.select(
+        STAMP, "bronze_rows", "clean_rows", "null_times", "null_amounts", "null_scores", passes.alias("published")
+    )
 
 
 def publish_audited(bronze: Layer, warehouse: Warehouse) -> DataFrame:

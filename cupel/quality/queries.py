@@ -53,7 +53,9 @@ def quality_change(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The standing rules judged batch by batch, since one bad file disappears in a large table's average."""
     layers = Snapshot(spark, sf_dir).layers
-    results = [rule_results(layers[table].read(), rules, per=[STAMP]) for table, rules in by_table(STANDING_RULES).items()]
+    results = [
+        rule_results(layers[table].read(), rules, per=[STAMP]) for table, rules in by_table(STANDING_RULES).items()
+    ]
     return union_all(results).select(
         STAMP, "tabela", "coluna", "regra", "critical", "qtd_registros", "qtd_erros", "error_percent", "status"
     )

@@ -53,7 +53,9 @@ def non_negative_and_not_null(table: str, column: str, message: str, *, critical
 
 def valid_region(table: str, column: str, message: str, *, critical: bool = True) -> Rule:
     placeholders = ", ".join(f"'{region}'" for region in PLACEHOLDER_REGIONS)
-    return Rule(table, column, "valid_region", f"`{column}` IS NULL OR `{column}` IN ({placeholders})", message, critical)
+    return Rule(
+        table, column, "valid_region", f"`{column}` IS NULL OR `{column}` IN ({placeholders})", message, critical
+    )
 
 
 STANDING_RULES = (

@@ -1,6 +1,15 @@
 """What the quality queries return, stated independently in DuckDB's SQL over a snapshot's tables."""
 
-from cupel.functions.sql import floor_divide, instant, integer, normalized, number, strip
+from cupel.functions.sql import (
+    date_text_micros,
+    epoch_number,
+    floor_divide,
+    instant,
+    integer,
+    normalized,
+    number,
+    strip,
+)
 from cupel.layers.sql import DETAIL_COLUMNS, IS_VALID, KEY_COLUMNS, TEXT_COLUMNS, cleaned, typed
 from cupel.schema import AMOUNT, KEY, RAW_STAMP, RECEIVER, REGION, SCORE, SENDER, STAMP, TIME
 
@@ -21,7 +30,8 @@ _FIGURES = """
 def _checks(bronze: str = "bronze_transactions", silver: str = "silver_transactions") -> str:
     tables = {"bronze": bronze, "silver": silver}
     return " UNION ALL ".join(
-        f"""SELECT '{table}' AS tabela, '{column}' AS coluna, '{name}' AS regra, {critical} AS critical, *, {broken} AS broken
+        f"""SELECT '{table}' AS tabela, '{column}' AS coluna, '{name}' AS regra, {critical} AS critical, *,
+            {broken} AS broken
         FROM {tables[table]}"""
         for table, column, name, critical, broken in _RULES
     )
@@ -32,12 +42,14 @@ def audited(bronze: str, silver: str) -> str:
     return f"""
         SELECT tabela, coluna, regra, qtd_registros, qtd_erros, round_even(error_percent, 2) AS percentual_erro,
             round_even(100 - error_percent, 2) AS percentual_conformidade, status
-        FROM (SELECT tabela, coluna, regra, {_FIGURES} FROM ({_checks(bronze, silver)}) GROUP BY tabela, coluna, regra, critical)"""
+        FROM (SELECT tabela, coluna, regra, {_FIGURES} FROM ({_checks(bronze, silver)})
+            GROUP BY tabela, coluna, regra, critical)"""
 
 
 def _state(upstream: str, expected: str, layer: str) -> str:
     return f"""CASE
-        WHEN {upstream} = 0 THEN 'no_source' WHEN {layer}_rows = {expected} THEN 'complete' WHEN {layer}_rows > 0 THEN 'mismatch'
+        WHEN {upstream} = 0 THEN 'no_source' WHEN {layer}_rows = {expected} THEN 'complete'
+        WHEN {layer}_rows > 0 THEN 'mismatch'
         WHEN batch_stamp <= (SELECT max({STAMP}) FROM {layer}_transactions) THEN 'skipped' ELSE 'waiting' END"""
 
 
@@ -50,9 +62,11 @@ RULES_BY_BATCH = f"""
 VIOLATING_ROWS = f"SELECT * EXCLUDE (broken) FROM ({_checks()}) WHERE broken"
 
 CHANGE_SINCE_LAST_AUDIT = f"""
-    WITH fresh AS (SELECT tabela, coluna, regra, {_FIGURES} FROM ({_checks()}) GROUP BY tabela, coluna, regra, critical),
+    WITH fresh AS (SELECT tabela, coluna, regra, {_FIGURES} FROM ({_checks()})
+        GROUP BY tabela, coluna, regra, critical),
     runs AS (
-        SELECT *, bool_and(status = 'FAIL') OVER (PARTITION BY tabela, coluna, regra ORDER BY data_execucao DESC) AS unbroken
+        SELECT *,
+            bool_and(status = 'FAIL') OVER (PARTITION BY tabela, coluna, regra ORDER BY data_execucao DESC) AS unbroken
         FROM (SELECT DISTINCT * FROM quality_history)
     )
     SELECT tabela, coluna, regra, fresh.status, error_percent, max(data_execucao) AS previous_run,
@@ -64,7 +78,8 @@ CHANGE_SINCE_LAST_AUDIT = f"""
 
 BATCH_VERDICTS = f"""
     WITH clean AS (FROM {cleaned("bronze_transactions")}), counts AS (
-        SELECT {STAMP}, count(*) AS bronze_rows, (SELECT count(*) FROM clean WHERE clean.{STAMP} = b.{STAMP}) AS clean_rows,
+        SELECT {STAMP}, count(*) AS bronze_rows,
+            (SELECT count(*) FROM clean WHERE clean.{STAMP} = b.{STAMP}) AS clean_rows,
             count(*) - count({TIME}) AS null_times, count(*) - count({AMOUNT}) AS null_amounts,
             (SELECT count(*) FROM clean WHERE clean.{STAMP} = b.{STAMP} AND clean.{SCORE} IS NULL) AS null_scores
         FROM bronze_transactions b GROUP BY {STAMP}
@@ -74,7 +89,8 @@ BATCH_VERDICTS = f"""
 
 CLEANING_COUNTS = f"""
     WITH keyed AS (
-        SELECT {STAMP}, {KEY_COLUMNS}, max({AMOUNT}) AS {AMOUNT}, count(*) AS copies FROM bronze_transactions GROUP BY ALL
+        SELECT {STAMP}, {KEY_COLUMNS}, max({AMOUNT}) AS {AMOUNT}, count(*) AS copies FROM bronze_transactions
+        GROUP BY ALL
     ), judged AS (
         SELECT *, {TIME} IS NULL OR {SENDER} IS NULL OR {RECEIVER} IS NULL OR {AMOUNT} IS NULL AS has_null FROM keyed
     )
@@ -92,8 +108,10 @@ BATCHES_ACROSS_LAYERS = f"""
         UNION ALL SELECT {STAMP}, 'expected' FROM {cleaned("bronze_transactions")}
         UNION ALL SELECT {STAMP}, 'silver' FROM silver_transactions
     ), counts AS (
-        SELECT batch_stamp, count(*) FILTER (place = 'raw') AS raw_rows, count(*) FILTER (place = 'bronze') AS bronze_rows,
-            count(*) FILTER (place = 'expected') AS expected_silver_rows, count(*) FILTER (place = 'silver') AS silver_rows
+        SELECT batch_stamp, count(*) FILTER (place = 'raw') AS raw_rows,
+            count(*) FILTER (place = 'bronze') AS bronze_rows,
+            count(*) FILTER (place = 'expected') AS expected_silver_rows,
+                count(*) FILTER (place = 'silver') AS silver_rows
         FROM stamps GROUP BY ALL
     )
     SELECT *, {_state("raw_rows", "raw_rows", "bronze")} AS bronze_state,
@@ -101,7 +119,8 @@ BATCHES_ACROSS_LAYERS = f"""
     FROM counts"""
 
 LOADER_DIFFERENCES = f"""
-    SELECT {STAMP}, {KEY_COLUMNS}, {REGION}, count(*) FILTER (way = 1) AS first_rows, count(*) FILTER (way = 2) AS second_rows
+    SELECT {STAMP}, {KEY_COLUMNS}, {REGION}, count(*) FILTER (way = 1) AS first_rows,
+        count(*) FILTER (way = 2) AS second_rows
     FROM (
         SELECT *, 1 AS way FROM {cleaned(typed("raw_transactions"))}
         UNION ALL SELECT *, 2 FROM {cleaned(typed("raw_transactions", lenient=True), lenient=True)}
@@ -121,41 +140,39 @@ _READINGS = {
 }
 
 _TYPED_VALUES = " UNION ALL ".join(
-    f"SELECT {RAW_STAMP}, '{name}' AS column_name, {name} AS sent, {name} IS NOT NULL AND {reading} IS NULL AS failed FROM raw_transactions"
+    f"""SELECT {RAW_STAMP}, '{name}' AS column_name, {name} AS sent, {name} IS NOT NULL AND {reading} IS NULL AS failed
+    FROM raw_transactions"""
     for name, reading in _READINGS.items()
 )
 
 CAST_FAILURES = f"""
     SELECT {RAW_STAMP}, column_name, count(*) AS row_count, count(*) - count(sent) AS null_count,
-        count(*) FILTER (failed) AS failed_count, first(sent ORDER BY uses DESC, sent) FILTER (failed) AS commonest_failure
+        count(*) FILTER (failed) AS failed_count,
+            first(sent ORDER BY uses DESC, sent) FILTER (failed) AS commonest_failure
     FROM (SELECT *, count(*) OVER (PARTITION BY {RAW_STAMP}, column_name, sent) AS uses FROM ({_TYPED_VALUES}))
     GROUP BY ALL"""
 
-INSTANT_FORMS = rf"""
+INSTANT_FORMS = f"""
     WITH texts AS (
-        SELECT timestamp AS time_text, {strip("timestamp")} AS bare, count(*) AS row_count FROM raw_transactions GROUP BY ALL
-    ), formed AS (
-        SELECT *, try_cast(bare AS DECIMAL(30,9)) AS amount, CASE
-            WHEN regexp_full_match(bare, '[+-]?\d+(\.\d+)?') THEN if(amount > 100000000000, 'nanoseconds', 'seconds')
-            WHEN regexp_full_match(bare, '\d{{4}}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
-            THEN 'text' END AS guess
-        FROM texts
+        SELECT timestamp AS time_text, {strip("timestamp")} AS bare, count(*) AS row_count
+        FROM raw_transactions GROUP BY ALL
     ), counted AS (
-        SELECT *, CASE guess
-            WHEN 'seconds' THEN floor(try_cast(amount AS DECIMAL(24,9)) * 1000000)::HUGEINT
-            WHEN 'nanoseconds' THEN floor(amount)::HUGEINT // 1000
-            WHEN 'text' THEN epoch_us(try_cast(CASE
-                WHEN len(bare) = 10 THEN bare || ' 00:00:00Z' WHEN regexp_matches(bare, '(Z|[+-]\d\d:\d\d)$') THEN bare
-                ELSE bare || 'Z' END AS TIMESTAMPTZ)) END AS micros
-        FROM formed
+        SELECT *, {epoch_number("bare")} AS ticks,
+            CASE WHEN ticks IS NULL THEN 'text' WHEN ticks > 100000000000 THEN 'nanoseconds' ELSE 'seconds' END AS kind,
+            CASE kind
+                WHEN 'seconds' THEN floor(try_cast(ticks AS DECIMAL(24,9)) * 1000000)::HUGEINT
+                WHEN 'nanoseconds' THEN floor(ticks)::HUGEINT // 1000
+                ELSE {date_text_micros("bare")} END AS micros
+        FROM texts
     )
-    SELECT time_text, CASE WHEN time_text IS NULL THEN 'missing' WHEN instant IS NULL THEN 'invalid' ELSE guess END AS form,
+    SELECT time_text, CASE WHEN bare IS NULL THEN 'missing' WHEN instant IS NULL THEN 'invalid' ELSE kind END AS form,
         instant, row_count
     FROM (SELECT *, {instant("micros")} AS instant FROM counted)"""
 
 COLUMN_STATISTICS = " UNION ALL ".join(
     f"""SELECT {STAMP}, '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-        count(DISTINCT {name}) AS distinct_count, max({f"length({name})" if name in TEXT_COLUMNS else "NULL"})::INT AS max_length
+        count(DISTINCT {name}) AS distinct_count,
+            max({f"length({name})" if name in TEXT_COLUMNS else "NULL"})::INT AS max_length
     FROM bronze_transactions GROUP BY {STAMP}"""
     for name in (*KEY, AMOUNT, *DETAIL_COLUMNS)
 )
@@ -163,7 +180,8 @@ COLUMN_STATISTICS = " UNION ALL ".join(
 MERGED_SPELLINGS = f"""
     WITH spelled AS (
         SELECT column_name, spelling, count(*) AS uses
-        FROM (UNPIVOT bronze_transactions ON {", ".join(TEXT_COLUMNS)} INTO NAME column_name VALUE spelling) GROUP BY ALL
+        FROM (UNPIVOT bronze_transactions ON {", ".join(TEXT_COLUMNS)} INTO NAME column_name VALUE spelling)
+        GROUP BY ALL
     )
     SELECT column_name, {normalized("spelling")} AS clean_value, count(*) AS spellings, sum(uses)::BIGINT AS row_count,
         first(spelling ORDER BY uses DESC, spelling) AS commonest_spelling
@@ -173,7 +191,8 @@ UPLOAD_DELAYS = f"""
     SELECT {STAMP}, count(*) AS row_count, count(*) FILTER (delay < 0) AS future_rows,
         count(*) FILTER (delay > 172800) AS late_rows, list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay,
         list(delay ORDER BY delay)[(99 * count(*) + 99) // 100] AS p99_delay, max(delay) AS max_delay
-    FROM (SELECT {STAMP}, {floor_divide(f"epoch_us({STAMP}) - epoch_us({TIME})", 1_000_000)} AS delay FROM silver_transactions)
+    FROM (SELECT {STAMP}, {floor_divide(f"epoch_us({STAMP}) - epoch_us({TIME})", 1_000_000)} AS delay
+        FROM silver_transactions)
     GROUP BY {STAMP}"""
 
 SCORE_DRIFT = f"""
@@ -181,13 +200,16 @@ SCORE_DRIFT = f"""
         SELECT {STAMP}, floor(least(greatest({SCORE}, 0), 90))::BIGINT // 10 AS bin, {SCORE}
         FROM silver_transactions WHERE isfinite({SCORE})
     ), bins AS (
-        SELECT {STAMP}, bin, count({SCORE}) AS here, sum(here) OVER (PARTITION BY bin ORDER BY {STAMP}) - here AS earlier
+        SELECT {STAMP}, bin, count({SCORE}) AS here,
+            sum(here) OVER (PARTITION BY bin ORDER BY {STAMP}) - here AS earlier
         FROM (SELECT {STAMP}, unnest(range(10)) AS bin FROM (SELECT DISTINCT {STAMP} FROM silver_transactions))
         LEFT JOIN scores USING ({STAMP}, bin) GROUP BY {STAMP}, bin
     ), shares AS (
-        SELECT {STAMP}, (sum(here) OVER batch)::BIGINT AS scored_rows, (sum(earlier) OVER batch)::BIGINT AS baseline_rows,
+        SELECT {STAMP}, (sum(here) OVER batch)::BIGINT AS scored_rows,
+            (sum(earlier) OVER batch)::BIGINT AS baseline_rows,
             (here + 1) / (scored_rows + 10) AS p, (earlier + 1) / (baseline_rows + 10) AS q
         FROM bins WINDOW batch AS (PARTITION BY {STAMP})
     )
-    SELECT {STAMP}, scored_rows, baseline_rows, sum((p - q) * ln(p / q)) FILTER (scored_rows > 0 AND baseline_rows > 0) AS drift
+    SELECT {STAMP}, scored_rows, baseline_rows,
+        sum((p - q) * ln(p / q)) FILTER (scored_rows > 0 AND baseline_rows > 0) AS drift
     FROM shares GROUP BY ALL"""

@@ -66,7 +66,9 @@ def heavy_receivers(silver: DataFrame, one_in: int = 200) -> DataFrame:
     receiver = F.when(F.col(RECEIVER).isin(candidates), F.col(RECEIVER)).alias("address_receiver")
     counts = silver.groupBy(receiver).agg(F.count("*").alias("estimated_rows"))
     totalled = counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
-    return totalled.where(F.col("address_receiver").isNotNull() & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
+    return totalled.where(
+        F.col("address_receiver").isNotNull() & (F.col("estimated_rows") * one_in >= F.col("total_rows"))
+    )
 
 
 def _sketch(address: str) -> Column:

@@ -13,13 +13,16 @@ from cupel.schema import REGION, STAMP
 from cupel.session import small_frame
 from cupel.sources.tables import batches_of
 
+# A numbered batch takes 16 bytes. A longer calendar than this is joined by a shuffle.
+_MAX_BROADCAST_BATCHES = 500_000
+
 
 def region_risk_by_batch(silver: DataFrame) -> DataFrame:
     """For each batch as `as_of`, every region seen so far with its row count and mean risk so far."""
     calendar, end = _numbered_batches(silver)
-    changes = silver.groupBy(STAMP, F.col(REGION).alias("region")).agg(row_count(), *score_parts()).join(calendar, STAMP)
+    changes = silver.groupBy(STAMP, F.col(REGION).alias("region")).agg(row_count(), *score_parts())
     so_far = Window.partitionBy("region").orderBy("number")
-    figures = changes.select(
+    figures = changes.join(calendar, STAMP).select(
         F.sequence("number", F.lead("number", default=end).over(so_far) - 1).alias("holds_for"),
         "region",
         F.sum("row_count").over(so_far).alias("row_count"),
@@ -58,7 +61,8 @@ def top_sales_by_batch(silver: DataFrame, count: int = 3) -> DataFrame:
 def _numbered_batches(silver: DataFrame) -> tuple[DataFrame, int]:
     """Each stamp with its `number` from 0, and how many there are."""
     batches = batches_of(silver, STAMP)
-    return small_frame(silver.sparkSession, enumerate(batches), f"number long, {STAMP} timestamp"), len(batches)
+    calendar = small_frame(silver.sparkSession, enumerate(batches), f"number long, {STAMP} timestamp")
+    return F.broadcast(calendar) if len(batches) <= _MAX_BROADCAST_BATCHES else calendar, len(batches)
 
 
 def _aligned_spans(rows: DataFrame, longest: int) -> DataFrame:

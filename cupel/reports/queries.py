@@ -37,7 +37,9 @@ def region_risk_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, sf_dir)
     warehouse = snapshot.restore()
     incremental.start_region_figures(snapshot.silver.read_or_empty(), warehouse)
-    return incremental.update_region_risk(snapshot.bronze, snapshot.bronze.batches_after(snapshot.silver.mark()), warehouse)
+    return incremental.update_region_risk(
+        snapshot.bronze, snapshot.bronze.batches_after(snapshot.silver.mark()), warehouse
+    )
 
 
 def latest_sale_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,6 +72,11 @@ def top_sales_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return history.top_sales_by_batch(read_silver(spark, sf_dir))
 
 
+def region_risk_repeat_bias(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far re-sent and corrected transactions, which the published report counts every time, pull each mean."""
+    return regions.repeat_bias(read_silver(spark, sf_dir))
+
+
 def region_risk_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A daily series of volume and risk for each region, with a seven-day mean that smooths out quiet days."""
     return regions.daily_region_risk(read_silver(spark, sf_dir))

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.times import utc_date
-from cupel.reports.measures import average_risk_score, high_risk_rows, mean_of_parts, row_count, score_parts, total_amount
+from cupel.layers.silver import newest_copies
+from cupel.reports.measures import (
+    average_risk_score,
+    high_risk_rows,
+    mean_of_parts,
+    row_count,
+    score_parts,
+    total_amount,
+)
 from cupel.schema import AGE_BAND, REGION, TIME, TYPE
 
 
@@ -16,6 +24,14 @@ def region_risk(silver: DataFrame) -> DataFrame:
     return silver.groupBy(F.col(REGION).alias("region")).agg(row_count(), average_risk_score())
 
 
+def repeat_bias(silver: DataFrame) -> DataFrame:
+    """Each region's figures as published, beside those with every transaction counted once, as last uploaded."""
+    once = region_risk(newest_copies(silver)).toDF("region", "transactions", "deduplicated_risk_score")
+    both = region_risk(silver).unionByName(once, allowMissingColumns=True)
+    side_by_side = both.groupBy("region").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+    return side_by_side.withColumn("bias", F.col("average_risk_score") - F.col("deduplicated_risk_score"))
+
+
 def daily_region_risk(silver: DataFrame) -> DataFrame:
     """Each region's volume and mean risk per UTC day, and the mean over that day and the six before it."""
     days = silver.groupBy(F.col(REGION).alias("region"), utc_date(F.col(TIME)).alias("transaction_date")).agg(

@@ -21,7 +21,8 @@ def latest_sales(silver: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
     It is a plain aggregate, so a busy receiver is reduced before the shuffle and the same code runs on a stream.
     """
-    latest = silver.where(F.col(TYPE) == "sale").groupBy(RECEIVER, *per).agg(F.max(F.struct(TIME, AMOUNT)).alias("sale"))
+    sales = silver.where(F.col(TYPE) == "sale")
+    latest = sales.groupBy(RECEIVER, *per).agg(F.max(F.struct(TIME, AMOUNT)).alias("sale"))
     return latest.select(*per, RECEIVER, f"sale.{AMOUNT}", f"sale.{TIME}").toDF(*per, *SALE_COLUMNS)
 
 

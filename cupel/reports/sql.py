@@ -1,7 +1,7 @@
 """What the report queries return, stated independently in DuckDB's SQL over a snapshot's tables."""
 
 from cupel.functions.sql import utc_date
-from cupel.layers.sql import beyond_mark, cleaned, typed
+from cupel.layers.sql import NEWEST_COPIES, beyond_mark, cleaned, typed
 from cupel.schema import AGE_BAND, AMOUNT, CATEGORY, RECEIVER, REGION, SCORE, STAMP, TIME, TYPE
 
 RISK_AND_VOLUME = f"""
@@ -12,11 +12,14 @@ _OLD_AND_NEW = f"""(
     SELECT *, false AS is_new FROM silver_transactions
     UNION ALL SELECT *, true FROM {cleaned(beyond_mark("bronze_transactions", STAMP, "silver_transactions"))})"""
 
-_ROWS_SO_FAR = f"(FROM (SELECT DISTINCT {STAMP} AS as_of FROM silver_transactions) JOIN silver_transactions ON {STAMP} <= as_of)"
+_ROWS_SO_FAR = f"""
+    (FROM (SELECT DISTINCT {STAMP} AS as_of FROM silver_transactions) JOIN silver_transactions ON {STAMP} <= as_of)"""
 
 
 def region_figures(silver: str) -> str:
-    return f"SELECT {REGION} AS region, count(*) AS row_count, avg({SCORE}) AS average_risk_score FROM {silver} GROUP BY ALL"
+    return f"""
+        SELECT {REGION} AS region, count(*) AS row_count, avg({SCORE}) AS average_risk_score
+        FROM {silver} GROUP BY ALL"""
 
 
 def _latest_sales(silver: str, per: str = "") -> str:
@@ -32,7 +35,8 @@ def _top_sales(silver: str) -> str:
 
 def _top_sales_per(silver: str, group: str, name: str) -> str:
     return f"""
-        SELECT {group} AS {name}, (row_number() OVER (PARTITION BY {group} ORDER BY value DESC, address_receiver))::INT AS place,
+        SELECT {group} AS {name}, (row_number() OVER (PARTITION BY {group}
+            ORDER BY value DESC, address_receiver))::INT AS place,
             address_receiver, value, date_hour_transaction
         FROM ({_latest_sales(silver, f"{group},")}) QUALIFY place <= 3"""
 
@@ -41,14 +45,22 @@ def both_reports(silver: str) -> str:
     return f"""
         SELECT 'region_risk_average' AS report, region AS subject, average_risk_score FROM ({region_figures(silver)})
         UNION ALL BY NAME
-        SELECT 'top_receiving_addresses_sales' AS report, * RENAME (address_receiver AS subject) FROM ({_top_sales(silver)})"""
+        SELECT 'top_receiving_addresses_sales' AS report, * RENAME (address_receiver AS subject)
+        FROM ({_top_sales(silver)})"""
 
 
 REGION_RISK = f"""
-    SELECT region, average_risk_score FROM ({region_figures("silver_transactions")}) ORDER BY average_risk_score DESC NULLS LAST"""
+    SELECT region, average_risk_score FROM ({region_figures("silver_transactions")})
+    ORDER BY average_risk_score DESC NULLS LAST"""
 
 REGION_RISK_FROM_RAW = region_figures(cleaned(typed("raw_transactions")))
 
+REPEAT_BIAS = f"""
+    SELECT stored.*, once.row_count AS transactions, once.average_risk_score AS deduplicated_risk_score,
+        stored.average_risk_score - once.average_risk_score AS bias
+    FROM ({region_figures("silver_transactions")}) stored
+    LEFT JOIN ({region_figures(f"({NEWEST_COPIES})")}) once ON once.region IS NOT DISTINCT FROM stored.region"""
+
 LATEST_SALES = _latest_sales("silver_transactions")
 
 TOP_SALES = _top_sales("silver_transactions")
@@ -60,7 +72,8 @@ TOP_SALES_BY_BATCH = _top_sales_per(_ROWS_SO_FAR, "as_of", "as_of")
 GOLD_REPORTS = both_reports("silver_transactions")
 
 UPDATED_REGION_RISK = f"""
-    SELECT {REGION} AS region, count(*) AS row_count, count(*) FILTER (is_new) AS new_rows, count({SCORE}) AS scored_rows,
+    SELECT {REGION} AS region, count(*) AS row_count, count(*) FILTER (is_new) AS new_rows,
+        count({SCORE}) AS scored_rows,
         avg({SCORE}) AS average_risk_score
     FROM {_OLD_AND_NEW} GROUP BY ALL"""
 

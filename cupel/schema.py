@@ -70,7 +70,9 @@ def _transactions(measure: DataType) -> StructType:
     return StructType([StructField(name, types.get(name, StringType())) for name in CURATED_NAMES.values()])
 
 
-RAW = StructType([*(StructField(name, StringType()) for name in LANDING_COLUMNS), StructField(RAW_STAMP, TimestampType())])
+RAW = StructType(
+    [*(StructField(name, StringType()) for name in LANDING_COLUMNS), StructField(RAW_STAMP, TimestampType())]
+)
 TRANSACTIONS = _transactions(EXACT_NUMBER)
 FLOAT_TRANSACTIONS = _transactions(DoubleType())
 

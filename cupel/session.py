@@ -1,5 +1,6 @@
 """Building a Spark session, and small helpers for working with one."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,29 +17,51 @@ Result = TypeVar("Result")
 
 MICROSECOND_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Runs and iterative jobs come back to more compiled stages than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _MAX_THREADS = 16
 
+# For each session and overridden setting: the values of the open `settings` blocks, newest first, then the original.
+_overrides: dict[tuple[int, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(name: str = "cupel", options: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session. The master, memory and partition counts come from spark-submit or from `options`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(options or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
 
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a `with` block and hand the session back as it was."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings inside a `with` block and hand the session back as it was.
+
+    Blocks on different threads may overlap in any order: a setting returns to its first value when the last one ends.
+    """
+    with _overrides_lock:
+        for key, value in values.items():
+            _overrides.setdefault((id(spark), key), [spark.conf.get(key, None)]).insert(0, value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key, value in values.items():
+                remaining = _overrides[id(spark), key]
+                remaining.remove(value)
+                if remaining[0] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, remaining[0])
+                if len(remaining) == 1:
+                    del _overrides[id(spark), key]
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -144,7 +144,9 @@ class LandingFolder:
             position = names.index(column)
             return f"coalesce(field_{position}, IF(fields > {position}, '', NULL)) AS `{column}`"
 
-        return described.selectExpr("path", *map(bound, LANDING_COLUMNS), RAW_STAMP, f"fields - {width} AS surplus_fields")
+        return described.selectExpr(
+            "path", *map(bound, LANDING_COLUMNS), RAW_STAMP, f"fields - {width} AS surplus_fields"
+        )
 
 
 def _is_blank(line: str) -> bool:

@@ -1,12 +1,16 @@
 """Paths on any file system that Spark can reach. Only metadata and small text pass through here, never table rows."""
 
 import copy
+import itertools
 import os
 import re
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -105,6 +109,23 @@ class Location:
         file_util = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
         file_util.copy(self._files, self._handle, target._files, target._handle, False, self._files.getConf())
 
+    def assemble(self, pieces: Sequence["Location"]) -> None:
+        """Create this file from `pieces`, which lie in one folder and may be used up."""
+        context = self.spark.sparkContext
+        if not pieces:
+            self.touch()
+        elif len(pieces) == 1:
+            pieces[0].move_to(self)
+        elif self.path.startswith("file:"):
+            self._files.mkdirs(self._handle.getParent())
+            _fill_on_executors(context, *(location.path.removeprefix("file:") for location in (self, *pieces)))
+        else:
+            # HDFS joins files by relinking their blocks.
+            others = context._gateway.new_array(self._hadoop_path, len(pieces) - 1)
+            others[:] = [piece._handle for piece in pieces[1:]]
+            self._files.concat(pieces[0]._handle, others)
+            pieces[0].move_to(self)
+
     def set_updated_at(self, micros: int) -> None:
         self._files.setTimes(self._handle, micros // 1000, -1)
 
@@ -125,3 +146,17 @@ class TemporaryFolder:
 
     def __exit__(self, *_error) -> None:
         self._folder._files.delete(self._folder._handle, True)
+
+
+def _fill_on_executors(context: SparkContext, target: str, *pieces: str) -> None:
+    """On a mounted file system, let one task per piece copy it to its place in `target`. Retries are harmless."""
+
+    def copy_into_place(task: tuple[str, int]) -> None:
+        source, offset = task
+        with open(source, "rb") as piece, open(target, "r+b") as whole:
+            whole.seek(offset)
+            shutil.copyfileobj(piece, whole)
+
+    Path(target).touch(exist_ok=False)
+    offsets = itertools.accumulate(map(os.path.getsize, pieces[:-1]), initial=0)
+    context.parallelize(list(zip(pieces, offsets, strict=True)), len(pieces)).foreach(copy_into_place)

@@ -11,15 +11,16 @@ Reports read a snapshot in place. Jobs that write are rehearsed on a copy, resto
 import os
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.schema import QUALITY_REPORT, RAW, RAW_STAMP, STAMP, TRANSACTIONS
-from cupel.session import MICROSECOND_TIMESTAMPS, concurrently, settings
+from cupel.session import concurrently
 from cupel.sources.landing import LandingFolder
 from cupel.sources.location import Location
 from cupel.sources.scratch import new_folder
 from cupel.sources.tables import ExportedLayer, Layer, overwrite
+from cupel.sources.text_files import write_text_files
 from cupel.sources.warehouse import Warehouse
 
 TABLE_TYPES = {
@@ -63,56 +64,35 @@ class Snapshot:
 
         def restore_part(part: str) -> None:
             if part == "landing":
-                self._lay_out(landing_of(warehouse).location, self.table("landing_lines"))
+                self._lay_out(landing_of(warehouse).location)
             elif part == "quality_history":
                 if (self.location / "quality_history.parquet").exists():
                     warehouse.quality_report.append(self.table(part), entry=0)
             elif self.layers[part].location.exists():
                 warehouse.layers[part].write(self.layers[part].read(), self.layers[part].batches())
 
-        # Held around all the copies, so that one that ends early does not reset it under the others.
-        with settings(self.spark, MICROSECOND_TIMESTAMPS):
-            concurrently(self.spark, restore_part, parts)
+        concurrently(self.spark, restore_part, parts)
         return warehouse
 
     def restore_landing(self, *, headers_only: bool = False) -> LandingFolder:
         """The landing folder alone, as real files under their paths and upload times."""
-        folder = new_folder(self.spark, "landing") / "landing"
-        self._lay_out(folder, None if headers_only else self.table("landing_lines"))
+        folder = new_folder(self.spark, "landing")
+        self._lay_out(folder, headers_only=headers_only)
         return LandingFolder(self.spark, folder)
 
-    def _lay_out(self, folder: Location, lines: DataFrame | None) -> None:
-        """Executors write the files side by side, each streamed by one task; they are then named and dated."""
-        listing = self.table("landing_files")
-        files = listing.select("file_id", "path", F.unix_micros("updated_at").alias("micros"), "header").collect()
-        if escaping := [file.path for file in files if ".." in file.path.split("/")]:
-            raise ValueError(f"landing paths must stay inside the folder: {escaping}")
-
-        text = listing.select("file_id", F.lit(None).cast("long").alias("line_id"), F.col("header").alias("line_text"))
-        if lines is not None:
-            text = text.unionByName(lines.select(*text.columns))
-        written = Location(self.spark, f"{folder}-parts")
-        (
-            text.where(F.col("file_id").isin([file.file_id for file in files if file.header is not None]))
-            .repartition("file_id")
-            .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
-            .drop("line_id")
-            .write.options(maxRecordsPerFile=0, compression="none")
-            .partitionBy("file_id")
-            .text(written.path)
-        )
-
-        def place(file: Row) -> None:
-            target = folder / file.path
-            if file.header is None:
-                target.touch()
-            else:
-                (part,) = written.glob(f"file_id={file.file_id}/part-*")
-                (written / part).move_to(target)
-            target.set_updated_at(file.micros)
-
-        folder.make_folder()
-        concurrently(self.spark, place, files)
+    def replay_landing(self, watched: LandingFolder, increments: int) -> Iterator[int]:
+        """Deliver the landing files into `watched` in upload order, pausing after each increment."""
+        waiting = self.restore_landing().location
+        files = sorted(waiting.walk(), key=lambda file: (file.updated_at, file.path))
+        watched.location.make_folder()
+        for number in range(increments):
+            for file in files[len(files) * number // increments : len(files) * (number + 1) // increments]:
+                (waiting / file.path).move_to(watched.location / file.path)
+            yield number
+
+    def _lay_out(self, folder: Location, *, headers_only: bool = False) -> None:
+        lines = self.table("landing_lines")
+        write_text_files(self.table("landing_files"), lines.where("false") if headers_only else lines, folder)
 
 
 def landing_of(warehouse: Warehouse) -> LandingFolder:
@@ -137,13 +117,3 @@ def replay(layer: Layer, feed: Location, increments: int) -> Iterator[int]:
         if (files := waiting / f"increment={number}").exists():
             files.move_to(feed / f"increment-{number}")
         yield number
-
-
-def replay_landing(restored: LandingFolder, watched: LandingFolder, increments: int) -> Iterator[int]:
-    """Move the files of a restored landing folder into `watched` in upload order, pausing after each increment."""
-    files = sorted(restored.location.walk(), key=lambda file: (file.updated_at, file.path))
-    watched.location.make_folder()
-    for number in range(increments):
-        for file in files[len(files) * number // increments : len(files) * (number + 1) // increments]:
-            (restored.location / file.path).move_to(watched.location / file.path)
-        yield number

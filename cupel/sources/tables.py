@@ -180,7 +180,9 @@ class BatchTable(TypedTable, Layer):
         if len(batches) > _FEW_BATCHES:
             stamped = stamped.hint("rebalance", "batch_id")
         stray = "raise_error('a row belongs to none of the batches being written: ' || batch_id)"
-        checked = stamped.withColumn("batch_id", F.expr(f"IF(batch_id IN ({', '.join(map(str, batches))}), batch_id, {stray})"))
+        checked = stamped.withColumn(
+            "batch_id", F.expr(f"IF(batch_id IN ({', '.join(map(str, batches))}), batch_id, {stray})")
+        )
         seen = Observation()
         observed = checked.observe(seen, F.collect_set("batch_id").alias("batches"), F.count("*").alias("rows"))
         overwrite(observed, self.location, ["batch_id"], dynamic=True)

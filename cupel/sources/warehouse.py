@@ -37,13 +37,17 @@ class Warehouse:
         self.quality_report = AppendLog(root / "quality_report", QUALITY_REPORT)
         self.custom_rule_report = AppendLog(root / "custom_rule_report", _plus(QUALITY_REPORT, "rule_id", "long"))
 
-        self.current_transactions = VersionedTable(root / "current_transactions", TRANSACTIONS, period_of(F.col(TIME), WEEK))
+        self.current_transactions = VersionedTable(
+            root / "current_transactions", TRANSACTIONS, period_of(F.col(TIME), WEEK)
+        )
         self.latest_sales = VersionedTable(root / "latest_sales", SALE)
         self.region_figures = VersionedTable(
             root / "region_figures",
             f"{STAMP} timestamp, region string, row_count long, scored_rows long, score_sum double, added boolean",
         )
-        self.address_sketches = AppendLog(root / "address_sketches", f"{STAMP} timestamp, row_count long, sketch binary")
+        self.address_sketches = AppendLog(
+            root / "address_sketches", f"{STAMP} timestamp, row_count long, sketch binary"
+        )
 
         self.region_risk = ReplacedTable(root / "region_risk_average", "region string, average_risk_score double")
         self.top_sales = ReplacedTable(root / "top_receiving_addresses_sales", SALE)

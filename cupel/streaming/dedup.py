@@ -19,4 +19,6 @@ def unique_transactions(bronze: DataFrame, folder: Location, shards: int = 256)
     sharded = normalize(bronze.where(is_valid())).withColumn("shard", F.spark_partition_id() % shards)
     unique = sharded.dropDuplicates([*KEY, "shard"]).drop("shard").dropDuplicates(list(KEY))
     writer = unique.writeStream.format("parquet").option("path", table.path)
-    return StreamJob(writer, folder, lambda: folder.spark.read.schema(unique.schema).parquet(table.pattern), LARGE_STATE)
+    return StreamJob(
+        writer, folder, lambda: folder.spark.read.schema(unique.schema).parquet(table.pattern), LARGE_STATE
+    )

@@ -15,7 +15,9 @@ EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 # For state that grows with the data: kept on disk rather than on the heap, and checkpointed as changes only.
 LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -34,11 +36,14 @@ class StreamJob:
     folder: Location
     result: Callable[[], DataFrame]
     options: Mapping[str, str] = field(default_factory=dict)
+    when_caught_up: Callable[[], None] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``."""
         with settings(self.folder.spark, {**MICROSECOND_TIMESTAMPS, **self.options}):
-            return self.writer.trigger(**trigger).option("checkpointLocation", (self.folder / "checkpoint").path).start()
+            return self.writer.trigger(**trigger).option(
+                "checkpointLocation", (self.folder / "checkpoint").path
+            ).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -47,3 +52,5 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if self.when_caught_up:
+            self.when_caught_up()

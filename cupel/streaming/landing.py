@@ -1,5 +1,8 @@
 """Carrying landing files to silver as they arrive."""
 
+import math
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from cupel.plans.rebuild import carry_through
@@ -17,21 +20,31 @@ def landing_to_silver(landing: LandingFolder, warehouse: Warehouse, files_per_ep
     A CSV stream would bind every file by one header, so the stream only announces files, without their content, and
     each epoch reads them by their own headers. An epoch rewrites the whole batches of its files: a replay stores
     nothing twice, and a file that joins an existing batch is deduplicated against that batch's other files, which
-    therefore have to stay in the folder. Files that the stream cannot see, because of a hidden name or because they
-    were overwritten in place, go along with the next epoch that reaches their upload time.
+    therefore have to stay in the folder.
+
+    Spark announces no file that has a hidden name or was overwritten in place. Such uploads go along with the next
+    epoch that reaches their time, or at the latest when the job has caught up.
     """
+    folder = warehouse.location / "landing_stream"
+    carried = folder / "carried"
 
-    def load(arrivals: DataFrame, _epoch: int) -> None:
-        if announced := set(batches_of(arrivals, "modificationTime")):
-            done, newest = set(warehouse.raw.batches()) - announced, max(announced)
-            due = (file for file in landing.list_csv() if file.updated_at <= newest and file.updated_at not in done)
+    def carry(announced: Collection[int] = (), until: float = math.inf) -> None:
+        done = set(map(int, carried.glob("*[0-9]"))).difference(announced)
+        due = [file for file in landing.list_csv() if file.updated_at <= until and file.updated_at not in done]
+        if due:
             carry_through(landing, landing.with_headers(due), warehouse)
+        for stamp in {file.updated_at for file in due}:
+            (carried / str(stamp)).touch()
+
+    def on_arrival(files: DataFrame, _epoch: int) -> None:
+        if stamps := batches_of(files, "modificationTime"):
+            carry(stamps, until=stamps[-1])
 
-    files = (
+    arrivals = (
         landing.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(**EVERY_FILE, pathGlobFilter=CSV_GLOB, maxFilesPerTrigger=files_per_epoch)
         .load(landing.location.pattern)
     )
-    writer = files.select("modificationTime").writeStream.foreachBatch(load)
-    return StreamJob(writer, warehouse.location / "landing_stream", warehouse.silver.read_or_empty)
+    writer = arrivals.select("modificationTime").writeStream.foreachBatch(on_arrival)
+    return StreamJob(writer, folder, warehouse.silver.read_or_empty, when_caught_up=carry)

@@ -8,10 +8,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.sources.landing import LandingFolder
 from cupel.sources.location import Location
 from cupel.sources.scratch import new_folder
-from cupel.sources.snapshot import Snapshot, replay, replay_landing
+from cupel.sources.snapshot import Snapshot, landing_of, replay
 from cupel.sources.tables import Layer
 from cupel.streaming import reports, senders
 from cupel.streaming.dedup import unique_transactions
@@ -23,8 +22,8 @@ def stream_landing_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill empty layers from landing files as they turn up, and return the silver table that results."""
     snapshot = Snapshot(spark, sf_dir)
     warehouse = snapshot.restore()
-    watched = LandingFolder(spark, warehouse.location / "landing")
-    for _ in replay_landing(snapshot.restore_landing(), watched, increments=2):
+    watched = landing_of(warehouse)
+    for _ in snapshot.replay_landing(watched, increments=2):
         landing_to_silver(watched, warehouse).catch_up()
     return warehouse.silver.read_or_empty()
 

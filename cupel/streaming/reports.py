@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.functions.times import period_of, utc_hour_start
 from cupel.operators.upsert import upsert
@@ -18,9 +19,7 @@ from cupel.streaming.job import LARGE_STATE, StreamJob
 
 def running_region_risk(silver: DataFrame, folder: Location) -> StreamJob:
     """Replace the stored regional report after every epoch. The state is one row per region."""
-    figures = region_risk(silver)
-    report = ReplacedTable(folder / "report", figures.schema.toNullable())
-    writer = figures.writeStream.outputMode("complete").foreachBatch(lambda rows, _epoch: report.replace(rows))
+    writer, report = _replacing(region_risk(silver), folder)
     return StreamJob(writer, folder, report.read)
 
 
@@ -29,15 +28,15 @@ def running_top_sales(silver: DataFrame, folder: Location) -> StreamJob:
 
     The state is every receiver's latest sale, not just the leaders', because a leader's next sale may be small.
     """
-    leaders = top_sales(silver)
-    report = ReplacedTable(folder / "report", leaders.schema.toNullable())
-    writer = leaders.writeStream.outputMode("complete").foreachBatch(lambda rows, _epoch: report.replace(rows))
+    writer, report = _replacing(top_sales(silver), folder)
     return StreamJob(writer, folder, lambda: report.read().orderBy(*largest_first()), LARGE_STATE)
 
 
 def running_audit(silver: DataFrame, folder: Location) -> StreamJob:
     """Append the running counts and status of silver's standing rules after every epoch. A failure stops nothing."""
-    results = rule_results(silver, by_table(STANDING_RULES)["silver"]).select("coluna", "regra", "qtd_registros", "qtd_erros", "status")
+    results = rule_results(silver, by_table(STANDING_RULES)["silver"]).select(
+        "coluna", "regra", "qtd_registros", "qtd_erros", "status"
+    )
     reports = AppendLog(folder / "reports", results.schema.toNullable())
     writer = results.writeStream.outputMode("complete").foreachBatch(reports.append)
     return StreamJob(writer, folder, lambda: reports.read(reports.entries()[-1:]))
@@ -54,3 +53,18 @@ def running_hourly_risk(silver: DataFrame, folder: Location) -> StreamJob:
         table.merge(changed, lambda stored, source: upsert(stored, source, ["hour_start", "region"]), version=epoch)
 
     return StreamJob(hours.writeStream.outputMode("update").foreachBatch(revise), folder, table.read)
+
+
+def _replacing(figures: DataFrame, folder: Location) -> tuple[DataStreamWriter, ReplacedTable]:
+    """A sink that publishes the whole of `figures` each epoch, and the table it publishes to."""
+    report = ReplacedTable(folder / "report", figures.schema.toNullable())
+
+    def publish(rows: DataFrame, _epoch: int) -> None:
+        try:
+            # The epoch's work is done first, so that the last report stays up in the meantime.
+            rows.persist().count()
+            report.replace(rows.coalesce(1))
+        finally:
+            rows.unpersist()
+
+    return figures.writeStream.outputMode("complete").foreachBatch(publish), report

@@ -4,6 +4,8 @@ Spark's session windows and stream joins keep a sender's whole history in one ta
 rows. These jobs keep their state in tables instead, split by time, and revisit only the part that an epoch touches.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from cupel.sources.tables import AppendLog, VersionedTable
 from cupel.sources.warehouse import WEEK
 from cupel.streaming.job import StreamJob
 
-_SESSION = f"{SENDER} string, session_start timestamp, session_end timestamp, row_count long, total_amount decimal(38,9)"
+_SESSION = (
+    f"{SENDER} string, session_start timestamp, session_end timestamp, row_count long, total_amount decimal(38,9)"
+)
 _SIGHTING = f"{SENDER} string, {TIME} timestamp, {REGION} string, day long"
 
 
@@ -38,12 +42,17 @@ def sender_sessions(silver: DataFrame, folder: Location, gap_seconds: int = 1800
     def absorb(rows: DataFrame, epoch: int) -> None:
         # Rows within one gap-long slot always share a session, so the busiest sender has one piece per slot.
         slots = rows.groupBy(SENDER, period_of(F.col(TIME), gap_seconds), period_of(F.col(TIME), WEEK))
-        pieces = slots.agg(F.min(TIME).alias("session_start"), F.max(TIME).alias("session_end"), row_count(), total_amount())
+        pieces = slots.agg(
+            F.min(TIME).alias("session_start"), F.max(TIME).alias("session_end"), row_count(), total_amount()
+        )
         table.merge(pieces.select(*table.schema.names), join_within_weeks, version=epoch)
 
     def sessions() -> DataFrame:
         gap = gap_seconds * MICROS_PER_SECOND
-        reach = (F.timestamp_micros(F.unix_micros(end) + shift) for end, shift in (("session_start", -gap), ("session_end", gap)))
+        reach = (
+            F.timestamp_micros(F.unix_micros(end) + shift)
+            for end, shift in (("session_start", -gap), ("session_end", gap))
+        )
         earliest, latest = (period_of(instant, WEEK) for instant in reach)
         stored = table.read()
         return stored.where(earliest == latest).unionByName(joined(stored.where(earliest != latest), SENDER))
@@ -62,14 +71,18 @@ def region_switch_alerts(silver: DataFrame, folder: Location, seconds: int = 600
     slot = period_of(F.col(TIME), seconds)
 
     def by_day(rows: DataFrame) -> DataFrame:
-        """Sorted files let a later filter on `day` skip the row groups of all other days."""
+        """Sorted files let a later filter on `day` skip the Parquet pages of all other days."""
         return rows.withColumn("day", period_of(F.col(TIME), DAY)).sortWithinPartitions("day")
 
     def examine(rows: DataFrame, epoch: int) -> None:
         sightings.append(by_day(rows.distinct()), epoch)
         arrived = sightings.read([epoch])
-        margin = -(-seconds // DAY)
-        days = {row.day + shift for row in arrived.select("day").distinct().collect() for shift in range(-margin, margin + 1)}
+        margin = math.ceil(seconds / DAY)
+        days = {
+            row.day + shift
+            for row in arrived.select("day").distinct().collect()
+            for shift in range(-margin, margin + 1)
+        }
         is_near = F.col("day").isin(sorted(days))
 
         surroundings = arrived.select(SENDER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()

@@ -7,7 +7,8 @@ from cupel.schema import AMOUNT, REGION, SENDER, TIME
 
 REGION_FIGURES = region_figures("silver_transactions")
 
-SILVER_RULE_COUNTS = f"SELECT coluna, regra, qtd_registros, qtd_erros, status FROM ({AUDIT_FIGURES}) WHERE tabela = 'silver'"
+SILVER_RULE_COUNTS = f"""
+    SELECT coluna, regra, qtd_registros, qtd_erros, status FROM ({AUDIT_FIGURES}) WHERE tabela = 'silver'"""
 
 HOURLY_RISK = f"""
     SELECT make_timestamptz({floor_divide(f"epoch_us({TIME})", 3_600_000_000)} * 3600000000) AS hour_start,
@@ -26,7 +27,8 @@ SENDER_SESSIONS = f"""
     FROM numbered GROUP BY {SENDER}, number"""
 
 REGION_SWITCHES = f"""
-    WITH sightings AS (SELECT DISTINCT {SENDER}, {TIME}, {REGION} FROM silver_transactions WHERE {REGION} NOT IN ('0', '', 'nan'))
+    WITH sightings AS (SELECT DISTINCT {SENDER}, {TIME}, {REGION} FROM silver_transactions
+        WHERE {REGION} NOT IN ('0', '', 'nan'))
     SELECT * FROM sightings later WHERE EXISTS (
         FROM sightings earlier
         WHERE earlier.{SENDER} = later.{SENDER} AND earlier.{REGION} <> later.{REGION}

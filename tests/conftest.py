@@ -26,9 +26,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -12,7 +12,21 @@ from tests.support import at, day
 # The last two sort one way by code point and the other way in UTF-16.
 ADDRESSES = [f"0x{number:02x}" for number in range(26)] + ["", "\uff5a", "\U0001f600"]
 REGIONS = ["asia", "asia", "europe", "áfrica", "polar, remote", "0", "", "nan", "<na>", None]
-AMOUNTS = ["0", "0.000000001", "0.000000011", "1", "8", "8", "10", "10", "10", "100", "100.000000001", "7.999999999", "1e20"]
+AMOUNTS = [
+    "0",
+    "0.000000001",
+    "0.000000011",
+    "1",
+    "8",
+    "8",
+    "10",
+    "10",
+    "10",
+    "100",
+    "100.000000001",
+    "7.999999999",
+    "1e20",
+]
 
 # Exact look-back and session lengths, a week's end, a repeated local hour, and the ends of the calendar.
 TIMES = [
@@ -25,12 +39,16 @@ TIMES = [
     datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC),
 ]
 
-TIME_TEXTS = (
-    "+1706745600 | 1706745600\t|-1.5|1706745600.1|1e3|1706745600123|1706745600123456789|253402300799|253402300800|"
-    "-62135596800|-62135596801|100000000000|100000000000.5|2024-02-01|2024-02-30|2024-02-01 24:00:00|"
-    "2024-02-01T10:00:00.1234569-03:00|2024-02-01 10:00:00Z|0001-01-01T00:00:00+01:00||soon|\u0661\u0662"
-).split("|")
-NUMBER_TEXTS = "-5|.5|5.|1e3|1E-2|\u20037\u00a0|1.0000000005|-0.0000000004|1e29|1e40|1e999|1,5|1d|NAN|inf|0x10| ".split("|")
+TIME_TEXTS = [
+    *("+1706745600 ", " 1706745600\t", "-1.5", "1706745600.1", "1e3", "1706745600123", "1706745600123456789"),
+    *("253402300799", "253402300800", "-62135596800", "-62135596801", "100000000000", "100000000000.5"),
+    *("2024-02-01", "2024-02-01 10:00:00Z", "2024-02-01T10:00:00.1234569-03:00"),
+    *("2024-02-30", "2024-02-01 24:00:00", "0001-01-01T00:00:00+01:00", "", "soon", "١٢"),
+]
+NUMBER_TEXTS = [
+    *("-5", ".5", "5.", "1e3", "1E-2", " 7 ", "1.0000000005", "-0.0000000004"),
+    *("1e29", "1e40", "1e999", "1,5", "1d", "NAN", "inf", "0x10", " "),
+]
 
 RULES = [
     (1, "raw", "amount", "not_null", "amount IS NULL", "No amount", True),
@@ -120,10 +138,14 @@ def _fields(draw: random.Random) -> list[str | None]:
 
 
 def _line(draw: random.Random) -> str:
-    fields = [draw.choice([*NULL_TOKENS, "NONE", " NA", 'a "b"']) if value is None else value for value in _fields(draw)]
+    fields = [
+        draw.choice([*NULL_TOKENS, "NONE", " NA", 'a "b"']) if value is None else value for value in _fields(draw)
+    ]
     fields = (fields + ["", "surplus"])[: draw.choice([13] * 8 + [1, 5, 12, 14, 15])]
     needs_quotes = [any(char in field for char in '",') or draw.random() < 0.1 for field in fields]
-    return ",".join('"' + f.replace('"', '""') + '"' if quote else f for f, quote in zip(fields, needs_quotes, strict=True))
+    return ",".join(
+        '"' + f.replace('"', '""') + '"' if quote else f for f, quote in zip(fields, needs_quotes, strict=True)
+    )
 
 
 def _landing(draw: random.Random) -> tuple[list[tuple], list[tuple]]:

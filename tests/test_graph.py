@@ -31,7 +31,8 @@ def test_groups_of_a_long_chain_a_star_and_a_pair(spark):
 def test_hops_follow_a_ring_to_its_end_and_prefer_the_least_suspect(spark):
     ring = [f"n{n:02}" for n in range(11)]
     rows = [transfer(0, *pair) for pair in itertools.pairwise([*ring, ring[0]])]
-    rows += [transfer(0, suspect, ring[0], "high_risk") for suspect in ("b", "a", "half")] + [transfer(0, "half", "x", None)]
+    rows += [transfer(0, suspect, ring[0], "high_risk") for suspect in ("b", "a", "half")]
+    rows += [transfer(0, "half", "x", None)]
     expected = [("a", 0, "a"), ("b", 0, "b"), *((address, hops, "a") for hops, address in enumerate(ring, start=1))]
     assert_same_rows(hops_from_suspects(transactions(spark, rows)), expected)
 
@@ -65,7 +66,8 @@ def test_every_rank_is_within_a_thousandth_of_the_exact_solution(spark, snapshot
 def test_cliques_are_told_apart_although_all_pay_one_hub(spark):
     cliques = [[f"{name}{n}" for n in range(6)] for name in "abcd"]
     rows = [transaction(0, *pair) for clique in cliques for pair in itertools.permutations(clique, 2)]
-    rows += [transaction(0, member, "hub") for clique in cliques for member in clique] + [transaction(0, "solo", "solo")]
+    rows += [transaction(0, member, "hub") for clique in cliques for member in clique]
+    rows += [transaction(0, "solo", "solo")]
     found = dict(rows_of(trading_communities(transactions(spark, rows)), "address", "community_id"))
     assert found.pop("hub")
     assert found == {member: clique[0] for clique in [*cliques, ["solo"]] for member in clique}

@@ -4,10 +4,11 @@ import pytest
 
 from cupel.intake import loading
 from cupel.schema import RAW
-from cupel.session import settings
+from cupel.session import settings, small_frame
 from cupel.sources.location import Location
-from cupel.sources.snapshot import Snapshot
+from cupel.sources.snapshot import TABLE_TYPES, Snapshot
 from cupel.sources.tables import Written
+from cupel.sources.text_files import write_text_files
 from tests.support import assert_same_rows, batch, day, rows_of, upload, write_snapshot
 
 
@@ -30,7 +31,9 @@ def test_each_file_is_bound_by_its_own_header(inbox, landing):
     upload(inbox, "b.csv", 2, "NONE,x,5,6\r", header='\ufeff"anomaly",channel,amount,amount\r')
     rows = landing.read(landing.csv_files()).select("path", "amount", "anomaly", "timestamp", RAW.names[-1])
     first = [("1", 'a, "b"'), ("2", None), ("3", None), ("4", " NA")]
-    assert_same_rows(rows, [*(("a.csv", *fields, None, day(1)) for fields in first), ("b.csv", "5", "NONE", None, day(2))])
+    assert_same_rows(
+        rows, [*(("a.csv", *fields, None, day(1)) for fields in first), ("b.csv", "5", "NONE", None, day(2))]
+    )
 
 
 def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, inbox, landing):
@@ -88,3 +91,11 @@ def test_a_snapshot_cannot_place_files_outside_its_landing_folder(spark, tmp_pat
     snapshot = Snapshot(spark, write_snapshot(tmp_path, landing_files=[(1, "a/../../b.csv", day(1), "h")]))
     with pytest.raises(ValueError, match="inside the folder"):
         snapshot.restore_landing()
+
+
+def test_a_long_file_is_restored_from_the_pieces_of_many_tasks(spark, inbox, landing):
+    files = small_frame(spark, [(1, "long.csv", day(1), "h")], TABLE_TYPES["landing_files"])
+    lines = spark.range(1000).selectExpr("-id AS line_id", "1L AS file_id", "'é' || id AS line_text")
+    write_text_files(files, lines, landing.location, lines_per_task=90)
+    assert (inbox / "long.csv").read_text("utf-8") == "h\n" + "".join(f"é{n}\n" for n in reversed(range(1000)))
+    assert landing.read(landing.csv_files()).count() == 1000

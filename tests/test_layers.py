@@ -49,7 +49,13 @@ def test_a_second_load_adds_nothing(odd, warehouse, load, upstream, layer):
 
 
 @pytest.mark.parametrize(
-    ("upstream", "stored", "is_new"), [([], [], False), ([], [1], False), ([1], [], True), ([1], [1], False), ([2], [1], True)]
+    ("upstream", "stored", "is_new"), [
+        ([], [], False),
+        ([], [1], False),
+        ([1], [], True),
+        ([1], [1], False),
+        ([2], [1], True),
+    ]
 )
 def test_gate(spark, warehouse, upstream, stored, is_new):
     for table, numbers in ((warehouse.bronze, upstream), (warehouse.silver, stored)):
@@ -95,4 +101,6 @@ def test_only_a_later_upload_corrects_a_current_transaction(spark, warehouse):
     corrections = [transaction(sender=name, amount=9, upload=upload) for upload, name in enumerate("abc", start=1)]
     for _ in range(2):
         merge_transactions(current, transactions(spark, corrections))
-        assert_same_rows(current.read().select(SENDER, AMOUNT), [("a", Decimal(1)), ("b", Decimal(1)), ("c", Decimal(9))])
+        assert_same_rows(
+            current.read().select(SENDER, AMOUNT), [("a", Decimal(1)), ("b", Decimal(1)), ("c", Decimal(9))]
+        )

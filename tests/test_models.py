@@ -44,9 +44,14 @@ def test_predicted_scores_beat_the_training_mean(spark, sample):
     ("predict", "output", "label", "not_a_feature"),
     [(high_risk_probabilities, "probability", CATEGORY, SCORE), (filled_scores, "predicted_score", SCORE, CATEGORY)],
 )
-def test_predictions_ignore_held_out_labels_and_partitioning(spark, sample_snapshot, predict, output, label, not_a_feature):
+def test_predictions_ignore_held_out_labels_and_partitioning(
+    spark, sample_snapshot, predict, output, label, not_a_feature
+):
     silver = read_silver(spark, sample_snapshot)
-    hidden = {label: F.when(~F.col("held_out"), F.col(label)), not_a_feature: F.when(F.lit(False), F.col(not_a_feature))}
+    hidden = {
+        label: F.when(~F.col("held_out"), F.col(label)),
+        not_a_feature: F.when(F.lit(False), F.col(not_a_feature)),
+    }
     blinded = hold_out_newest(silver).withColumns(hidden).drop("held_out").repartition(5)
     assert sorted(rows_of(predict(blinded), *KEY, output)) == sorted(rows_of(predict(silver), *KEY, output))
 
@@ -110,14 +115,18 @@ def test_odd_senders_are_described_by_their_finite_values(spark, odd_snapshot):
 
 @pytest.mark.parametrize("amounts", [[1], [1, 1, 50], [1] * 200 + [2, 3, 4, 10**20]])
 def test_there_are_as_many_segments_as_distinct_senders_allow(spark, amounts):
-    silver = transactions(spark, [transaction(sender=f"s{n}", amount=amount, score=None) for n, amount in enumerate(amounts)])
+    silver = transactions(
+        spark, [transaction(sender=f"s{n}", amount=amount, score=None) for n, amount in enumerate(amounts)]
+    )
     assert set(rows_of(segment_senders(silver), "segment")) == {(segment,) for segment in range(len(set(amounts)))}
 
 
 def test_a_planted_oddity_comes_first_only_if_its_score_is_low(spark):
     usual = [transaction(3600 * n, f"s{n % 10}", amount=20 + n % 7) for n in range(400)]
     planted = [transaction(1, "s1", "missed", 10**6), transaction(2, "s2", "already flagged", 10**6, score=95.0)]
-    ranked = sorted(rows_of(unusual_low_risk(transactions(spark, usual + planted * 2)), "place", RECEIVER, "main_reason"))
+    ranked = sorted(
+        rows_of(unusual_low_risk(transactions(spark, usual + planted * 2)), "place", RECEIVER, "main_reason")
+    )
     assert ranked[0][:2] == (1, "missed") and ranked[0][2].startswith("amount")
     assert {receiver for _, receiver, _ in ranked[1:]} <= {"r"}
 

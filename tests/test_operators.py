@@ -42,7 +42,12 @@ def test_all_three_ways_of_choosing_winners_agree(spark):
     draw, long = random.Random(1), "1" * 29
     amounts = [None, Decimal(-1), Decimal(2), Decimal(f"{long}.000000001"), Decimal(f"{long}.000000002")]
     rows = [
-        (draw.choice([*KEYS, None]), draw.choice(amounts), draw.choice([None, "", "b"]), draw.choice([None, 1.0, math.nan]))
+        (
+            draw.choice([*KEYS, None]),
+            draw.choice(amounts),
+            draw.choice([None, "", "b"]),
+            draw.choice([None, 1.0, math.nan]),
+        )
         for _ in range(150)
     ]
     frame = small_frame(spark, rows, "key string, amount decimal(38,9), label string, score double")
@@ -95,7 +100,9 @@ def timeline() -> list[tuple]:
 
 
 def dated(spark, timeline):
-    return small_frame(spark, [(key, at(second), n) for key, second, n in timeline], "key string, time timestamp, n long")
+    return small_frame(
+        spark, [(key, at(second), n) for key, second, n in timeline], "key string, time timestamp, n long"
+    )
 
 
 def recent(timeline, key, second) -> list[tuple]:
@@ -109,19 +116,24 @@ def test_trailing_sums(spark, timeline):
 
 def test_latest_before(spark, timeline):
     events = dated(spark, timeline)
-    matched = temporal.latest_before(events, events, "key", "time", 5).selectExpr("key", "time", "event.time AS t", "event.n")
+    matched = temporal.latest_before(events, events, "key", "time", 5)
+    matched = matched.selectExpr("key", "time", "event.time AS earlier", "event.n")
     earlier = {(key, second): recent(timeline, key, second)[-2:-1] for key, second, _ in timeline}
     assert_same_rows(matched, [(key, at(now), at(then), n) for (key, now), last in earlier.items() for then, n in last])
 
 
 def test_recently_different(spark, timeline):
-    expected = [(key, at(now), n) for key, now, n in timeline if any(n != other for _, other in recent(timeline, key, now))]
+    expected = [
+        (key, at(now), n) for key, now, n in timeline if any(n != other for _, other in recent(timeline, key, now))
+    ]
     assert_same_rows(temporal.recently_different(dated(spark, timeline), "key", "time", "n", 5), expected)
 
 
 def test_merge_intervals_bridges_nested_and_touching_ones(spark):
     spans = [(0, 100), (0, 1), (10, 20), (105, 110), (116, 116), (116, 117)]
-    frame = small_frame(spark, [("k", at(a), at(b), 1) for a, b in spans], "key string, a timestamp, b timestamp, n long")
+    frame = small_frame(
+        spark, [("k", at(a), at(b), 1) for a, b in spans], "key string, a timestamp, b timestamp, n long"
+    )
     merged = temporal.merge_intervals(frame, ["key"], "a", "b", 5, ["n"])
     assert_same_rows(merged, [("k", at(0), at(110), 4), ("k", at(116), at(117), 2)])
 

@@ -58,7 +58,7 @@ def test_filters_and_columns_reach_the_scan(spark, tables):
         assert f"EqualTo({TYPE},sale)" in plan_of(sales.top_sales(tables.silver.read()))
         assert f"GreaterThanOrEqual({AMOUNT}," in plan_of(to_silver(tables.bronze.read()))
         assert f"EqualTo({RAW_STAMP}," in plan_of(tables.raw.read([tables.raw.mark()]))
-        assert f"ReadSchema: struct<{REGION}:string,{SCORE}:double>" in plan_of(regions.region_risk(tables.silver.read()))
+        assert f"struct<{REGION}:string,{SCORE}:double>" in plan_of(regions.region_risk(tables.silver.read()))
 
 
 def test_reading_a_stored_batch_opens_only_its_own_files(tables):

@@ -68,11 +68,18 @@ def test_daily_runs_from_upload_to_gold(landing, warehouse):
     reports = warehouse.quality_report
     assert reports.read().count() == 18
     assert_same_rows(
-        reports.read(reports.entries()[-1:]).where("status = 'FAIL'").select("tabela", "coluna", "percentual_conformidade"),
+        reports.read(reports.entries()[-1:]).where("status = 'FAIL'").select(
+            "tabela", "coluna", "percentual_conformidade"
+        ),
         [("bronze", AMOUNT, 92.86), ("bronze", RECEIVER, 92.86), ("silver", REGION, 70.0), ("silver", SCORE, 80.0)],
     )
     silver = warehouse.silver.read()
-    assert rows_of(publish_region_risk(silver, warehouse)) == [(None, 60), ("asia", 40), ("europe", 15), ("africa", None)]
+    assert rows_of(publish_region_risk(silver, warehouse)) == [
+        (None, 60),
+        ("asia", 40),
+        ("europe", 15),
+        ("africa", None),
+    ]
     top = rows_of(publish_top_sales(silver, warehouse), "address_receiver", "value")
     assert top == [("r2", Decimal(300)), ("r3", Decimal(200)), ("r8", Decimal(200))]
 
@@ -87,8 +94,12 @@ def test_each_failed_stage_is_retried_without_doubling_rows(inbox, landing, ware
 
 
 @pytest.mark.usefixtures("two_uploads")
-@pytest.mark.parametrize(("layer", "after_writing"), [("raw", False), ("raw", True), ("silver", False), ("silver", True)])
-def test_a_restart_finishes_the_run_and_takes_no_further_upload(spark, landing, warehouse, monkeypatch, layer, after_writing):
+@pytest.mark.parametrize(
+    ("layer", "after_writing"), [("raw", False), ("raw", True), ("silver", False), ("silver", True)]
+)
+def test_a_restart_finishes_the_run_and_takes_no_further_upload(
+    spark, landing, warehouse, monkeypatch, layer, after_writing
+):
     fail_once(monkeypatch, warehouse.layers[layer], after_writing=after_writing)
     with pytest.raises(ConnectionError):
         run_increment(landing, warehouse)

@@ -37,7 +37,8 @@ def test_a_missing_table_fails_the_run_but_the_other_is_audited_and_saved(spark,
     audit = run_audit(spark, warehouse.layers, run_at=batch(5))
     for _ in range(2):
         audit.save(warehouse.quality_report)
-    assert rows_of(warehouse.quality_report.read(), "data_execucao", "tabela", "status") == [(day(5), "silver", "PASS")] * 6
+    saved = rows_of(warehouse.quality_report.read(), "data_execucao", "tabela", "status")
+    assert saved == [(day(5), "silver", "PASS")] * 6
     with pytest.raises(QualityFailure, match="bronze could not be audited"):
         audit.enforce()
 
@@ -62,11 +63,14 @@ def test_a_report_with_a_null_in_a_required_column_is_not_saved(spark, warehouse
 def test_users_rules_are_counted_as_sql_counts_them(spark, snapshot):
     expected = []
     for rule in run_sql(snapshot, "FROM quality_rules WHERE tabela IN ('raw', 'bronze', 'silver')").to_pylist():
-        counting = f"SELECT count(*) AS n, count(*) FILTER ({rule['error_when']}) AS e FROM {rule['tabela']}_transactions"
+        counting = f"""
+            SELECT count(*) AS n, count(*) FILTER ({rule['error_when']}) AS e FROM {rule['tabela']}_transactions"""
         ((total, errors),) = rows_of(run_sql(snapshot, counting))
         status = "PASS" if 100 * errors <= (1 if rule["critical"] else 5) * total else "FAIL"
         figures = (total, errors, round(100 * errors / total, 2), round(100 - 100 * errors / total, 2), status)
-        expected.append((rule["rule_id"], rule["tabela"], rule["coluna"], rule["regra"], *figures, rule["descricao_erro"]))
+        expected.append(
+            (rule["rule_id"], rule["tabela"], rule["coluna"], rule["regra"], *figures, rule["descricao_erro"])
+        )
     assert_same_rows(queries.custom_rule_audit(spark, snapshot), expected)
 
 

@@ -30,6 +30,7 @@ STATEMENTS = {
     intake.landing_file_time: intake_sql.FILE_TIMES,
     intake.landing_strict_check: intake_sql.STRICT_CHECK,
     intake.null_token_counts: intake_sql.NULL_TOKEN_USAGE,
+    intake.landing_header_drift: intake_sql.HEADER_DRIFT,
     layers.bronze_load: layers_sql.NEWEST_BATCH_TYPED,
     layers.bronze_load_float: layers_sql.NEWEST_BATCH_TYPED_AS_FLOATS,
     layers.bronze_catch_up: layers_sql.WAITING_BATCHES_TYPED,
@@ -40,6 +41,7 @@ STATEMENTS = {
     layers.silver_quarantine: layers_sql.REJECTED_ROWS,
     layers.silver_upsert: layers_sql.CURRENT_TRANSACTIONS,
     layers.silver_global_dedup: layers_sql.NEWEST_COPIES,
+    layers.silver_time_recovery: layers_sql.RECOVERED_TRANSACTIONS,
     layers.new_batch_gate: layers_sql.WAITING_WORK,
     plans.ungated_increment: plans_sql.SILVER_AFTER_UNGATED_RUN,
     plans.rebuild_from_landing: plans_sql.GOLD_FROM_LANDING,
@@ -67,6 +69,7 @@ STATEMENTS = {
     reports.top_sales_per_region: reports_sql.TOP_SALES_BY_REGION,
     reports.region_risk_history: reports_sql.REGION_RISK_BY_BATCH,
     reports.top_sales_history: reports_sql.TOP_SALES_BY_BATCH,
+    reports.region_risk_repeat_bias: reports_sql.REPEAT_BIAS,
     reports.region_risk_daily: reports_sql.DAILY_REGION_RISK,
     reports.risk_segment_totals: reports_sql.SEGMENT_TOTALS,
     reports.approx_heavy_receivers: reports_sql.HEAVY_RECEIVERS,

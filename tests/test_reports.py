@@ -71,7 +71,8 @@ def test_large_estimates_are_close_and_unmoved_by_repeats_or_order(spark):
 
 
 def test_address_growth_estimates(spark, snapshot):
-    listing = f"SELECT {STAMP}, count(*), list({SENDER}) || list({RECEIVER}) FROM silver_transactions GROUP BY 1 ORDER BY 1"
+    listing = f"""
+        SELECT {STAMP}, count(*), list({SENDER}) || list({RECEIVER}) FROM silver_transactions GROUP BY 1 ORDER BY 1"""
     growth, seen = sorted(rows_of(queries.approx_address_growth(spark, snapshot))), set()
     for (stamp, count, addresses), found in zip(rows_of(run_sql(snapshot, listing)), growth, strict=True):
         seen.update(addresses)

@@ -71,7 +71,9 @@ def test_a_runner_up_returns_when_a_leader_makes_a_smaller_sale(run_stream):
 
 def test_a_late_row_revises_its_own_hour(run_stream):
     month = 30 * 86_400
-    result = run_stream(reports.running_hourly_risk, [transaction(5, region=None), transaction(month)], [transaction(9, region=None)])
+    result = run_stream(
+        reports.running_hourly_risk, [transaction(5, region=None), transaction(month)], [transaction(9, region=None)]
+    )
     assert_same_rows(result.select("hour_start", "region", "row_count"), [(at(0), None, 2), (at(month), "asia", 1)])
 
 
@@ -81,7 +83,11 @@ def test_a_late_row_joins_two_sessions_across_the_end_of_a_week(run_stream):
 
 
 def test_a_late_sighting_raises_one_alert_for_an_earlier_arrival(run_stream):
-    increments = [transaction(300), transaction(901)], [transaction(-300, region="europe")], [transaction(-1, region="europe")]
+    increments = (
+        [transaction(300), transaction(901)],
+        [transaction(-300, region="europe")],
+        [transaction(-1, region="europe")],
+    )
     assert rows_of(run_stream(senders.region_switch_alerts, *increments)) == [("s", at(300), "asia")]
 
 
@@ -98,3 +104,13 @@ def test_files_of_one_upload_time_form_one_batch_even_if_they_arrive_apart(inbox
         job.result().select(SENDER, AMOUNT, STAMP),
         [("s", Decimal(2), day(30)), ("only in a", Decimal(1), day(30)), ("s", Decimal(3), day(1))],
     )
+
+
+def test_uploads_that_spark_does_not_announce_are_carried_too(inbox, landing, warehouse):
+    job = landing_to_silver(landing, warehouse)
+    upload(inbox, "daily.csv", 1, "0,first,r,1")
+    job.catch_up()
+    upload(inbox, "daily.csv", 2, "0,overwritten in place,r,1")
+    upload(inbox, "_hidden.csv", 3, "0,hidden,r,1")
+    job.catch_up()
+    assert_same_rows(job.result().select(SENDER), [("first",), ("overwritten in place",), ("hidden",)])

@@ -1,5 +1,6 @@
 """Stored tables under repeated, failed and half-finished writes."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.upsert import upsert
 from cupel.schema import AMOUNT, SENDER, STAMP, TIME, TRANSACTIONS
-from cupel.session import MICROSECOND_TIMESTAMPS, small_frame
+from cupel.session import MICROSECOND_TIMESTAMPS, settings, small_frame
 from cupel.sources import catalog
 from cupel.sources.scratch import keep, scratch_space, shared_folder
 from cupel.sources.tables import AppendLog, BatchTable, ExportedLayer, VersionedTable, Written, overwrite
@@ -120,7 +121,9 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(versioned):
 
 def test_a_failed_merge_loses_no_row(versioned):
     with pytest.raises(SPARK_ERRORS, match="stopped"):
-        versioned.merge(versioned.read(), lambda stored, _: stored.withColumn("n", F.raise_error("stopped").cast("long")))
+        versioned.merge(
+            versioned.read(), lambda stored, _: stored.withColumn("n", F.raise_error("stopped").cast("long"))
+        )
     assert_same_rows(versioned.read(), [(-1, 0), (1, 0), (11, 0)])
     merge(versioned, [(1, 5)])
     assert_same_rows(versioned.read(), [(-1, 0), (1, 5), (11, 0)])
@@ -128,7 +131,9 @@ def test_a_failed_merge_loses_no_row(versioned):
 
 def test_a_replayed_version_starts_from_the_one_before(spark, versioned):
     for _ in range(2):
-        versioned.merge(small_frame(spark, [(1, 7)], versioned.schema), lambda stored, new: stored.union(new), version=1)
+        versioned.merge(
+            small_frame(spark, [(1, 7)], versioned.schema), lambda stored, new: stored.union(new), version=1
+        )
     assert_same_rows(versioned.read(), [(-1, 0), (1, 0), (1, 7), (11, 0)])
 
 
@@ -153,3 +158,14 @@ def test_registered_tables_show_complete_batches_to_sql(spark, warehouse):
     warehouse.silver.write(uploads(spark, b=2), [batch(2)])
     catalog.register(warehouse, "refinery")
     assert_same_rows(spark.sql(f"SELECT {SENDER} FROM refinery.silver"), [("a",), ("b",)])
+
+
+def test_overlapping_settings_hold_until_the_last_block_ends(spark):
+    ((key, value),) = MICROSECOND_TIMESTAMPS.items()
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(settings(spark, MICROSECOND_TIMESTAMPS))
+    first.close()
+    assert spark.conf.get(key) == value
+    second.close()
+    assert spark.conf.get(key, None) is None
