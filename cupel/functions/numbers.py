@@ -9,11 +9,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cupel.functions.text import whole_value
 from cupel.schema import EXACT_NUMBER
 
-_PADDING = r"\p{IsWhite_Space}*+"
-_INTEGER = rf"\A{_PADDING}([+-]?[0-9]++){_PADDING}\z"
-_NUMBER = rf"\A{_PADDING}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){_PADDING}\z"
+_INTEGER = whole_value(r"[+-]?[0-9]++")
+_NUMBER = whole_value(r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
 
 
 def number_text(text: Column) -> Column:

@@ -44,6 +44,11 @@ def strip(text: Column) -> Column:
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
+def whole_value(pattern: str) -> str:
+    """A regular expression for values that consist of `pattern`, captured as group 1, and padding around it."""
+    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+
+
 def normalized(text: Column) -> Column:
     """`text` stripped and lower-cased: the spelling that silver stores."""
     return F.lower(strip(text))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import number_text, safe_long, strictly_between
-from cupel.functions.text import strip
+from cupel.functions.text import whole_value
 
 MICROS_PER_SECOND = 1_000_000
 HOUR = 3_600
@@ -20,11 +20,11 @@ _LARGEST_SECONDS = 100_000_000_000
 # The power of ten that turns each epoch unit into seconds.
 EPOCH_UNITS = {"seconds": 0, "milliseconds": -3, "microseconds": -6, "nanoseconds": -9}
 
-_EPOCH = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
-_DATE_TEXT = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]++)?"
-    r"(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
+_EPOCH = whole_value(r"[+-]?[0-9]++(?:\.[0-9]++)?")
+_DATE_TEXT = whole_value(
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[T ]([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]++))?"
+    r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))?)?"
 )
 
 
@@ -64,36 +64,35 @@ def from_fractional_seconds(text: Column) -> Column:
     return _instant(_floor_micros(_short_fraction(number_text(text))))
 
 
-def parse_instant(text: Column, unit: str | None = None) -> Column:
-    """Read an epoch number or ISO date text as a struct of `form` and `instant`, rounded down to microseconds.
+def parse_instant(text: Column, unit: str | Column | None = None) -> Column:
+    """An epoch number or ISO date text as an instant, rounded down to microseconds; null for anything else.
 
-    `form` is the epoch unit, 'text', 'missing' or 'invalid'. Without a `unit`, numbers above 10**11 are nanoseconds
-    and all others seconds; feeds that send milliseconds or microseconds have to say so. Text without a zone is UTC.
+    Without a `unit` from `EPOCH_UNITS`, numbers above 10**11 are nanoseconds and all others seconds; feeds that send
+    milliseconds or microseconds have to say so. Date text without a zone is UTC.
     """
-    if unit is not None and unit not in EPOCH_UNITS:
+    if isinstance(unit, str) and unit not in EPOCH_UNITS:
         raise ValueError(f"unit must be one of {', '.join(EPOCH_UNITS)}, not {unit!r}")
-    value = strip(text)
-    number = _short_fraction(value)
-
-    def reading(form: str, micros: Column) -> Column:
-        instant = _instant(micros)
-        return F.when(instant.isNotNull(), F.struct(F.lit(form).alias("form"), instant.alias("instant")))
-
-    def epoch(name: str) -> Column:
-        return reading(name, _floor_micros(F.concat(number, F.lit(f"e{EPOCH_UNITS[name]}"))))
-
-    if unit is None:
-        is_nanoseconds = number.try_cast("decimal(38,19)") > F.lit(_LARGEST_SECONDS).cast("decimal(38,19)")
-        from_number = F.when(F.coalesce(is_nanoseconds, ~value.startswith("-")), epoch("nanoseconds")).otherwise(
-            epoch("seconds")
-        )
-    else:
-        from_number = epoch(unit)
-    readable = F.when(value.rlike(_EPOCH), from_number).when(
-        value.rlike(_DATE_TEXT), reading("text", _date_micros(value))
+    exponents = F.create_map(*(F.lit(part) for name, power in EPOCH_UNITS.items() for part in (name, f"e{power}")))
+    seconds = F.concat(_epoch_number(text), exponents[_guessed_unit(text) if unit is None else unit])
+    return _instant(F.when(text.rlike(_EPOCH), _floor_micros(seconds)).otherwise(_date_micros(text)))
+
+
+def instant_form(text: Column, instant: Column) -> Column:
+    """How `parse_instant` got `instant` from `text`: 'seconds', 'nanoseconds', 'text', 'missing' or 'invalid'."""
+    return (
+        F.when(text.isNull(), "missing")
+        .when(instant.isNull(), "invalid")
+        .when(text.rlike(_EPOCH), _guessed_unit(text))
+        .otherwise("text")
     )
-    fault = F.when(text.isNull(), "missing").otherwise("invalid")
-    return F.coalesce(readable, F.struct(fault.alias("form"), F.lit(None).cast("timestamp").alias("instant")))
+
+
+def _epoch_number(text: Column) -> Column:
+    return _short_fraction(F.regexp_extract(text, _EPOCH, 1))
+
+
+def _guessed_unit(text: Column) -> Column:
+    return F.when(_epoch_number(text).try_cast("decimal(38,10)") > _LARGEST_SECONDS, "nanoseconds").otherwise("seconds")
 
 
 def _floor_divide(value: Column, divisor: int) -> Column:
@@ -114,15 +113,15 @@ def _floor_micros(seconds_text: Column) -> Column:
     return (seconds * F.lit(MICROS_PER_SECOND).cast("decimal(7,0)")).try_cast("long")
 
 
-def _date_micros(value: Column) -> Column:
-    """Epoch microseconds of text that matches `_DATE_TEXT`; null if the calendar has no such day."""
+def _date_micros(text: Column) -> Column:
+    """Epoch microseconds of date text; null for other text and for days that the calendar does not have."""
 
-    def digits(text: Column, start: int, length: int) -> Column:
-        return F.rpad(F.substring(text, start, length), length, "0").try_cast("long")
+    def digits(part: Column, length: int = 2) -> Column:
+        return F.rpad(part, length, "0").cast("long")
 
-    days = F.unix_date(F.substring(value, 1, 10).try_cast("date")).cast("long")
-    clock = digits(value, 12, 2) * HOUR + digits(value, 15, 2) * 60 + digits(value, 18, 2)
-    zone = F.regexp_extract(value, r"[+-][0-9]{2}:[0-9]{2}\z", 0)
-    offset = F.when(zone.startswith("-"), -1).otherwise(1) * (digits(zone, 2, 2) * HOUR + digits(zone, 5, 2) * 60)
-    fraction = digits(F.regexp_extract(value, r"\.([0-9]+)", 1), 1, 6)
-    return (days * DAY + clock - offset) * MICROS_PER_SECOND + fraction
+    parts = (F.regexp_extract(text, _DATE_TEXT, group) for group in range(2, 10))
+    date, hours, minutes, seconds, fraction, zone_sign, zone_hours, zone_minutes = parts
+    days = F.unix_date(date.try_cast("date")).cast("long")
+    clock = digits(hours) * HOUR + digits(minutes) * 60 + digits(seconds)
+    offset = F.when(zone_sign == "-", -1).otherwise(1) * (digits(zone_hours) * HOUR + digits(zone_minutes) * 60)
+    return (days * DAY + clock - offset) * MICROS_PER_SECOND + digits(fraction, 6)

@@ -53,34 +53,46 @@ def number_nodes(links: Saved, scratch: Scratch) -> tuple[Saved, DataFrame]:
 
 @dataclass(frozen=True)
 class OutgoingLinks:
-    """Links partitioned and sorted by their source, so that a pass shuffles only the nodes' state."""
+    """Links laid out so that joining them again and again shuffles only the nodes' state."""
 
     rows: DataFrame
     hubs: HotKeys
 
-    def leaving(self, nodes: DataFrame, only_if: Column | None = None) -> DataFrame:
-        """The links out of `nodes`, each with its source's columns; `nodes` has one row per `node`.
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """The links out of `nodes`, each with its source's columns; `nodes` has one row per `node`."""
+        return self._join(nodes, F.lit(True), "inner")
 
-        With `only_if`, just the nodes that meet it get their links, but every node appears, if need be with nulls.
-        """
-        senders = self.hubs.replicate(nodes, "node").hint("merge")
-        links, matches = self.rows, [F.col("node") == F.col("source")]
+    def leaving_if(self, nodes: DataFrame, is_active: Column) -> DataFrame:
+        """`leaving` for the active nodes only. Every node that gets no link appears once, with nulls for one."""
+        # A hub is joined once per shard, and always has links.
+        stands_for_node = ~self.hubs.holds("node") | (~is_active & (F.col("_shard") == 0)) if self.hubs else F.lit(True)
+        return self._join(nodes, is_active, "right").where(F.col("source").isNotNull() | stands_for_node)
+
+    def _join(self, nodes: DataFrame, condition: Column, how: str) -> DataFrame:
+        links, matches = self.rows, [F.col("node") == F.col("source"), condition]
         if self.hubs:
             links = links.withColumnRenamed("_shard", "_link_shard")
             matches.append(F.col("_shard") == F.col("_link_shard"))
-        return links.join(senders, matches) if only_if is None else links.join(senders, [*matches, only_if], "right")
+        return links.join(self.hubs.replicate(nodes, "node"), matches, how)
 
 
 @contextmanager
 def outgoing(links: Saved) -> Iterator[OutgoingLinks]:
-    """Cache saved links for the length of a `with` block. A lost executor's share is rebuilt from the saved table."""
+    """Hold saved links ready for the length of a `with` block.
+
+    A graph that is small by both row count and stored size is broadcast. Any other is cached, partitioned and sorted
+    by source; a lost executor's share is rebuilt from the saved table.
+    """
+    if links.fits_broadcast():
+        yield OutgoingLinks(F.broadcast(links.rows), HotKeys())
+        return
     hubs = find_hot_keys(links.rows, "source", at_most=links.count)
     layout = hubs.join_columns("source")
     rows = hubs.split(links.rows, "source").repartition(*layout).sortWithinPartitions(*layout).persist()
     try:
         # Plans can rely on a cache's partitioning only once it is filled.
         rows.count()
-        yield OutgoingLinks(rows, hubs)
+        yield OutgoingLinks(rows.hint("merge"), hubs)
     finally:
         rows.unpersist()
 

@@ -1,11 +1,18 @@
-"""Weighted PageRank, iterated until every single rank is provably close to the exact one."""
+"""Weighted PageRank by pushing residuals (McSherry, 2005), until every single rank is provably close to exact.
+
+Random jumps, and the rank of dead ends, give every address the same base. The base only scales the solution, so the
+state is kept in units of it: each node has a `rank`, and a `residual` that has reached it but not been passed on yet.
+When no residual exceeds some fraction of the base, no rank is off by more than that fraction of its own size.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.graph.links import ENDS, OutgoingLinks, number_nodes, outgoing
 from cupel.operators.skew import find_hot_keys
-from cupel.sources.scratch import Saved, keep, scratch_space
+from cupel.sources.scratch import Saved, Scratch, keep, scratch_space
 
 # Steps that run as one plan between two written states.
 _STEPS_PER_PASS = 6
@@ -14,58 +21,63 @@ _STEPS_PER_PASS = 6
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """`flow_rank` of each `address` in `links`, within the relative `tolerance` of the exact value; they sum to 1.
 
-    Rank flows along links in proportion to their `weight`; self-links and weights of zero or less carry none. Random
-    jumps, and the rank of dead ends, give every address the same base. The base only scales the solution, so each
-    pass works in units of it and no step needs a global sum. Once no value moves by more than some fraction of the
-    base, none is further than that fraction from its limit.
+    Rank flows along links in proportion to their `weight`; self-links and weights of zero or less carry none.
     """
+    # Dividing by the total at the end can double the relative error.
+    allowed = tolerance / (2 + tolerance)
     carried = F.when((F.col("weight") > 0) & (F.col("source") != F.col("target")), F.col("weight").cast("double"))
     with scratch_space(links.sparkSession) as scratch:
-        addresses, numbered = number_nodes(
-            scratch.save(links.groupBy(*ENDS).agg(F.sum(carried).alias("weight"))), scratch
-        )
-        weighted = scratch.save(numbered.where("weight IS NOT NULL"))
-        shares = scratch.save(_shares(weighted, addresses.rows), dead_ends=F.count_if("dead_end"))
-
-        state = addresses.rows.select("node", F.lit(1.0).alias("rank"))
-        total, stranded, settled = addresses.count, shares.measures["dead_ends"], addresses.count == 0
+        summed = scratch.save(links.groupBy(*ENDS).agg(F.sum(carried).alias("weight")))
+        addresses, numbered = number_nodes(summed, scratch)
+        shares = scratch.save(_shares(scratch.save(numbered.dropna()), addresses.rows, damping))
+
+        arriving = shares.rows.groupBy(F.col("target").alias("node"))
+        state = _saved(arriving.agg(F.lit(1.0).alias("rank"), F.sum("share").alias("residual")), scratch)
+        # Plain power iteration needs at most this many steps, so as many whole passes would point to a fault.
+        pass_limit = math.ceil(math.log(allowed / (2 * state.count + 1), damping))
         with outgoing(shares) as graph:
-            while not settled:
-                base = ((1 - damping) * total + damping * stranded) / addresses.count
-                saved = scratch.save(
-                    _advance(graph, state.withColumn("rank", F.col("rank") / base), damping),
-                    total=F.sum("rank"),
-                    stranded=F.sum(F.when(F.col("dead_end"), F.col("rank")).otherwise(0.0)),
-                    move=F.max(F.abs(F.col("rank") - F.col("previous"))),
-                )
-                state, total, stranded = saved.rows, saved.measures["total"], saved.measures["stranded"]
-                # Dividing by the total can double the relative error.
-                settled = saved.measures["move"] <= tolerance / (2 + tolerance)
-        flow_rank = F.try_divide("rank", F.lit(total)).alias("flow_rank")
-        return keep(addresses.rows.join(state, "node").select("address", flow_rank)).rows
-
-
-def _shares(links: Saved, nodes: DataFrame) -> DataFrame:
-    """Each link's `share` of its source's outflow.
-
-    Every node also gets a link to itself with no share, which keeps it in the state if nobody pays it and tells
-    whether it is a `dead_end`.
-    """
+            for _ in range(pass_limit):
+                if not state.count or state.measures["largest"] <= allowed:
+                    break
+                state = _saved(_push(graph, _rebased(state), allowed / 2), scratch)
+            else:
+                raise RuntimeError(f"the ranks did not settle in {pass_limit} passes")
+
+        flow_rank = (F.col("rank") + F.col("residual")) / state.measures["total"]
+        return keep(addresses.rows.join(state.rows, "node").select("address", flow_rank.alias("flow_rank"))).rows
+
+
+def _shares(links: Saved, nodes: DataFrame, damping: float) -> DataFrame:
+    """Each link's damped `share` of its source's outflow, and for every node a link to itself that has no share."""
     outflows = links.rows.groupBy("source").agg(F.sum("weight").alias("outflow"))
     flows = find_hot_keys(links.rows, "source", at_most=links.count).join(links.rows, outflows, "source")
-    selves = nodes.selectExpr("node AS source", "node AS target").join(outflows, "source", "left")
-    return flows.selectExpr(*ENDS, "weight / outflow AS share", "false AS dead_end").unionByName(
-        selves.selectExpr(*ENDS, "0D AS share", "outflow IS NULL AS dead_end")
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    return flows.select(*ENDS, share).unionByName(nodes.selectExpr("node AS source", "node AS target", "0D AS share"))
+
+
+def _saved(state: DataFrame, scratch: Scratch) -> Saved:
+    return scratch.save(
+        state, mean=F.avg("residual"), largest=F.max(F.abs("residual")), total=F.sum(F.col("rank") + F.col("residual"))
+    )
+
+
+def _rebased(state: Saved) -> DataFrame:
+    """Take the mean residual out of the base, so that the remaining residuals cancel instead of slowly fading."""
+    mean = state.measures["mean"]
+    return state.rows.withColumns(
+        {"rank": F.col("rank") / (1 - mean), "residual": (F.col("residual") - mean) / (1 - mean)}
     )
 
 
-def _advance(graph: OutgoingLinks, state: DataFrame, damping: float) -> DataFrame:
-    """The state one pass later, with each node's `previous` rank, from one step before the end."""
-    figures = (
-        (1 + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank"),
-        F.max(F.when(F.col("source") == F.col("target"), F.col("rank"))).alias("previous"),
-        F.bool_or("dead_end").alias("dead_end"),
+def _push(graph: OutgoingLinks, state: DataFrame, threshold: float) -> DataFrame:
+    """One pass. Only nodes whose residual exceeds `threshold` take part, and after the first passes those are few."""
+    is_active = F.abs("residual") > threshold
+    # An active node keeps its rank through the link to itself. Any other has no links here and stays as it is.
+    outcome = (
+        F.expr("sum(CASE WHEN target IS NULL THEN rank WHEN target = source THEN rank + residual ELSE 0 END) AS rank"),
+        F.expr("sum(residual * coalesce(share, 1)) AS residual"),
     )
+    moving = state.where(is_active)
     for _ in range(_STEPS_PER_PASS):
-        state = graph.leaving(state.select("node", "rank")).groupBy(F.col("target").alias("node")).agg(*figures)
-    return state
+        moving = graph.leaving_if(moving, is_active).groupBy(F.coalesce("target", "node").alias("node")).agg(*outcome)
+    return state.where(~is_active).unionByName(moving).groupBy("node").sum("rank", "residual").toDF(*state.columns)

@@ -27,7 +27,7 @@ def spread_minimum(seeds: DataFrame, links: DataFrame, offer: Column) -> DataFra
         state, active = seeds.groupBy("node").agg(F.min("value").alias("value"), F.lit(True).alias("fell")), True
         while active:
             for _ in range(_STEPS_PER_PASS):
-                candidates = graph.leaving(state, only_if=F.col("fell")).select(F.inline(F.array(held, offered)))
+                candidates = graph.leaving_if(state, F.col("fell")).select(F.inline(F.array(held, offered)))
                 state = candidates.where("node IS NOT NULL AND value IS NOT NULL").groupBy("node").agg(*outcome)
             saved = scratch.save(state, active=F.bool_or("fell"))
             state, active = saved.rows, saved.measures["active"]

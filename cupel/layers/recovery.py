@@ -15,8 +15,9 @@ def recover_times(raw: DataFrame, within_days: int = 366) -> DataFrame:
     Date text and every epoch unit are tried, and the reading within `within_days` of the upload is taken. Units differ
     by a factor of 1000, so at most one is that plausible. Times are cut to whole seconds, like all others in silver.
     """
-    unreadable = raw.where(F.col("timestamp").isNotNull() & from_whole_seconds(F.col("timestamp")).isNull())
-    readings = F.array(*(parse_instant(F.col("timestamp"), unit)["instant"] for unit in EPOCH_UNITS))
+    time = F.col("timestamp")
+    unreadable = raw.where(time.isNotNull() & from_whole_seconds(time).isNull())
+    readings = F.transform(F.lit(list(EPOCH_UNITS)), lambda unit: parse_instant(time, unit))
     plausible = F.filter(readings, lambda at: F.abs(whole_seconds_between(at, F.col(RAW_STAMP))) <= within_days * DAY)
     repaired = unreadable.withColumn("_time", F.explode(F.slice(plausible, 1, 1)))
     return to_silver(to_bronze(repaired.withColumn("timestamp", F.unix_seconds("_time").cast("string"))))

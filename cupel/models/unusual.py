@@ -3,7 +3,7 @@
 import math
 import statistics
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.models.features import commonest_levels, log_size, look_up, transaction_levels
@@ -13,6 +13,7 @@ from cupel.operators.skew import find_hot_keys
 from cupel.schema import AMOUNT, DURATION, KEY, LOGINS, SCORE, SENDER, STAMP, TYPE
 from cupel.sources.scratch import Scratch, scratch_space
 
+_SHOWN = (*KEY, AMOUNT, TYPE, SCORE, STAMP)
 _HABITS = {"amount_for_sender": AMOUNT, "logins_for_sender": LOGINS, "duration_for_sender": DURATION}
 
 
@@ -25,7 +26,7 @@ def unusual_low_risk(silver: DataFrame, low_score: float = 40.0, top_share: floa
     """
     with scratch_space(silver.sparkSession) as scratch:
         features = [*transaction_levels(), *_HABITS]
-        described = scratch.save(_with_levels(silver, scratch).select(*KEY, AMOUNT, TYPE, SCORE, STAMP, *features))
+        described = scratch.save(_with_levels(silver, scratch))
         histograms = commonest_levels(described.rows, features, F.lit(1))
         surprises = {name: look_up(name, *_excess_bits(counts, described.count)) for name, counts in histograms.items()}
 
@@ -44,18 +45,18 @@ def unusual_low_risk(silver: DataFrame, low_score: float = 40.0, top_share: floa
 
 def _with_levels(silver: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows with their levels, and with bands of how far each number is from the mean of the sender's other rows."""
-    usual = (
-        F.struct(F.sum(log_size(of)).alias("sum"), F.count(log_size(of)).alias("count")).alias(name)
-        for name, of in _HABITS.items()
-    )
-    habits = scratch.save(silver.groupBy(SENDER).agg(F.count("*").alias("rows"), *usual), busiest=F.max("rows"))
-    busy = find_hot_keys(habits.rows, SENDER, size=F.max("rows"), at_most=habits.measures["busiest"] or 0)
-
-    departures = {}
-    for name, of in _HABITS.items():
-        others = F.try_divide(F.col(f"{name}.sum") - log_size(of), F.col(f"{name}.count") - 1)
-        departures[name] = F.coalesce(F.rint(2 * (log_size(of) - others)).cast("long"), F.lit(0))
-    return busy.join(silver, habits.rows, SENDER).withColumns({**transaction_levels(), **departures})
+    features = {**transaction_levels(), **{name: log_size(of) for name, of in _HABITS.items()}}
+    rows = silver.withColumns(features).select(*_SHOWN, *features)
+    usual = (F.expr(f"{total}({name}) AS {total}_{name}") for name in _HABITS for total in ("sum", "count"))
+    habits = scratch.save(rows.groupBy(SENDER).agg(F.count("*").alias("size"), *usual), busiest=F.max("size"))
+    busy = find_hot_keys(habits.rows, SENDER, size=F.max("size"), at_most=habits.measures["busiest"] or 0)
+
+    def departure(name: str) -> Column:
+        others = F.try_divide(F.col(f"sum_{name}") - F.col(name), F.col(f"count_{name}") - 1)
+        return F.coalesce(F.rint(2 * (F.col(name) - others)).cast("long"), F.lit(0))
+
+    compared = busy.join(rows, habits.rows, SENDER)
+    return compared.withColumns({name: departure(name) for name in _HABITS}).select(*rows.columns)
 
 
 def _excess_bits(counts: dict[int | None, int], total: int) -> tuple[dict[int | None, float], float]:

@@ -1,30 +1,34 @@
 """Finding the keys that hold too many rows for one task, and joining around them."""
 
 import math
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Hashable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-# Session setting: the number of rows above which a key is split over several tasks.
+# Session setting: a key with no more rows than this is never split over several tasks.
 HOT_KEY_ROWS = "spark.cupel.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _MIN_TRACKED_KEYS = 1_000
 
+# Shards land in partitions at random, so they are made this much smaller than a task could take.
+_SHARDS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values whose rows are dealt out over `shards` tasks. They change how a join runs, never its result."""
+    """For each hot key value, the number of shards its rows are dealt out to. It never changes a join's result."""
 
-    values: tuple = ()
-    shards: int = 1
+    shards: Mapping[Hashable, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.values)
+        return bool(self.shards)
 
     def holds(self, key: str) -> Column:
-        return F.col(key).isin(*self.values) if self else F.lit(False)
+        return F.col(key).isin(*self.shards) if self else F.lit(False)
 
     def join_columns(self, key: str) -> list[str]:
         return [key, "_shard"] if self else [key]
@@ -33,29 +37,31 @@ class HotKeys:
         """Deal the rows of hot keys out to shards by their content, so a retried task deals them the same way."""
         if not self:
             return many
-        plain = (field.name for field in many.schema if isinstance(field.dataType, AtomicType))
-        shard = F.pmod(F.xxhash64(*plain), F.lit(self.shards)).cast("int")
-        return many.withColumn("_shard", F.when(self.holds(key), shard).otherwise(0))
+        content = (column.name for column in many.schema if isinstance(column.dataType, AtomicType))
+        return many.withColumn("_shard", F.pmod(F.xxhash64(*content), self._shard_count(key)).cast("int"))
 
     def replicate(self, one: DataFrame, key: str) -> DataFrame:
-        """Copy the rows of hot keys to every shard, to meet rows that went through `split`."""
-        if not self:
-            return one
-        last_shard = F.when(self.holds(key), self.shards - 1).otherwise(0)
-        return one.withColumn("_shard", F.explode(F.sequence(F.lit(0), last_shard)))
+        """Copy the rows of hot keys to each of their shards, to meet rows that went through `split`."""
+        return one.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shard_count(key) - 1))) if self else one
 
     def join(self, many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Inner or left join of `many` with the at most one row per key in `one`."""
         joined = self.split(many, key).join(self.replicate(one, key), self.join_columns(key), how)
         return joined.drop("_shard") if self else joined
 
+    def _shard_count(self, key: str) -> Column:
+        keys_by_count = defaultdict(list)
+        for value, count in self.shards.items():
+            keys_by_count[count].append(value)
+        return F.coalesce(*(F.when(F.col(key).isin(keys), count) for count, keys in keys_by_count.items()), F.lit(1))
+
 
 def find_hot_keys(rows: DataFrame, key: str, *, size: Column | None = None, at_most: int | None = None) -> HotKeys:
     """The hot values of `key` in `rows`.
 
     `size` is the aggregate that measures a key, by default its row count. `at_most` is a known upper bound on every
-    key's size, which saves the search when it is low. Only as many keys as there are shuffle partitions need
-    tracking: any further key holds fewer rows than an average partition.
+    key's size, which saves the search when it is low. Only as many keys as there are shuffle partitions are collected,
+    since any further key holds fewer rows than an average partition. The number of shards is bounded likewise.
     """
     conf = rows.sparkSession.conf
     threshold = int(conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
@@ -63,7 +69,8 @@ def find_hot_keys(rows: DataFrame, key: str, *, size: Column | None = None, at_m
         return HotKeys()
     tracked = max(int(conf.get("spark.sql.shuffle.partitions")), _MIN_TRACKED_KEYS)
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg((F.count("*") if size is None else size).alias("_size"))
-    hot = sizes.where(F.col("_size") > threshold).orderBy(F.desc("_size")).limit(tracked).collect()
-    if not hot:
-        return HotKeys()
-    return HotKeys(tuple(row[key] for row in hot), shards=min(4 * math.ceil(hot[0]["_size"] / threshold), tracked))
+    largest = dict(sizes.where(F.col("_size") > threshold).orderBy(F.desc("_size")).take(tracked))
+
+    per_task = max(threshold, sum(largest.values()) / tracked)
+    hot = {value: count / per_task for value, count in largest.items() if count > per_task}
+    return HotKeys({value: 2 ** math.ceil(math.log2(_SHARDS_PER_TASK * tasks)) for value, tasks in hot.items()})

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, StructField, TimestampType
 
 from cupel.functions.numbers import finite
 from cupel.functions.text import normalized
-from cupel.functions.times import DAY, parse_instant, whole_seconds_between
+from cupel.functions.times import DAY, instant_form, parse_instant, whole_seconds_between
 from cupel.layers.bronze import EXACT_READERS
 from cupel.operators.columns import column, text_columns
 from cupel.operators.ordered import percentile_of, value_distribution
@@ -41,11 +41,12 @@ def cast_failures(raw: DataFrame) -> DataFrame:
     )
 
 
-def instant_forms(rows: DataFrame, time_column: str, unit: str | None = None) -> DataFrame:
+def instant_forms(rows: DataFrame, time_column: str) -> DataFrame:
     """Each distinct text of `time_column` with its form, its UTC instant and its row count. Each is parsed once."""
     texts = rows.groupBy(column(time_column).cast("string").alias("time_text")).agg(F.count("*").alias("row_count"))
-    parsed = texts.withColumn("parsed", parse_instant(F.col("time_text"), unit))
-    return parsed.select("time_text", "parsed.form", "parsed.instant", "row_count")
+    parsed = texts.withColumn("instant", parse_instant(F.col("time_text")))
+    form = instant_form(F.col("time_text"), F.col("instant"))
+    return parsed.select("time_text", form.alias("form"), "instant", "row_count")
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:

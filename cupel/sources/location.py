@@ -56,6 +56,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths below this folder that match `pattern`."""
         matches = self._files.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or ()

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from cupel.sources.location import Location, TemporaryFolder
 
+# Parquet can compress very well, so a small file alone does not prove a small table.
+_MAX_BROADCAST_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -24,6 +27,12 @@ class Saved:
     rows: DataFrame
     count: int
     measures: dict[str, Any]
+    location: Location
+
+    def fits_broadcast(self) -> bool:
+        """Whether the table has few rows, and its files are within the session's broadcast threshold."""
+        threshold = self.rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return self.count <= _MAX_BROADCAST_ROWS and self.location.size() <= threshold
 
 
 class Scratch:
@@ -40,7 +49,8 @@ class Scratch:
         named = (measure.alias(name) for name, measure in measures.items())
         rows.observe(seen, F.count("*").alias("_count"), *named).write.parquet(target.path)
         values = dict(seen.get)
-        return Saved(target.spark.read.schema(rows.schema).parquet(target.pattern), values.pop("_count"), values)
+        stored = target.spark.read.schema(rows.schema).parquet(target.pattern)
+        return Saved(stored, values.pop("_count"), values, target)
 
 
 def shared_folder(spark: SparkSession) -> Location:

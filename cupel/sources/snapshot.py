@@ -9,7 +9,7 @@ Reports read a snapshot in place. Jobs that write are rehearsed on a copy, resto
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,13 +105,13 @@ def read_silver(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     return Snapshot(spark, path).table("silver_transactions")
 
 
-def replay(layer: Layer, feed: Location, increments: int) -> Iterator[int]:
-    """Deliver all batches of `layer` into the folder `feed` in upload order, pausing after each increment."""
+def replay(layer: Layer, columns: Sequence[str], feed: Location, increments: int) -> Iterator[int]:
+    """Deliver `columns` of all rows of `layer` into the folder `feed` in upload order, pausing after each increment."""
     batches = layer.batches()
     starts = [batches[len(batches) * number // increments] for number in range(1, increments)] if batches else []
     increment = sum(((F.unix_micros(layer.stamp) >= start).cast("int") for start in starts), F.lit(0))
     waiting = new_folder(feed.spark, "replay")
-    overwrite(layer.read().withColumn("increment", increment), waiting, ["increment"])
+    overwrite(layer.read().select(*columns, increment.alias("increment")), waiting, ["increment"])
     feed.make_folder()
     for number in range(increments):
         if (files := waiting / f"increment={number}").exists():

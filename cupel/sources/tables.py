@@ -23,8 +23,8 @@ from cupel.session import MICROSECOND_TIMESTAMPS, settings, small_frame
 from cupel.sources.location import Location
 from cupel.sources.scratch import scratch_space
 
-# Up to this many batches, every task may write a file of each. Beyond it, rows are regrouped first.
-_FEW_BATCHES = 16
+# Up to this many partitions, every task may write a file of each. Beyond it, rows are regrouped first.
+_FEW_PARTITIONS = 16
 
 
 def batches_of(rows: DataFrame, stamp: str) -> list[int]:
@@ -177,7 +177,7 @@ class BatchTable(TypedTable, Layer):
         stamped = self._accept(rows).withColumn("batch_id", F.unix_micros(self.stamp))
         if not batches:
             return Written()
-        if len(batches) > _FEW_BATCHES:
+        if len(batches) > _FEW_PARTITIONS:
             stamped = stamped.hint("rebalance", "batch_id")
         stray = "raise_error('a row belongs to none of the batches being written: ' || batch_id)"
         checked = stamped.withColumn(
@@ -268,16 +268,20 @@ class VersionedTable(TypedTable):
         version = max(versions, default=-1) + 1 if version is None else version
         current = self._current([earlier for earlier in versions if earlier < version])
         folder = self.location / f"version={version}"
-        if self._partition is None:
-            overwrite(combine(self._scan(current.values()), source).withColumn("part", F.lit(0)), folder, ["part"])
+
+        def write(stored: Iterable[str], new: DataFrame, *, regroup: bool) -> None:
+            part = F.lit(0) if self._partition is None else self._partition
+            merged = combine(self._scan(stored), new).withColumn("part", part)
+            overwrite(merged.hint("rebalance", "part") if regroup else merged, folder, ["part"])
+
+        if self._partition is None or not current:
+            write(current.values(), source, regroup=self._partition is not None)
         else:
             with scratch_space(spark) as scratch:
-                touched = []
-                if current:
-                    saved = scratch.save(source, parts=F.collect_set(self._partition))
-                    source, touched = saved.rows, [current[part] for part in saved.measures["parts"] if part in current]
-                merged = combine(self._scan(touched), source).withColumn("part", self._partition)
-                overwrite(merged.hint("rebalance", "part"), folder, ["part"])
+                saved = scratch.save(source, parts=F.collect_set(self._partition))
+                parts = saved.measures["parts"]
+                touched = (current[part] for part in parts if part in current)
+                write(touched, saved.rows, regroup=len(parts) > _FEW_PARTITIONS)
         (folder / "_COMPLETE").touch()
 
     def _current(self, versions: Collection[int]) -> dict[int, str]:

@@ -1,6 +1,6 @@
 """What all streaming jobs share: a source of arriving files, a checkpoint and two ways to run."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,9 @@ from cupel.sources.location import Location
 # By default, a file source ignores files that are a week older than the newest one.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# For state of a few rows per region or hour. Every partition costs a checkpoint file each epoch, however empty it is.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 # For state that grows with the data: kept on disk rather than on the heap, and checkpointed as changes only.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,9 +26,9 @@ LARGE_STATE = {
 }
 
 
-def arriving_transactions(feed: Location) -> DataFrame:
+def arriving_transactions(feed: Location, columns: Sequence[str] = tuple(TRANSACTIONS.names)) -> DataFrame:
     """A stream of the bronze or silver rows in the Parquet files that appear below `feed`."""
-    return feed.spark.readStream.schema(TRANSACTIONS).options(**EVERY_FILE).parquet(feed.pattern)
+    return feed.spark.readStream.schema(TRANSACTIONS).options(**EVERY_FILE).parquet(feed.pattern).select(*columns)
 
 
 @dataclass(frozen=True)

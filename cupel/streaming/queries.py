@@ -4,10 +4,11 @@ The data is delivered in upload order, in several increments. After each one the
 catches up and stops; what it has stored at the end is returned.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.schema import AMOUNT, CATEGORY, KEY, RECEIVER, REGION, SCORE, SENDER, TIME, TRANSACTIONS, TYPE
 from cupel.sources.location import Location
 from cupel.sources.scratch import new_folder
 from cupel.sources.snapshot import Snapshot, landing_of, replay
@@ -30,44 +31,47 @@ def stream_landing_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn arriving bronze rows into a feed with every valid transaction exactly once, across all batches."""
-    return _rehearse(unique_transactions, Snapshot(spark, sf_dir).bronze)
+    return _rehearse(unique_transactions, Snapshot(spark, sf_dir).bronze, TRANSACTIONS.names)
 
 
 def stream_region_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The regional risk report, with row counts, maintained from arriving silver rows."""
-    return _rehearse(reports.running_region_risk, Snapshot(spark, sf_dir).silver)
+    return _rehearse(reports.running_region_risk, Snapshot(spark, sf_dir).silver, [REGION, SCORE])
 
 
 def stream_top_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The top sales report maintained from arriving silver rows, going by transaction time and not by arrival."""
-    return _rehearse(reports.running_top_sales, Snapshot(spark, sf_dir).silver)
+    return _rehearse(reports.running_top_sales, Snapshot(spark, sf_dir).silver, [TIME, RECEIVER, AMOUNT, TYPE])
 
 
 def stream_quality_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver's standing rules tallied as rows arrive, so that their status is known without a full scan."""
-    return _rehearse(reports.running_audit, Snapshot(spark, sf_dir).silver)
+    return _rehearse(reports.running_audit, Snapshot(spark, sf_dir).silver, [*KEY, AMOUNT, REGION, SCORE])
 
 
 def stream_hourly_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An hourly monitor of volume and risk by region, in which late rows correct the hour they belong to."""
-    return _rehearse(reports.running_hourly_risk, Snapshot(spark, sf_dir).silver)
+    return _rehearse(
+        reports.running_hourly_risk, Snapshot(spark, sf_dir).silver, [TIME, AMOUNT, REGION, SCORE, CATEGORY]
+    )
 
 
 def stream_sender_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sender's spells of activity, which end after more than half an hour of silence."""
-    return _rehearse(senders.sender_sessions, Snapshot(spark, sf_dir).silver)
+    return _rehearse(senders.sender_sessions, Snapshot(spark, sf_dir).silver, [TIME, SENDER, AMOUNT])
 
 
 def stream_region_switch_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Impossible travel: senders that show up in a second region no more than ten minutes after the first."""
-    return _rehearse(senders.region_switch_alerts, Snapshot(spark, sf_dir).silver)
+    return _rehearse(senders.region_switch_alerts, Snapshot(spark, sf_dir).silver, [TIME, SENDER, REGION])
 
 
-def _rehearse(build: Callable[[DataFrame, Location], StreamJob], layer: Layer, increments: int = 3) -> DataFrame:
+def _rehearse(build: Callable[[DataFrame, Location], StreamJob], layer: Layer, columns: Sequence[str]) -> DataFrame:
+    """Run a job over all rows of `layer`. Only the `columns` that it reads are copied into its feed."""
     folder = new_folder(layer.location.spark, "stream")
     feed = folder / "feed"
     feed.make_folder()
-    job = build(arriving_transactions(feed), folder)
-    for _ in replay(layer, feed, increments):
+    job = build(arriving_transactions(feed, columns), folder)
+    for _ in replay(layer, columns, feed, increments=3):
         job.catch_up()
     return job.result()

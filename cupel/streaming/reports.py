@@ -14,13 +14,13 @@ from cupel.schema import REGION, TIME
 from cupel.sources.location import Location
 from cupel.sources.tables import AppendLog, ReplacedTable, VersionedTable
 from cupel.sources.warehouse import WEEK
-from cupel.streaming.job import LARGE_STATE, StreamJob
+from cupel.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob
 
 
 def running_region_risk(silver: DataFrame, folder: Location) -> StreamJob:
     """Replace the stored regional report after every epoch. The state is one row per region."""
     writer, report = _replacing(region_risk(silver), folder)
-    return StreamJob(writer, folder, report.read)
+    return StreamJob(writer, folder, report.read, SMALL_STATE)
 
 
 def running_top_sales(silver: DataFrame, folder: Location) -> StreamJob:
@@ -52,7 +52,7 @@ def running_hourly_risk(silver: DataFrame, folder: Location) -> StreamJob:
     def revise(changed: DataFrame, epoch: int) -> None:
         table.merge(changed, lambda stored, source: upsert(stored, source, ["hour_start", "region"]), version=epoch)
 
-    return StreamJob(hours.writeStream.outputMode("update").foreachBatch(revise), folder, table.read)
+    return StreamJob(hours.writeStream.outputMode("update").foreachBatch(revise), folder, table.read, SMALL_STATE)
 
 
 def _replacing(figures: DataFrame, folder: Location) -> tuple[DataStreamWriter, ReplacedTable]:

@@ -123,13 +123,13 @@ def test_parse_instant_tells_forms_apart(spark):
         None: ("missing", None),
     }
     cases |= dict.fromkeys(["2023-02-29", "2023-11-14 22:13:60", "2023-11-14Z", "1e9", "9" * 50, ""], ("invalid", None))
-    forms = applied(spark, lambda value: times.parse_instant(value)["form"], cases)
-    instants = applied(spark, lambda value: times.parse_instant(value)["instant"], cases)
+    forms = applied(spark, lambda value: times.instant_form(value, times.parse_instant(value)), cases)
+    instants = applied(spark, times.parse_instant, cases)
     assert {value: (forms[value], instants[value]) for value in cases} == cases
 
 
 def test_parse_instant_takes_a_stated_unit(spark):
     cases = {"1700000000123": utc(2023, 11, 14, 22, 13, 20, 123_000)}
-    assert applied(spark, lambda value: times.parse_instant(value, "milliseconds")["instant"], cases) == cases
+    assert applied(spark, lambda value: times.parse_instant(value, "milliseconds"), cases) == cases
     with pytest.raises(ValueError, match="fortnights"):
         times.parse_instant(F.lit("1"), "fortnights")

@@ -6,13 +6,16 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.graph import queries
 from cupel.graph.communities import trading_communities
 from cupel.graph.components import connected_groups
+from cupel.graph.links import outgoing
 from cupel.graph.spread import earliest_exposure, hops_from_suspects
 from cupel.schema import AMOUNT, RECEIVER, SCORE, SENDER
 from cupel.session import small_frame
+from cupel.sources.scratch import keep
 from tests.support import assert_same_rows, at, rows_of, run_sql, transaction, transactions
 
 
@@ -28,6 +31,16 @@ def test_groups_of_a_long_chain_a_star_and_a_pair(spark):
     assert_same_rows(connected_groups(small_frame(spark, links, "source string, target string")), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_node_without_active_links_appears_once_even_if_it_is_a_hub(spark):
+    links = [(hub, f"t{n}") for hub in ("active hub", "idle hub") for n in range(11)] + [("idle", "t0")]
+    nodes = small_frame(spark, [("active hub",), ("idle hub",), ("active dead end",), ("idle",)], "node string")
+    with outgoing(keep(small_frame(spark, links, "source string, target string"))) as graph:
+        assert set(graph.hubs.shards) == {"active hub", "idle hub"}
+        found = graph.leaving_if(nodes, F.col("node").startswith("active")).select("node", "target")
+        assert_same_rows(found, [*links[:11], ("idle hub", None), ("active dead end", None), ("idle", None)])
+
+
 def test_hops_follow_a_ring_to_its_end_and_prefer_the_least_suspect(spark):
     ring = [f"n{n:02}" for n in range(11)]
     rows = [transfer(0, *pair) for pair in itertools.pairwise([*ring, ring[0]])]

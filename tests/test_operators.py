@@ -70,7 +70,7 @@ def test_a_hot_key_is_split_without_changing_the_join(spark, how):
     many = small_frame(spark, [(key, n) for n, key in enumerate([*KEYS, None] * 8)], "key string, n long")
     one = small_frame(spark, [("hot", 1), ("a", 2), ("unused", 3)], "key string, value long")
     hot = find_hot_keys(many, "key")
-    assert hot.values == ("hot",)
+    assert list(hot.shards) == ["hot"]
     assert max(count for *_, count in rows_of(hot.split(many, "key").groupBy("key", "_shard").count())) <= 10
     assert_same_rows(hot.join(many, one, "key", how), many.join(one, "key", how))
 
