@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.intake import loading
+from cupel.intake import inspection, loading
 from cupel.layers import promotion
 from cupel.plans import daily, rebuild, resumable
 from cupel.quality.audit import QualityFailure, run_audit
@@ -21,13 +21,26 @@ from cupel.reports import gold
 from cupel.session import build_session
 from cupel.sources import catalog
 from cupel.sources.landing import LandingFolder
+from cupel.sources.location import Location
 from cupel.sources.warehouse import Warehouse
+from cupel.streaming import dedup, reports, senders
+from cupel.streaming.job import StreamJob, arriving_transactions
 from cupel.streaming.landing import landing_to_silver
 
 log = logging.getLogger(__name__)
 
 AUDIT_FAILED = 3
 
+_ROWS_SHOWN = 50
+
+_FOLDERS = {
+    "landing": "the folder that receives the CSV files",
+    "warehouse": "the folder that holds the tables",
+    "snapshot": "a folder of exported tables, or a warehouse; it is only read",
+    "feed": "the folder in which Parquet files of transactions appear",
+    "folder": "the folder for the job's checkpoint and results",
+}
+
 _QUERY_PACKAGES = ("intake", "layers", "plans", "quality", "reports", "fraud", "graph", "models", "streaming")
 
 # Command -> (help, job on a landing folder and a warehouse).
@@ -38,6 +51,9 @@ _LANDING_JOBS: dict[str, tuple[str, Callable[[LandingFolder, Warehouse], object]
     "rebuild": ("derive all layers and reports from the landing files again", rebuild.rebuild),
     "load-raw": ("append the next upload to raw", lambda landing, w: loading.load_next_batch(landing, w.raw)),
     "load-backlog": ("append all waiting uploads to raw", lambda landing, w: loading.load_backlog(landing, w.raw)),
+    "queue": ("show each file's place in the load queue", lambda landing, w: inspection.load_queue(landing, w.raw)),
+    "check-files": ("count each file's malformed lines", lambda landing, _: inspection.strict_check(landing)),
+    "check-headers": ("show how headers have drifted", lambda landing, _: inspection.header_drift(landing)),
 }
 
 # Command -> (help, job on a warehouse).
@@ -59,6 +75,16 @@ _WAREHOUSE_JOBS: dict[str, tuple[str, Callable[[Warehouse], object]]] = {
     "top-sales": ("publish the top sales report", lambda w: gold.publish_top_sales(w.silver.read(), w)),
 }
 
+_STREAMS: dict[str, Callable[[DataFrame, Location], StreamJob]] = {
+    "dedup": dedup.unique_transactions,
+    "region-risk": reports.running_region_risk,
+    "top-sales": reports.running_top_sales,
+    "audit": reports.running_audit,
+    "hourly-risk": reports.running_hourly_risk,
+    "sessions": senders.sender_sessions,
+    "region-switches": senders.region_switch_alerts,
+}
+
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of all `queries` modules, by name."""
@@ -80,77 +106,105 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cupel").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"cupel {arguments.command}")
     try:
-        result = _run(SparkSession.getActiveSession() or build_session(f"cupel {arguments.command}"), arguments)
+        result = arguments.run(spark, arguments)
     except QualityFailure as failure:
         log.error("the audit failed: %s", failure)
         return AUDIT_FAILED
-    if isinstance(result, DataFrame):
-        result.show(truncate=44)
+    if isinstance(result, DataFrame) and arguments.output:
+        result.write.parquet(arguments.output)
+    elif isinstance(result, DataFrame):
+        result.show(_ROWS_SHOWN, truncate=44)
     log.info("%s succeeded", arguments.command)
     return 0
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> object:
-    if arguments.command == "query":
-        result = snapshot_queries()[arguments.name](spark, arguments.snapshot)
-        return result.write.parquet(arguments.output) if arguments.output else result
+def _landing_job(spark: SparkSession, arguments: argparse.Namespace) -> object:
+    _, job = _LANDING_JOBS[arguments.command]
+    return job(LandingFolder(spark, arguments.landing), Warehouse(spark, arguments.warehouse))
+
 
+def _warehouse_job(spark: SparkSession, arguments: argparse.Namespace) -> object:
+    _, job = _WAREHOUSE_JOBS[arguments.command]
+    return job(Warehouse(spark, arguments.warehouse))
+
+
+def _daily(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    landing, warehouse = LandingFolder(spark, arguments.landing), Warehouse(spark, arguments.warehouse)
+    audit = daily.run_daily(landing, warehouse, arguments.retry_after)
+    return warehouse.quality_report.read([audit.run_at]) if audit else None
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, arguments.warehouse)
-    if arguments.command in _WAREHOUSE_JOBS:
-        return _WAREHOUSE_JOBS[arguments.command][1](warehouse)
-    if arguments.command == "register":
-        return catalog.register(warehouse, arguments.database)
-    if arguments.command == "audit":
-        return _audit(warehouse, arguments.rules)
-
-    landing = LandingFolder(spark, arguments.landing)
-    if arguments.command == "daily":
-        return daily.run_daily(landing, warehouse, arguments.retry_after)
-    if arguments.command == "watch":
-        job = landing_to_silver(landing, warehouse)
-        return job.start(processingTime=arguments.every).awaitTermination() if arguments.every else job.catch_up()
-    return _LANDING_JOBS[arguments.command][1](landing, warehouse)
-
-
-def _audit(warehouse: Warehouse, rules_path: str | None) -> DataFrame:
-    spark = warehouse.spark
-    if rules_path is None:
+    if arguments.rules is None:
         audit, history = run_audit(spark, warehouse.layers), warehouse.quality_report
     else:
-        rules = declared_rules(spark.read.parquet(rules_path))
+        rules = declared_rules(spark.read.parquet(arguments.rules))
         audit, history = run_audit(spark, warehouse.layers, rules), warehouse.custom_rule_report
     report = audit.save(history)
     audit.enforce()
     return report
 
 
+def _register(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    log.info("registered %s", ", ".join(catalog.register(Warehouse(spark, arguments.warehouse), arguments.database)))
+
+
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = landing_to_silver(LandingFolder(spark, arguments.landing), Warehouse(spark, arguments.warehouse))
+    _follow(job, arguments.every)
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    rows = arriving_transactions(Location(spark, arguments.feed))
+    job = _STREAMS[arguments.name](rows, Location(spark, arguments.folder))
+    _follow(job, arguments.every)
+    return job.result()
+
+
+def _follow(job: StreamJob, interval: str | None) -> None:
+    if interval:
+        job.start(processingTime=interval).awaitTermination()
+    else:
+        job.catch_up()
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return snapshot_queries()[arguments.name](spark, arguments.snapshot)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cupel", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def job(name: str, summary: str, *, landing: bool) -> argparse.ArgumentParser:
+    def add(name: str, summary: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-        if landing:
-            command.add_argument("--landing", required=True, help="the folder that receives the CSV files")
+        command.set_defaults(run=run)
+        for folder in folders:
+            command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+        command.add_argument("--output", help="a new folder for all result rows, if any; otherwise the first are shown")
         return command
 
-    scheduled = job("daily", "load the next upload, promote it if it is new, and audit", landing=True)
-    scheduled.add_argument(
-        "--retry-after", type=float, default=300, help="seconds before a failed stage is tried again"
-    )
-    watch = job("watch", "stream new landing files to silver", landing=True)
-    watch.add_argument("--every", help="keep looking at this interval, such as '1 minute', instead of catching up once")
-    for name, (summary, _) in (_LANDING_JOBS | _WAREHOUSE_JOBS).items():
-        job(name, summary, landing=name in _LANDING_JOBS)
-    audit = job("audit", "check the layers and save the report", landing=False)
+    scheduled = add("daily", "load the next upload, promote it if new, and audit", _daily, "landing", "warehouse")
+    scheduled.add_argument("--retry-after", type=float, default=300, help="seconds before a failed stage is retried")
+    for name, (summary, _) in _LANDING_JOBS.items():
+        add(name, summary, _landing_job, "landing", "warehouse")
+    for name, (summary, _) in _WAREHOUSE_JOBS.items():
+        add(name, summary, _warehouse_job, "warehouse")
+    audit = add("audit", "check the layers and save the report", _audit, "warehouse")
     audit.add_argument("--rules", help="a Parquet table of rules to check instead of the standing ones")
-    job("register", "list the tables in the SQL catalog", landing=False).add_argument("--database", required=True)
+    register = add("register", "list the tables in the SQL catalog", _register, "warehouse")
+    register.add_argument("--database", required=True)
+
+    watch = add("watch", "stream new landing files to silver", _watch, "landing", "warehouse")
+    stream = add("stream", "run a streaming job on a feed of transactions", _stream, "feed", "folder")
+    stream.add_argument("name", choices=_STREAMS)
+    for command in (watch, stream):
+        command.add_argument("--every", help="keep looking at this interval, such as '1 minute'; otherwise catch up")
 
     commands.add_parser("queries", help="list the queries that run on a snapshot")
-    query = commands.add_parser("query", help="run one query on a snapshot")
+    query = add("query", "run one query on a snapshot", _query, "snapshot")
     query.add_argument("name", choices=snapshot_queries(), metavar="NAME")
-    query.add_argument("--snapshot", required=True, help="the folder with the exported tables")
-    query.add_argument("--output", help="a new folder for the whole result; otherwise its first rows are shown")
     return parser

@@ -104,7 +104,7 @@ def _instant(micros: Column) -> Column:
 
 
 def _short_fraction(number: Column) -> Column:
-    """Stand a single 1 in for a non-zero tail after nine places, so that no decimal cast can round across a tick."""
+    """Stand a single 1 in for a non-zero tail after nine places, so no decimal cast carries into the next tick."""
     return F.regexp_replace(number, r"(?<=\.[0-9]{9})0*+[1-9][0-9]*+\z", "1")
 
 

@@ -14,7 +14,7 @@ from cupel.sources.warehouse import Warehouse
 
 
 def batch_verdicts(bronze: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Judge each batch by the critical standing rules that cleaning does not already guarantee."""
+    """Check each batch against the critical standing rules that cleaning does not already guarantee."""
     arrived = bronze.groupBy(STAMP).agg(
         F.count("*").alias("bronze_rows"),
         F.count_if(F.col(TIME).isNull()).alias("null_times"),
@@ -35,7 +35,7 @@ def batch_verdicts(bronze: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def publish_audited(bronze: Layer, warehouse: Warehouse) -> DataFrame:
-    """Judge the bronze batches that silver lacks, publish those that pass and hold the others back whole.
+    """Audit the bronze batches that silver lacks, publish those that pass and hold the others back whole.
 
     A held batch is judged again on the next run, and leaves `held_batches` once a repair lets it pass. Returns the
     saved verdicts of this run.

@@ -47,7 +47,7 @@ def quality_gate(spark: SparkSession, sf_dir: str, *, enforce: bool = False) ->
 def quality_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Audit now and set each rule against its saved runs, so that a fresh failure stands out from a chronic one."""
     snapshot = Snapshot(spark, sf_dir)
-    return compare_with_history(run_audit(spark, snapshot.layers), snapshot.table("quality_history"))
+    return compare_with_history(run_audit(spark, snapshot.layers), snapshot.quality_history())
 
 
 def quality_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The landing folder: CSV files with a header each, ordered by their upload time.
 
-Like Spark's own file index, the listing holds one small entry per file. The files' rows are read only by executors,
+Like Spark's own file index, the listing holds one small entry per file. The files' rows are parsed by executors,
 in splits, so one huge file is as parallel as many small ones.
 """
 
@@ -43,7 +43,7 @@ class CsvFile(ListedFile):
     has_rows: bool
 
 
-def is_hidden(file: ListedFile) -> bool:
+def _is_hidden(file: ListedFile) -> bool:
     """Whether Spark's file sources pass over the file because of its name."""
     return file.path.rpartition("/")[2].startswith(("_", "."))
 
@@ -102,7 +102,7 @@ class LandingFolder:
         by_header = defaultdict(list)
         scans = []
         for file in (file for file in files if file.has_rows):
-            if is_hidden(file):
+            if _is_hidden(file):
                 scan = self._scan([self._visible_copy(file)], file.header, clean_headers)
                 scans.append(scan.withColumn("path", F.lit(file.path)))
             else:
@@ -117,6 +117,7 @@ class LandingFolder:
             return CsvFile(file.path, file.updated_at, header, has_rows=not all(map(_is_blank, lines)))
 
     def _visible_copy(self, file: ListedFile) -> Location:
+        """No Spark reader opens a hidden name, so such a file costs one sequential copy under a plain name."""
         copy = new_folder(self.spark, "landing") / "copy.csv"
         (self.location / file.path).copy_to(copy)
         copy.set_updated_at(file.updated_at)

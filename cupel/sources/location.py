@@ -1,4 +1,4 @@
-"""Paths on any file system that Spark can reach. Only metadata and small text pass through here, never table rows."""
+"""Listing, naming and marking files on any file system that Spark can reach. Table rows are left to Spark."""
 
 import copy
 import itertools

@@ -6,16 +6,17 @@
 - `quality_rules` and `quality_history`: the users' rules and the saved audit reports.
 
 Reports read a snapshot in place. Jobs that write are rehearsed on a copy, restored into the cluster's shared folder.
+A warehouse's folder can stand in for a snapshot: its layers and saved reports are then read where they lie.
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.schema import QUALITY_REPORT, RAW, RAW_STAMP, STAMP, TRANSACTIONS
-from cupel.session import concurrently
+from cupel.session import concurrently, small_frame
 from cupel.sources.landing import LandingFolder
 from cupel.sources.location import Location
 from cupel.sources.scratch import new_folder
@@ -43,16 +44,26 @@ class Snapshot:
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
         self.location = Location(spark, path)
-        self.raw = ExportedLayer(self.location / "raw_transactions.parquet", RAW, RAW_STAMP)
-        self.bronze = ExportedLayer(self.location / "bronze_transactions.parquet", TRANSACTIONS, STAMP)
-        self.silver = ExportedLayer(self.location / "silver_transactions.parquet", TRANSACTIONS, STAMP)
-
-    @property
-    def layers(self) -> dict[str, ExportedLayer]:
-        """The layers under the names that quality rules use."""
-        return {"raw": self.raw, "bronze": self.bronze, "silver": self.silver}
+        self._live = Warehouse(spark, path) if self.location.glob("{raw,bronze,silver}/_schema.json") else None
+        exported = {
+            "raw": ExportedLayer(self.location / "raw_transactions.parquet", RAW, RAW_STAMP),
+            "bronze": ExportedLayer(self.location / "bronze_transactions.parquet", TRANSACTIONS, STAMP),
+            "silver": ExportedLayer(self.location / "silver_transactions.parquet", TRANSACTIONS, STAMP),
+        }
+        self.layers: Mapping[str, Layer] = self._live.layers if self._live else exported
+        self.raw, self.bronze, self.silver = (self.layers[name] for name in exported)
+
+    def quality_history(self) -> DataFrame:
+        """The saved audit reports; none if they are missing."""
+        if self._live:
+            return self._live.quality_report.read()
+        exists = (self.location / "quality_history.parquet").exists()
+        return self.table("quality_history") if exists else small_frame(self.spark, [], QUALITY_REPORT)
 
     def table(self, name: str) -> DataFrame:
+        """The declared columns of one of the tables in `TABLE_TYPES`."""
+        if self._live and (layer := self.layers.get(name.removesuffix("_transactions"))):
+            return layer.read().select(*TABLE_TYPES[name].names)
         return self.spark.read.schema(TABLE_TYPES[name]).parquet((self.location / f"{name}.parquet").pattern)
 
     def restore(self, *parts: str) -> Warehouse:
@@ -66,8 +77,7 @@ class Snapshot:
             if part == "landing":
                 self._lay_out(landing_of(warehouse).location)
             elif part == "quality_history":
-                if (self.location / "quality_history.parquet").exists():
-                    warehouse.quality_report.append(self.table(part), entry=0)
+                warehouse.quality_report.append(self.quality_history(), entry=0)
             elif self.layers[part].location.exists():
                 warehouse.layers[part].write(self.layers[part].read(), self.layers[part].batches())
 

@@ -172,17 +172,18 @@ class BatchTable(TypedTable, Layer):
     def write(self, rows: DataFrame, batches: Collection[int]) -> Written:
         """Make `rows` the whole content of `batches`, emptying those of them that get no row. Others stay untouched.
 
-        Batches become visible oldest first, so after a stop the mark is never ahead of an unfinished batch.
+        Batches become visible oldest first, so after a stop the mark is never ahead of an unfinished new batch. One
+        that was being replaced may stay hidden until the write is repeated.
         """
         stamped = self._accept(rows).withColumn("batch_id", F.unix_micros(self.stamp))
         if not batches:
             return Written()
         if len(batches) > _FEW_PARTITIONS:
             stamped = stamped.hint("rebalance", "batch_id")
-        stray = "raise_error('a row belongs to none of the batches being written: ' || batch_id)"
-        checked = stamped.withColumn(
-            "batch_id", F.expr(f"IF(batch_id IN ({', '.join(map(str, batches))}), batch_id, {stray})")
-        )
+        # One stray row would otherwise replace the whole batch that it belongs to.
+        is_expected = F.expr(f"batch_id IN ({', '.join(map(str, batches))})")
+        refusal = F.raise_error("a row belongs to none of the batches being written")
+        checked = stamped.withColumn("batch_id", F.when(is_expected, F.col("batch_id")).otherwise(refusal))
         seen = Observation()
         observed = checked.observe(seen, F.collect_set("batch_id").alias("batches"), F.count("*").alias("rows"))
         overwrite(observed, self.location, ["batch_id"], dynamic=True)
@@ -251,10 +252,10 @@ class VersionedTable(TypedTable):
         return noted.unionByName(earlier, allowMissingColumns=True).fillna({note: default})
 
     def superseded(self) -> list[Location]:
-        """Folders that no new reader needs, for a retention policy to expire."""
-        versions = self.versions()
-        written = {folder for version in versions for folder in self._current([version]).values()}
-        return [self.location / folder for folder in sorted(written - set(self._current(versions).values()))]
+        """Folders that neither a new reader nor a replay of the last merge needs, for a retention policy to expire."""
+        settled = self.versions()[:-1]
+        needed = set(self._current(settled).values())
+        return [self.location / folder for _, folder in self._folders(settled) if folder not in needed]
 
     def merge(
         self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
@@ -265,7 +266,10 @@ class VersionedTable(TypedTable):
         """
         self.create()
         spark, versions = self.location.spark, self.versions()
-        version = max(versions, default=-1) + 1 if version is None else version
+        newest = max(versions, default=-1)
+        version = newest + 1 if version is None else version
+        if version < newest:
+            raise ValueError(f"version {version} cannot be redone, since {self.location} is at version {newest}")
         current = self._current([earlier for earlier in versions if earlier < version])
         folder = self.location / f"version={version}"
 
@@ -286,6 +290,9 @@ class VersionedTable(TypedTable):
 
     def _current(self, versions: Collection[int]) -> dict[int, str]:
         """For each partition, its folder in the newest of `versions` that wrote it."""
-        wanted = set(versions)
-        folders = self._numbers("version=*/part=*")
-        return {part: f"version={version}/part={part}" for version, part in folders if version in wanted}
+        return dict(self._folders(versions))
+
+    def _folders(self, versions: Collection[int]) -> list[tuple[int, str]]:
+        """Every partition that `versions` wrote, with its folder, oldest version first."""
+        wanted, written = set(versions), self._numbers("version=*/part=*")
+        return [(part, f"version={version}/part={part}") for version, part in written if version in wanted]

@@ -27,7 +27,10 @@ LARGE_STATE = {
 
 
 def arriving_transactions(feed: Location, columns: Sequence[str] = tuple(TRANSACTIONS.names)) -> DataFrame:
-    """A stream of the bronze or silver rows in the Parquet files that appear below `feed`."""
+    """A stream of the bronze or silver rows in the Parquet files that appear below `feed`.
+
+    Files must appear complete and only once. A layer whose batches may be replaced is therefore no feed.
+    """
     return feed.spark.readStream.schema(TRANSACTIONS).options(**EVERY_FILE).parquet(feed.pattern).select(*columns)
 
 

@@ -80,6 +80,13 @@ def test_two_rows_are_enough_to_learn_from(spark):
     assert (10,) <= low < high <= (90,)
 
 
+def test_perfectly_separable_classes_are_learned(spark):
+    kinds = [transaction(kind="sale"), transaction(kind="chargeback", category="high_risk")]
+    silver = transactions(spark, kinds).withColumn(LOGINS, F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    errors = high_risk_probabilities(silver).selectExpr("max(abs(int(is_high_risk) - probability))")
+    assert errors.first()[0] < 0.01
+
+
 def test_no_score_is_predicted_without_one_to_learn_from(spark):
     silver = transactions(spark, [transaction(score=None), transaction(score=math.nan)])
     assert rows_of(filled_scores(silver), "predicted_score", "filled_score") == [(None, None)] * 2

@@ -12,7 +12,7 @@ from cupel.quality.audit import QualityFailure
 from cupel.reports.gold import publish_region_risk, publish_top_sales
 from cupel.schema import AMOUNT, RECEIVER, REGION, SCORE
 from cupel.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, batch, rows_of, upload
+from tests.support import HEADER, assert_same_rows, batch, day, rows_of, transaction, upload, write_rows
 
 FIRST_FILE = """
 1700000000,s1,r1,900,sale,Europe,10
@@ -144,6 +144,36 @@ def test_commands_run_their_jobs_and_signal_a_failed_audit(inbox, warehouse):
     assert run("daily", "--landing", str(inbox), "--retry-after", "0") == cli.AUDIT_FAILED
 
 
+@pytest.mark.usefixtures("two_uploads")
+def test_queries_read_a_warehouse_in_place_and_rehearse_writes_elsewhere(spark, landing, warehouse):
+    rebuild(landing, warehouse)
+    files, queries = sorted(file.path for file in warehouse.location.walk()), cli.snapshot_queries()
+
+    def query(name: str):
+        return queries[name](spark, warehouse.location.path)
+
+    assert rows_of(query("layer_reconciliation"), "bronze_state", "silver_state") == [("complete", "complete")] * 2
+    assert sorted(rows_of(query("duplicate_conflicts"), RECEIVER, "conflicting")) == [("r2", False), ("r3", True)]
+    assert query("quality_change").where("status = previous_status").count() == 9
+    assert rows_of(query("silver_batch_replace"), "action") == [("replaced",)] * 2
+    assert sorted(file.path for file in warehouse.location.walk()) == files
+
+
+def test_the_stream_command_catches_up_on_its_feed(spark, tmp_path):
+    write_rows(tmp_path / "feed/rows.parquet", [transaction()])
+    folders = [f"--{name}={tmp_path / name}" for name in ("feed", "folder", "output")]
+    assert cli.main(["stream", "region-risk", *folders]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "output"))) == [("asia", 1, 10.0)]
+
+
+def test_missing_layers_count_as_empty(spark, tmp_path):
+    write_rows(tmp_path / "landing_files.parquet", [(1, "a.csv", day(1), HEADER)], "landing_files")
+    write_rows(tmp_path / "landing_lines.parquet", [(1, 1, GOOD_LINE)], "landing_lines")
+    queries = cli.snapshot_queries()
+    assert rows_of(queries["new_batch_gate"](spark, str(tmp_path)), "has_new_batch") == [(False,)] * 2
+    assert rows_of(queries["daily_increment"](spark, str(tmp_path)), "qtd_registros", "status") == [(1, "PASS")] * 9
+
+
 def test_the_query_command_writes_its_whole_result(spark, sample_snapshot, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "new_batch_gate", "--snapshot", sample_snapshot, "--output", output]) == 0

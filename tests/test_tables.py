@@ -112,13 +112,21 @@ def merge(table, rows, version=None):
 def test_a_merge_rewrites_only_the_partitions_it_touches(versioned):
     merge(versioned, [(11, 1), (12, 1)])
     assert versioned.location.glob("version=1/part=*") == ["version=1/part=1"]
-    assert [local(old) for old in versioned.superseded()] == [local(versioned.location) / "version=0/part=1"]
     assert_same_rows(
         versioned.read_with_note("outcome", "kept"),
         [(-1, 0, "kept"), (1, 0, "kept"), (11, 1, "updated"), (12, 1, "inserted")],
     )
 
 
+def test_a_folder_is_superseded_once_no_replay_can_need_it(versioned):
+    merge(versioned, [(11, 1)])
+    assert versioned.superseded() == []
+    merge(versioned, [(1, 1)])
+    assert [local(old) for old in versioned.superseded()] == [local(versioned.location) / "version=0/part=1"]
+    with pytest.raises(ValueError, match="cannot be redone"):
+        merge(versioned, [(11, 1)], version=1)
+
+
 def test_a_failed_merge_loses_no_row(versioned):
     with pytest.raises(SPARK_ERRORS, match="stopped"):
         versioned.merge(
