@@ -23,9 +23,8 @@ def distinct_transactions(silver: DataFrame) -> DataFrame:
 
 def bursts(silver: DataFrame, seconds: int = 600, at_least: int = 5) -> DataFrame:
     """The moments at which a sender has made `at_least` transactions in the last `seconds`, with their amount."""
-    instants = distinct_transactions(silver).groupBy(SENDER, TIME).agg(
-        F.count("*").alias("count"), F.sum(AMOUNT).alias("sum")
-    )
+    transactions = distinct_transactions(silver)
+    instants = transactions.groupBy(SENDER, TIME).agg(F.count("*").alias("count"), F.sum(AMOUNT).alias("sum"))
     recent = trailing_sums(instants, SENDER, TIME, seconds, {"recent_transactions": "count", "recent_amount": "sum"})
     return recent.where(F.col("recent_transactions") >= at_least)
 
@@ -43,9 +42,8 @@ def outsized_amounts(silver: DataFrame, factor: int = 10, min_history: int = 10)
     is_lower_middle = F.col("position") == F.floor((F.col("sender_transactions") + 1) / 2)
     compared = (
         distinct_transactions(rows.where(~hot.holds(SENDER)).repartition(SENDER))
-        .withColumns(
-            {"position": F.row_number().over(sender.orderBy(AMOUNT)), "sender_transactions": F.count("*").over(sender)}
-        )
+        .withColumn("position", F.row_number().over(sender.orderBy(AMOUNT)))
+        .withColumn("sender_transactions", F.count("*").over(sender))
         .withColumn("sender_median", F.max(F.when(is_lower_middle, F.col(AMOUNT))).over(sender))
         .select(*KEY, AMOUNT, "sender_median", "sender_transactions")
     )

@@ -14,7 +14,7 @@ from cupel.sources.scratch import Saved, Scratch
 
 ENDS = ("source", "target")
 
-_NODES_PER_PARTITION = 250_000
+_LINKS_PER_PARTITION = 1_000_000
 
 
 def payment_links(silver: DataFrame, *columns: Column | str) -> DataFrame:
@@ -46,7 +46,7 @@ def number_nodes(links: Saved, scratch: Scratch) -> tuple[Saved, DataFrame]:
     Passes over numbers shuffle a fraction of the bytes. The same links always get the same numbers.
     """
     addresses = _ends(links.rows).distinct().toDF("address")
-    laid_out = addresses.repartition(math.ceil((links.count + 1) / _NODES_PER_PARTITION), "address")
+    laid_out = addresses.repartition(math.ceil((links.count + 1) / _LINKS_PER_PARTITION), "address")
     numbers = scratch.save(laid_out.sortWithinPartitions("address").withColumn("node", F.monotonically_increasing_id()))
     return numbers, relabel(links.rows, numbers.rows, hubs_of(links))
 

@@ -34,9 +34,8 @@ def three_cycles(links: DataFrame) -> DataFrame:
 
     onward = higher_partners(oriented.where("rises"), "source", "target").toDF("target", "onward")
     back = higher_partners(oriented.where("NOT rises"), "target", "source").toDF("source", "back")
-    closed = hubs.join(hubs.join(oriented, onward, "target"), back, "source").withColumn(
-        "third", F.explode(F.array_intersect(F.map_keys("onward"), F.map_keys("back")))
-    )
+    with_lists = hubs.join(hubs.join(oriented, onward, "target"), back, "source")
+    closed = with_lists.withColumn("third", F.explode(F.array_intersect(F.map_keys("onward"), F.map_keys("back"))))
 
     members = F.array("source", "target", "third")
     cycle = F.slice(F.concat(members, members), F.array_position(members, F.array_min(members)).cast("int"), 3)

@@ -51,11 +51,8 @@ def fit_scorecard(transactions: DataFrame, label: Column, *, logistic: bool) ->
         if least == greatest:
             return Scorecard(_log_odds(least) if logistic else least)
 
-        terms = [
-            (name, level)
-            for name, found in commonest_levels(saved.rows, levels, F.col("weight")).items()
-            for level in found
-        ]
+        known = commonest_levels(saved.rows, list(levels), F.col("weight"))
+        terms = [(name, level) for name in levels for level in known[name]]
         examples = _vectorised(saved.rows, list(levels), terms).persist()
         try:
             model = GeneralizedLinearRegression(
@@ -69,11 +66,10 @@ def fit_scorecard(transactions: DataFrame, label: Column, *, logistic: bool) ->
 
     learned = [round(float(value), _POINT_DIGITS) for value in model.coefficients]
     points: dict[str, dict[int | None, float]] = {name: {} for name in levels}
-    for (name, level), value in zip(terms, learned):
+    for (name, level), value in zip(terms, learned[: len(terms)], strict=True):
         points[name][level] = value
-    return Scorecard(
-        round(model.intercept, _POINT_DIGITS), points, dict(zip(BANDED, learned[len(terms) :], strict=True))
-    )
+    slopes = dict(zip(BANDED, learned[len(terms) :], strict=True))
+    return Scorecard(round(model.intercept, _POINT_DIGITS), points, slopes)
 
 
 def _vectorised(cells: DataFrame, features: list[str], terms: list[tuple[str, int | None]]) -> DataFrame:

@@ -52,7 +52,8 @@ def top_sales_by_batch(silver: DataFrame, count: int = 3) -> DataFrame:
         )
         .select("address_receiver", "sale.*", "start", "end")
     )
-    finalists = top_per_group(_aligned_spans(reigns, end), ["start", "end"], largest_first(), count)
+    contenders = top_per_group(reigns, ["start", "end"], largest_first(), count)
+    finalists = top_per_group(_aligned_spans(contenders, end), ["start", "end"], largest_first(), count)
     listed = finalists.select(*SALE_COLUMNS, F.explode(F.sequence("start", F.col("end") - 1)).alias("number"))
     ranked = top_per_group(listed, ["number"], largest_first(), count).join(calendar, "number")
     return ranked.select(F.col(STAMP).alias("as_of"), "place", *SALE_COLUMNS)
@@ -67,11 +68,16 @@ def _numbered_batches(silver: DataFrame) -> tuple[DataFrame, int]:
 
 def _aligned_spans(rows: DataFrame, longest: int) -> DataFrame:
     """Cut each [start, end) into the fewest spans whose length is a power of two that divides their start."""
-    spans = []
-    for length in (2**level for level in range(max(longest, 1).bit_length())):
-        first, beyond = F.ceil(F.col("start") / length), F.floor(F.col("end") / length)
-        # A block that fits is a span unless its sibling fits too, which can fail only at the two ends.
-        for block, is_unpaired in ((first, first % 2 == 1), (beyond - 1, beyond % 2 == 1)):
-            spans.append(F.when((first < beyond) & is_unpaired, F.array(block * length, (block + 1) * length)))
-    cut = rows.withColumn("span", F.explode(F.array(*spans))).where("span IS NOT NULL")
-    return cut.withColumns({"start": F.col("span")[0], "end": F.col("span")[1]}).drop("span")
+    lengths = F.lit([2**level for level in range(max(longest, 1).bit_length())])
+    length, block = F.col("length"), F.col("block")
+    first, beyond = F.ceil(F.col("start") / length), F.floor(F.col("end") / length)
+    # A block that fits is a span unless its sibling fits too, which can fail only at the two ends.
+    unpaired = F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1))
+    return (
+        rows.withColumn("length", F.explode(lengths))
+        .where(first < beyond)
+        .withColumn("block", F.explode(unpaired))
+        .where(block.isNotNull())
+        .withColumns({"start": block * length, "end": (block + 1) * length})
+        .drop("length", "block")
+    )

@@ -15,6 +15,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.functions.text import NULL_TOKENS, clean_name
 from cupel.operators.columns import null_placeholders, union_all
@@ -126,10 +127,15 @@ class LandingFolder:
     def _scan(self, locations: Sequence[Location], header: Sequence[str], clean_headers: bool) -> DataFrame:
         names = [clean_name(name) for name in header] if clean_headers else list(header)
         width = max(len(names), 1)
+        numbered = [*(f"field_{position}" for position in range(width)), "misfit"]
+        # Spark warns about every file whose header differs from the schema, so it gets the names if it can take them.
+        are_usable = len({name.lower() for name in header} - {"", "misfit", "_metadata"}) == width
+        declared = [*header, "misfit"] if are_usable else numbered
         lines = (
-            self.spark.read.schema("".join(f"field_{position} string, " for position in range(width)) + "misfit string")
+            self.spark.read.schema(StructType([StructField(name, StringType()) for name in declared]))
             .options(header=bool(header), **_CSV_OPTIONS)
             .csv([location.pattern for location in locations])
+            .toDF(*numbered)
         )
         described = lines.selectExpr(
             "*",

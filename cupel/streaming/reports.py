@@ -34,9 +34,8 @@ def running_top_sales(silver: DataFrame, folder: Location) -> StreamJob:
 
 def running_audit(silver: DataFrame, folder: Location) -> StreamJob:
     """Append the running counts and status of silver's standing rules after every epoch. A failure stops nothing."""
-    results = rule_results(silver, by_table(STANDING_RULES)["silver"]).select(
-        "coluna", "regra", "qtd_registros", "qtd_erros", "status"
-    )
+    rules = by_table(STANDING_RULES)["silver"]
+    results = rule_results(silver, rules).select("coluna", "regra", "qtd_registros", "qtd_erros", "status")
     reports = AppendLog(folder / "reports", results.schema.toNullable())
     writer = results.writeStream.outputMode("complete").foreachBatch(reports.append)
     return StreamJob(writer, folder, lambda: reports.read(reports.entries()[-1:]))
@@ -44,9 +43,8 @@ def running_audit(silver: DataFrame, folder: Location) -> StreamJob:
 
 def running_hourly_risk(silver: DataFrame, folder: Location) -> StreamJob:
     """Keep volume and risk per UTC hour and region. An epoch rewrites only the weeks whose hours it changed."""
-    hours = silver.groupBy(utc_hour_start(F.col(TIME)).alias("hour_start"), F.col(REGION).alias("region")).agg(
-        row_count(), high_risk_rows(), total_amount(), average_risk_score()
-    )
+    grouped = silver.groupBy(utc_hour_start(F.col(TIME)).alias("hour_start"), F.col(REGION).alias("region"))
+    hours = grouped.agg(row_count(), high_risk_rows(), total_amount(), average_risk_score())
     table = VersionedTable(folder / "hours", hours.schema.toNullable(), period_of(F.col("hour_start"), WEEK))
 
     def revise(changed: DataFrame, epoch: int) -> None:
