@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.plans.daily import run_daily, run_ungated
 from cupel.plans.rebuild import rebuild
-from cupel.quality.audit import QualityFailure
+from cupel.quality.audit import reporting_failure
 from cupel.sources.snapshot import Snapshot, landing_of
 
 
@@ -16,11 +16,8 @@ def daily_increment(spark: SparkSession, sf_dir: str, *, enforce: bool = False)
     warehouse = Snapshot(spark, sf_dir).restore("landing", "raw", "bronze", "silver", "quality_history")
     reports = warehouse.quality_report
     earlier = reports.entries()
-    try:
+    with reporting_failure(reraise=enforce):
         run_daily(landing_of(warehouse), warehouse)
-    except QualityFailure:
-        if enforce:
-            raise
     return reports.read(set(reports.entries()).difference(earlier))
 
 

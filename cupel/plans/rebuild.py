@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cupel.intake.loading import load_files
 from cupel.layers.bronze import to_bronze
 from cupel.layers.silver import to_silver
-from cupel.quality.audit import run_audit
+from cupel.quality.audit import reporting_failure, run_audit
 from cupel.reports.gold import refresh_gold
 from cupel.sources.landing import CsvFile, LandingFolder
 from cupel.sources.warehouse import Warehouse
@@ -24,5 +24,8 @@ def carry_through(landing: LandingFolder, files: Sequence[CsvFile], warehouse: W
 def rebuild(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:
     """Reload every landing file, save an audit, and publish and return both gold reports whatever the audit found."""
     carry_through(landing, landing.csv_files(), warehouse)
-    run_audit(warehouse.spark, warehouse.layers).save(warehouse.quality_report)
+    audit = run_audit(warehouse.spark, warehouse.layers)
+    audit.save(warehouse.quality_report)
+    with reporting_failure(reraise=False):
+        audit.enforce()
     return refresh_gold(warehouse.silver.read(), warehouse)

@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -103,6 +104,17 @@ class Audit:
             raise QualityFailure(self)
 
 
+@contextmanager
+def reporting_failure(*, reraise: bool) -> Iterator[None]:
+    """Log a `QualityFailure` raised inside the block as an error, and let it go on only if `reraise`."""
+    try:
+        yield
+    except QualityFailure as failure:
+        log.error("the audit failed: %s", failure)
+        if reraise:
+            raise
+
+
 def run_audit(
     spark: SparkSession, layers: Mapping[str, Layer], rules: Sequence[Rule] = STANDING_RULES, run_at: int | None = None
 ) -> Audit:
@@ -123,10 +135,7 @@ def run_audit(
             return []
 
     measured = concurrently(spark, measure, [table for table in grouped if table in layers])
-    audit = Audit(spark, run_at, rules, [result for results in measured for result in results], unreadable)
-    for problem in audit.problems:
-        log.warning("quality: %s", problem)
-    return audit
+    return Audit(spark, run_at, rules, [result for results in measured for result in results], unreadable)
 
 
 def compare_with_history(audit: Audit, history: DataFrame) -> DataFrame:

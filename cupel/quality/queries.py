@@ -1,14 +1,14 @@
 """Quality checks and profiles run on a snapshot.
 
-The audits return their findings even when the data fails; with ``enforce=True`` they raise `QualityFailure` instead,
-after the report is saved.
+When the data fails, an audit saves its report, logs the failure as an error and still returns its findings. With
+``enforce=True`` it raises `QualityFailure` instead of returning.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.columns import union_all
 from cupel.quality import accounting, profiles
-from cupel.quality.audit import compare_with_history, run_audit
+from cupel.quality.audit import compare_with_history, reporting_failure, run_audit
 from cupel.quality.publishing import publish_audited
 from cupel.quality.rules import STANDING_RULES, by_table, declared_rules, rule_results, violations
 from cupel.schema import QUALITY_REPORT, STAMP
@@ -20,7 +20,7 @@ def quality_audit(spark: SparkSession, sf_dir: str, *, enforce: bool = False) ->
     snapshot = Snapshot(spark, sf_dir)
     audit = run_audit(spark, snapshot.layers)
     report = audit.save(snapshot.restore("quality_history").quality_report)
-    if enforce:
+    with reporting_failure(reraise=enforce):
         audit.enforce()
     return report
 
@@ -30,7 +30,7 @@ def custom_rule_audit(spark: SparkSession, sf_dir: str, *, enforce: bool = False
     snapshot = Snapshot(spark, sf_dir)
     audit = run_audit(spark, snapshot.layers, declared_rules(snapshot.table("quality_rules")))
     report = audit.save(snapshot.restore().custom_rule_report)
-    if enforce:
+    with reporting_failure(reraise=enforce):
         audit.enforce()
     return report.select("rule_id", *QUALITY_REPORT.names).drop("data_execucao")
 
@@ -39,7 +39,7 @@ def quality_gate(spark: SparkSession, sf_dir: str, *, enforce: bool = False) ->
     """Boil the users' rules down to one verdict per table, and say whether it should stop the run."""
     snapshot = Snapshot(spark, sf_dir)
     audit = run_audit(spark, snapshot.layers, declared_rules(snapshot.table("quality_rules")))
-    if enforce:
+    with reporting_failure(reraise=enforce):
         audit.enforce()
     return audit.verdicts()
 

@@ -97,7 +97,7 @@ def rule_results(rows: DataFrame, rules: Sequence[Rule], per: Sequence[str] = ()
 
     All rules share one aggregate, which also runs on a stream.
     """
-    errors = (F.count(F.when(F.expr(rule.error_when), 1)).alias(f"_errors_{n}") for n, rule in enumerate(rules))
+    errors = (F.count_if(F.expr(rule.error_when)).alias(f"_errors_{n}") for n, rule in enumerate(rules))
     counts = rows.groupBy(*per).agg(F.count("*").alias("qtd_registros"), *errors).where("qtd_registros > 0")
     results = (F.struct(*rule.described(), F.col(f"_errors_{n}").alias("qtd_erros")) for n, rule in enumerate(rules))
 

@@ -21,6 +21,9 @@ AS_IF_LARGE = {HOT_KEY_ROWS: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 def spark(tmp_path_factory):
     options = {
         "spark.master": "local[*]",
+        # Test jobs end before the JVM's optimising compiler pays for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",

@@ -78,6 +78,7 @@ def test_users_rules_are_counted_as_sql_counts_them(spark, snapshot):
     ("condition", "critical", "verdict"),
     [
         ("false", True, (0, 0, "passed", False)),
+        ("NULL", True, (0, 0, "passed", False)),
         ("true", False, (0, 1, "warned", False)),
         ("true", True, (1, 0, "failed", True)),
         ("no_such_column > 1", False, (None, None, "unreadable", True)),
