@@ -44,7 +44,7 @@ _FOLDERS = {
 _QUERY_PACKAGES = ("intake", "layers", "plans", "quality", "reports", "fraud", "graph", "models", "streaming")
 
 # Command -> (help, job on a landing folder and a warehouse).
-_LANDING_JOBS: dict[str, tuple[str, Callable[[LandingFolder, Warehouse], object]]] = {
+LANDING_JOBS: dict[str, tuple[str, Callable[[LandingFolder, Warehouse], object]]] = {
     "ungated": ("take the next upload through the lenient loaders", daily.run_ungated),
     "increment": ("take the next upload and all waiting batches to silver, resumably", resumable.run_increment),
     "resume": ("finish an interrupted increment and load nothing further", resumable.finish_run),
@@ -57,7 +57,7 @@ _LANDING_JOBS: dict[str, tuple[str, Callable[[LandingFolder, Warehouse], object]
 }
 
 # Command -> (help, job on a warehouse).
-_WAREHOUSE_JOBS: dict[str, tuple[str, Callable[[Warehouse], object]]] = {
+WAREHOUSE_JOBS: dict[str, tuple[str, Callable[[Warehouse], object]]] = {
     "load-bronze": ("type the newest raw batch", lambda w: promotion.load_bronze(w.raw, w.bronze)),
     "catch-up-bronze": (
         "type all raw batches after bronze's mark", lambda w: promotion.catch_up_bronze(w.raw, w.bronze)
@@ -121,12 +121,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _landing_job(spark: SparkSession, arguments: argparse.Namespace) -> object:
-    _, job = _LANDING_JOBS[arguments.command]
+    _, job = LANDING_JOBS[arguments.command]
     return job(LandingFolder(spark, arguments.landing), Warehouse(spark, arguments.warehouse))
 
 
 def _warehouse_job(spark: SparkSession, arguments: argparse.Namespace) -> object:
-    _, job = _WAREHOUSE_JOBS[arguments.command]
+    _, job = WAREHOUSE_JOBS[arguments.command]
     return job(Warehouse(spark, arguments.warehouse))
 
 
@@ -189,9 +189,9 @@ def _parser() -> argparse.ArgumentParser:
 
     scheduled = add("daily", "load the next upload, promote it if new, and audit", _daily, "landing", "warehouse")
     scheduled.add_argument("--retry-after", type=float, default=300, help="seconds before a failed stage is retried")
-    for name, (summary, _) in _LANDING_JOBS.items():
+    for name, (summary, _) in LANDING_JOBS.items():
         add(name, summary, _landing_job, "landing", "warehouse")
-    for name, (summary, _) in _WAREHOUSE_JOBS.items():
+    for name, (summary, _) in WAREHOUSE_JOBS.items():
         add(name, summary, _warehouse_job, "warehouse")
     audit = add("audit", "check the layers and save the report", _audit, "warehouse")
     audit.add_argument("--rules", help="a Parquet table of rules to check instead of the standing ones")

@@ -11,7 +11,7 @@ from cupel.layers.bronze import to_bronze, to_float_bronze
 from cupel.layers.silver import normalize, to_silver, to_silver_any_schema, with_rejection_reason
 from cupel.operators.columns import union_all
 from cupel.schema import AMOUNT, STAMP
-from cupel.session import small_frame
+from cupel.session import concurrently, small_frame
 from cupel.sources.scratch import keep, scratch_space
 from cupel.sources.tables import BatchTable, Layer, Written
 
@@ -111,13 +111,15 @@ def clean_with_quarantine(bronze: Layer, silver: BatchTable, rejected: BatchTabl
 
 def waiting_work(layers: Mapping[str, Layer]) -> DataFrame:
     """For bronze and for silver: both marks, and how many upstream batches and rows lie beyond the layer's own."""
+    spark = layers["raw"].location.spark
+    marks = dict(zip(layers, concurrently(spark, lambda layer: layer.mark(), layers.values()), strict=True))
 
     def gate(name: str) -> DataFrame:
-        upstream, mark = layers[UPSTREAM[name]], layers[name].mark()
+        upstream, mark = layers[UPSTREAM[name]], marks[name]
         waiting = upstream.batches_after(mark)
         return upstream.read(waiting).agg(
             F.lit(name).alias("layer"),
-            F.timestamp_micros(F.lit(upstream.mark()).cast("long")).alias("upstream_mark"),
+            F.timestamp_micros(F.lit(marks[UPSTREAM[name]]).cast("long")).alias("upstream_mark"),
             F.timestamp_micros(F.lit(mark).cast("long")).alias("layer_mark"),
             F.lit(bool(waiting)).alias("has_new_batch"),
             F.lit(len(waiting)).cast("long").alias("waiting_batches"),

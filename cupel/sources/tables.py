@@ -23,6 +23,8 @@ from cupel.session import MICROSECOND_TIMESTAMPS, settings, small_frame
 from cupel.sources.location import Location
 from cupel.sources.scratch import scratch_space
 
+_MARKER = "_COMPLETE"
+
 # Up to this many partitions, every task may write a file of each. Beyond it, rows are regrouped first.
 _FEW_PARTITIONS = 16
 
@@ -161,12 +163,15 @@ class BatchTable(TypedTable, Layer):
         return self.location / f"batch_id={batch}"
 
     def batches(self) -> list[int]:
-        return [batch for (batch,) in self._numbers("batch_id=*/_COMPLETE")]
+        return [batch for (batch,) in self._numbers(f"batch_id=*/{_MARKER}")]
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
-        if batches is None and not self.exists():
+        if batches is not None:
+            chosen = [batch for batch in sorted(set(batches)) if (self.folder_of(batch) / _MARKER).exists()]
+        elif self.exists():
+            chosen = self.batches()
+        else:
             raise self._missing()
-        chosen = self.batches() if batches is None else sorted(set(batches).intersection(self.batches()))
         return self._scan(f"batch_id={batch}" for batch in chosen)
 
     def write(self, rows: DataFrame, batches: Collection[int]) -> Written:
@@ -193,7 +198,7 @@ class BatchTable(TypedTable, Layer):
             if self.folder_of(batch).exists():
                 overwrite(self._scan([]), self.folder_of(batch))
         for batch in written.batches:
-            (self.folder_of(batch) / "_COMPLETE").touch()
+            (self.folder_of(batch) / _MARKER).touch()
         return written
 
 
@@ -201,7 +206,7 @@ class AppendLog(TypedTable):
     """An append-only table. Each append carries a number, such as a run time or a stream epoch, and counts once."""
 
     def entries(self) -> list[int]:
-        return [entry for (entry,) in self._numbers("entry=*/_COMPLETE")]
+        return [entry for (entry,) in self._numbers(f"entry=*/{_MARKER}")]
 
     def read(self, entries: Iterable[int] | None = None) -> DataFrame:
         return self._scan(f"entry={entry}" for entry in (self.entries() if entries is None else entries))
@@ -209,7 +214,7 @@ class AppendLog(TypedTable):
     def append(self, rows: DataFrame, entry: int) -> None:
         folder = self.location / f"entry={entry}"
         overwrite(self._accept(rows), folder)
-        (folder / "_COMPLETE").touch()
+        (folder / _MARKER).touch()
 
 
 class ReplacedTable(TypedTable):
@@ -238,7 +243,7 @@ class VersionedTable(TypedTable):
         self._partition = partition
 
     def versions(self) -> list[int]:
-        return [version for (version,) in self._numbers("version=*/_COMPLETE")]
+        return [version for (version,) in self._numbers(f"version=*/{_MARKER}")]
 
     def read(self) -> DataFrame:
         return self._scan(self._current(self.versions()).values())
@@ -286,7 +291,7 @@ class VersionedTable(TypedTable):
                 parts = saved.measures["parts"]
                 touched = (current[part] for part in parts if part in current)
                 write(touched, saved.rows, regroup=len(parts) > _FEW_PARTITIONS)
-        (folder / "_COMPLETE").touch()
+        (folder / _MARKER).touch()
 
     def _current(self, versions: Collection[int]) -> dict[int, str]:
         """For each partition, its folder in the newest of `versions` that wrote it."""

@@ -178,3 +178,11 @@ def test_the_query_command_writes_its_whole_result(spark, sample_snapshot, tmp_p
     output = str(tmp_path / "result")
     assert cli.main(["query", "new_batch_gate", "--snapshot", sample_snapshot, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 2
+
+
+@pytest.mark.parametrize("command", [*cli.LANDING_JOBS, "watch", *cli.WAREHOUSE_JOBS])
+def test_every_command_succeeds_when_there_is_nothing_to_do(inbox, warehouse, command):
+    for layer in warehouse.layers.values():
+        layer.create()
+    landing = [] if command in cli.WAREHOUSE_JOBS else ["--landing", str(inbox)]
+    assert cli.main([command, "--warehouse", warehouse.location.path, *landing]) == 0
