@@ -90,11 +90,14 @@ class Location:
         return "\n".join(self.lines())
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = self._hadoop_path(f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename(draft, self._handle)
