@@ -1,9 +1,10 @@
 """Turning texts into token ids with a ready-made vocabulary in the JSON format of the `tokenizers` library."""
 
 import os
+import re
+import struct
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,10 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 96 * 2**20
 _ENTRY_OVERHEAD_BYTES = 150
-_WORDS_PER_CALL = 256
+
+# Plain words consist of these letters, and perhaps one of these marks at the end.
+_LETTERS = [letter for letter in map(chr, range(0x100)) if letter.isalpha()]
+_MARKS = ".,"
 
 
 @dataclass(frozen=True)
@@ -50,31 +54,60 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
+        self._spellings = self._letter_spellings()
+        self._plain_word = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([{_MARKS}]?)" if self._spellings else "(?!)")
+        self._marks = {mark: self._ids(mark) for mark in ["", *_MARKS]}
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE) for text in texts]
-        return np.concatenate(ids), offsets_of([len(own) for own in ids])
+        encoded = [self._ids(text.as_py()) for text in texts]
+        return np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of(list(map(len, encoded))) // ID_TYPE.itemsize
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         words = split_words(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        for unseen in batched([word for word in spellings if word not in self._known], _WORDS_PER_CALL):
-            self._learn(unseen)
-        encoded = pa.array([self._known[word] for word in spellings], pa.large_binary()).take(words.codes)
-        _, ends, content = encoded.buffers()
+        distinct = [self._known.get(word) or self._learn(word) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
+        _, ends, content = pa.array(distinct, pa.large_binary()).take(words.codes).buffers()
         offsets = np.frombuffer(ends, np.int64)[words.offsets] // ID_TYPE.itemsize
         return np.frombuffer(content, ID_TYPE, offsets[-1]), offsets
 
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, ID_TYPE).tobytes()
-        ends = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update((word, content[ends[place] : ends[place + 1]]) for place, word in enumerate(words))
-        self._known_bytes += len(content) + sum(map(len, words)) + _ENTRY_OVERHEAD_BYTES * len(words)
+    def _learn(self, word: str) -> bytes:
+        """A plain word goes straight to the tokenizer's model; normalising and splitting it would take twice as long."""
+        if plain := self._plain_word.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._spellings))
+            ids = _packed([token.id for token in tokens]) + self._marks[plain[2]]
+        else:
+            ids = self._ids(word)
+        self._known[word] = ids
+        self._known_bytes += len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
+        return ids
+
+    def _ids(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How the model is shown each letter that this tokenizer keeps with other letters and apart from the marks."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or splitter is None or any(set(token.content) <= {*_LETTERS, *_MARKS} for token in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spellings = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+        return {
+            ord(letter): spelling
+            for letter, spelling in spellings.items()
+            if all(pieces(f"{letter}a{letter}{mark}") == [f"{spelling}a{spelling}", mark] for mark in _MARKS)
+        }
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

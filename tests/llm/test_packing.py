@@ -31,7 +31,7 @@ def ids_of(vocabulary):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-AWKWARD = [" ", "\n", "\v", "\x1c", "\x85", "\xa0", "́", "Σ", "İ", "'s", "'", "<|endoftext|>", "e", "1", "!"]
+AWKWARD = [" ", "\n", "\v", "\x1c", "\x85", "\xa0", "́", "Σ", "İ", "'s", "'", "<|endoftext|>", *"eÉßµª1!.,"]
 
 
 @settings(deadline=None, max_examples=300)
