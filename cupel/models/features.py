@@ -3,20 +3,15 @@
 The bands are fixed, so they need no fitting and cannot leak anything from held-out rows.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import finite
 from cupel.functions.times import HOUR, period_of
-from cupel.operators.ranking import top_per_group
 from cupel.schema import AGE_BAND, AMOUNT, DURATION, LOGINS, PATTERN, REGION, TIME, TYPE
 
 BANDED = ("amount", "logins", "duration")
-
-# The most levels of a feature that a model tells apart. Rows with a rarer level still count, as "any other".
-MAX_LEVELS = 64
+CATEGORIES = {"type": TYPE, "region": REGION, "pattern": PATTERN, "age_band": AGE_BAND}
 
 
 def log_size(name: str) -> Column:
@@ -30,29 +25,10 @@ def _band(logarithm: Column, per_unit: int) -> Column:
 
 def transaction_levels() -> dict[str, Column]:
     """Each feature as a whole number, or null where it is missing. The supplied score and category are not features."""
-    categories = {"type": TYPE, "region": REGION, "pattern": PATTERN, "age_band": AGE_BAND}
     return {
         "hour": F.pmod(period_of(F.col(TIME), HOUR), F.lit(24)),
         "amount": _band(log_size(AMOUNT), 2),
         "logins": _band(log_size(LOGINS), 4),
         "duration": _band(log_size(DURATION), 3),
-        **{feature: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for feature, name in categories.items()},
+        **{feature: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for feature, name in CATEGORIES.items()},
     }
-
-
-def commonest_levels(rows: DataFrame, features: Sequence[str], weight: Column) -> dict[str, dict[int | None, int]]:
-    """For each feature, its `MAX_LEVELS` heaviest levels with their weights, heaviest first."""
-    levels = rows.withColumn("_weight", weight).unpivot("_weight", list(features), "feature", "level")
-    weights = levels.groupBy("feature", "level").agg(F.sum("_weight").alias("weight"))
-    found: dict[str, dict[int | None, int]] = {feature: {} for feature in features}
-    commonest = top_per_group(weights, ["feature"], [F.desc("weight"), F.asc("level")], MAX_LEVELS)
-    for row in sorted(commonest.collect(), key=lambda row: row.place):
-        found[row.feature][row.level] = row.weight
-    return found
-
-
-def look_up(feature: str, values: Mapping[int | None, float], default: float) -> Column:
-    """The value listed for the row's level of `feature`."""
-    entries = ", ".join(f"{level}L, {float(value)!r}D" for level, value in values.items() if level is not None)
-    listed = F.try_element_at(F.expr(f"CAST(map({entries}) AS map<long, double>)"), F.col(feature))
-    return F.when(F.col(feature).isNull(), values.get(None, default)).otherwise(F.coalesce(listed, F.lit(default)))

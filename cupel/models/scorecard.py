@@ -1,19 +1,26 @@
 """Scorecards: every level of every feature carries points, and a transaction's prediction follows from their sum."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.models.features import BANDED, commonest_levels, look_up, transaction_levels
+from cupel.models.features import BANDED, transaction_levels
+from cupel.session import small_frame
 from cupel.sources.scratch import scratch_space
 
-# The pull of every level towards zero points, as a number of rows' worth of evidence.
-_PRIOR_ROWS = 20
+# Levels are hashed into this many slots per feature. Every level is learned, and the card's size still has a bound.
+_SLOTS = 2**20
+
+# How strongly every level is pulled towards zero points.
+_LINEAR_PENALTY = 20
+_LOGISTIC_PENALTY = 2
 
 # Sums across tasks come out in varying order and so differ in their last digits; the points are cut well above that.
 _POINT_DIGITS = 5
@@ -21,68 +28,67 @@ _POINT_DIGITS = 5
 
 @dataclass(frozen=True)
 class Scorecard:
-    """`points` per feature and level. A banded feature also has a slope, which serves bands that were seldom seen."""
+    """`points` per feature and slot. A banded feature also has a slope, which serves bands that were seldom seen."""
 
     intercept: float | None
-    points: Mapping[str, Mapping[int | None, float]] = field(default_factory=dict)
+    points: Mapping[str, Mapping[int, float]] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
     def with_total(self, transactions: DataFrame, name: str) -> DataFrame:
         """Add each row's sum of points as the column `name`. Unknown levels score nothing."""
-        levels = transaction_levels()
-        terms = [look_up(feature, points, 0.0) for feature, points in self.points.items()]
+        rows = transactions.withColumns(transaction_levels())
+        for feature, points in self.points.items():
+            card = small_frame(rows.sparkSession, points.items(), f"{feature}_slot long, {feature}_points double")
+            rows = rows.join(F.broadcast(card), _slot(feature) == F.col(f"{feature}_slot"), "left")
+        terms = [F.coalesce(f"{feature}_points", F.lit(0.0)) for feature in self.points]
         terms += [F.coalesce(feature, F.lit(0)) * slope for feature, slope in self.slopes.items()]
-        total = sum(terms, F.lit(self.intercept).cast("double"))
-        return transactions.withColumns(levels).withColumn(name, total).drop(*levels)
+        return rows.select(*transactions.columns, sum(terms, F.lit(self.intercept).cast("double")).alias(name))
 
 
 def fit_scorecard(transactions: DataFrame, label: Column, *, logistic: bool) -> Scorecard:
     """Learn from all rows with a `label`. If `logistic`, labels are 0 or 1 and points are log-odds.
 
-    Rows with the same levels are first summed into one weighted example. That loses nothing, and it leaves a single
-    pass over the table: the solver iterates over a set of examples that stops growing with the data.
+    Rows with the same levels are first summed into weighted examples. That loses nothing, and it leaves a single pass
+    over the table: the solver iterates over a set of examples that stops growing with the data.
     """
     levels = transaction_levels()
-    labelled = transactions.withColumns({**levels, "label": label.cast("double")}).where("label IS NOT NULL")
-    cells = labelled.groupBy(*levels).agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
+    labelled = transactions.withColumns({**levels, "target": label.cast("double")}).where("target IS NOT NULL")
+    alike = labelled.groupBy(*levels, "target") if logistic else labelled.groupBy(*levels)
+    cells = alike.agg(F.count("*").alias("weight"), F.avg("target").alias("label"))
     with scratch_space(transactions.sparkSession) as scratch:
-        saved = scratch.save(cells, weight=F.sum("weight"), least=F.min("label"), greatest=F.max("label"))
+        used = {feature: F.collect_set(_slot(feature)) for feature in levels}
+        saved = scratch.save(cells, weight=F.sum("weight"), least=F.min("label"), greatest=F.max("label"), **used)
         least, greatest = saved.measures["least"], saved.measures["greatest"]
         if least == greatest:
             return Scorecard(_log_odds(least) if logistic else least)
 
-        known = commonest_levels(saved.rows, list(levels), F.col("weight"))
-        terms = [(name, level) for name in levels for level in known[name]]
-        examples = _vectorised(saved.rows, list(levels), terms).persist()
-        try:
-            model = GeneralizedLinearRegression(
-                family="binomial" if logistic else "gaussian",
-                weightCol="weight",
-                regParam=_PRIOR_ROWS / saved.measures["weight"],
-                tol=1e-3,
-            ).fit(examples)
-        finally:
-            examples.unpersist()
-
-    learned = [round(float(value), _POINT_DIGITS) for value in model.coefficients]
-    points: dict[str, dict[int | None, float]] = {name: {} for name in levels}
-    for (name, level), value in zip(terms, learned[: len(terms)], strict=True):
-        points[name][level] = value
+        terms = [(feature, slot) for feature in levels for slot in sorted(saved.measures[feature])]
+        solver, penalty = (LogisticRegression, _LOGISTIC_PENALTY) if logistic else (LinearRegression, _LINEAR_PENALTY)
+        regression = solver(weightCol="weight", regParam=penalty / saved.measures["weight"], standardization=False)
+        model = regression.fit(_vectorised(saved.rows, list(levels), terms))
+
+    learned = [round(float(value), _POINT_DIGITS) for value in model.coefficients.toArray()]
+    points: dict[str, dict[int, float]] = defaultdict(dict)
+    for (feature, slot), value in zip(terms, learned[: len(terms)], strict=True):
+        points[feature][slot] = value
     slopes = dict(zip(BANDED, learned[len(terms) :], strict=True))
     return Scorecard(round(model.intercept, _POINT_DIGITS), points, slopes)
 
 
-def _vectorised(cells: DataFrame, features: list[str], terms: list[tuple[str, int | None]]) -> DataFrame:
+def _slot(feature: str) -> Column:
+    """The slot of the row's level. A missing level has one of its own."""
+    return F.coalesce(F.pmod(feature, F.lit(_SLOTS)), F.lit(_SLOTS))
+
+
+def _vectorised(cells: DataFrame, features: list[str], terms: list[tuple[str, int]]) -> DataFrame:
     """Sparse vectors with an indicator for each of `terms`, followed by the numbers of the bands."""
-    tokens = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in features))
-    vocabulary = [name if level is None else f"{name}={level}" for name, level in terms]
+    tokens = F.array(*(F.concat(F.lit(f"{name}="), _slot(name).cast("string")) for name in features))
+    vocabulary = [f"{name}={slot}" for name, slot in terms]
     indicators = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="indicators")
     assembler = VectorAssembler(inputCols=["indicators", *BANDED], outputCol="features")
     described = cells.withColumn("tokens", tokens).fillna(0, list(BANDED))
     return assembler.transform(indicators.transform(described)).select("features", "label", "weight")
 
 
-def _log_odds(share: float | None) -> float:
-    if share is None:
-        return 0.0
-    return math.log(share / (1 - share)) if 0 < share < 1 else math.copysign(math.inf, share - 0.5)
+def _log_odds(only_label: float | None) -> float:
+    return 0.0 if only_label is None else math.copysign(math.inf, only_label - 0.5)

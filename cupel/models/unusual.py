@@ -1,43 +1,42 @@
 """Finding odd transactions without labels, by histogram-based outlier scores (Goldstein and Dengel, 2012)."""
 
-import math
-import statistics
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.models.features import commonest_levels, log_size, look_up, transaction_levels
+from cupel.models.features import CATEGORIES, log_size, transaction_levels
 from cupel.operators.ordered import with_running_total
 from cupel.operators.ranking import winners
 from cupel.operators.skew import find_hot_keys
 from cupel.schema import AMOUNT, DURATION, KEY, LOGINS, SCORE, SENDER, STAMP, TYPE
-from cupel.sources.scratch import Scratch, scratch_space
+from cupel.sources.scratch import Saved, Scratch, scratch_space
 
 _SHOWN = (*KEY, AMOUNT, TYPE, SCORE, STAMP)
 _HABITS = {"amount_for_sender": AMOUNT, "logins_for_sender": LOGINS, "duration_for_sender": DURATION}
+_MISSING = -(2**63)
+
+# Sums across tasks differ in their last digits from run to run.
+_AVERAGE_DIGITS = 8
 
 
-def unusual_low_risk(silver: DataFrame, low_score: float = 40.0, top_share: float = 0.05) -> DataFrame:
-    """The transactions scored below `low_score` that are among the `top_share` most unusual of all rows, ranked.
+def unusual_low_risk(
+    silver: DataFrame, low_score: float = 40.0, min_bits: float = 5.0, min_deviations: float = 2.0
+) -> DataFrame:
+    """All unusual transactions that are scored below `low_score`, ranked.
 
     Normal behaviour is how often each level of each feature occurs, both overall and relative to the sender's own
     habits. `unusualness` is the number of bits by which a row's levels are more surprising than an average row's, and
-    `main_reason` names the feature that adds most. The supplied score only selects; it is not learned from.
+    `main_reason` names the feature that adds most. A row is unusual if that is at least `min_bits`, and at least
+    `min_deviations` standard deviations; there is no quota. The supplied score only selects; it is not learned from.
     """
     with scratch_space(silver.sparkSession) as scratch:
         features = [*transaction_levels(), *_HABITS]
-        described = scratch.save(_with_levels(silver, scratch))
-        histograms = commonest_levels(described.rows, features, F.lit(1))
-        surprises = {name: look_up(name, *_excess_bits(counts, described.count)) for name, counts in histograms.items()}
-
+        surprises = _as_excess_bits(scratch.save(_with_levels(silver, scratch)), features, scratch)
         named = (F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in features)
-        reason = F.greatest(*named)["name"]
-        scored = (
-            described.rows.withColumns(surprises)
-            .withColumns({"unusualness": sum(map(F.col, features)), "main_reason": reason})
-            .drop(*features)
-        )
-        flagged = scored.where((F.col(SCORE) < low_score) & (F.col("unusualness") >= _threshold(scored, top_share)))
+        totals = {"unusualness": sum(map(F.col, features)), "main_reason": F.greatest(*named)["name"]}
+        scored = scratch.save(surprises.withColumns(totals).drop(*features), spread=F.stddev_pop("unusualness"))
+
+        threshold = max(min_bits, min_deviations * (scored.measures["spread"] or 0))
+        flagged = scored.rows.where((F.col(SCORE) < low_score) & (F.col("unusualness") >= threshold))
         once = winners(flagged, KEY, ["unusualness", STAMP])
         ranked = with_running_total(once, [], [F.desc("unusualness"), *map(F.col, KEY)], F.lit(1))
     return ranked.select(F.col("running").alias("place"), *once.columns)
@@ -59,22 +58,23 @@ def _with_levels(silver: DataFrame, scratch: Scratch) -> DataFrame:
     return compared.withColumns({name: departure(name) for name in _HABITS}).select(*rows.columns)
 
 
-def _excess_bits(counts: dict[int | None, int], total: int) -> tuple[dict[int | None, float], float]:
-    """Each level's surprise beyond the feature's average, and that of a level too rare to be listed."""
-    if not counts:
-        return {}, 0.0
-    bits = {level: math.log2(total / count) for level, count in counts.items()}
-    unlisted = max(bits.values())
-    average = statistics.fmean([*bits.values(), unlisted], [*counts.values(), total - sum(counts.values())])
-    return {level: value - average for level, value in bits.items()}, unlisted - average
-
-
-def _threshold(scored: DataFrame, top_share: float) -> float:
-    """The highest tenth of a bit that `top_share` of the rows reach. The scale has a few thousand tenths at most."""
-    tenths = sorted(scored.groupBy(F.floor(F.col("unusualness") * 10)).count().collect(), reverse=True)
-    wanted, reached = top_share * sum(count for _, count in tenths), 0
-    for tenth, count in tenths:
-        reached += count
-        if reached >= wanted:
-            return tenth / 10
-    return 0.0
+def _as_excess_bits(described: Saved, features: list[str], scratch: Scratch) -> DataFrame:
+    """Replace each level by its surprise beyond the feature's average. The counts of levels stay a table."""
+    rows = described.rows.withColumns({name: F.coalesce(name, F.lit(_MISSING)) for name in features})
+    counts = rows.unpivot([], features, "feature", "level").groupBy("feature", "level").count()
+    share = F.col("count") / max(described.count, 1)
+    averages = {name: F.sum(F.when(F.col("feature") == name, -share * F.log2(share))) for name in features}
+    histograms = scratch.save(counts, **averages)
+    is_small = histograms.fits_broadcast()
+
+    for name in features:
+        histogram = histograms.rows.where(F.col("feature") == name).withColumnRenamed("level", name)
+        excess = -F.log2(share) - round(histograms.measures[name] or 0, _AVERAGE_DIGITS)
+        bits = histogram.select(name, excess.alias("bits"))
+        # Bands of the logarithm of a double are a few thousand at most.
+        if is_small or name not in CATEGORIES:
+            rows = rows.join(F.broadcast(bits), name)
+        else:
+            rows = find_hot_keys(histogram, name, size=F.max("count"), at_most=described.count).join(rows, bits, name)
+        rows = rows.withColumn(name, F.col("bits")).drop("bits")
+    return rows.select(*described.rows.columns)

@@ -145,3 +145,21 @@ def test_unusual_transactions_are_few_low_scored_and_ranked_without_gaps(spark,
     assert list(bits) == sorted(bits, reverse=True) and min(bits) > 0
     assert all(score < 40 for score in scores)
     assert len({row[3:] for row in ranked}) == len(ranked) <= 0.06 * read_silver(spark, snapshot).count()
+
+
+def in_500_regions() -> list[tuple]:
+    """Rows that differ only in their region, which is also their receiver. Every second region is high risk."""
+    risks = [{"category": "low_risk", "score": 10.0}, {"category": "high_risk", "score": 30.0}]
+    return [transaction(n, receiver=str(region), region=str(region), **risks[region % 2]) for region in range(500) for n in range(50)]
+
+
+def test_every_one_of_500_regions_is_learned(spark):
+    silver = transactions(spark, in_500_regions())
+    assert high_risk_probabilities(silver).selectExpr("max(abs(int(is_high_risk) - probability))").first()[0] < 0.15
+    assert filled_scores(silver).selectExpr(f"max(abs({SCORE} - predicted_score))").first()[0] < 1
+
+
+def test_a_one_off_among_500_regions_is_the_only_unusual_row(spark):
+    assert unusual_low_risk(transactions(spark, in_500_regions())).count() == 0
+    silver = transactions(spark, [*in_500_regions(), transaction(receiver="odd", region="atlantis")])
+    assert rows_of(unusual_low_risk(silver), "place", RECEIVER, "main_reason") == [(1, "odd", "region")]
