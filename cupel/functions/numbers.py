@@ -8,6 +8,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from cupel.functions.text import whole_value
 from cupel.schema import EXACT_NUMBER
@@ -49,6 +50,14 @@ def strictly_between(value: Column, low: float, high: float) -> Column:
     return F.nullif(F.nullif(clamped, F.lit(low)), F.lit(high))
 
 
+def negated(value: Column, kind: DataType) -> Column:
+    """The exact negative of `value`. Spark's minus keeps 34 digits, so longer decimals change their sign as text."""
+    if not isinstance(kind, DecimalType):
+        return -value
+    as_text = F.replace(F.concat(F.lit("-"), value.cast("string")), F.lit("--")).cast(kind)
+    return F.when(value.try_cast(DecimalType(33, min(kind.scale, 33))) == value, -value).otherwise(as_text)
+
+
 def exceeds(left: Column, left_factor: int, right: Column, right_factor: int) -> Column:
     """Whether ``left * left_factor > right * right_factor``, for decimal(38,9) values and factors below 1000.
 

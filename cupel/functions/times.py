@@ -20,6 +20,7 @@ _LARGEST_SECONDS = 100_000_000_000
 # The power of ten that turns each epoch unit into seconds.
 EPOCH_UNITS = {"seconds": 0, "milliseconds": -3, "microseconds": -6, "nanoseconds": -9}
 
+_LONG_MANTISSA = r"\A([+-]?[0.]*+(?:[0-9]\.?){19})([0-9.]*+)(.*)"
 _EPOCH = whole_value(r"[+-]?[0-9]++(?:\.[0-9]++)?")
 _DATE_TEXT = whole_value(
     r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -61,7 +62,8 @@ def from_whole_seconds(text: Column) -> Column:
 
 def from_fractional_seconds(text: Column) -> Column:
     """The instant of epoch seconds with any fraction or exponent, rounded down to microseconds."""
-    return _instant(_floor_micros(_short_fraction(number_text(text))))
+    number, has_exponent = number_text(text), text.contains("e") | text.contains("E")
+    return _instant(_floor_micros(F.when(has_exponent, _tamed(number)).otherwise(_short_fraction(number))))
 
 
 def parse_instant(text: Column, unit: str | Column | None = None) -> Column:
@@ -108,6 +110,22 @@ def _short_fraction(number: Column) -> Column:
     return F.regexp_replace(number, r"(?<=\.[0-9]{9})0*+[1-9][0-9]*+\z", "1")
 
 
+def _tamed(number: Column) -> Column:
+    """A number with an exponent as text that lies in the same microsecond and is safe to cast to a decimal.
+
+    That cast refuses '0e50', expands '1e-999999999' digit by digit, and rounds. So the size is tested as a double
+    first, and a non-zero tail beyond the 19 digits that can matter becomes all ones.
+    """
+    size = F.abs(number.try_cast("double"))
+    head, tail, exponent = (F.regexp_extract(number, _LONG_MANTISSA, group) for group in (1, 2, 3))
+    return (
+        F.when(size < 5e-7, F.when(number.rlike(r"\A-[0.]*+[1-9]"), "-5e-7").otherwise("0"))
+        .when(size > 1e12, None)
+        .when(tail.rlike("[1-9]"), F.concat(head, F.regexp_replace(tail, "[0-9]", "1"), exponent))
+        .otherwise(number)
+    )
+
+
 def _floor_micros(seconds_text: Column) -> Column:
     seconds = F.floor(seconds_text.try_cast("decimal(38,25)"), F.lit(6))
     return (seconds * F.lit(MICROS_PER_SECOND).cast("decimal(7,0)")).try_cast("long")

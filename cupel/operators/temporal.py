@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.numbers import negated
 from cupel.functions.times import MICROS_PER_SECOND, period_of
 
 # A block is this many look-backs long, so about one row in this many is copied into the following block.
@@ -29,7 +30,8 @@ def trailing_sums(instants: DataFrame, key: str, time: str, seconds: int, sums:
         .withColumn("_leaving", F.explode(F.lit([False, True])))
     )
     so_far = Window.partitionBy(key, "_block").orderBy(F.when(leaving, micros + lifetime).otherwise(micros))
-    totals = {name: F.sum(F.when(leaving, -F.col(of)).otherwise(F.col(of))).over(so_far) for name, of in sums.items()}
+    taken_back = {of: negated(F.col(of), instants.schema[of].dataType) for of in sums.values()}
+    totals = {name: F.sum(F.when(leaving, taken_back[of]).otherwise(F.col(of))).over(so_far) for name, of in sums.items()}
     return steps.withColumns(totals).where("NOT _leaving AND NOT _copy").select(key, time, *sums)
 
 

@@ -16,6 +16,11 @@ def test_a_burst_includes_both_ends_and_ignores_copies(spark):
     assert rows_of(signals.bursts(transactions(spark, rows))) == [("s", at(600), 5, Decimal(9))]
 
 
+def test_an_expired_amount_of_35_digits_leaves_no_residue(spark):
+    rows = [transaction(0, amount="12345678901234567890123456.123456789"), *map(transaction, range(1000, 1005))]
+    assert rows_of(signals.bursts(transactions(spark, rows))) == [("s", at(1004), 5, Decimal(5))]
+
+
 def test_an_outlier_is_strictly_above_ten_lower_medians(spark):
     amounts = [1] * 5 + [2] * 3 + [10, "10.000000001"]
     rows = [transaction(time, amount=amount) for time, amount in enumerate(amounts)]

@@ -104,6 +104,17 @@ def test_fractional_seconds_are_rounded_down(spark):
         "-0." + "0" * 40 + "1": utc(1969, 12, 31, 23, 59, 59, 999_999),
         "9999999999999": None,
         "1e40": None,
+        "1e999999999": None,
+        "1e-999999999": EPOCH,
+        "1e-9999999": EPOCH,
+        "0e50": EPOCH,
+        "-0.0e5": EPOCH,
+        "-1e-30": utc(1969, 12, 31, 23, 59, 59, 999_999),
+        "-1e-999999999": utc(1969, 12, 31, 23, 59, 59, 999_999),
+        "1e-6": utc(1970, 1, 1, 0, 0, 0, 1),
+        "9" * 40 + "e-40": utc(1970, 1, 1, 0, 0, 0, 999_999),
+        "-1." + "0" * 40 + "1e0": utc(1969, 12, 31, 23, 59, 58, 999_999),
+        "-1." + "0" * 40 + "e0": utc(1969, 12, 31, 23, 59, 59),
     }
     assert applied(spark, times.from_fractional_seconds, cases) == cases
 
