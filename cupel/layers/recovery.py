@@ -1,23 +1,29 @@
 """Winning back the transactions that the standard loaders lose only over the way their time is written."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.times import DAY, EPOCH_UNITS, from_whole_seconds, parse_instant, whole_seconds_between
+from cupel.functions.times import EPOCH_UNITS, from_whole_seconds, parse_instant, whole_seconds_between
 from cupel.layers.bronze import to_bronze
-from cupel.layers.silver import to_silver
-from cupel.schema import RAW_STAMP
+from cupel.layers.silver import is_valid, normalize, to_silver
+from cupel.schema import KEY, RAW_STAMP
 
 
-def recover_times(raw: DataFrame, within_days: int = 366) -> DataFrame:
+def recover_times(raw: DataFrame) -> DataFrame:
     """As silver rows, the raw rows whose time is not whole epoch seconds but can be read in another way.
 
-    Date text and every epoch unit are tried, and the reading within `within_days` of the upload is taken. Units differ
-    by a factor of 1000, so at most one is that plausible. Times are cut to whole seconds, like all others in silver.
+    Date text is taken as it is, however old. Of a number's readings in all epoch units, the one nearest to the upload
+    is taken. Times are cut to whole seconds, like all others in silver. A transaction that the standard loaders do get
+    from any row of `raw` is not lost, and is left out.
     """
     time = F.col("timestamp")
+
+    def with_distance(at: Column) -> Column:
+        distance = F.abs(whole_seconds_between(at, F.col(RAW_STAMP)))
+        return F.when(at.isNotNull(), F.struct(distance.alias("distance"), F.unix_seconds(at).alias("seconds")))
+
     unreadable = raw.where(time.isNotNull() & from_whole_seconds(time).isNull())
     readings = F.transform(F.lit(list(EPOCH_UNITS)), lambda unit: parse_instant(time, unit))
-    plausible = F.filter(readings, lambda at: F.abs(whole_seconds_between(at, F.col(RAW_STAMP))) <= within_days * DAY)
-    repaired = unreadable.withColumn("_time", F.explode(F.slice(plausible, 1, 1)))
-    return to_silver(to_bronze(repaired.withColumn("timestamp", F.unix_seconds("_time").cast("string"))))
+    nearest = unreadable.withColumn("_reading", F.explode(F.array(F.array_min(F.transform(readings, with_distance)))))
+    repaired = to_silver(to_bronze(nearest.withColumn("timestamp", F.col("_reading.seconds").cast("string"))))
+    return repaired.join(normalize(to_bronze(raw).where(is_valid())).select(*KEY).distinct(), list(KEY), "anti")

@@ -1,6 +1,15 @@
 """What the layer queries return, stated independently in DuckDB's SQL over a snapshot's tables."""
 
-from cupel.functions.sql import date_text_micros, epoch_number, instant, integer, normalized, number, strip
+from cupel.functions.sql import (
+    date_text_micros,
+    epoch_number,
+    floor_divide,
+    instant,
+    integer,
+    normalized,
+    number,
+    strip,
+)
 from cupel.schema import (
     AGE_BAND,
     AMOUNT,
@@ -130,16 +139,17 @@ CURRENT_TRANSACTIONS = f"""
         ELSE 'updated' END AS outcome
     FROM candidates QUALIFY row_number() OVER (PARTITION BY {KEY_COLUMNS} ORDER BY {STAMP} DESC, is_new) = 1"""
 
+_WHOLE_EPOCH = f"floor({epoch_number('bare')})::HUGEINT"
+_READINGS = [floor_divide(date_text_micros("bare"), 10**6), *(floor_divide(_WHOLE_EPOCH, 1000**n) for n in range(4))]
+
 RECOVERED_TRANSACTIONS = f"""
     WITH unreadable AS (
-        SELECT *, {strip("timestamp")} AS bare FROM raw_transactions
+        SELECT *, row_number() OVER () AS line, {strip("timestamp")} AS bare FROM raw_transactions
         WHERE {instant(f"{integer('timestamp')}::HUGEINT * 1000000")} IS NULL
     ), readings AS (
-        SELECT *, floor({epoch_number("bare")})::HUGEINT // unnest([1, 1000, 1000000, 1000000000]) AS seconds
-        FROM unreadable
-        UNION ALL SELECT *, {date_text_micros("bare")} // 1000000 FROM unreadable
+        SELECT *, unnest([{", ".join(_READINGS)}]) AS seconds FROM unreadable
     ), repaired AS (
-        SELECT * REPLACE (seconds::TEXT AS timestamp) FROM readings
-        WHERE abs(epoch_us({RAW_STAMP}) // 1000000 - seconds) <= 366 * 86400
+        SELECT * REPLACE (seconds::TEXT AS timestamp) FROM readings WHERE {instant("seconds * 1000000")} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY line ORDER BY abs(epoch({RAW_STAMP}) - seconds), seconds) = 1
     )
-    SELECT * FROM {cleaned(typed("repaired"))}"""
+    SELECT * FROM {cleaned(typed("repaired"))} ANTI JOIN {cleaned(typed("raw_transactions"))} USING ({KEY_COLUMNS})"""

@@ -9,11 +9,13 @@ from cupel.layers import promotion
 from cupel.layers.bronze import to_bronze, to_float_bronze
 from cupel.layers.current import merge_transactions
 from cupel.layers.promotion import StageCounts
+from cupel.layers.recovery import recover_times
 from cupel.layers.silver import to_silver
-from cupel.schema import AMOUNT, FLOAT_TRANSACTIONS, REGION, SENDER, STAMP, TRANSACTIONS
+from cupel.schema import AMOUNT, FLOAT_TRANSACTIONS, RAW, REGION, SENDER, STAMP, TIME, TRANSACTIONS
+from cupel.session import small_frame
 from cupel.sources.snapshot import Snapshot
 from cupel.sources.tables import BatchTable, Written
-from tests.support import assert_same_rows, batch, transaction, transactions
+from tests.support import assert_same_rows, at, batch, day, transaction, transactions
 
 
 @pytest.fixture
@@ -104,3 +106,17 @@ def test_only_a_later_upload_corrects_a_current_transaction(spark, warehouse):
         assert_same_rows(
             current.read().select(SENDER, AMOUNT), [("a", Decimal(1)), ("b", Decimal(1)), ("c", Decimal(9))]
         )
+
+
+def test_times_of_any_age_are_recovered_unless_the_transaction_loads_anyway(spark):
+    times = [
+        ("2022-02-01T00:00:00Z", "old text"),
+        ("1706745601000", "milliseconds"),
+        ("1706745602.5", "fraction"),
+        ("1706745603000", "also in seconds"),
+        ("1706745603", " Also in seconds"),
+        ("yesterday", "hopeless"),
+    ]
+    raw = small_frame(spark, [(time, sender, "r", "1", *[None] * 9, day(1)) for time, sender in times], RAW)
+    expected = [("old text", day(-730)), ("milliseconds", at(1)), ("fraction", at(2))]
+    assert_same_rows(recover_times(raw).select(SENDER, TIME), expected)
