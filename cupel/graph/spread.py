@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from cupel.fraud.signals import is_transfer
 from cupel.graph.links import outgoing, payment_links
+from cupel.operators.columns import union_all
 from cupel.reports.measures import is_high_risk
 from cupel.schema import RECEIVER, SENDER, TIME
-from cupel.sources.scratch import keep, scratch_space
+from cupel.sources.scratch import Saved, keep, scratch_space
 
-# Steps that run as one plan between two written states.
-_STEPS_PER_PASS = 4
+# Past frontiers are folded into one table when there are this many.
+_MAX_FRONTIERS = 16
 
 
 def spread_minimum(seeds: DataFrame, links: DataFrame, offer: Column) -> DataFrame:
@@ -18,20 +19,28 @@ def spread_minimum(seeds: DataFrame, links: DataFrame, offer: Column) -> DataFra
 
     `offer` is what a link hands to its target, from its own columns and its source's `value`; null hands over
     nothing. A lower value must never lead to a higher offer. Only nodes whose value has just fallen make offers, and
-    the search ends when there are none.
+    the search ends when there are none. A step writes just that frontier, and while it is small enough to broadcast,
+    neither the links nor the nodes reached earlier are shuffled.
     """
-    held = F.expr("struct(node, value, true AS held)")
-    offered = F.struct(F.col("target").alias("node"), offer.alias("value"), F.lit(False).alias("held"))
-    outcome = (F.expr("min(value) AS value"), F.expr("NOT min(value) <=> min(IF(held, value, NULL)) AS fell"))
+
+    def least(values: DataFrame) -> DataFrame:
+        return values.groupBy("node").agg(F.min("value").alias("value"))
+
+    def near(nodes: Saved) -> DataFrame:
+        return F.broadcast(nodes.rows) if nodes.fits_broadcast() else nodes.rows
+
     with scratch_space(links.sparkSession) as scratch, outgoing(scratch.save(links)) as graph:
-        state, active = seeds.groupBy("node").agg(F.min("value").alias("value"), F.lit(True).alias("fell")), True
-        while active:
-            for _ in range(_STEPS_PER_PASS):
-                candidates = graph.leaving_if(state, F.col("fell")).select(F.inline(F.array(held, offered)))
-                state = candidates.where("node IS NOT NULL AND value IS NOT NULL").groupBy("node").agg(*outcome)
-            saved = scratch.save(state, active=F.bool_or("fell"))
-            state, active = saved.rows, saved.measures["active"]
-        return keep(state.drop("fell")).rows
+        frontier = scratch.save(least(seeds))
+        reached = [frontier.rows]
+        while frontier.count:
+            handed_on = graph.leaving(near(frontier)).select(F.col("target").alias("node"), offer.alias("value"))
+            offers = scratch.save(least(handed_on.where("value IS NOT NULL")))
+            held = least(union_all(reached).join(near(offers), "node", "semi")).withColumnRenamed("value", "held")
+            frontier = scratch.save(offers.rows.join(held, "node", "left").where("held IS NULL OR value < held").drop("held"))
+            reached.append(frontier.rows)
+            if len(reached) == _MAX_FRONTIERS:
+                reached = [scratch.save(least(union_all(reached))).rows]
+        return keep(least(union_all(reached))).rows
 
 
 def hops_from_suspects(silver: DataFrame) -> DataFrame:
