@@ -45,6 +45,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample snapshots")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
