@@ -10,11 +10,13 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cupel.functions.text import strip
 from cupel.intake import inspection, loading
 from cupel.layers import promotion
-from cupel.plans import daily, rebuild, resumable
-from cupel.quality.audit import QualityFailure, run_audit
+from cupel.plans import daily, rebuild, removal, resumable, widening
+from cupel.quality.audit import QualityFailure, reported_failures, run_audit
 from cupel.quality.publishing import publish_audited
 from cupel.quality.rules import declared_rules
 from cupel.reports import gold
@@ -22,6 +24,7 @@ from cupel.session import build_session
 from cupel.sources import catalog
 from cupel.sources.landing import LandingFolder
 from cupel.sources.location import Location
+from cupel.sources.multiline import MultilineLandingFolder
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming import dedup, reports, senders
 from cupel.streaming.job import StreamJob, arriving_transactions
@@ -51,8 +54,14 @@ LANDING_JOBS: dict[str, tuple[str, Callable[[LandingFolder, Warehouse], object]]
     "rebuild": ("derive all layers and reports from the landing files again", rebuild.rebuild),
     "load-raw": ("append the next upload to raw", lambda landing, w: loading.load_next_batch(landing, w.raw)),
     "load-backlog": ("append all waiting uploads to raw", lambda landing, w: loading.load_backlog(landing, w.raw)),
+    "load-multiline": (
+        "append all waiting uploads to raw, reading quoted line breaks",
+        lambda landing, w: loading.load_backlog(MultilineLandingFolder(w.spark, landing.location), w.raw),
+    ),
+    "load-wide": ("take all new uploads to silver with their undeclared columns", widening.load_with_extra_columns),
     "queue": ("show each file's place in the load queue", lambda landing, w: inspection.load_queue(landing, w.raw)),
     "check-files": ("count each file's malformed lines", lambda landing, _: inspection.strict_check(landing)),
+    "check-quotes": ("count each file's unbalanced quotes", lambda landing, _: inspection.quote_check(landing)),
     "check-headers": ("show how headers have drifted", lambda landing, _: inspection.header_drift(landing)),
 }
 
@@ -70,6 +79,7 @@ WAREHOUSE_JOBS: dict[str, tuple[str, Callable[[Warehouse], object]]] = {
         lambda w: promotion.clean_with_quarantine(w.bronze, w.silver, w.rejected_rows),
     ),
     "publish-audited": ("add to silver only the batches that pass", lambda w: publish_audited(w.bronze, w)),
+    "withdraw": ("move the batches that fail on their own to quarantine", removal.withdraw_failed_batches),
     "gold": ("publish both gold reports", lambda w: gold.refresh_gold(w.silver.read(), w)),
     "region-risk": ("publish the regional risk report", lambda w: gold.publish_region_risk(w.silver.read(), w)),
     "top-sales": ("publish the top sales report", lambda w: gold.publish_top_sales(w.silver.read(), w)),
@@ -108,7 +118,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cupel").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"cupel {arguments.command}")
     try:
-        result = arguments.run(spark, arguments)
+        with reported_failures() as failures:
+            result = arguments.run(spark, arguments)
     except QualityFailure as failure:
         log.error("the audit failed: %s", failure)
         return AUDIT_FAILED
@@ -116,6 +127,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(arguments.output)
     elif isinstance(result, DataFrame):
         result.show(_ROWS_SHOWN, truncate=44)
+    if failures and arguments.command == "query":
+        return AUDIT_FAILED
     log.info("%s succeeded", arguments.command)
     return 0
 
@@ -148,6 +161,11 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return report
 
 
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    addresses = spark.read.text(arguments.addresses).where(strip(F.col("value")) != "")
+    return removal.erase_addresses(Warehouse(spark, arguments.warehouse), addresses)
+
+
 def _register(spark: SparkSession, arguments: argparse.Namespace) -> None:
     log.info("registered %s", ", ".join(catalog.register(Warehouse(spark, arguments.warehouse), arguments.database)))
 
@@ -195,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
         add(name, summary, _warehouse_job, "warehouse")
     audit = add("audit", "check the layers and save the report", _audit, "warehouse")
     audit.add_argument("--rules", help="a Parquet table of rules to check instead of the standing ones")
+    erase = add("erase", "remove the transactions of some addresses from all layers", _erase, "warehouse")
+    erase.add_argument("--addresses", required=True, help="a text file with one address per line")
     register = add("register", "list the tables in the SQL catalog", _register, "warehouse")
     register.add_argument("--database", required=True)
 

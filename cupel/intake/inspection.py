@@ -15,9 +15,9 @@ from cupel.sources.tables import Layer
 
 def file_times(landing: LandingFolder, paths: Iterable[str]) -> DataFrame:
     """For each requested path, whether the folder has exactly that file and when it was uploaded."""
-    requested = small_frame(landing.spark, [(path,) for path in dict.fromkeys(paths)], "path string")
-    found = F.col("updated_at").isNotNull().alias("found")
-    return requested.join(landing.listing(), "path", "left").select("path", found, "updated_at")
+    files = {path: landing.location.find(path) for path in paths}
+    rows = [(path, file is not None, file and file.updated_at) for path, file in files.items()]
+    return small_frame(landing.spark, rows, "path string, found boolean, updated_at timestamp")
 
 
 def load_queue(landing: LandingFolder, raw: Layer) -> DataFrame:
@@ -68,6 +68,24 @@ def strict_check(landing: LandingFolder) -> DataFrame:
     return checked.select(*faults.columns, "missing_columns", accepted.alias("accepted"))
 
 
+def quote_check(landing: LandingFolder) -> DataFrame:
+    """Per CSV file, how many data lines hold quotes, and how many an odd number: likely halves of a broken record."""
+    files = landing.csv_files()
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    counts = (
+        landing.read_fields(files)
+        .groupBy("path")
+        .agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(quotes > 0).alias("quoted_lines"),
+            F.count_if(quotes % 2 == 1).alias("unbalanced_lines"),
+        )
+    )
+    headers = [(file.path, file.first_line.count('"') % 2 == 0) for file in files]
+    checked = small_frame(landing.spark, headers, "path string, even_header boolean").join(counts, "path", "left")
+    return checked.fillna(0).selectExpr(*counts.columns, "even_header AND unbalanced_lines = 0 AS balanced")
+
+
 def null_token_usage(landing: LandingFolder) -> DataFrame:
     """How many fields, in how many files, spell a missing value of each column in each way."""
     fields = landing.read_fields(landing.csv_files()).unpivot("path", list(LANDING_COLUMNS), "column_name", "token")

@@ -7,10 +7,14 @@ from cupel.sources.tables import BatchTable, Written
 
 
 def load_files(landing: LandingFolder, files: Sequence[CsvFile], raw: BatchTable) -> Written:
-    """Store `files` as the batches of their upload times. Pass all files of a time together; repeating is harmless."""
+    """Store `files` as the batches of their upload times. Pass all files of a time together; repeating is harmless.
+
+    A table that was widened by a column `path` also gets each row's file.
+    """
     if not files:
         return Written()
-    return raw.write(landing.read(files).drop("path"), {file.updated_at for file in files if file.has_rows})
+    rows = landing.read(files).select(*raw.schema.names)
+    return raw.write(rows, {file.updated_at for file in files if file.has_rows})
 
 
 def load_next_batch(landing: LandingFolder, raw: BatchTable) -> Written:

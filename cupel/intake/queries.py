@@ -54,6 +54,11 @@ def landing_strict_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inspection.strict_check(Snapshot(spark, sf_dir).restore_landing())
 
 
+def landing_quote_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each landing CSV file's lines with unbalanced quotes, to see which files need the multi-line load."""
+    return inspection.quote_check(Snapshot(spark, sf_dir).restore_landing())
+
+
 def null_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the spellings of "missing" per column while they are still visible; raw stores them all as null."""
     return inspection.null_token_usage(Snapshot(spark, sf_dir).restore_landing())

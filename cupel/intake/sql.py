@@ -14,9 +14,9 @@ def _fields(line: str) -> str:
 _FILES = f"(SELECT *, {_fields('header')} AS names FROM landing_files WHERE lower(path) LIKE '%.csv')"
 
 _LINES = f"""(
-    SELECT path, updated_at, names, {_fields("line_text")} AS fields
+    SELECT path, updated_at, names, line_text, {_fields("line_text")} AS fields
     FROM {_FILES} JOIN landing_lines USING (file_id)
-    WHERE header IS NOT NULL AND trim(line_text, ' ') <> '')"""
+    WHERE header IS NOT NULL AND trim(line_text, ' ' || chr(9)) <> '')"""
 
 _CLEAN_NAMES = (
     rf"[regexp_replace(replace({normalized('name')}, ' ', '_'), '[^\pL\pN_\s\pZ]', '', 'g') FOR name IN names]"
@@ -73,6 +73,13 @@ STRICT_CHECK = f"""
     FROM {_FILES} f LEFT JOIN {_LINES} l ON l.path = f.path
     GROUP BY f.path, f.names"""
 
+QUOTE_CHECK = f"""
+    SELECT f.path, count(line_text) AS data_lines, count(*) FILTER (contains(line_text, '"')) AS quoted_lines,
+        count(*) FILTER (len(string_split(line_text, '"')) % 2 = 0) AS unbalanced_lines,
+        unbalanced_lines = 0 AND coalesce(len(string_split(f.header, '"')) % 2 = 1, true) AS balanced
+    FROM {_FILES} f LEFT JOIN {_LINES} l ON l.path = f.path
+    GROUP BY f.path, f.header"""
+
 NULL_TOKEN_USAGE = f"""
     SELECT column_name, fields[list_position(names, column_name)] AS token,
         count(*) AS field_count, count(DISTINCT path) AS file_count

@@ -33,9 +33,10 @@ def to_bronze(raw: DataFrame) -> DataFrame:
     return typed.withColumn(REGION, null_if_in(F.col(REGION), UNKNOWN_REGIONS, ignore_padding=True))
 
 
-def to_float_bronze(raw: DataFrame) -> DataFrame:
+def to_float_bronze(raw: DataFrame, *, keep_extras: bool = False) -> DataFrame:
     """The lenient typing: cleaned column names, fractional times and double measures. Regions stay as they are."""
-    return _typed(clean_column_names(raw).select(*CURATED_NAMES), FLOAT_READERS)
+    named = clean_column_names(raw)
+    return _typed(named if keep_extras else named.select(*CURATED_NAMES), FLOAT_READERS)
 
 
 def _typed(raw: DataFrame, readers: Readers) -> DataFrame:

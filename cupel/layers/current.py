@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from cupel.layers.silver import newest_copies
 from cupel.operators.upsert import upsert
 from cupel.schema import KEY, STAMP
-from cupel.sources.tables import VersionedTable
+from cupel.sources.keyed import KeyedTable
 
 
-def merge_transactions(current: VersionedTable, cleaned: DataFrame) -> None:
+def merge_transactions(current: KeyedTable, cleaned: DataFrame) -> None:
     """Merge cleaned rows in. A copy replaces the stored row only if it was uploaded later, so merges can be repeated.
 
-    Only the weeks in which the new rows' transactions happened are read and rewritten.
+    Only the weeks in which the new rows' transactions happened are read, and only changed rows are written.
     """
 
     def later_upload_wins(stored: DataFrame, source: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from cupel.layers import promotion
 from cupel.layers.current import merge_transactions
 from cupel.layers.recovery import recover_times
 from cupel.layers.silver import newest_copies, to_silver
-from cupel.operators.upsert import OUTCOME
 from cupel.sources.snapshot import Snapshot, read_silver
 
 
@@ -72,7 +71,7 @@ def silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     current = snapshot.restore().current_transactions
     merge_transactions(current, snapshot.silver.read_or_empty())
     merge_transactions(current, to_silver(snapshot.bronze.read_or_empty()))
-    return current.read_with_note(OUTCOME, default="kept")
+    return current.read_with_outcome()
 
 
 def silver_global_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cupel.functions.text import null_if_in
 from cupel.layers.bronze import UNKNOWN_REGIONS
-from cupel.operators.columns import normalize_text
+from cupel.operators.columns import column, normalize_text
 from cupel.operators.ranking import counted_winners, flag_winners, winners
-from cupel.schema import AMOUNT, KEY, RECEIVER, REGION, SENDER, STAMP, TIME
+from cupel.schema import AMOUNT, KEY, RECEIVER, REGION, SENDER, STAMP, TIME, TRANSACTIONS
 
 KEY_IN_BATCH = (*KEY, STAMP)
 
@@ -46,16 +46,22 @@ def to_silver(bronze: DataFrame) -> DataFrame:
 def to_silver_any_schema(bronze: DataFrame, counts: Observation | None = None) -> DataFrame:
     """The lenient cleaning: any further columns are kept and normalised, and only an exact '0' is an unknown region.
 
-    `counts` receives `rows_read` and `duplicates_removed` when the result is written, at no extra pass.
+    `counts` receives `rows_read` and `duplicates_removed` when the result is written, at no extra pass. Copies that
+    tie in all declared columns are decided by the further ones, in the order of their names.
     """
-    unique = counted_winners(bronze, KEY_IN_BATCH, [AMOUNT], "_copies")
+    # Further columns may be called anything, so they go by their numbers in between.
+    declared = [name for name in bronze.columns if name in TRANSACTIONS.names]
+    further = sorted(set(bronze.columns).difference(declared))
+    numbered = bronze.select(*declared, *(column(name).alias(f"further_{n}") for n, name in enumerate(further)))
+    unique = counted_winners(numbered, KEY_IN_BATCH, [AMOUNT], "_copies")
     if counts is not None:
         rows_read = F.coalesce(F.sum("_copies"), F.lit(0))
         unique = unique.observe(
             counts, rows_read.alias("rows_read"), (rows_read - F.count("*")).alias("duplicates_removed")
         )
     valid = unique.drop("_copies").where(is_valid() & ~F.isnan(AMOUNT))
-    return normalize_text(valid.withColumn(REGION, null_if_in(F.col(REGION), ["0"])))
+    cleaned = normalize_text(valid.withColumn(REGION, null_if_in(F.col(REGION), ["0"])))
+    return cleaned.toDF(*declared, *further).select(*map(column, bronze.columns))
 
 
 def with_rejection_reason(bronze: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Insert-or-replace between two frames."""
+"""The rows that have to change in a stored frame. Both sides have one row per key; null key parts count as equal."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,24 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OUTCOME = "outcome"
+DELETED = "deleted"
 
 
 def upsert(
-    stored: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    replaces: Callable[[Column, Column], Column] | None = None,
+    stored: DataFrame, source: DataFrame, keys: Sequence[str], replaces: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Merge `source` into `stored`; both have one row per key, and null key parts count as equal.
+    """The source rows with a new key, as 'inserted', and those where ``replaces(new row, old row)``, as 'updated'."""
+    old, new = F.col("old"), F.col("new")
+    outcome = F.when(old.isNull(), "inserted").when(replaces(new, old), "updated")
+    return _paired(stored, source, keys, "right").select("new.*", outcome.alias(OUTCOME)).dropna(subset=OUTCOME)
+
 
-    A known key takes the whole source row where ``replaces(new row, old row)`` holds, by default always. The added
-    column `outcome` is 'inserted', 'updated' or 'kept'.
-    """
+def differences(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What turns `stored` into `wanted`: rows whose `outcome` is 'inserted', 'updated' or 'deleted'."""
     old, new = F.col("old"), F.col("new")
-    pairs = stored.select(F.struct(*stored.columns).alias("old")).join(
-        source.select(F.struct(*stored.columns).alias("new")), [old[key].eqNullSafe(new[key]) for key in keys], "full"
-    )
-    wins = new.isNotNull() if replaces is None else new.isNotNull() & replaces(new, old)
-    outcome = F.when(old.isNull(), "inserted").when(wins, "updated").otherwise("kept")
-    chosen = F.when(old.isNull() | wins, new).otherwise(old)
-    return pairs.select(chosen.alias("row"), outcome.alias(OUTCOME)).select("row.*", OUTCOME)
+    outcome = F.when(old.isNull(), "inserted").when(new.isNull(), DELETED).when(old != new, "updated")
+    pairs = _paired(stored, wanted, keys, "full").select(F.coalesce(new, old).alias("row"), outcome.alias(OUTCOME))
+    return pairs.select("row.*", OUTCOME).dropna(subset=OUTCOME)
+
+
+def _paired(stored: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    old, new = (rows.select(F.struct(*stored.columns).alias(side)) for side, rows in (("old", stored), ("new", source)))
+    return old.join(new, [F.col("old")[key].eqNullSafe(F.col("new")[key]) for key in keys], how)

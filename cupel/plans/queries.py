@@ -1,12 +1,22 @@
 """Whole runs rehearsed on a restored copy of a snapshot."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cupel.operators.columns import column
 from cupel.plans.daily import run_daily, run_ungated
 from cupel.plans.rebuild import rebuild
+from cupel.plans.removal import erase_addresses, withdraw_failed_batches
+from cupel.plans.widening import load_with_extra_columns
 from cupel.quality.audit import reporting_failure
+from cupel.schema import TRANSACTIONS
+from cupel.session import small_frame
 from cupel.sources.snapshot import Snapshot, landing_of
 
+ERASED_ADDRESSES = ("0x09b6fb77018ffda7bada3b5903ee0bb1a0a1d29a", "0xe812022853feb7f232c1a2091bb4e9fe9fbbfd25")
+
 
 def daily_increment(spark: SparkSession, sf_dir: str, *, enforce: bool = False) -> DataFrame:
     """One scheduled run from upload to audit. Returns the report it saved, which is empty if the gate stopped it.
@@ -32,3 +42,25 @@ def rebuild_from_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover an empty warehouse from nothing but the landing files, and return the gold reports it ends with."""
     warehouse = Snapshot(spark, sf_dir).restore("landing")
     return rebuild(landing_of(warehouse), warehouse)
+
+
+def landing_extra_columns_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all landing files with their undeclared columns, and return silver with each row's extras as two lists."""
+    warehouse = Snapshot(spark, sf_dir).restore("landing")
+    extras = load_with_extra_columns(landing_of(warehouse), warehouse)
+    names = F.array(*(F.when(column(name).isNotNull(), name) for name in extras)).cast("array<string>")
+    values = F.array(*map(column, extras)).cast("array<string>")
+    return warehouse.wide_silver.read().select(
+        *TRANSACTIONS.names, F.array_compact(names).alias("extra_names"), F.array_compact(values).alias("extra_values")
+    )
+
+
+def failed_batch_withdrawal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Get back to a passing audit by quarantining the batches that fail on their own; account for every batch."""
+    return withdraw_failed_batches(Snapshot(spark, sf_dir).restore("bronze", "silver"))
+
+
+def address_erasure(spark: SparkSession, sf_dir: str, addresses: Iterable[str] = ERASED_ADDRESSES) -> DataFrame:
+    """Honour a request to forget some addresses in all three layers, and say how many rows each batch lost."""
+    warehouse = Snapshot(spark, sf_dir).restore("raw", "bronze", "silver")
+    return erase_addresses(warehouse, small_frame(spark, zip(addresses), "address string"))

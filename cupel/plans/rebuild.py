@@ -13,17 +13,23 @@ from cupel.sources.landing import CsvFile, LandingFolder
 from cupel.sources.warehouse import Warehouse
 
 
-def carry_through(landing: LandingFolder, files: Sequence[CsvFile], warehouse: Warehouse) -> None:
-    """Write the batches of `files` to raw, bronze and silver, replacing whatever those batches held before."""
+def carry_through(landing: LandingFolder, files: Sequence[CsvFile], warehouse: Warehouse) -> tuple[int, ...]:
+    """Write the batches of `files` to raw, bronze and silver, replacing what they held before, and return them."""
     warehouse.raw.create()
     batches = load_files(landing, files, warehouse.raw).batches
     warehouse.bronze.write(to_bronze(warehouse.raw.read(batches)), batches)
     warehouse.silver.write(to_silver(warehouse.bronze.read(batches)), batches)
+    return batches
 
 
 def rebuild(landing: LandingFolder, warehouse: Warehouse) -> DataFrame:
-    """Reload every landing file, save an audit, and publish and return both gold reports whatever the audit found."""
-    carry_through(landing, landing.csv_files(), warehouse)
+    """Reload every landing file, save an audit, and publish and return both gold reports whatever the audit found.
+
+    The layers end as if they had started empty: batches that no landing file backs any more are taken out.
+    """
+    backed = carry_through(landing, landing.csv_files(), warehouse)
+    for layer in warehouse.layers.values():
+        layer.empty(set(layer.batches()).difference(backed))
     audit = run_audit(warehouse.spark, warehouse.layers)
     audit.save(warehouse.quality_report)
     with reporting_failure(reraise=False):

@@ -1,10 +1,12 @@
 """What whole runs return, stated independently in DuckDB's SQL over a snapshot's tables."""
 
+from cupel.functions.sql import normalized
 from cupel.intake.sql import LANDING_ROWS, NEXT_UPLOAD
 from cupel.layers.sql import beyond_mark, cleaned, newest, typed, unknown_to_silver
-from cupel.quality.sql import audited
+from cupel.plans.queries import ERASED_ADDRESSES
+from cupel.quality.sql import RULES_BY_BATCH, audited
 from cupel.reports.sql import both_reports
-from cupel.schema import RAW_STAMP
+from cupel.schema import RAW_STAMP, RECEIVER, SENDER, STAMP
 
 RAW_AFTER_LOAD = f"(FROM raw_transactions UNION ALL FROM ({NEXT_UPLOAD}))"
 
@@ -20,3 +22,26 @@ SILVER_AFTER_UNGATED_RUN = f"""
 SILVER_FROM_LANDING = f"SELECT * FROM {cleaned(typed(f'({LANDING_ROWS})'))}"
 
 GOLD_FROM_LANDING = f"WITH rebuilt AS ({SILVER_FROM_LANDING}) {both_reports('rebuilt')}"
+
+WITHDRAWN_BATCHES = f"""
+    WITH judged AS (
+        SELECT {STAMP}, count(*) FILTER (critical AND status = 'FAIL') AS failed_rules, failed_rules > 0 AS withdrawn,
+            max(if(tabela = 'bronze', qtd_registros, 0)) AS bronze, max(if(tabela = 'silver', qtd_registros, 0)) AS silver
+        FROM ({RULES_BY_BATCH}) GROUP BY {STAMP})
+    SELECT {STAMP}, failed_rules, withdrawn,
+        if(withdrawn, 0, bronze) AS bronze_rows, if(withdrawn, 0, silver) AS silver_rows,
+        bronze - bronze_rows AS quarantined_bronze_rows, silver - silver_rows AS quarantined_silver_rows
+    FROM judged"""
+
+
+def _erased(layer: str, stamp: str, *parties: str) -> str:
+    matches = " OR ".join(f"{normalized(party)} IN {ERASED_ADDRESSES}" for party in parties)
+    return f"""
+        SELECT '{layer}' AS layer, {stamp} AS batch_stamp, count(*) AS rows_before,
+            count(*) FILTER ({matches}) AS rows_erased, rows_before - rows_erased AS rows_after
+        FROM {layer}_transactions GROUP BY {stamp}"""
+
+
+ERASED_ROW_COUNTS = f"""
+    {_erased("raw", RAW_STAMP, "sending_address", "receiving_address")}
+    UNION ALL {_erased("bronze", STAMP, SENDER, RECEIVER)} UNION ALL {_erased("silver", STAMP, SENDER, RECEIVER)}"""

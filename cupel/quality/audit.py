@@ -4,7 +4,9 @@ import logging
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,6 +19,11 @@ from cupel.sources.tables import AppendLog, Layer
 
 log = logging.getLogger(__name__)
 
+# Rules become expressions of one plan, which compiles badly beyond this many.
+_RULES_PER_SCAN = 500
+
+_reported: ContextVar[list["QualityFailure"]] = ContextVar("reported failures")
+
 _RESULT_TYPES = {
     "rule_id": "long",
     "tabela": "string",
@@ -111,14 +118,25 @@ def reporting_failure(*, reraise: bool) -> Iterator[None]:
         yield
     except QualityFailure as failure:
         log.error("the audit failed: %s", failure)
+        _reported.get([]).append(failure)
         if reraise:
             raise
 
 
+@contextmanager
+def reported_failures() -> Iterator[list[QualityFailure]]:
+    """The failures that are reported inside the block, for a caller that wants both the findings and the signal."""
+    token = _reported.set([])
+    try:
+        yield _reported.get()
+    finally:
+        _reported.reset(token)
+
+
 def run_audit(
     spark: SparkSession, layers: Mapping[str, Layer], rules: Sequence[Rule] = STANDING_RULES, run_at: int | None = None
 ) -> Audit:
-    """Measure `rules` with one scan per table; `run_at` is in epoch microseconds and defaults to now.
+    """Measure `rules` with one scan per table and 500 rules; `run_at` is in epoch microseconds and defaults to now.
 
     Tables are measured side by side and apart: one that is missing or corrupt, or that has a condition which cannot be
     evaluated, is recorded as unreadable while the others go on.
@@ -129,7 +147,8 @@ def run_audit(
 
     def measure(table: str) -> list[Row]:
         try:
-            return rule_results(layers[table].read(), grouped[table]).select(*_RESULT_TYPES).collect()
+            scans = (rule_results(layers[table].read(), group) for group in batched(grouped[table], _RULES_PER_SCAN))
+            return [result for scan in scans for result in scan.select(*_RESULT_TYPES).collect()]
         except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
             unreadable[table] = " ".join(str(error).splitlines()[:2])
             return []

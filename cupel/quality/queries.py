@@ -44,10 +44,15 @@ def quality_gate(spark: SparkSession, sf_dir: str, *, enforce: bool = False) ->
     return audit.verdicts()
 
 
-def quality_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_change(spark: SparkSession, sf_dir: str, *, enforce: bool = False) -> DataFrame:
     """Audit now and set each rule against its saved runs, so that a fresh failure stands out from a chronic one."""
     snapshot = Snapshot(spark, sf_dir)
-    return compare_with_history(run_audit(spark, snapshot.layers), snapshot.quality_history())
+    audit = run_audit(spark, snapshot.layers)
+    # Failing rules are what this report is about, but without one of the tables it is incomplete.
+    with reporting_failure(reraise=enforce):
+        if audit.unreadable:
+            audit.enforce()
+    return compare_with_history(audit, snapshot.quality_history())
 
 
 def quality_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:

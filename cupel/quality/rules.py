@@ -15,9 +15,6 @@ OTHER_TOLERANCE = 5
 # Region values in silver that name no place.
 PLACEHOLDER_REGIONS = ("0", "", "nan")
 
-# Rules are configuration and become expressions in a plan; a table with more than this many is refused.
-_MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -74,10 +71,7 @@ STANDING_RULES = (
 def declared_rules(table: DataFrame) -> list[Rule]:
     """The rules that users keep in a table. Their conditions are run as SQL, so only trusted people may edit it."""
     columns = ("tabela", "coluna", "regra", "error_when", "descricao_erro", "critical", "rule_id")
-    rows = table.select(*columns).orderBy("rule_id").take(_MAX_RULES + 1)
-    if len(rows) > _MAX_RULES:
-        raise ValueError(f"more than {_MAX_RULES} rules are declared; audit them in several groups")
-    return [Rule(*row) for row in rows]
+    return [Rule(*row) for row in sorted(table.select(*columns).collect(), key=lambda row: row.rule_id)]
 
 
 def by_table(rules: Iterable[Rule]) -> dict[str, list[Rule]]:

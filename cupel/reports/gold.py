@@ -22,8 +22,13 @@ def publish_top_sales(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_gold(silver: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace both reports and return them in one frame, the region or receiver as `subject`."""
+    """Replace both reports and return them."""
     concurrently(warehouse.spark, lambda publish: publish(silver, warehouse), [publish_region_risk, publish_top_sales])
+    return published_reports(warehouse)
+
+
+def published_reports(warehouse: Warehouse) -> DataFrame:
+    """Both reports as they are stored now, in one frame, with the region or receiver as `subject`."""
     regions = warehouse.region_risk.read().withColumnRenamed("region", "subject")
     sales = warehouse.top_sales.read().withColumnRenamed("address_receiver", "subject")
     return regions.select(F.lit("region_risk_average").alias("report"), "*").unionByName(

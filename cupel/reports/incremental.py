@@ -10,13 +10,14 @@ from cupel.operators.upsert import upsert
 from cupel.reports.measures import mean_of_parts, row_count, score_parts
 from cupel.reports.sales import latest_sales
 from cupel.schema import REGION, STAMP
-from cupel.sources.tables import Layer, VersionedTable, batches_of
+from cupel.sources.keyed import KeyedTable
+from cupel.sources.tables import Layer, batches_of
 from cupel.sources.warehouse import Warehouse
 
 
 def start_region_figures(silver: DataFrame, warehouse: Warehouse) -> None:
     """Set the stored figures to those of `silver`: sums per batch and region, which also record what is covered."""
-    warehouse.region_figures.merge(_batch_figures(silver, added=False), lambda _stored, figures: figures)
+    warehouse.region_figures.replace(_batch_figures(silver, added=False))
 
 
 def update_region_risk(bronze: Layer, batches: Iterable[int], warehouse: Warehouse) -> DataFrame:
@@ -26,7 +27,7 @@ def update_region_risk(bronze: Layer, batches: Iterable[int], warehouse: Warehou
     """
     figures = warehouse.region_figures
     if uncovered := set(batches).difference(batches_of(figures.read(), STAMP)):
-        figures.merge(_batch_figures(to_silver(bronze.read(uncovered)), added=True), DataFrame.unionByName)
+        figures.put(_batch_figures(to_silver(bronze.read(uncovered)), added=True))
     totals = (
         figures.read()
         .groupBy("region")
@@ -41,7 +42,7 @@ def update_region_risk(bronze: Layer, batches: Iterable[int], warehouse: Warehou
     return totals
 
 
-def merge_latest_sales(table: VersionedTable, cleaned: DataFrame) -> None:
+def merge_latest_sales(table: KeyedTable, cleaned: DataFrame) -> None:
     """Merge the sales among `cleaned` into each receiver's latest. A sale that arrives late replaces no newer one."""
 
     def recency(sale: Column) -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.layers.bronze import to_bronze
 from cupel.layers.silver import to_silver
-from cupel.operators.upsert import OUTCOME
 from cupel.reports import estimates, gold, history, incremental, regions, sales
 from cupel.sources.snapshot import Snapshot, read_silver
 
@@ -49,7 +48,7 @@ def latest_sale_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     incremental.merge_latest_sales(table, snapshot.silver.read_or_empty())
     new_batches = snapshot.bronze.batches_after(snapshot.silver.mark())
     incremental.merge_latest_sales(table, to_silver(snapshot.bronze.read(new_batches)))
-    return table.read_with_note(OUTCOME, default="kept")
+    return table.read_with_outcome()
 
 
 def latest_sale_per_receiver(spark: SparkSession, sf_dir: str) -> DataFrame:

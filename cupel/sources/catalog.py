@@ -5,7 +5,7 @@ from cupel.sources.warehouse import Warehouse
 
 
 def register(warehouse: Warehouse, database: str) -> list[str]:
-    """Create `database` and its external tables where missing, and add the batches completed since the last call.
+    """Create `database` and its external tables where missing, and point them at what is current.
 
     Returns the tables' names. Run it after each load; half-written batches never become visible through it.
     """
@@ -20,14 +20,22 @@ def register(warehouse: Warehouse, database: str) -> list[str]:
     for name, table in tables.items():
         qualified, columns = f"{namespace}.{name}", table.schema.toDDL()
         create = f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet"
+        table.create()
+        folders = {slot: table.location / folder for slot, folder in table.current().items()}
         if isinstance(table, BatchTable):
-            table.create()
             spark.sql(f"{create} PARTITIONED BY (batch_id BIGINT) LOCATION {_literal(table.location.path)}")
-            if partitions := " ".join(f"PARTITION (batch_id = {batch})" for batch in table.batches()):
-                spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partitions}")
+            known = {int(spec.partition("=")[2]) for (spec,) in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+            for batch in known.difference(folders):
+                # The table is external, so dropping a partition forgets it and leaves its files alone.
+                spark.sql(f"ALTER TABLE {qualified} DROP PARTITION (batch_id = {batch})")
+            for batch, folder in folders.items():
+                change = "PARTITION (batch_id = {}) SET" if batch in known else "ADD PARTITION (batch_id = {})"
+                spark.sql(f"ALTER TABLE {qualified} {change.format(batch)} LOCATION {_literal(folder.path)}")
         else:
-            table.location.make_folder()
-            spark.sql(f"{create} LOCATION {_literal(table.location.pattern)}")
+            folder = folders.get(0, table.location / "unpublished")
+            folder.make_folder()
+            spark.sql(f"{create} LOCATION {_literal(folder.pattern)}")
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(folder.pattern)}")
         spark.catalog.refreshTable(qualified)
     return [f"{database}.{name}" for name in tables]
 

@@ -1,52 +1,58 @@
 """The landing folder: CSV files with a header each, ordered by their upload time.
 
-Like Spark's own file index, the listing holds one small entry per file. The files' rows are parsed by executors,
-in splits, so one huge file is as parallel as many small ones.
+Like Spark's own file index, a job holds one small entry per file that it reads. The files' lines are split into fields
+by executors, in splits, so one huge file is as parallel as many small ones.
 """
 
-import csv
 import os
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from itertools import groupby
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.functions.text import NULL_TOKENS, clean_name
 from cupel.operators.columns import null_placeholders, union_all
 from cupel.schema import LANDING_COLUMNS, RAW_STAMP
 from cupel.session import concurrently, small_frame
+from cupel.sources.files import LISTING, in_tasks, lines_between, list_files, read_lines
 from cupel.sources.location import ListedFile, Location
-from cupel.sources.scratch import new_folder
 
 CSV_GLOB = "*.[cC][sS][vV]"
 
-# With column pruning off, the parser hands over the text of every line that has too few or too many fields.
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit", "columnPruning": False}
+# A line of only these characters is not a data line.
+_BLANKS = " \t"
 
-# One more than the commas outside quotes.
-_MISFIT_FIELDS = """length(regexp_replace(misfit, '"[^"]*+"|[^",]++|"', '')) + 1"""
+# A field with the comma before it. Only a quote in first place opens a quoted field.
+_FIELD = r',((?:"(?:[^"]++|"")*+")?[^,]*+)'
+_SPLIT_FIELDS = f"""IF(contains(line, '"'), regexp_extract_all(',' || line, r'{_FIELD}', 1), split(line, ','))"""
 
 # Spark reports a percent-encoded URI, in which a plus sign stands for itself.
 _FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
+# Spark's readers pass over hidden names, and Hadoop takes a colon for the end of a scheme.
+_BEYOND_SPARKS_READERS = re.compile(r"(^|/)[_.][^/]*$|:")
+
+_FILES_PER_SCAN = 10_000
+_HEADERS_WITHOUT_JOB = 100
+
 
 @dataclass(frozen=True)
 class CsvFile(ListedFile):
-    """A listed CSV file, with the names in its first line and whether any data line follows."""
+    """A listed CSV file, with its first line and whether any data line follows."""
 
-    header: tuple[str, ...]
+    first_line: str
     has_rows: bool
 
-
-def _is_hidden(file: ListedFile) -> bool:
-    """Whether Spark's file sources pass over the file because of its name."""
-    return file.path.rpartition("/")[2].startswith(("_", "."))
+    @property
+    def header(self) -> tuple[str, ...]:
+        """The names in the first line; none if it is blank."""
+        fields = re.findall(_FIELD, f",{self.first_line}") if self.first_line.strip(_BLANKS) else []
+        return tuple(name[1:-1].replace('""', '"') if re.fullmatch('".*"', name) else name for name in fields)
 
 
 class LandingFolder:
@@ -57,26 +63,35 @@ class LandingFolder:
         self.location = Location(spark, path)
 
     def listing(self) -> DataFrame:
-        """`path` and `updated_at` of every file, whatever its ending."""
-        rows = [(file.path, file.updated_at) for file in self.location.walk()]
-        return small_frame(self.spark, rows, "path string, updated_at timestamp")
+        """`path`, `updated_at` and `size` of every file, whatever its ending."""
+        files, rest = list_files(self.location)
+        listed = small_frame(self.spark, [(file.path, file.updated_at, file.size) for file in files], LISTING)
+        return listed if rest is None else listed.union(rest)
 
     def updated_at(self, path: str) -> datetime:
         """The upload time of one file; an absent file is an error."""
-        for file in self.location.walk():
-            if file.path == path:
-                return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=file.updated_at)
+        if file := self.location.find(path):
+            return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=file.updated_at)
         raise FileNotFoundError(f"{path} is not in the landing folder {self.location}")
 
     def list_csv(self, after: int | None = None) -> list[ListedFile]:
         """The files ending in .csv, in any case, that were uploaded strictly later than `after`; oldest first."""
-        files = (file for file in self.location.walk() if file.path.lower().endswith(".csv"))
-        pending = (file for file in files if after is None or file.updated_at > after)
+        files, rest = list_files(self.location)
+        mark = -(2**63) if after is None else after
+        pending = [file for file in files if file.path.lower().endswith(".csv") and file.updated_at > mark]
+        if rest is not None:
+            wanted = rest.where(F.col("path").ilike("%.csv") & (F.col("updated_at") > mark))
+            pending += [ListedFile(*row) for row in wanted.collect()]
         return sorted(pending, key=lambda file: (file.updated_at, file.path))
 
     def with_headers(self, files: Iterable[ListedFile]) -> list[CsvFile]:
-        """Look at each file as far as its first data line."""
-        return concurrently(self.spark, self._with_header, files)
+        """Look at each file as far as its first data line; tasks do so if there are many."""
+        listed, address = [(file.path, file.updated_at, file.size) for file in files], self.location.path
+        if len(listed) <= _HEADERS_WITHOUT_JOB:
+            return concurrently(self.spark, lambda file: CsvFile(*file, *_peek((self.location / file[0]).lines())), listed)
+        peek = F.udf(lambda path, size: _peek(lines_between(f"{address}/{path}", 0, size)), "line string, more boolean")
+        peeked = in_tasks(self.location, listed, LISTING).withColumn("start", peek("path", "size"))
+        return [CsvFile(*file, *start) for *file, start in peeked.collect()]
 
     def csv_files(self, after: int | None = None) -> list[CsvFile]:
         """`list_csv`, ready for reading."""
@@ -89,73 +104,63 @@ class LandingFolder:
                 return files
         return []
 
-    def read(self, files: Sequence[CsvFile], *, clean_headers: bool = False) -> DataFrame:
-        """One row per data line: `path`, the declared text columns with null tokens made null, and the stamp."""
-        fields = self.read_fields(files, clean_headers=clean_headers).drop("surplus_fields")
-        return null_placeholders(fields, LANDING_COLUMNS, NULL_TOKENS)
+    def read(self, files: Sequence[CsvFile], *, clean_headers: bool = False, extras: Sequence[str] = ()) -> DataFrame:
+        """One row per data line: `path`, the declared text columns with null tokens made null, and the stamp.
 
-    def read_fields(self, files: Sequence[CsvFile], *, clean_headers: bool = False) -> DataFrame:
+        The further columns named in `extras` come before the stamp, as extra_0, extra_1 and so on.
+        """
+        fields = self.read_fields(files, clean_headers=clean_headers, extras=extras).drop("surplus_fields", "line")
+        return null_placeholders(fields, fields.columns[1:-1], NULL_TOKENS)
+
+    def read_fields(self, files: Sequence[CsvFile], *, clean_headers: bool = False, extras: Sequence[str] = ()) -> DataFrame:
         """Like `read`, but every field is as written, and only absent fields are null.
 
-        `surplus_fields` is the line's number of fields minus the header's. Spark binds CSV fields by position, so
-        files are scanned in one group per header and bound to the declared columns by name.
+        It adds the whole `line`, and `surplus_fields`: the line's number of fields minus the header's.
         """
-        by_header = defaultdict(list)
-        scans = []
-        for file in (file for file in files if file.has_rows):
-            if _is_hidden(file):
-                scan = self._scan([self._visible_copy(file)], file.header, clean_headers)
-                scans.append(scan.withColumn("path", F.lit(file.path)))
-            else:
-                by_header[file.header].append(self.location / file.path)
-        scans += [self._scan(locations, header, clean_headers) for header, locations in by_header.items()]
-        return union_all(scans or [self._scan([], LANDING_COLUMNS, clean_headers)])
-
-    def _with_header(self, file: ListedFile) -> CsvFile:
-        with closing((self.location / file.path).lines()) as lines:
-            first = next(lines, "").removeprefix("\ufeff")
-            header = () if _is_blank(first) else tuple(next(csv.reader([first])))
-            return CsvFile(file.path, file.updated_at, header, has_rows=not all(map(_is_blank, lines)))
-
-    def _visible_copy(self, file: ListedFile) -> Location:
-        """No Spark reader opens a hidden name, so such a file costs one sequential copy under a plain name."""
-        copy = new_folder(self.spark, "landing") / "copy.csv"
-        (self.location / file.path).copy_to(copy)
-        copy.set_updated_at(file.updated_at)
-        return copy
-
-    def _scan(self, locations: Sequence[Location], header: Sequence[str], clean_headers: bool) -> DataFrame:
-        names = [clean_name(name) for name in header] if clean_headers else list(header)
-        width = max(len(names), 1)
-        numbered = [*(f"field_{position}" for position in range(width)), "misfit"]
-        # Spark warns about every file whose header differs from the schema, so it gets the names if it can take them.
-        are_usable = len({name.lower() for name in header} - {"", "misfit", "_metadata"}) == width
-        declared = [*header, "misfit"] if are_usable else numbered
-        lines = (
-            self.spark.read.schema(StructType([StructField(name, StringType()) for name in declared]))
-            .options(header=bool(header), **_CSV_OPTIONS)
-            .csv([location.pattern for location in locations])
-            .toDF(*numbered)
-        )
-        described = lines.selectExpr(
-            "*",
-            f"substr({_FILE_PATH}, {len((self.location / '').path) + 1}) AS path",
-            f"_metadata.file_modification_time AS {RAW_STAMP}",
-            # Spark refuses a scan of nothing but the misfit lines, so the count also looks at the first field.
-            f"greatest(coalesce({_MISFIT_FIELDS}, {width}), int(field_0 IS NOT NULL)) AS fields",
+        wanted = {name: name for name in LANDING_COLUMNS} | {f"extra_{n}": name for n, name in enumerate(extras)}
+
+        def layout(file: CsvFile) -> tuple:
+            names = [clean_name(name) if clean_headers else name for name in file.header]
+            places = [names.index(name) if name in names else None for name in wanted.values()]
+            return file.path, file.updated_at, max(len(names), 1), places
+
+        def with_layouts(group: Sequence[CsvFile]) -> DataFrame:
+            columns = f"path string, {RAW_STAMP} timestamp, width int, places array<int>"
+            return self._data_lines(group).join(F.broadcast(small_frame(self.spark, map(layout, group), columns)), "path")
+
+        groups = list(batched((file for file in files if file.has_rows), _FILES_PER_SCAN)) or [()]
+        unquoted = """IF(`{0}` LIKE '"%"', replace(substr(`{0}`, 2, length(`{0}`) - 2), '""', '"'), `{0}`) AS `{0}`"""
+        return (
+            union_all([with_layouts(group) for group in groups])
+            .selectExpr("*", f"{_SPLIT_FIELDS} AS fields")
+            .selectExpr("*", *(f"get(fields, places[{n}]) AS `{column}`" for n, column in enumerate(wanted)))
+            .selectExpr("path", *map(unquoted.format, wanted), RAW_STAMP, "size(fields) - width AS surplus_fields", "line")
         )
 
-        def bound(column: str) -> str:
-            if column not in names:
-                return f"CAST(NULL AS STRING) AS `{column}`"
-            position = names.index(column)
-            return f"coalesce(field_{position}, IF(fields > {position}, '', NULL)) AS `{column}`"
+    def _data_lines(self, files: Sequence[CsvFile]) -> DataFrame:
+        """(path, line) for every line but the first that holds more than spaces and tabs.
 
-        return described.selectExpr(
-            "path", *map(bound, LANDING_COLUMNS), RAW_STAMP, f"fields - {width} AS surplus_fields"
-        )
+        A text scan does not say which line is a file's first. So a second scan counts the lines that equal the header,
+        and all but one of them are put back.
+        """
+        lines = self._lines(files).where(is_data_line())
+        headers = small_frame(self.spark, [(file.path, file.first_line) for file in files], "path string, line string")
+        others, repeats = (lines.join(F.broadcast(headers), ["path", "line"], how) for how in ("anti", "semi"))
+        return others.union(repeats.exceptAll(headers))
+
+    def _lines(self, files: Sequence[CsvFile]) -> DataFrame:
+        unusual = [file for file in files if _BEYOND_SPARKS_READERS.search(file.path)]
+        usual = [(self.location / file.path).pattern for file in files if not _BEYOND_SPARKS_READERS.search(file.path)]
+        path = f"substr({_FILE_PATH}, {len((self.location / '').path) + 1}) AS path"
+        lines = self.spark.read.text(usual).selectExpr(path, "make_valid_utf8(value) AS line")
+        return lines.union(read_lines(self.location, unusual)) if unusual else lines
+
+
+def is_data_line() -> Column:
+    return F.col("line").between("!", "~") | (F.btrim("line", F.lit(_BLANKS)) != "")
 
 
-def _is_blank(line: str) -> bool:
-    """Whether Spark's CSV reader skips the line."""
-    return all(char <= " " for char in line)
+def _peek(lines: Iterator[str]) -> tuple[str, bool]:
+    """A file's first line, and whether a data line follows."""
+    with closing(lines):
+        return next(lines, "").removeprefix("﻿"), any(line.strip(_BLANKS) for line in lines)

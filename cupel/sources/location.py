@@ -2,10 +2,12 @@
 
 import copy
 import itertools
+import math
 import os
 import re
 import shutil
 import uuid
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,6 +22,7 @@ class ListedFile:
 
     path: str
     updated_at: int
+    size: int
 
 
 class Location:
@@ -53,6 +56,12 @@ class Location:
     def _handle(self):
         return self._hadoop_path(self.path)
 
+    @property
+    def _content_files(self):
+        """The file system for this file's content. The local one cannot name a checksum file after a colon."""
+        has_colon = self.path.startswith("file:") and ":" in self.path.rpartition("/")[2]
+        return self._files.getRawFileSystem() if has_colon else self._files
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -65,21 +74,35 @@ class Location:
         matches = self._files.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or ()
         return [status.getPath().toString().removeprefix(self._prefix) for status in matches]
 
-    def walk(self) -> Iterator[ListedFile]:
+    def find(self, path: str) -> ListedFile | None:
+        """The file with exactly this relative path, if there is one, without listing any folder."""
+        file = self / path
+        if {"", ".", ".."}.intersection(path.split("/")) or not self._files.isFile(file._handle):
+            return None
+        return _listed(path, self._files.getFileStatus(file._handle))
+
+    def walk(self) -> list[ListedFile]:
         """Every file below this folder, including the empty and the hidden ones that Spark's own listing leaves out."""
-        folders = [self._handle]
-        while folders:
-            for status in self._files.listStatus(folders.pop()):
+        return self.walk_up_to(math.inf)[0]
+
+    def walk_up_to(self, entries: float) -> tuple[list[ListedFile], list[str]]:
+        """`walk` as far as so many entries go: the files found, and the relative paths of the folders left unopened."""
+        files, folders = [], deque([""])
+        while folders and len(statuses := self._files.listStatus((self / folders[0])._handle)) <= entries:
+            folders.popleft()
+            entries -= len(statuses)
+            for status in statuses:
+                relative = status.getPath().toString().removeprefix(self._prefix)
                 if status.isDirectory():
-                    folders.append(status.getPath())
+                    folders.append(relative)
                 else:
-                    relative = status.getPath().toString().removeprefix(self._prefix)
-                    yield ListedFile(relative, status.getModificationTime() * 1000)
+                    files.append(_listed(relative, status))
+        return files, list(folders)
 
     def lines(self) -> Iterator[str]:
         """The lines of a UTF-8 file, fetched one at a time; close the iterator when stopping early."""
         jvm = self.spark._jvm
-        decoded = getattr(jvm, "java.io.InputStreamReader")(self._files.open(self._handle), "UTF-8")
+        decoded = getattr(jvm, "java.io.InputStreamReader")(self._content_files.open(self._handle), "UTF-8")
         reader = getattr(jvm, "java.io.BufferedReader")(decoded)
         try:
             yield from iter(reader.readLine, None)
@@ -100,7 +123,7 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        self._rename(draft, self._handle)
+        self._take_over(draft)
 
     def touch(self) -> None:
         self._files.createNewFile(self._handle)
@@ -110,11 +133,7 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         self._files.mkdirs(target._handle.getParent())
-        self._rename(self._handle, target._handle)
-
-    def copy_to(self, target: "Location") -> None:
-        file_util = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        file_util.copy(self._files, self._handle, target._files, target._handle, False, self._files.getConf())
+        target._take_over(self._handle)
 
     def assemble(self, pieces: Sequence["Location"]) -> None:
         """Create this file from `pieces`, which lie in one folder and may be used up."""
@@ -136,23 +155,41 @@ class Location:
     def set_updated_at(self, micros: int) -> None:
         self._files.setTimes(self._handle, micros // 1000, -1)
 
-    def _rename(self, source, target) -> None:
-        if self._files.exists(target) or not self._files.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
+    def _take_over(self, source) -> None:
+        if self.exists() or not self._content_files.rename(source, self._handle):
+            raise OSError(f"could not move {source} to {self}")
+
+
+class OwnFolder:
+    """A folder that did not exist before this object was made for it, and the only kind that may be removed."""
 
+    def __init__(self, location: Location):
+        if location.exists():
+            raise FileExistsError(f"{location} is not new")
+        self.location = location
 
-class TemporaryFolder:
+    def remove(self) -> None:
+        self.location._files.delete(self.location._handle, True)
+
+
+class TemporaryFolder(OwnFolder):
     """A new, uniquely named folder that removes itself, and nothing else, at the end of a `with` block."""
 
+    PREFIX = "cupel-temporary-"
+
     def __init__(self, parent: Location):
-        self._folder = parent / f"cupel-temporary-{uuid.uuid4().hex}"
+        super().__init__(parent / f"{self.PREFIX}{uuid.uuid4().hex}")
 
     def __enter__(self) -> Location:
-        self._folder.make_folder()
-        return self._folder
+        self.location.make_folder()
+        return self.location
 
     def __exit__(self, *_error) -> None:
-        self._folder._files.delete(self._folder._handle, True)
+        self.remove()
+
+
+def _listed(path: str, status) -> ListedFile:
+    return ListedFile(path, status.getModificationTime() * 1000, status.getLen())
 
 
 def _fill_on_executors(context: SparkContext, target: str, *pieces: str) -> None:

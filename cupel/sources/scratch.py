@@ -3,6 +3,7 @@
 A written table cuts lineage, outlives lost executors and gives the optimiser real sizes for the next step.
 """
 
+import atexit
 import itertools
 import tempfile
 import uuid
@@ -60,7 +61,9 @@ def shared_folder(spark: SparkSession) -> Location:
         return Location(spark, configured)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
+    fallback = tempfile.TemporaryDirectory(prefix="cupel-", ignore_cleanup_errors=True)
+    atexit.register(fallback.cleanup)
+    context.setCheckpointDir(fallback.name)
     return Location(spark, context.getCheckpointDir())
 
 

@@ -20,7 +20,7 @@ from cupel.session import concurrently, small_frame
 from cupel.sources.landing import LandingFolder
 from cupel.sources.location import Location
 from cupel.sources.scratch import new_folder
-from cupel.sources.tables import ExportedLayer, Layer, overwrite
+from cupel.sources.tables import ExportedLayer, Layer, write_new
 from cupel.sources.text_files import write_text_files
 from cupel.sources.warehouse import Warehouse
 
@@ -121,7 +121,7 @@ def replay(layer: Layer, columns: Sequence[str], feed: Location, increments: int
     starts = [batches[len(batches) * number // increments] for number in range(1, increments)] if batches else []
     increment = sum(((F.unix_micros(layer.stamp) >= start).cast("int") for start in starts), F.lit(0))
     waiting = new_folder(feed.spark, "replay")
-    overwrite(layer.read().select(*columns, increment.alias("increment")), waiting, ["increment"])
+    write_new(layer.read().select(*columns, increment.alias("increment")), waiting, ["increment"])
     feed.make_folder()
     for number in range(increments):
         if (files := waiting / f"increment={number}").exists():

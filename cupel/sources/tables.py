@@ -1,29 +1,32 @@
 """Parquet tables that are safe to write twice.
 
-Spark commits a write folder by folder, so a stopped job can leave some folders whole and others half-filled. Each
-table here therefore shows a folder to its readers only once a marker file says that the folder is complete, and
-repeating a write replaces that folder instead of adding to it. A table takes one writer at a time.
+Every write goes into a new folder, and readers switch to it only once a marker file says that it is complete. Until
+then they see what was there before, so a job may stop anywhere. Superseded folders stay for a retention policy to
+expire. A table takes one writer at a time.
 
 A batch is named by its stamp in epoch microseconds. Lists of batches grow with the number of uploads, not of rows.
 """
 
 import json
 import re
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.operators.columns import conform, times_as_utc
 from cupel.session import MICROSECOND_TIMESTAMPS, settings, small_frame
-from cupel.sources.location import Location
-from cupel.sources.scratch import scratch_space
+from cupel.sources.location import Location, OwnFolder, TemporaryFolder
 
-_MARKER = "_COMPLETE"
+_COMPLETE, _EMPTIED = "_COMPLETE", "_EMPTIED"
+
+# No cleaned column name holds a hyphen.
+_BATCH = "batch-id"
 
 # Up to this many partitions, every task may write a file of each. Beyond it, rows are regrouped first.
 _FEW_PARTITIONS = 16
@@ -90,7 +93,7 @@ class ExportedLayer(Layer):
 
 
 class TypedTable:
-    """A folder of Parquet files whose column types are fixed when it is created.
+    """A folder of Parquet files whose column types are fixed when it is created. Text columns may be added later.
 
     A table that is given no `schema` takes that of the first rows written to it.
     """
@@ -108,7 +111,8 @@ class TypedTable:
     def schema(self) -> StructType:
         """The stored types, or the declared ones while the table does not exist."""
         if self._stored is None and self._schema_file.exists():
-            self._stored = StructType.fromJson(json.loads(self._schema_file.read_text()))
+            texts = ((self.location / name).read_text() for name in self.location.glob("_schema*.json"))
+            self._stored = max((StructType.fromJson(json.loads(text)) for text in texts), key=len)
         if known := self._stored or self._declared:
             return known
         raise self._missing()
@@ -120,6 +124,14 @@ class TypedTable:
             self._schema_file.create_text(chosen.json())
             self._stored = chosen
 
+    def widen(self, names: Iterable[str]) -> None:
+        """Add those of the text columns `names` that the table lacks. Stored rows read as null in them."""
+        self.create()
+        if added := [StructField(name, StringType()) for name in names if name not in self.schema.names]:
+            wider = StructType([*self.schema, *added])
+            (self.location / f"_schema-{len(wider)}.json").create_text(wider.json())
+            self._stored = wider
+
     def _missing(self) -> FileNotFoundError:
         return FileNotFoundError(f"there is no table at {self.location}")
 
@@ -127,21 +139,72 @@ class TypedTable:
         self.create(self._declared or times_as_utc(rows).schema.toNullable())
         return conform(rows, self.schema)
 
-    def _numbers(self, pattern: str) -> list[tuple[int, ...]]:
-        """The numbers in the ``name=number`` folder names of each path that matches `pattern`, in ascending order."""
-        return sorted(tuple(map(int, re.findall(r"=(-?\d+)", path))) for path in self.location.glob(pattern))
-
     def _scan(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
         spark, schema = self.location.spark, schema or self.schema
         paths = [(self.location / folder).pattern for folder in folders]
         return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)
 
 
-def overwrite(rows: DataFrame, target: Location, partition_by: Sequence[str] = (), *, dynamic: bool = False) -> None:
-    """Replace the Parquet rows at `target`; with `dynamic`, only in the partitions that `rows` has."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+def write_new(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet rows to a folder that does not exist yet."""
     with settings(rows.sparkSession, MICROSECOND_TIMESTAMPS):
-        writer.partitionBy(*partition_by).parquet(target.path)
+        rows.write.partitionBy(*partition_by).parquet(target.path)
+
+
+class SlottedTable(TypedTable):
+    """A table of numbered slots, such as batches, each of which shows the last complete write to it."""
+
+    slot_name: str
+
+    def __init__(self, location: Location, schema: StructType | str | None = None):
+        super().__init__(location, schema)
+        self._own: dict[str, OwnFolder] = {}
+
+    def folder_of(self, slot: int) -> Location:
+        return self.location / f"{self.slot_name}={slot}"
+
+    def current(self, slots: Iterable[int] | None = None) -> dict[int, str]:
+        """For each of `slots`, or of all, that has content: the relative path of its folder. They ascend."""
+        newest = {}
+        for chosen in ["*"] if slots is None else sorted(set(slots)):
+            markers = self.location.glob(f"{self.slot_name}={chosen}/write=*/{{{_COMPLETE},{_EMPTIED}}}")
+            newest |= {_numbers(marker)[0]: marker.rpartition("/") for marker in sorted(markers, key=_numbers)}
+        return {slot: folder for slot, (folder, _, marker) in newest.items() if marker == _COMPLETE}
+
+    def superseded(self) -> list[Location]:
+        """Folders with rows that no new reader sees: those of replaced, emptied and unfinished writes."""
+        written = {file.rpartition("/")[0] for file in self.location.glob(f"{self.slot_name}=*/write=*/part-*")}
+        unfinished = self.location.glob(f"{TemporaryFolder.PREFIX}*")
+        return [self.location / folder for folder in sorted(written.union(unfinished) - set(self.current().values()))]
+
+    def discard_own_superseded(self) -> list[Location]:
+        """Remove the superseded folders that this object wrote, and return the others, which it leaves alone."""
+        folders = self.superseded()
+        for folder in folders:
+            if folder.path in self._own:
+                self._own[folder.path].remove()
+        return [folder for folder in folders if folder.path not in self._own]
+
+    def _fill(self, slot: int, rows: DataFrame) -> None:
+        accepted = self._accept(rows)
+        with TemporaryFolder(self.location) as aside:
+            write_new(accepted, aside / "rows")
+            self._switch(slot, aside / "rows")
+
+    def _switch(self, slot: int, content: Location | None) -> None:
+        """Make the folder `content`, or nothing, what readers find in `slot`."""
+        # The clock keeps a number from being used again after its folder has been expired.
+        last = max((_numbers(name)[0] for name in self.folder_of(slot).glob("write=*")), default=0)
+        folder = self.folder_of(slot) / f"write={max(last + 1, time.time_ns() // 1000)}"
+        self._own[folder.path] = OwnFolder(folder)
+        if content:
+            content.move_to(folder)
+        (folder / (_COMPLETE if content else _EMPTIED)).touch()
+
+
+def _numbers(path: str) -> list[int]:
+    """The numbers in the ``name=number`` folder names of a relative path."""
+    return [int(number) for number in re.findall(r"=(-?\d+)", path)]
 
 
 @dataclass(frozen=True)
@@ -152,152 +215,78 @@ class Written:
     rows: int = 0
 
 
-class BatchTable(TypedTable, Layer):
+class BatchTable(SlottedTable, Layer):
     """A layer with one partition per batch, so marks cost a listing and a load touches only its own batches."""
 
+    slot_name = "batch_id"
+
     def __init__(self, location: Location, schema: StructType | str | None, stamp: str):
         super().__init__(location, schema)
         self.stamp = stamp
 
-    def folder_of(self, batch: int) -> Location:
-        return self.location / f"batch_id={batch}"
-
     def batches(self) -> list[int]:
-        return [batch for (batch,) in self._numbers(f"batch_id=*/{_MARKER}")]
+        return list(self.current())
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
-        if batches is not None:
-            chosen = [batch for batch in sorted(set(batches)) if (self.folder_of(batch) / _MARKER).exists()]
-        elif self.exists():
-            chosen = self.batches()
-        else:
+        if batches is None and not self.exists():
             raise self._missing()
-        return self._scan(f"batch_id={batch}" for batch in chosen)
+        return self._scan(self.current(batches).values())
 
     def write(self, rows: DataFrame, batches: Collection[int]) -> Written:
         """Make `rows` the whole content of `batches`, emptying those of them that get no row. Others stay untouched.
 
-        Batches become visible oldest first, so after a stop the mark is never ahead of an unfinished new batch. One
-        that was being replaced may stay hidden until the write is repeated.
+        Batches switch oldest first, so after a stop the mark is never ahead of an unfinished new batch, and one that
+        was being replaced still shows its old rows.
         """
-        stamped = self._accept(rows).withColumn("batch_id", F.unix_micros(self.stamp))
+        stamped = self._accept(rows).withColumn(_BATCH, F.unix_micros(self.stamp))
         if not batches:
             return Written()
         if len(batches) > _FEW_PARTITIONS:
-            stamped = stamped.hint("rebalance", "batch_id")
+            stamped = stamped.hint("rebalance", F.col(_BATCH))
         # One stray row would otherwise replace the whole batch that it belongs to.
-        is_expected = F.expr(f"batch_id IN ({', '.join(map(str, batches))})")
+        is_expected = F.expr(f"`{_BATCH}` IN ({', '.join(map(str, batches))})")
         refusal = F.raise_error("a row belongs to none of the batches being written")
-        checked = stamped.withColumn("batch_id", F.when(is_expected, F.col("batch_id")).otherwise(refusal))
+        checked = stamped.withColumn(_BATCH, F.when(is_expected, F.col(_BATCH)).otherwise(refusal))
         seen = Observation()
-        observed = checked.observe(seen, F.collect_set("batch_id").alias("batches"), F.count("*").alias("rows"))
-        overwrite(observed, self.location, ["batch_id"], dynamic=True)
-
-        written = Written(tuple(sorted(seen.get["batches"])), seen.get["rows"])
-        for batch in set(batches).difference(written.batches):
-            if self.folder_of(batch).exists():
-                overwrite(self._scan([]), self.folder_of(batch))
-        for batch in written.batches:
-            (self.folder_of(batch) / _MARKER).touch()
+        observed = checked.observe(seen, F.collect_set(_BATCH).alias("batches"), F.count("*").alias("rows"))
+
+        with TemporaryFolder(self.location) as aside:
+            write_new(observed, aside / "rows", [_BATCH])
+            written = Written(tuple(sorted(seen.get["batches"])), seen.get["rows"])
+            for batch in written.batches:
+                self._switch(batch, aside / f"rows/{_BATCH}={batch}")
+        self.empty(set(batches).difference(written.batches))
         return written
 
+    def empty(self, batches: Collection[int]) -> None:
+        """Take `batches` out of the table."""
+        for batch in self.current(batches):
+            self._switch(batch, None)
 
-class AppendLog(TypedTable):
+
+class AppendLog(SlottedTable):
     """An append-only table. Each append carries a number, such as a run time or a stream epoch, and counts once."""
 
+    slot_name = "entry"
+
     def entries(self) -> list[int]:
-        return [entry for (entry,) in self._numbers(f"entry=*/{_MARKER}")]
+        return list(self.current())
 
     def read(self, entries: Iterable[int] | None = None) -> DataFrame:
-        return self._scan(f"entry={entry}" for entry in (self.entries() if entries is None else entries))
+        return self._scan(self.current(entries).values())
 
     def append(self, rows: DataFrame, entry: int) -> None:
-        folder = self.location / f"entry={entry}"
-        overwrite(self._accept(rows), folder)
-        (folder / _MARKER).touch()
+        self._fill(entry, rows)
 
 
-class ReplacedTable(TypedTable):
-    """A report that is replaced in full: one plain Parquet folder that any tool can read."""
+class ReplacedTable(SlottedTable):
+    """A report that is replaced in full. Wherever a refresh fails, readers find a whole report, old or new."""
 
-    def exists(self) -> bool:
-        return self.location.exists()
+    slot_name = "report"
 
     def read(self) -> DataFrame:
         """The stored report; empty until it is first published."""
-        return self._scan([""] if self.exists() else [])
+        return self._scan(self.current([0]).values())
 
     def replace(self, rows: DataFrame) -> None:
-        overwrite(conform(rows, self.schema), self.location)
-
-
-class VersionedTable(TypedTable):
-    """A table whose rows change. A merge writes the partitions it touches into a new version folder.
-
-    Stored files are never altered, so a merge that stops midway loses nothing. `partition` maps a row to a whole
-    number, typically its week, and must agree for all rows that a merge has to see together.
-    """
-
-    def __init__(self, location: Location, schema: StructType | str, partition: Column | None = None):
-        super().__init__(location, schema)
-        self._partition = partition
-
-    def versions(self) -> list[int]:
-        return [version for (version,) in self._numbers(f"version=*/{_MARKER}")]
-
-    def read(self) -> DataFrame:
-        return self._scan(self._current(self.versions()).values())
-
-    def read_with_note(self, note: str, default: str) -> DataFrame:
-        """The table plus a text column `note` that the last merge left on its rows; other rows get `default`."""
-        versions = self.versions()
-        last = set(self._current(versions[-1:]).values())
-        earlier = self._scan(sorted(set(self._current(versions).values()) - last))
-        noted = self._scan(sorted(last), StructType(list(self.schema)).add(note, "string"))
-        return noted.unionByName(earlier, allowMissingColumns=True).fillna({note: default})
-
-    def superseded(self) -> list[Location]:
-        """Folders that neither a new reader nor a replay of the last merge needs, for a retention policy to expire."""
-        settled = self.versions()[:-1]
-        needed = set(self._current(settled).values())
-        return [self.location / folder for _, folder in self._folders(settled) if folder not in needed]
-
-    def merge(
-        self, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
-    ) -> None:
-        """Replace the partitions that `source` touches by ``combine(their stored rows, source)``.
-
-        A stream passes its epoch as `version`, so that a replayed epoch starts again from the version before it.
-        """
-        self.create()
-        spark, versions = self.location.spark, self.versions()
-        newest = max(versions, default=-1)
-        version = newest + 1 if version is None else version
-        if version < newest:
-            raise ValueError(f"version {version} cannot be redone, since {self.location} is at version {newest}")
-        current = self._current([earlier for earlier in versions if earlier < version])
-        folder = self.location / f"version={version}"
-
-        def write(stored: Iterable[str], new: DataFrame, *, regroup: bool) -> None:
-            part = F.lit(0) if self._partition is None else self._partition
-            merged = combine(self._scan(stored), new).withColumn("part", part)
-            overwrite(merged.hint("rebalance", "part") if regroup else merged, folder, ["part"])
-
-        if self._partition is None or not current:
-            write(current.values(), source, regroup=self._partition is not None)
-        else:
-            with scratch_space(spark) as scratch:
-                saved = scratch.save(source, parts=F.collect_set(self._partition))
-                parts = saved.measures["parts"]
-                touched = (current[part] for part in parts if part in current)
-                write(touched, saved.rows, regroup=len(parts) > _FEW_PARTITIONS)
-        (folder / _MARKER).touch()
-
-    def _current(self, versions: Collection[int]) -> dict[int, str]:
-        """For each partition, its folder in the newest of `versions` that wrote it."""
-        return dict(self._folders(versions))
-
-    def _folders(self, versions: Collection[int]) -> list[tuple[int, str]]:
-        """Every partition that `versions` wrote, with its folder, oldest version first."""
-        wanted, written = set(versions), self._numbers("version=*/part=*")
-        return [(part, f"version={version}/part={part}") for version, part in written if version in wanted]
+        self._fill(0, rows)

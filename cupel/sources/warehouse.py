@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.times import DAY, period_of
-from cupel.schema import FLOAT_TRANSACTIONS, QUALITY_REPORT, RAW, RAW_STAMP, STAMP, TIME, TRANSACTIONS
+from cupel.schema import FLOAT_TRANSACTIONS, KEY, QUALITY_REPORT, RAW, RAW_STAMP, STAMP, TIME, TRANSACTIONS
+from cupel.sources.keyed import KeyedTable
 from cupel.sources.location import Location
-from cupel.sources.tables import AppendLog, BatchTable, ReplacedTable, VersionedTable
+from cupel.sources.tables import AppendLog, BatchTable, ReplacedTable
 
 WEEK = 7 * DAY
 
@@ -31,19 +32,28 @@ class Warehouse:
         self.float_bronze = BatchTable(root / "float_bronze", FLOAT_TRANSACTIONS, STAMP)
         self.float_silver = BatchTable(root / "float_silver", FLOAT_TRANSACTIONS, STAMP)
 
+        # These gain a text column for every undeclared column that a landing file brings.
+        self.wide_raw = BatchTable(root / "wide_raw", RAW, RAW_STAMP)
+        self.wide_bronze = BatchTable(root / "wide_bronze", FLOAT_TRANSACTIONS, STAMP)
+        self.wide_silver = BatchTable(root / "wide_silver", FLOAT_TRANSACTIONS, STAMP)
+
+        self.quarantines = {
+            name: BatchTable(root / f"quarantined_{name}", TRANSACTIONS, STAMP) for name in ("bronze", "silver")
+        }
         self.rejected_rows = BatchTable(root / "rejected_rows", _plus(TRANSACTIONS, "reason", "string"), STAMP)
         self.held_batches = BatchTable(root / "held_batches", TRANSACTIONS, STAMP)
         self.batch_verdicts = AppendLog(root / "batch_verdicts")
         self.quality_report = AppendLog(root / "quality_report", QUALITY_REPORT)
         self.custom_rule_report = AppendLog(root / "custom_rule_report", _plus(QUALITY_REPORT, "rule_id", "long"))
 
-        self.current_transactions = VersionedTable(
-            root / "current_transactions", TRANSACTIONS, period_of(F.col(TIME), WEEK)
+        self.current_transactions = KeyedTable(
+            root / "current_transactions", TRANSACTIONS, KEY, period_of(F.col(TIME), WEEK)
         )
-        self.latest_sales = VersionedTable(root / "latest_sales", SALE)
-        self.region_figures = VersionedTable(
+        self.latest_sales = KeyedTable(root / "latest_sales", SALE, ["address_receiver"])
+        self.region_figures = KeyedTable(
             root / "region_figures",
             f"{STAMP} timestamp, region string, row_count long, scored_rows long, score_sum double, added boolean",
+            [STAMP, "region"],
         )
         self.address_sketches = AppendLog(
             root / "address_sketches", f"{STAMP} timestamp, row_count long, sketch binary"

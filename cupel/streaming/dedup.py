@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from cupel.layers.silver import is_valid, normalize
 from cupel.schema import KEY
 from cupel.sources.location import Location
+from cupel.sources.tables import AppendLog
 from cupel.streaming.job import LARGE_STATE, StreamJob
 
 
-def unique_transactions(bronze: DataFrame, folder: Location, shards: int = 256) -> StreamJob:
+def unique_transactions(bronze: DataFrame, folder: Location) -> StreamJob:
     """Append the first valid copy of every transaction, normalised, to a table; later copies are dropped for good.
 
-    Streaming deduplication combines nothing before its shuffle, so a flood of copies would all reach one task. They
-    are first thinned out within `shards` groups, which leaves that many at most for the deciding step.
+    Unlike streaming deduplication, an aggregate combines a flood of copies before its one shuffle. It notes the time
+    of every epoch that brings a key, which a replay keeps, and a key is new while there has been only one.
     """
-    table = folder / "transactions"
-    sharded = normalize(bronze.where(is_valid())).withColumn("shard", F.spark_partition_id() % shards)
-    unique = sharded.dropDuplicates([*KEY, "shard"]).drop("shard").dropDuplicates(list(KEY))
-    writer = unique.writeStream.format("parquet").option("path", table.path)
-    return StreamJob(
-        writer, folder, lambda: folder.spark.read.schema(unique.schema).parquet(table.pattern), LARGE_STATE
+    details = F.struct(*(name for name in bronze.columns if name not in KEY))
+    seen = (
+        normalize(bronze.where(is_valid()))
+        .withColumn("epoch_time", F.current_timestamp())
+        .groupBy(*KEY)
+        .agg(F.first(details).alias("details"), (F.min("epoch_time") == F.max("epoch_time")).alias("is_new"))
     )
+    table = AppendLog(folder / "transactions", bronze.schema.toNullable())
+    unique = seen.where("is_new").select(*KEY, "details.*")
+    return StreamJob(unique.writeStream.outputMode("update").foreachBatch(table.append), folder, table.read, LARGE_STATE)

@@ -13,9 +13,6 @@ from cupel.sources.location import Location
 # By default, a file source ignores files that are a week older than the newest one.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-# For state of a few rows per region or hour. Every partition costs a checkpoint file each epoch, however empty it is.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 # For state that grows with the data: kept on disk rather than on the heap, and checkpointed as changes only.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

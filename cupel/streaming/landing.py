@@ -1,50 +1,66 @@
 """Carrying landing files to silver as they arrive."""
 
-import math
-from collections.abc import Collection
+import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.plans.rebuild import carry_through
+from cupel.session import small_frame
 from cupel.sources.landing import CSV_GLOB, LandingFolder
-from cupel.sources.tables import batches_of
+from cupel.sources.tables import BatchTable
 from cupel.sources.warehouse import Warehouse
 from cupel.streaming.job import EVERY_FILE, StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def landing_to_silver(landing: LandingFolder, warehouse: Warehouse, files_per_epoch: int = 1000) -> StreamJob:
+def landing_to_silver(
+    landing: LandingFolder, warehouse: Warehouse, files_per_epoch: int = 1000, sweep_seconds: float = 3600
+) -> StreamJob:
     """Take new CSV files, oldest first, through raw, bronze and silver.
 
     A CSV stream would bind every file by one header, so the stream only announces files, without their content, and
-    each epoch reads them by their own headers. An epoch rewrites the whole batches of its files: a replay stores
-    nothing twice, and a file that joins an existing batch is deduplicated against that batch's other files, which
-    therefore have to stay in the folder.
+    each epoch reads them by their own headers. A manifest records every carried path under its upload time. An epoch
+    rewrites the whole batches of its files: a replay stores nothing twice, and a file that joins an existing batch is
+    deduplicated against that batch's other files, which therefore have to stay in the folder.
 
-    Spark announces no file that has a hidden name or was overwritten in place. Such uploads go along with the next
-    epoch that reaches their time, or at the latest when the job has caught up.
+    Spark announces no file that has a hidden name or was overwritten in place. A sweep finds those by comparing the
+    folder with the manifest: when the job has caught up, and in an epoch once `sweep_seconds` have passed.
     """
     folder = warehouse.location / "landing_stream"
-    carried = folder / "carried"
+    manifest = BatchTable(folder / "manifest", "path string, updated_at timestamp", "updated_at")
+    uploads = ["path", F.unix_micros("updated_at").alias("updated_at")]
+    last_sweep = time.monotonic()
 
-    def carry(announced: Collection[int] = (), until: float = math.inf) -> None:
-        done = set(map(int, carried.glob("*[0-9]"))).difference(announced)
-        due = [file for file in landing.list_csv() if file.updated_at <= until and file.updated_at not in done]
-        if due:
-            carry_through(landing, landing.with_headers(due), warehouse)
-        for stamp in {file.updated_at for file in due}:
-            (carried / str(stamp)).touch()
+    def carry(arrived: set[tuple[str, int]]) -> None:
+        stamps = {stamp for _, stamp in arrived}
+        joined = [stamp for stamp in stamps if manifest.folder_of(stamp).exists()]
+        known = set(manifest.read(joined).select(uploads).collect() if joined else ())
+        if arrived <= known:
+            return
+        found = (landing.location.find(path) for path in sorted({path for path, _ in arrived | known}))
+        files = [file for file in found if file and file.updated_at in stamps]
+        carry_through(landing, landing.with_headers(files), warehouse)
+        manifest.write(small_frame(landing.spark, arrived | known, manifest.schema).coalesce(1), stamps)
+
+    def sweep() -> None:
+        nonlocal last_sweep
+        last_sweep = time.monotonic()
+        present = landing.listing().where("path ILIKE '%.csv' AND size > 0").drop("size")
+        carry(set(present.join(manifest.read_or_empty().select(uploads), present.columns, "anti").collect()))
 
     def on_arrival(files: DataFrame, _epoch: int) -> None:
-        if stamps := batches_of(files, "modificationTime"):
-            carry(stamps, until=stamps[-1])
+        carry(set(files.collect()))
+        if time.monotonic() - last_sweep > sweep_seconds:
+            sweep()
 
     arrivals = (
         landing.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(**EVERY_FILE, pathGlobFilter=CSV_GLOB, maxFilesPerTrigger=files_per_epoch)
         .load(landing.location.pattern)
+        .selectExpr(f"substr(path, {len((landing.location / '').path) + 1})", "unix_micros(modificationTime)")
     )
-    writer = arrivals.select("modificationTime").writeStream.foreachBatch(on_arrival)
-    return StreamJob(writer, folder, warehouse.silver.read_or_empty, when_caught_up=carry)
+    writer = arrivals.writeStream.foreachBatch(on_arrival)
+    return StreamJob(writer, folder, warehouse.silver.read_or_empty, when_caught_up=sweep)

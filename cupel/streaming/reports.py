@@ -2,34 +2,58 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.functions.times import period_of, utc_hour_start
-from cupel.operators.upsert import upsert
 from cupel.quality.rules import STANDING_RULES, by_table, rule_results
 from cupel.reports.measures import average_risk_score, high_risk_rows, row_count, total_amount
 from cupel.reports.regions import region_risk
-from cupel.reports.sales import largest_first, top_sales
+from cupel.reports.sales import largest_first, latest_sales
 from cupel.schema import REGION, TIME
+from cupel.sources.keyed import KeyedTable
 from cupel.sources.location import Location
-from cupel.sources.tables import AppendLog, ReplacedTable, VersionedTable
-from cupel.sources.warehouse import WEEK
-from cupel.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob
+from cupel.sources.scratch import scratch_space
+from cupel.sources.tables import AppendLog, ReplacedTable
+from cupel.sources.warehouse import SALE, WEEK
+from cupel.streaming.job import LARGE_STATE, StreamJob
 
 
 def running_region_risk(silver: DataFrame, folder: Location) -> StreamJob:
     """Replace the stored regional report after every epoch. The state is one row per region."""
-    writer, report = _replacing(region_risk(silver), folder)
-    return StreamJob(writer, folder, report.read, SMALL_STATE)
+    figures = region_risk(silver)
+    report = ReplacedTable(folder / "report", figures.schema.toNullable())
+    writer = figures.writeStream.outputMode("complete").foreachBatch(lambda rows, _epoch: report.replace(rows))
+    return StreamJob(writer, folder, report.read)
 
 
-def running_top_sales(silver: DataFrame, folder: Location) -> StreamJob:
-    """Replace the stored top sales after every epoch.
+def running_top_sales(silver: DataFrame, folder: Location, count: int = 3, reserve: int = 1000) -> StreamJob:
+    """Store the `count` largest latest sales after every epoch, with up to `reserve` runners-up behind them.
 
-    The state is every receiver's latest sale, not just the leaders', because a leader's next sale may be small.
+    An epoch sees only the receivers that sold in it. A leader's next sale may be small, and then a runner-up moves up.
+    The list always holds every sale that ranks above its last, so all latest sales are read only when it runs out.
     """
-    writer, report = _replacing(top_sales(silver), folder)
-    return StreamJob(writer, folder, lambda: report.read().orderBy(*largest_first()), LARGE_STATE)
+    latest, rankings = KeyedTable(folder / "latest_sales", SALE, ["address_receiver"]), AppendLog(folder / "report", SALE)
+    value, receiver = F.col("value"), F.col("address_receiver")
+
+    def contenders(listed: DataFrame, changed: DataFrame) -> DataFrame:
+        if last := listed.orderBy(value.asc(), receiver.desc()).select(value, receiver).first():
+            in_reach = (value > last.value) | ((value == last.value) & (receiver <= last.address_receiver))
+            revised = listed.join(changed, "address_receiver", "anti").union(changed.where(in_reach))
+            if revised.count() >= count:
+                return revised
+        return latest.read()
+
+    def revise(rows: DataFrame, epoch: int) -> None:
+        with scratch_space(folder.spark) as scratch:
+            changed = scratch.save(rows).rows
+            latest.put(changed, epoch)
+            ranked = contenders(rankings.read([epoch - 1]), changed).orderBy(*largest_first())
+            rankings.append(ranked.limit(count + reserve), epoch)
+
+    def report() -> DataFrame:
+        return rankings.read(rankings.entries()[-1:]).orderBy(*largest_first()).limit(count)
+
+    writer = latest_sales(silver).writeStream.outputMode("update").foreachBatch(revise)
+    return StreamJob(writer, folder, report, LARGE_STATE)
 
 
 def running_audit(silver: DataFrame, folder: Location) -> StreamJob:
@@ -42,27 +66,9 @@ def running_audit(silver: DataFrame, folder: Location) -> StreamJob:
 
 
 def running_hourly_risk(silver: DataFrame, folder: Location) -> StreamJob:
-    """Keep volume and risk per UTC hour and region. An epoch rewrites only the weeks whose hours it changed."""
+    """Keep volume and risk per UTC hour and region. An epoch writes only the hours that it changed."""
     grouped = silver.groupBy(utc_hour_start(F.col(TIME)).alias("hour_start"), F.col(REGION).alias("region"))
     hours = grouped.agg(row_count(), high_risk_rows(), total_amount(), average_risk_score())
-    table = VersionedTable(folder / "hours", hours.schema.toNullable(), period_of(F.col("hour_start"), WEEK))
-
-    def revise(changed: DataFrame, epoch: int) -> None:
-        table.merge(changed, lambda stored, source: upsert(stored, source, ["hour_start", "region"]), version=epoch)
-
-    return StreamJob(hours.writeStream.outputMode("update").foreachBatch(revise), folder, table.read, SMALL_STATE)
-
-
-def _replacing(figures: DataFrame, folder: Location) -> tuple[DataStreamWriter, ReplacedTable]:
-    """A sink that publishes the whole of `figures` each epoch, and the table it publishes to."""
-    report = ReplacedTable(folder / "report", figures.schema.toNullable())
-
-    def publish(rows: DataFrame, _epoch: int) -> None:
-        try:
-            # The epoch's work is done first, so that the last report stays up in the meantime.
-            rows.persist().count()
-            report.replace(rows.coalesce(1))
-        finally:
-            rows.unpersist()
-
-    return figures.writeStream.outputMode("complete").foreachBatch(publish), report
+    week = period_of(F.col("hour_start"), WEEK)
+    table = KeyedTable(folder / "hours", hours.schema.toNullable(), ["hour_start", "region"], week)
+    return StreamJob(hours.writeStream.outputMode("update").foreachBatch(table.put), folder, table.read, LARGE_STATE)

@@ -4,25 +4,25 @@ Spark's session windows and stream joins keep a sender's whole history in one ta
 rows. These jobs keep their state in tables instead, split by time, and revisit only the part that an epoch touches.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.times import DAY, MICROS_PER_SECOND, period_of
+from cupel.functions.times import MICROS_PER_SECOND, period_of
 from cupel.operators.temporal import merge_intervals, recently_different
+from cupel.operators.upsert import differences
 from cupel.quality.rules import PLACEHOLDER_REGIONS
 from cupel.reports.measures import row_count, total_amount
 from cupel.schema import AMOUNT, REGION, SENDER, TIME
+from cupel.sources.keyed import KeyedTable
 from cupel.sources.location import Location
-from cupel.sources.tables import AppendLog, VersionedTable
+from cupel.sources.scratch import scratch_space
 from cupel.sources.warehouse import WEEK
 from cupel.streaming.job import StreamJob
 
 _SESSION = (
     f"{SENDER} string, session_start timestamp, session_end timestamp, row_count long, total_amount decimal(38,9)"
 )
-_SIGHTING = f"{SENDER} string, {TIME} timestamp, {REGION} string, day long"
+_SIGHTING = f"{SENDER} string, {TIME} timestamp, {REGION} string"
 
 
 def sender_sessions(silver: DataFrame, folder: Location, gap_seconds: int = 1800) -> StreamJob:
@@ -31,13 +31,15 @@ def sender_sessions(silver: DataFrame, folder: Location, gap_seconds: int = 1800
     Sessions are stored by week, and the few that cross into another week are put together on reading.
     """
     week = period_of(F.col("session_start"), WEEK)
-    table = VersionedTable(folder / "sessions", _SESSION, week)
+    table = KeyedTable(folder / "sessions", _SESSION, [SENDER, "session_start"], week)
 
     def joined(pieces: DataFrame, *keys: str) -> DataFrame:
         return merge_intervals(pieces, keys, "session_start", "session_end", gap_seconds, ["row_count", "total_amount"])
 
     def join_within_weeks(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        return joined(stored.unionByName(pieces).withColumn("week", week), SENDER, "week").drop("week")
+        arrived = pieces.withColumn("week", week)
+        affected = stored.withColumn("week", week).join(arrived, [SENDER, "week"], "semi")
+        return differences(affected.drop("week"), joined(affected.unionByName(arrived), SENDER, "week"), table.keys)
 
     def absorb(rows: DataFrame, epoch: int) -> None:
         # Rows within one gap-long slot always share a session, so the busiest sender has one piece per slot.
@@ -67,29 +69,20 @@ def region_switch_alerts(silver: DataFrame, folder: Location, seconds: int = 600
     sightings around its own.
     """
     sighting = [SENDER, TIME, REGION]
-    sightings, alerts = AppendLog(folder / "sightings", _SIGHTING), AppendLog(folder / "alerts", _SIGHTING)
-    slot = period_of(F.col(TIME), seconds)
-
-    def by_day(rows: DataFrame) -> DataFrame:
-        """Sorted files let a later filter on `day` skip the Parquet pages of all other days."""
-        return rows.withColumn("day", period_of(F.col(TIME), DAY)).sortWithinPartitions("day")
+    slot, week = period_of(F.col(TIME), seconds), period_of(F.col(TIME), WEEK)
+    sightings, alerts = (KeyedTable(folder / name, _SIGHTING, sighting, week) for name in ("sightings", "alerts"))
 
     def examine(rows: DataFrame, epoch: int) -> None:
-        sightings.append(by_day(rows.distinct()), epoch)
-        arrived = sightings.read([epoch])
-        margin = math.ceil(seconds / DAY)
-        days = {
-            row.day + shift
-            for row in arrived.select("day").distinct().collect()
-            for shift in range(-margin, margin + 1)
-        }
-        is_near = F.col("day").isin(sorted(days))
-
-        surroundings = arrived.select(SENDER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        nearby = sightings.read().where(is_near).withColumn("slot", slot).join(surroundings, [SENDER, "slot"], "semi")
-        raised = alerts.read(entry for entry in alerts.entries() if entry < epoch).where(is_near)
-        found = recently_different(nearby, SENDER, TIME, REGION, seconds)
-        alerts.append(by_day(found.join(raised, sighting, "anti")), epoch)
+        with scratch_space(folder.spark) as scratch:
+            arrived = scratch.save(rows.distinct(), weeks=F.collect_set(week))
+            sightings.put(arrived.rows, epoch)
+            margin = seconds // WEEK + 1
+            weeks = {own + shift for own in arrived.measures["weeks"] for shift in range(-margin, margin + 1)}
+
+            surroundings = arrived.rows.select(SENDER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+            nearby = sightings.read(weeks).withColumn("slot", slot).join(surroundings, [SENDER, "slot"], "semi")
+            found = recently_different(nearby, SENDER, TIME, REGION, seconds)
+            alerts.put(found.join(alerts.read(weeks, version=epoch - 1), sighting, "anti"), epoch)
 
     located = silver.where(~F.col(REGION).isin(*PLACEHOLDER_REGIONS)).select(*sighting)
-    return StreamJob(located.writeStream.foreachBatch(examine), folder, lambda: alerts.read().select(*sighting))
+    return StreamJob(located.writeStream.foreachBatch(examine), folder, alerts.read)

@@ -168,7 +168,7 @@ def _landing(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
     files, lines = [], [(0, 999, "belongs to no file")]
     for file_id, (path, updated_at, header, count) in enumerate(layout):
         files.append((file_id, path, updated_at, header))
-        texts = ["", "  ", *(_line(draw) for _ in range(count)), *([plain] if count > 10 else [])]
+        texts = ["", "  ", " \t", *(_line(draw) for _ in range(count)), *([plain, "\f\x01"] if count > 10 else [])]
         lines += [(1000 * file_id + number + 1, file_id, text) for number, text in enumerate(texts)]
     draw.shuffle(lines)
     return files, lines

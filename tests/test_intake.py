@@ -1,11 +1,16 @@
 """Listing, reading and loading real CSV files. All their content, faults included, is made up for the tests."""
 
+import csv
+import io
+import random
+
 import pytest
 
-from cupel.intake import loading
+from cupel.intake import inspection, loading
 from cupel.schema import RAW
 from cupel.session import settings, small_frame
 from cupel.sources.location import Location
+from cupel.sources.multiline import MultilineLandingFolder
 from cupel.sources.snapshot import TABLE_TYPES, Snapshot
 from cupel.sources.tables import Written
 from cupel.sources.text_files import write_text_files
@@ -84,7 +89,7 @@ def test_a_restored_file_is_its_header_and_then_its_lines_in_order(spark, tmp_pa
     landing = Snapshot(spark, write_snapshot(tmp_path, landing_files=files, landing_lines=lines)).restore_landing()
     assert list((landing.location / "sub/a.csv").lines()) == ["h", "first", "", "third"]
     assert list((landing.location / "empty.csv").lines()) == []
-    assert_same_rows(landing.listing(), [("sub/a.csv", day(1)), ("empty.csv", day(2))])
+    assert_same_rows(landing.listing(), [("sub/a.csv", batch(1), 15), ("empty.csv", batch(2), 0)])
 
 
 def test_a_snapshot_cannot_place_files_outside_its_landing_folder(spark, tmp_path):
@@ -99,3 +104,72 @@ def test_a_long_file_is_restored_from_the_pieces_of_many_tasks(spark, inbox, lan
     write_text_files(files, lines, landing.location, lines_per_task=90)
     assert (inbox / "long.csv").read_text("utf-8") == "h\n" + "".join(f"é{n}\n" for n in reversed(range(1000)))
     assert landing.read(landing.csv_files()).count() == 1000
+
+
+def test_only_spaces_and_tabs_make_a_line_blank(inbox, landing):
+    upload(inbox, "blank.csv", 1, "\t", " \t ", header="timestamp")
+    upload(inbox, "control.csv", 1, "\t", "\f", "\x01", header="timestamp")
+    checked = inspection.strict_check(landing).select("path", "data_lines", "accepted")
+    assert_same_rows(checked, [("blank.csv", 0, True), ("control.csv", 2, False)])
+
+
+def test_a_line_of_thirty_thousand_fields_loads_and_counts_as_long(inbox, landing, warehouse):
+    upload(inbox, "wide.csv", 1, "1" + ",x" * 30_000, "2" + ',"y"' * 30_000, header="timestamp,amount")
+    loading.load_next_batch(landing, warehouse.raw)
+    assert_same_rows(warehouse.raw.read().select("timestamp", "amount"), [("1", "x"), ("2", "y")])
+    assert rows_of(inspection.strict_check(landing), "long_lines") == [(2,)]
+
+
+def test_hidden_names_and_colons_are_read_in_splits(spark, inbox, landing):
+    names, lines = ["_a.csv", "sub/.b.csv", "tx_10:00.csv", "10:00/c.csv"], [f"é{n}" if n % 9 else "amount" for n in range(90)]
+    for name in names:
+        upload(inbox, name, 1, *lines, header="\ufeffamount")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        rows = landing.read(landing.csv_files()).select("path", "amount")
+    assert_same_rows(rows, [(name, line) for name in names for line in lines])
+    assert landing.updated_at("tx_10:00.csv") == day(1)
+
+
+def test_a_file_with_a_colon_is_restored(spark, tmp_path):
+    tables = {"landing_files": [(1, "tx_10:00.csv", day(1), "amount")], "landing_lines": [(1, 1, "5")]}
+    landing = Snapshot(spark, write_snapshot(tmp_path, **tables)).restore_landing()
+    assert rows_of(landing.read(landing.csv_files()), "path", "amount", RAW.names[-1]) == [("tx_10:00.csv", "5", day(1))]
+
+
+def test_a_large_folder_is_listed_and_peeked_at_by_tasks(inbox, landing, monkeypatch):
+    for number in range(1200):
+        upload(inbox, f"many/{number}.csv", number, str(number), header="amount")
+    upload(inbox, "top.csv", 2000, header="anomaly")
+    assert landing.location.walk_up_to(1000)[1] == ["many"]
+    monkeypatch.delattr(Location, "lines")
+    found = {(file.path, file.updated_at, file.header, file.has_rows) for file in landing.csv_files(after=batch(999))}
+    expected = {(f"many/{number}.csv", batch(number), ("amount",), True) for number in range(1000, 1200)}
+    assert found == expected | {("top.csv", batch(2000), ("anomaly",), False)}
+
+
+def test_unbalanced_quotes_are_counted_line_by_line(inbox, landing):
+    upload(inbox, "broken.csv", 1, '1,"two', 'lines"', '2,"a ""b"""', "3", header="a,b")
+    upload(inbox, "header.csv", 1, "1", header='"a')
+    upload(inbox, "fine.csv", 1, header="a")
+    expected = [("broken.csv", 4, 3, 2, False), ("header.csv", 1, 0, 0, False), ("fine.csv", 0, 0, 0, True)]
+    assert_same_rows(inspection.quote_check(landing), expected)
+
+
+def test_header_drift_names_each_departure(inbox, landing):
+    header = ",".join(RAW.names[:-1]).replace("risk_score", " Risk Score").replace("anomaly", "amount,channel")
+    upload(inbox, "a.csv", 1, "1", "2", header=header)
+    findings = {"risk_score": "misspelled", "anomaly": "missing", "amount": "repeated", "channel": "undeclared"}
+    assert_same_rows(inspection.header_drift(landing), [("a.csv", *finding, 2) for finding in findings.items()])
+
+
+def test_records_that_span_lines_and_splits_stay_whole(spark, inbox, warehouse):
+    draw, text = random.Random(0), io.StringIO()
+    records = [(str(n), "é" + "".join(draw.choices('a,"\n ', k=draw.choice([0, 5, 300])))) for n in range(200)]
+    csv.writer(text, lineterminator="\n").writerows(records)
+    upload(inbox, "good.csv", 1, text.getvalue(), '5" disk,"NA\n"', header="amount,anomaly")
+    upload(inbox, "unclosed.csv", 1, "1,fine", '2,"never', "closed", header="amount,anomaly")
+    landing = MultilineLandingFolder(spark, inbox)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128"}):
+        loading.load_backlog(landing, warehouse.raw)
+    assert_same_rows(warehouse.raw.read().select("amount", "anomaly"), [*records, ('5" disk', "NA\n")])
+    assert landing.refused == {"unclosed.csv"}

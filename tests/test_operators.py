@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cupel.operators import columns, ordered, ranking, temporal
 from cupel.operators.skew import find_hot_keys
-from cupel.operators.upsert import upsert
+from cupel.operators.upsert import differences, upsert
 from cupel.session import small_frame
 from tests.support import START, assert_same_rows, at, rows_of
 
@@ -138,10 +138,14 @@ def test_merge_intervals_bridges_nested_and_touching_ones(spark):
     assert_same_rows(merged, [("k", at(0), at(110), 4), ("k", at(116), at(117), 2)])
 
 
-def test_upsert(spark):
+def test_upsert_and_differences_return_only_the_rows_that_change(spark):
     stored = small_frame(spark, [(None, 1), ("same", 1), ("newer", 5), ("alone", 1)], "key string, n long")
     source = small_frame(spark, [(None, 2), ("same", 1), ("newer", 4), ("new", 0)], "key string, n long")
     assert_same_rows(
         upsert(stored, source, ["key"], lambda new, old: new["n"] > old["n"]),
-        [(None, 2, "updated"), ("same", 1, "kept"), ("newer", 5, "kept"), ("alone", 1, "kept"), ("new", 0, "inserted")],
+        [(None, 2, "updated"), ("new", 0, "inserted")],
+    )
+    assert_same_rows(
+        differences(stored, source, ["key"]),
+        [(None, 2, "updated"), ("newer", 4, "updated"), ("alone", 1, "deleted"), ("new", 0, "inserted")],
     )

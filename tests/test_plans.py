@@ -1,18 +1,35 @@
 """Whole runs over two small files, whose transactions and faults are made up for the tests."""
 
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cupel import cli
+from cupel.plans import queries as plan_queries
 from cupel.plans.daily import run_daily, run_ungated
 from cupel.plans.rebuild import rebuild
+from cupel.plans.removal import ErasureIncomplete, erase_addresses, withdraw_failed_batches
 from cupel.plans.resumable import finish_run, run_increment
+from cupel.plans.widening import load_with_extra_columns
 from cupel.quality.audit import QualityFailure
 from cupel.reports.gold import publish_region_risk, publish_top_sales
-from cupel.schema import AMOUNT, RECEIVER, REGION, SCORE
+from cupel.schema import AMOUNT, RECEIVER, REGION, SCORE, SENDER
+from cupel.session import small_frame
 from cupel.sources.warehouse import Warehouse
-from tests.support import HEADER, assert_same_rows, batch, day, rows_of, transaction, upload, write_rows
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    batch,
+    day,
+    rows_of,
+    transaction,
+    transactions,
+    upload,
+    write_rows,
+    write_snapshot,
+)
 
 FIRST_FILE = """
 1700000000,s1,r1,900,sale,Europe,10
@@ -186,3 +203,84 @@ def test_every_command_succeeds_when_there_is_nothing_to_do(inbox, warehouse, co
         layer.create()
     landing = [] if command in cli.WAREHOUSE_JOBS else ["--landing", str(inbox)]
     assert cli.main([command, "--warehouse", warehouse.location.path, *landing]) == 0
+
+
+def test_a_rebuild_forgets_the_batch_of_a_file_that_was_corrected(inbox, landing, warehouse):
+    for uploaded_on, score in ((1, "10"), (2, "90")):
+        upload(inbox, "a.csv", uploaded_on, f"1700000000,s,r,1,sale,Asia,{score}")
+        rebuild(landing, warehouse)
+    assert sizes(warehouse) == [1, 1, 1]
+    assert rows_of(warehouse.region_risk.read()) == [("asia", 90)]
+
+
+def parquet_files(location) -> set[Path]:
+    return set(Path(location.path.removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_layers_widen_for_new_columns_and_leave_stored_batches_alone(spark, inbox, landing, warehouse):
+    upload(inbox, "a.csv", 1, f"{GOOD_LINE}, WEB ,second,x,y", header=f"{HEADER},Channel,channel,!,des_regiao")
+    assert load_with_extra_columns(landing, warehouse) == ["channel"]
+    stored = parquet_files(warehouse.location)
+
+    upload(inbox, "b.csv", 2, f"{GOOD_LINE},a,NA,c", f"{GOOD_LINE},Z,7,c", header=f"{HEADER},path,Batch Id,col1")
+    reopened = Warehouse(spark, warehouse.location)
+    for _ in range(2):
+        extras = load_with_extra_columns(landing, reopened)
+    assert extras == ["batch_id", "channel", "col1", "path"]
+    assert_same_rows(reopened.wide_silver.read().select(*extras), [(None, "web", None, None), ("7", None, "c", "z")])
+    assert reopened.wide_raw.read().count() == reopened.wide_bronze.read().count() == 3
+    assert stored < parquet_files(warehouse.location) and reopened.wide_silver.superseded() == []
+
+
+def test_each_row_lists_the_extras_that_it_has(spark, tmp_path):
+    lines = [(1, 1, "0,both,r,1,sale,Asia,10,B,A"), (2, 1, "0,neither,r,1,sale,Asia,10,null")]
+    snapshot = write_snapshot(tmp_path, landing_files=[(1, "a.csv", day(1), f"{HEADER},z,y")], landing_lines=lines)
+    rows = rows_of(plan_queries.landing_extra_columns_load(spark, snapshot), SENDER, "extra_names", "extra_values")
+    assert sorted(rows) == [("both", ["y", "z"], ["a", "b"]), ("neither", [], [])]
+
+
+def test_a_stopped_withdrawal_is_finished_and_a_further_run_moves_nothing(spark, warehouse, monkeypatch):
+    good, suspect = transaction(region="europe"), transaction(upload=2)
+    warehouse.bronze.write(transactions(spark, [good, suspect, transaction(None, upload=2)]), [batch(1), batch(2)])
+    warehouse.silver.write(transactions(spark, [good, suspect]), [batch(1), batch(2)])
+    monkeypatch.setattr(warehouse.silver, "empty", lambda _batches: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        withdraw_failed_batches(warehouse)
+
+    restarted = Warehouse(spark, warehouse.location)
+    expected = [(day(1), 0, False, 1, 1, 0, 0), (day(2), 1, True, 0, 0, 2, 1)]
+    assert_same_rows(withdraw_failed_batches(restarted), expected)
+    quarantined = restarted.quarantines["silver"].current()
+    assert_same_rows(withdraw_failed_batches(restarted), expected)
+    assert restarted.quarantines["silver"].current() == quarantined
+    assert rows_of(restarted.region_risk.read()) == [("europe", 10)]
+    assert set(rows_of(restarted.quality_report.read(), "status")) == {("PASS",)}
+
+
+@pytest.fixture
+def with_a_secret_address(inbox, landing, warehouse):
+    upload(inbox, "a.csv", 1, GOOD_LINE, "1, Secret ,r,1,sale", "no time,secret,secret,1", "2,,r,1")
+    upload(inbox, "b.csv", 2, "3,s,SECRET,900,sale")
+    upload(inbox, "c.csv", 3, GOOD_LINE)
+    rebuild(landing, warehouse)
+
+
+@pytest.mark.usefixtures("with_a_secret_address")
+def test_an_erased_address_is_in_no_file_and_other_batches_are_untouched(spark, warehouse):
+    addresses = small_frame(spark, [("secret\t",), ("SECRET",), (None,)], "address string")
+    untouched = warehouse.raw.current([batch(3)])
+    report = erase_addresses(warehouse, addresses)
+    assert_same_rows(report.where("layer = 'raw'").drop("layer"), [(day(1), 4, 2, 2), (day(2), 1, 1, 0), (day(3), 1, 0, 1)])
+    assert sizes(warehouse) == [3, 3, 2] and warehouse.raw.current([batch(3)]) == untouched
+    assert not any("secret" in str(pq.ParquetFile(file).read().to_pylist()).lower() for file in parquet_files(warehouse.location))
+    assert set(rows_of(erase_addresses(warehouse, addresses), "rows_erased")) == {(0,)}
+
+
+@pytest.mark.usefixtures("with_a_secret_address")
+def test_an_erasure_names_the_folders_of_earlier_runs_instead_of_deleting_them(spark, warehouse, tmp_path):
+    (tmp_path / "addresses.txt").write_text("secret\n\n")
+    files = parquet_files(warehouse.location)
+    with pytest.raises(ErasureIncomplete) as raised:
+        cli.main(["erase", "--warehouse", warehouse.location.path, "--addresses", str(tmp_path / "addresses.txt")])
+    assert sizes(warehouse) == [3, 3, 2] and files < parquet_files(warehouse.location)
+    assert len(raised.value.folders) == 3 * 2 + 2

@@ -5,14 +5,25 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
+from cupel import cli
 from cupel.layers.silver import to_silver
 from cupel.quality import queries
 from cupel.quality.audit import QualityFailure, run_audit
 from cupel.quality.publishing import publish_audited
-from cupel.quality.rules import Rule, rule_results
+from cupel.quality.rules import Rule, declared_rules, rule_results
 from cupel.schema import SCORE, SENDER
 from cupel.sources.snapshot import Snapshot
-from tests.support import assert_same_rows, batch, day, rows_of, run_sql, transaction, transactions, write_snapshot
+from tests.support import (
+    assert_same_rows,
+    batch,
+    day,
+    rows_of,
+    run_sql,
+    transaction,
+    transactions,
+    write_rows,
+    write_snapshot,
+)
 
 
 def test_status_is_judged_before_rounding(spark):
@@ -120,3 +131,27 @@ def test_a_repaired_batch_is_released(spark, warehouse):
         warehouse.bronze.write(transactions(spark, [transaction(score=score)]), [batch(1)])
         publish_audited(warehouse.bronze, warehouse)
         assert (warehouse.silver.batches(), warehouse.held_batches.batches()) == (published, held)
+
+
+def test_any_number_of_rules_is_read_and_audited_in_groups(spark, tmp_path, monkeypatch):
+    declared = [(n, "silver", SCORE, "below", f"{SCORE} < {n}", None, True) for n in range(10_001)]
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, quality_rules=declared, silver_transactions=[transaction()]))
+    rules = declared_rules(snapshot.table("quality_rules"))
+    assert len(rules) == 10_001
+    monkeypatch.setattr("cupel.quality.audit._RULES_PER_SCAN", 5)
+    results = run_audit(spark, snapshot.layers, rules[:13]).results
+    assert [(row.rule_id, row.qtd_erros) for row in results] == [(n, n > 10) for n in range(13)]
+
+
+def test_the_change_report_signals_a_table_that_it_cannot_read(spark, tmp_path, caplog):
+    write_rows(tmp_path / "silver_transactions.parquet", [transaction()])
+    assert queries.quality_change(spark, str(tmp_path)).count() == 6
+    assert "bronze could not be audited" in caplog.text
+    with pytest.raises(QualityFailure, match="bronze"):
+        queries.quality_change(spark, str(tmp_path), enforce=True)
+
+
+def test_the_gate_command_writes_its_verdicts_and_then_fails(spark, odd_snapshot, tmp_path):
+    output = str(tmp_path / "verdicts")
+    assert cli.main(["query", "quality_gate", "--snapshot", odd_snapshot, "--output", output]) == cli.AUDIT_FAILED
+    assert spark.read.parquet(output).where("stops_run").count() > 0

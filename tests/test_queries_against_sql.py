@@ -31,6 +31,7 @@ STATEMENTS = {
     intake.landing_strict_check: intake_sql.STRICT_CHECK,
     intake.null_token_counts: intake_sql.NULL_TOKEN_USAGE,
     intake.landing_header_drift: intake_sql.HEADER_DRIFT,
+    intake.landing_quote_check: intake_sql.QUOTE_CHECK,
     layers.bronze_load: layers_sql.NEWEST_BATCH_TYPED,
     layers.bronze_load_float: layers_sql.NEWEST_BATCH_TYPED_AS_FLOATS,
     layers.bronze_catch_up: layers_sql.WAITING_BATCHES_TYPED,
@@ -45,6 +46,8 @@ STATEMENTS = {
     layers.new_batch_gate: layers_sql.WAITING_WORK,
     plans.ungated_increment: plans_sql.SILVER_AFTER_UNGATED_RUN,
     plans.rebuild_from_landing: plans_sql.GOLD_FROM_LANDING,
+    plans.failed_batch_withdrawal: plans_sql.WITHDRAWN_BATCHES,
+    plans.address_erasure: plans_sql.ERASED_ROW_COUNTS,
     quality.quality_change: quality_sql.CHANGE_SINCE_LAST_AUDIT,
     quality.quality_by_batch: quality_sql.RULES_BY_BATCH,
     quality.quality_violation_rows: quality_sql.VIOLATING_ROWS,

@@ -114,3 +114,25 @@ def test_uploads_that_spark_does_not_announce_are_carried_too(inbox, landing, wa
     upload(inbox, "_hidden.csv", 3, "0,hidden,r,1")
     job.catch_up()
     assert_same_rows(job.result().select(SENDER), [("first",), ("overwritten in place",), ("hidden",)])
+
+
+def test_a_hidden_file_joins_the_batch_of_its_upload_time(inbox, landing, warehouse):
+    job = landing_to_silver(landing, warehouse)
+    for name in ("a.csv", "_b.csv"):
+        upload(inbox, name, 1, f"0,{name},r,1")
+        job.catch_up()
+    assert_same_rows(job.result().select(SENDER), [("a.csv",), ("_b.csv",)])
+
+
+def test_an_epoch_lists_no_folder_of_its_own(inbox, landing, warehouse, monkeypatch):
+    upload(inbox, "sub/a b%.csv", 1, "0,s,r,1")
+    monkeypatch.delattr(Location, "walk_up_to")
+    landing_to_silver(landing, warehouse).start(availableNow=True).awaitTermination()
+    assert warehouse.silver.read().count() == 1
+
+
+def test_top_sales_are_looked_up_again_when_the_runners_up_run_out(run_stream):
+    first = [transaction(10, receiver=receiver, amount=amount) for amount, receiver in enumerate("fedcba", start=2)]
+    later = [transaction(20, receiver=receiver, amount=1) for receiver in "ab"]
+    result = run_stream(lambda rows, folder: reports.running_top_sales(rows, folder, reserve=1), first, later)
+    assert rows_of(result, "address_receiver") == [("c",), ("d",), ("e",)]

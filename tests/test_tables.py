@@ -13,8 +13,10 @@ from cupel.operators.upsert import upsert
 from cupel.schema import AMOUNT, SENDER, STAMP, TIME, TRANSACTIONS
 from cupel.session import MICROSECOND_TIMESTAMPS, settings, small_frame
 from cupel.sources import catalog
+from cupel.sources.keyed import KeyedTable
+from cupel.sources.location import Location
 from cupel.sources.scratch import keep, scratch_space, shared_folder
-from cupel.sources.tables import AppendLog, BatchTable, ExportedLayer, VersionedTable, Written, overwrite
+from cupel.sources.tables import AppendLog, BatchTable, ExportedLayer, ReplacedTable, Written, write_new
 from tests.support import assert_same_rows, batch, rows_of, transaction, transactions
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -74,7 +76,7 @@ def test_a_write_refuses_rows_of_other_batches_and_other_types(spark, warehouse)
 def test_a_half_written_batch_is_invisible_until_it_is_written_again(spark, warehouse):
     table = warehouse.silver
     table.write(uploads(spark, a=1), [batch(1)])
-    overwrite(uploads(spark, b=2), table.folder_of(batch(2)))
+    write_new(uploads(spark, b=2), table.folder_of(batch(2)) / "write=1")
     assert (table.mark(), senders_in(table)) == (batch(1), ["a"])
     table.write(uploads(spark, b=2, c=2), [batch(2)])
     assert senders_in(table) == ["a", "b", "c"]
@@ -97,52 +99,93 @@ def test_a_repeated_append_counts_once(spark, folder):
     assert_same_rows(AppendLog(folder).read(), [(9,), (10,)])
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_failure_in_the_final_write_leaves_the_old_report(spark, folder, adaptive):
+    report = ReplacedTable(folder, "id long")
+    report.replace(spark.range(2))
+    doomed = spark.range(100).repartition(4).selectExpr("IF(id = 99, raise_error('lost'), id) AS id")
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}), pytest.raises(SPARK_ERRORS, match="lost"):
+        report.replace(doomed)
+    assert_same_rows(ReplacedTable(folder, "id long").read(), [(0,), (1,)])
+
+
+def test_a_batch_keeps_its_old_rows_until_its_replacement_is_complete(spark, warehouse, monkeypatch):
+    table = warehouse.silver
+    table.write(uploads(spark, old=1), [batch(1)])
+
+    def stop(_marker: Location) -> None:
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "touch", stop)
+        table.write(uploads(spark, unfinished=1), [batch(1)])
+    assert senders_in(table) == ["old"]
+    table.write(uploads(spark, new=1), [batch(1)])
+    assert senders_in(table) == ["new"] and len(table.superseded()) == 2
+
+
+def test_only_the_object_that_wrote_a_superseded_folder_discards_it(spark, warehouse):
+    warehouse.silver.write(uploads(spark, first=1), [batch(1)])
+    later = BatchTable(warehouse.silver.location, None, STAMP)
+    for _ in range(2):
+        later.write(uploads(spark, second=1), [batch(1)])
+    (left,) = later.discard_own_superseded()
+    assert rows_of(spark.read.parquet(left.pattern), SENDER) == [("first",)]
+    assert senders_in(later) == ["second"] and len(later.superseded()) == 1
+
+
 @pytest.fixture
-def versioned(spark, folder):
-    table = VersionedTable(folder, "key long, n long", F.floor(F.col("key") / 10))
+def keyed(spark, folder):
+    table = KeyedTable(folder, "key long, n long", ["key"], F.floor(F.col("key") / 10))
     merge(table, [(-1, 0), (1, 0), (11, 0)])
     return table
 
 
 def merge(table, rows, version=None):
     source = small_frame(table.location.spark, rows, table.schema)
-    table.merge(source, lambda stored, new: upsert(stored, new, ["key"]), version)
+    table.merge(source, lambda stored, new: upsert(stored, new, ["key"], lambda a, b: a["n"] > b["n"]), version)
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(versioned):
-    merge(versioned, [(11, 1), (12, 1)])
-    assert versioned.location.glob("version=1/part=*") == ["version=1/part=1"]
-    assert_same_rows(
-        versioned.read_with_note("outcome", "kept"),
-        [(-1, 0, "kept"), (1, 0, "kept"), (11, 1, "updated"), (12, 1, "inserted")],
-    )
+def rows_on_disk(table) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files_of(table.location))
 
 
-def test_a_folder_is_superseded_once_no_replay_can_need_it(versioned):
-    merge(versioned, [(11, 1)])
-    assert versioned.superseded() == []
-    merge(versioned, [(1, 1)])
-    assert [local(old) for old in versioned.superseded()] == [local(versioned.location) / "version=0/part=1"]
+def test_a_merge_that_touches_every_partition_writes_only_what_changes(keyed):
+    merge(keyed, [(-1, 0), (1, -5), (11, 1), (12, 1)])
+    assert rows_on_disk(keyed) == 3 + 2
+    assert_same_rows(keyed.read_with_outcome(), [(-1, 0, "kept"), (1, 0, "kept"), (11, 1, "updated"), (12, 1, "inserted")])
+    merge(keyed, [(11, 1), (12, 1)])
+    assert rows_on_disk(keyed) == 3 + 2
+    assert rows_of(keyed.read_with_outcome(), "outcome") == [("kept",)] * 4
+
+
+def test_small_layers_are_folded_without_the_large_one_and_deletions_hold(spark, keyed):
+    expected = {key: 0 for key in range(30) if key != 11}
+    keyed.replace(small_frame(spark, expected.items(), keyed.schema))
+    for n in range(1, 9):
+        assert keyed.superseded() == []
+        keyed.put(small_frame(spark, [(n % 3, n)], keyed.schema))
+        expected[n % 3] = n
+    assert_same_rows(keyed.read(), list(expected.items()))
+    assert sum(spark.read.parquet(old.pattern).count() for old in keyed.superseded()) == 6
     with pytest.raises(ValueError, match="cannot be redone"):
-        merge(versioned, [(11, 1)], version=1)
+        merge(keyed, [(11, 1)], version=1)
 
 
-def test_a_failed_merge_loses_no_row(versioned):
+def test_a_failed_merge_loses_no_row(keyed):
+    failing = {"n": F.raise_error("stopped").cast("long"), "outcome": F.lit("updated")}
     with pytest.raises(SPARK_ERRORS, match="stopped"):
-        versioned.merge(
-            versioned.read(), lambda stored, _: stored.withColumn("n", F.raise_error("stopped").cast("long"))
-        )
-    assert_same_rows(versioned.read(), [(-1, 0), (1, 0), (11, 0)])
-    merge(versioned, [(1, 5)])
-    assert_same_rows(versioned.read(), [(-1, 0), (1, 5), (11, 0)])
+        keyed.merge(keyed.read(), lambda stored, _: stored.withColumns(failing))
+    assert_same_rows(keyed.read(), [(-1, 0), (1, 0), (11, 0)])
+    merge(keyed, [(1, 5)])
+    assert_same_rows(keyed.read(), [(-1, 0), (1, 5), (11, 0)])
 
 
-def test_a_replayed_version_starts_from_the_one_before(spark, versioned):
+def test_a_replayed_version_starts_from_the_one_before(spark, keyed):
     for _ in range(2):
-        versioned.merge(
-            small_frame(spark, [(1, 7)], versioned.schema), lambda stored, new: stored.union(new), version=1
-        )
-    assert_same_rows(versioned.read(), [(-1, 0), (1, 0), (1, 7), (11, 0)])
+        source = small_frame(spark, [(1, 0)], keyed.schema)
+        keyed.merge(source, lambda stored, _: stored.selectExpr("key", "n + 7 AS n", "'updated' AS outcome"), version=1)
+    assert_same_rows(keyed.read(), [(-1, 0), (1, 7), (11, 0)])
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
@@ -160,12 +203,17 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
 
 def test_registered_tables_show_complete_batches_to_sql(spark, warehouse):
     warehouse.silver.write(uploads(spark, a=1), [batch(1)])
-    overwrite(uploads(spark, half_written=3), warehouse.silver.folder_of(batch(3)))
+    write_new(uploads(spark, half_written=3), warehouse.silver.folder_of(batch(3)) / "write=1")
     names = catalog.register(warehouse, "refinery")
     assert [spark.table(name).count() for name in names] == [0, 0, 1, 0, 0]
     warehouse.silver.write(uploads(spark, b=2), [batch(2)])
     catalog.register(warehouse, "refinery")
     assert_same_rows(spark.sql(f"SELECT {SENDER} FROM refinery.silver"), [("a",), ("b",)])
+    warehouse.silver.write(uploads(spark, c=2), [batch(1), batch(2)])
+    warehouse.region_risk.replace(small_frame(spark, [("asia", 1.0)], warehouse.region_risk.schema))
+    catalog.register(warehouse, "refinery")
+    assert rows_of(spark.sql(f"SELECT {SENDER} FROM refinery.silver")) == [("c",)]
+    assert rows_of(spark.table("refinery.region_risk_average")) == [("asia", 1.0)]
 
 
 def test_overlapping_settings_hold_until_the_last_block_ends(spark):
