@@ -18,19 +18,20 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import chunks, offsets_of, run_starts, ship_library
+from cupel.llm.batches import chunks, offsets_of, run_starts
 from cupel.llm.expressions import uniform, whole_text
 from cupel.llm.frames import PROMPT_SHUFFLE_CLEANUP, one_per_id, shuffle_partitions
 from cupel.llm.incidence import Incidence
 from cupel.llm.linking import TILE_LINKS, TileLinks, with_components
+from cupel.llm.parcels import PARCELS, Routing, block_of, unpack
 from cupel.session import settings
 from cupel.sources.scratch import keep, scratch_space
+from cupel.sources.shipping import ship_library
 
-_PARCELS = "block long, entries binary"
 _CHUNK_BYTES = 3 * 2**20
 _SIGHTINGS_OF_HOT_COLUMN = 32
 _MAX_HOT_COLUMNS = 2**20
@@ -40,11 +41,13 @@ _MAX_HOT_COLUMNS = 2**20
 class Blocking:
     """How much one task holds at a time. None of these changes the result.
 
-    A block of the matrix covers about `block_bytes` of text. A column with more than about `hot_column_rows` holders
-    is spread over all blocks. A tile is two strips, each of about `strip_rows` rows and `strip_entries` ones at most.
+    A block of the matrix covers about `block_bytes` of text, and a task writes to `fan_out` blocks at most. A column
+    with more than about `hot_column_rows` holders is spread over all blocks. A tile is two strips, each of about
+    `strip_rows` rows and `strip_entries` ones at most.
     """
 
     block_bytes: int = 4 * 2**20
+    fan_out: int = 2048
     hot_column_rows: int = 250_000
     strip_rows: int = 512
     strip_entries: int = 250_000
@@ -66,8 +69,10 @@ def jaccard_join(
 
     Words lie between ASCII white space, with A to Z lower-cased. A text of fewer words is one shingle. Null, empty and
     blank texts have none and link with nothing. Rows without an id are left out, and a repeated id counts once, with
-    its greatest text. Shingles are compared by 64-bit hashes. Copies of a text are multiplied as one row; g different
-    near copies take g * g overlap counts, spread over tiles.
+    its greatest text. Other columns are ignored, and an empty table gives no rows.
+
+    Shingles are compared by 64-bit hashes. Copies of a text are multiplied as one row; g different near copies take
+    g * g overlap counts, spread over tiles.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and the threshold above 0 and at most 1")
@@ -79,8 +84,9 @@ def jaccard_join(
         digested = texts.selectExpr("id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes")
         digests = scratch.save(digested, bytes=F.sum("bytes"))
         count = max(shuffle_partitions(spark), (digests.measures["bytes"] or 0) // blocking.block_bytes)
+        routing = Routing.reaching(count, blocking.fan_out)
         hot = _hot_columns(texts, words, digests.count, blocking.hot_column_rows)
-        chosen = _choose_blocks(_count_columns(texts, words, hot, count), ratio)
+        chosen = _choose_blocks(_count_columns(texts, words, hot, routing), ratio)
         items = keep(digests.rows.drop("bytes").join(chosen, "id", "left").fillna({"n_shingles": 0})).rows
 
         alike = items.where("size(blocks) > 0").groupBy("digest", "n_shingles", "blocks")
@@ -104,13 +110,13 @@ def _hot_columns(texts: DataFrame, words: int, documents: int, hot_rows: int) ->
     return np.sort(often.orderBy(F.desc("count"), "gram").limit(_MAX_HOT_COLUMNS).toArrow()["gram"].to_numpy())
 
 
-def _count_columns(texts: DataFrame, words: int, hot: np.ndarray, blocks: int) -> DataFrame:
-    """Parcels for the row blocks, with (document, number of holders, first holder) for every one in the matrix.
+def _count_columns(texts: DataFrame, words: int, hot: np.ndarray, routing: Routing) -> GroupedData:
+    """The parcels of each row block, with (document, number of holders, first holder) for every one in the matrix.
 
     Inside its block a column is known by 32 bits. Columns that agree in them are counted as one, which can only send a
     document to a block that it need not have joined.
     """
-    shared_hot = texts.sparkSession.sparkContext.broadcast(hot)
+    shared_hot, blocks = texts.sparkSession.sparkContext.broadcast(hot), routing.blocks
 
     def by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,10 +126,10 @@ def _count_columns(texts: DataFrame, words: int, hot: np.ndarray, blocks: int) -
                 targets, names = (matrix.columns >> 32) % blocks, matrix.columns & 0xFFFFFFFF
                 is_hot = pc.is_in(matrix.columns, pa.array(shared_hot.value)).to_numpy(zero_copy_only=False)
                 targets[is_hot], names[is_hot] = _row_block(ids[is_hot], blocks), ~names[is_hot]
-                yield _parcels(targets, ids, names)
+                yield routing.send(TaskContext.get().partitionId(), targets, ids, names)
 
     def by_row(parcels: pa.Table) -> pa.Table:
-        ids, names = _entries(parcels, fields=2)
+        ids, names = unpack(parcels, fields=2)
         order = np.argsort(names)
         starts = run_starts(names[order])
         lengths = np.diff(starts, append=len(order))
@@ -133,16 +139,18 @@ def _count_columns(texts: DataFrame, words: int, hot: np.ndarray, blocks: int) -
         # No task sees all of a hot column, so all agree to rank it last and to give it a block of its own.
         is_hot = names < 0
         holders[is_hot], first[is_hot] = np.iinfo(np.int64).max, names[is_hot]
-        return pa.table(_parcels(_row_block(ids, blocks), ids, holders, np.where(holders > 1, first, 0)))
+        first[holders == 1] = 0
+        return pa.table(routing.send(block_of(parcels), _row_block(ids, blocks), ids, holders, first))
 
-    return texts.mapInArrow(by_column, _PARCELS).groupBy("block").applyInArrow(by_row, _PARCELS)
+    column_blocks = routing.deliver(texts.mapInArrow(by_column, PARCELS), fields=2)
+    return routing.deliver(column_blocks.applyInArrow(by_row, PARCELS), fields=3)
 
 
-def _choose_blocks(counted: DataFrame, ratio: Fraction) -> DataFrame:
+def _choose_blocks(row_blocks: GroupedData, ratio: Fraction) -> DataFrame:
     """Each document that has shingles, with their number and the `blocks` in which it may meet a partner."""
 
     def choose(parcels: pa.Table) -> pa.Table:
-        ids, holders, first = _entries(parcels, fields=3)
+        ids, holders, first = unpack(parcels, fields=3)
         documents = pa.array(ids).dictionary_encode()
         rows = documents.indices.to_numpy()
         sizes = np.bincount(rows)
@@ -155,7 +163,7 @@ def _choose_blocks(counted: DataFrame, ratio: Fraction) -> DataFrame:
         blocks = pa.ListArray.from_arrays(offsets_of(np.maximum(wanted, 0)), first[rarest])
         return pa.table({"id": documents.dictionary, "n_shingles": sizes, "blocks": blocks})
 
-    chosen = counted.groupBy("block").applyInArrow(choose, "id long, n_shingles long, blocks array<long>")
+    chosen = row_blocks.applyInArrow(choose, "id long, n_shingles long, blocks array<long>")
     return chosen.withColumn("blocks", F.array_distinct("blocks"))
 
 
@@ -166,9 +174,8 @@ def _tiles(classes: DataFrame, texts: DataFrame, blocking: Blocking) -> DataFram
     sizes = members.groupBy("block").agg(F.count("*").alias("members"), F.ceil(needed).alias("strips"))
     # As a table of its own, this side lets adaptive execution split the members of a very large block.
     shared = keep(sizes.where("members > 1").selectExpr("block", "least(members, strips) AS strips")).rows
-    seats = members.join(shared, "block").selectExpr(
-        "id", "copies", "block", "strips", "pmod(xxhash64(id), strips) AS strip", "filter(blocks, b -> b < block) AS earlier"
-    )
+    strip, earlier = "pmod(xxhash64(id), strips) AS strip", "filter(blocks, other -> other < block) AS earlier"
+    seats = members.join(shared, "block").selectExpr("id", "copies", "block", "strips", strip, earlier)
     return (
         texts.join(seats.hint("shuffle_hash"), "id")
         .withColumn("facing", F.explode(F.expr("sequence(0, strips - 1)")))
@@ -206,21 +213,3 @@ def _multiply(tiles: DataFrame, words: int, ratio: Fraction) -> DataFrame:
 def _row_block(ids: np.ndarray, blocks: int) -> np.ndarray:
     """A multiplicative hash, so that ids with a common stride still spread."""
     return ((ids * 0x2545F4914F6CDD1D) >> 32) % blocks
-
-
-def _parcels(targets: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
-    """One compressed parcel of entries per target block. As a Spark row, an entry would take several times the room."""
-    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
-    starts = run_starts(targets[order])
-    # Bytes of equal significance are stored together, since the upper ones hardly vary.
-    planes = np.stack([field[order] for field in fields], axis=1).view(np.uint8).T
-    compressor = zstandard.ZstdCompressor(level=1)
-    packed = [compressor.compress(part.tobytes()) for part in np.split(planes, starts, axis=1)[1:]]
-    return pa.record_batch({"block": targets[order[starts]], "entries": pa.array(packed, pa.binary())})
-
-
-def _entries(parcels: pa.Table, fields: int) -> np.ndarray:
-    """The entries of all parcels, as one row per field."""
-    unpacked = map(zstandard.ZstdDecompressor().decompress, parcels["entries"].to_pylist())
-    records = np.concatenate([np.frombuffer(planes, np.uint8).reshape(8 * fields, -1).T for planes in unpacked])
-    return np.ascontiguousarray(records).view(np.int64).T.copy()

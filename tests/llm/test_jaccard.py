@@ -17,6 +17,8 @@ from cupel.session import small_frame
 from tests.llm.support import ODD_TEXTS, brute_force_groups, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
+AS_IF_HUGE = Blocking(block_bytes=50_000, fan_out=5, hot_column_rows=20, strip_rows=16, strip_entries=900)
+
 
 def shingles(text: str | None, width: int) -> set[tuple]:
     words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
@@ -48,10 +50,7 @@ def family(seed: int, size: int) -> list[str]:
     return [" ".join(words) for words in members]
 
 
-@pytest.mark.parametrize(
-    ("width", "percent", "blocking"),
-    [(3, 90, Blocking()), (5, 80, Blocking(block_bytes=50_000, hot_column_rows=20, strip_rows=16, strip_entries=900))],
-)
+@pytest.mark.parametrize(("width", "percent", "blocking"), [(3, 90, Blocking()), (5, 80, AS_IF_HUGE)])
 def test_links_are_those_of_comparing_all_pairs(spark, as_if_large, width, percent, blocking):
     shared_passage = [prose(seed, seed % 9) + " " + prose(99, 50) for seed in range(30)]
     spellings = ["One two", "one\tTWO ", "one two three", "É a b", "é a b", "a\xa0b", "a b"]
