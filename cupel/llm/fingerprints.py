@@ -1,44 +1,48 @@
-"""Document fingerprints as Merkle trees: paragraphs are the leaves, sections the branches, and the root is the whole.
+"""Document fingerprints as Merkle trees over sections and paragraphs.
 
 A paragraph is what lies between two line feeds. A section ends after a blank paragraph, and also after one paragraph in
 eight, chosen by its hash. Text without blank lines thus has sections too, and an insertion does not shift the others.
+A paragraph's hash is made from those of its sentences, so that an edit can be placed in a long paragraph as well.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.expressions import let, total
 
+_SENTENCE = r"(?s).+?(?:[.!?] |[。！？]|\z)"
 _HASH_LENGTH = 64
 # One hash in eight sorts before this text.
 _SECTION_END_BELOW = "2"
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a whole text: (root, sections), a section being (hash, first, paragraphs) and a leaf (hash, length).
+    """The tree of a whole text, as nested structs.
 
-    Hashes are SHA-256 in hex, and `first` is the number of paragraphs before the section. Nothing is normalised, so
-    two roots are equal exactly if the texts are. A null text has the tree of the empty one.
+    A tree is (hash, sections), a section (hash, paragraphs, first), a paragraph (hash, sentences) and a sentence (hash,
+    length). Hashes are SHA-256 in hex, and `first` is the number of paragraphs before the section. Nothing is
+    normalised, so two roots are equal exactly if the texts are. A null text has the tree of the empty one.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(_node_hash("paragraph", paragraph).alias("hash"), F.length(paragraph).alias("length"))
+    def sentence(content: Column) -> Column:
+        return F.struct(_node_hash("sentence", content).alias("hash"), F.length(content).alias("length"))
 
-    def crown(sections: Column) -> Column:
-        return F.struct(_parent_hash("document", sections).alias("root"), sections.alias("sections"))
+    def paragraph(line: Column) -> Column:
+        return _branch("paragraph", "sentences", F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), sentence))
 
-    return let(let(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), leaf), _sections), crown)
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph)
+    return _branch("document", "sections", let(paragraphs, _sections))
 
 
 def with_fingerprint(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     """Add each row's `tree` and its root, the `fingerprint`. Rows are treated one by one and nothing is shuffled."""
-    return docs.withColumn("tree", merkle_tree(F.col(text_col))).withColumn("fingerprint", F.col("tree.root"))
+    return docs.withColumn("tree", merkle_tree(F.col(text_col))).withColumn("fingerprint", F.col("tree.hash"))
 
 
 def likeness(tree: Column, other: Column) -> Column:
     """The weight of the nodes that two trees share over that of the nodes in either: 1 only for equal texts.
 
-    A paragraph weighs as much as its characters and line feed. Sections and roots weigh 1, so order counts a little.
+    A sentence weighs as much as it has characters. Every node above weighs 1, so order counts a little.
     """
 
     def weight(nodes: Column) -> Column:
@@ -48,62 +52,71 @@ def likeness(tree: Column, other: Column) -> Column:
         return weight(F.array_intersect(own, theirs)) / weight(F.array_union(own, theirs))
 
     measured = let(_weighted_nodes(tree), lambda own: let(_weighted_nodes(other), lambda theirs: share(own, theirs)))
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(measured)
+    return F.when(tree["hash"] == other["hash"], 1.0).otherwise(measured)
 
 
-def locate_edits(versions: DataFrame, *, old_col: str = "old", new_col: str = "new", id_col: str = "doc_id") -> DataFrame:
+def locate_edits(
+    versions: DataFrame, *, old_col: str = "old", new_col: str = "new", id_col: str = "doc_id"
+) -> DataFrame:
     """For rows that hold two trees of a document, the paragraphs that only one of them has.
 
-    Returns the id, `change` (removed or added), and the `section` and `paragraph` number, from 0, in the version that
-    has it. Only differing branches are opened: equal roots end the search, and so does a section that both trees have,
-    wherever it stands. A null tree has no paragraphs. Rows that share an id, null included, are compared as one.
+    Returns the id, `change` (removed or added), the `section` and `paragraph` number in the version that has it, and
+    the numbers of its `sentences` that differ, all from 0. Only differing branches are opened: equal roots end the
+    search, and so does a section or paragraph that both trees have, wherever it stands. A null tree has no paragraphs.
+    Rows that share an id, null included, are compared as one.
     """
-    trees = versions.select(F.col(id_col).alias("id"), F.col(old_col).alias("removed"), F.col(new_col).alias("added"))
-    sides = trees.where("NOT removed.root <=> added.root").unpivot("id", ["removed", "added"], "change", "tree")
-    sections = sides.select("id", "change", F.posexplode("tree.sections").alias("section", "node"))
-    leaves = _on_one_side(sections).select(
-        "id", "change", "section", "node.first", F.posexplode("node.paragraphs").alias("place", "node")
-    )
-    paragraph = (F.col("first") + F.col("place")).alias("paragraph")
-    return _on_one_side(leaves).select(F.col("id").alias(id_col), "change", "section", paragraph).distinct()
+    equal_nodes = Window.partitionBy("id", "node.hash")
+    on_one_side = F.min("change").over(equal_nodes) == F.max("change").over(equal_nodes)
 
+    def children(nodes: DataFrame, level: str) -> DataFrame:
+        each = f"posexplode_outer(node.{level}s) AS ({level}, child)"
+        opened = nodes.where("differs").selectExpr("* EXCEPT (node)", each).withColumnRenamed("child", "node")
+        return opened.withColumn("differs", on_one_side & F.col(level).isNotNull())
 
-def _on_one_side(nodes: DataFrame) -> DataFrame:
-    alone = F.expr("min(change) OVER (PARTITION BY id, node.hash) = max(change) OVER (PARTITION BY id, node.hash)")
-    return nodes.withColumn("alone", alone).where("alone").drop("alone")
+    trees = versions.select(F.col(id_col).alias("id"), F.col(old_col).alias("removed"), F.col(new_col).alias("added"))
+    compared = trees.withColumn("differs", F.expr("NOT removed.hash <=> added.hash"))
+    roots = compared.unpivot(["id", "differs"], ["removed", "added"], "change", "node")
+    sections = children(roots, "section").withColumn("first", F.col("node.first"))
+    return (
+        children(children(sections, "paragraph"), "sentence")
+        .groupBy(F.col("id").alias(id_col), "change", "section", F.expr("first + paragraph").alias("paragraph"))
+        .agg(F.expr("sort_array(collect_set(IF(differs, sentence, NULL))) AS sentences"))
+    )
 
 
-def _sections(leaves: Column) -> Column:
+def _sections(paragraphs: Column) -> Column:
     def ends_section(count: Column) -> Column:
-        leaf = F.element_at(leaves, count)
-        return (count == F.size(leaves)) | (leaf["length"] == 0) | (leaf["hash"] < _SECTION_END_BELOW)
+        last = F.element_at(paragraphs, count)
+        return (count == F.size(paragraphs)) | (F.size(last["sentences"]) == 0) | (last["hash"] < _SECTION_END_BELOW)
 
     def section(first: Column, end: Column) -> Column:
-        def branch(own: Column) -> Column:
-            return F.struct(_parent_hash("section", own).alias("hash"), first.alias("first"), own.alias("paragraphs"))
-
-        return let(F.transform(F.sequence(first + 1, end), lambda count: F.element_at(leaves, count)), branch)
+        own = F.transform(F.sequence(first + 1, end), lambda count: F.element_at(paragraphs, count))
+        return _branch("section", "paragraphs", own, first.alias("first"))
 
     def between(ends: Column) -> Column:
         return F.transform(ends, lambda end, place: section(F.coalesce(F.get(ends, place - 1), F.lit(0)), end))
 
-    return let(F.filter(F.sequence(F.lit(1), F.size(leaves)), ends_section), between)
+    return let(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), ends_section), between)
 
 
-def _node_hash(level: str, content: Column) -> Column:
-    """The level is hashed too, so that no paragraph can pass for a section."""
-    return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
+def _branch(level: str, name: str, children: Column, *more: Column) -> Column:
+    def node(own: Column) -> Column:
+        return F.struct(_node_hash(level, F.array_join(own["hash"], "")).alias("hash"), own.alias(name), *more)
+
+    return let(children, node)
 
 
-def _parent_hash(level: str, children: Column) -> Column:
-    return _node_hash(level, F.array_join(children["hash"], ""))
+def _node_hash(level: str, content: Column) -> Column:
+    """The level is hashed too, so that no sentence can pass for a paragraph."""
+    return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
 def _weighted_nodes(tree: Column) -> Column:
     """Every node as its hash followed by its weight; Spark's set functions take linear time only on plain values."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
-    branches = F.array_append(tree["sections"]["hash"], tree["root"])
+    paragraphs = F.flatten(tree["sections"]["paragraphs"])
+    leaves = F.flatten(paragraphs["sentences"])
+    branches = F.concat(paragraphs["hash"], tree["sections"]["hash"], F.array(tree["hash"]))
     return F.concat(
-        F.transform(leaves, lambda leaf: F.concat(leaf["hash"], (leaf["length"] + 1).cast("string"))),
+        F.transform(leaves, lambda leaf: F.concat(leaf["hash"], leaf["length"].cast("string"))),
         F.transform(branches, lambda node: F.concat(node, F.lit("1"))),
     )

@@ -1,10 +1,12 @@
 """Merkle roots against a plain version, likeness, and finding edits."""
 
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.llm.__main__ import main
 from cupel.llm.fingerprints import likeness, locate_edits, merkle_tree, with_fingerprint
 from cupel.session import small_frame
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose, with_clashing_columns
@@ -17,10 +19,11 @@ def plain_root(text: str | None) -> str:
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += (leaf := digest("paragraph", paragraph))
-        if not paragraph or leaf[0] in "01":
+        sentences = re.findall(r"(?s).+?(?:[.!?] |[。！？]|\Z)", paragraph)
+        sections[-1] += (node := digest("paragraph", "".join(digest("sentence", own) for own in sentences)))
+        if not paragraph or node[0] in "01":
             sections.append("")
-    return digest("document", "".join(digest("section", leaves) for leaves in sections if leaves))
+    return digest("document", "".join(digest("section", nodes) for nodes in sections if nodes))
 
 
 def versions(spark, *pairs):
@@ -47,10 +50,24 @@ def test_likeness_weighs_shared_paragraphs_by_length(spark):
 def test_edits_are_located_in_a_long_text(spark):
     lines = LONG_TEXT.split("\n")
     edited = "\n".join([*lines[:10], "inserted", *lines[10:3000], "rewritten", *lines[3001:]])
-    pairs = with_clashing_columns(versions(spark, (LONG_TEXT, edited), ("a\nb", "a\nb"), ("a\n\nb", "b\n\na"), (None, "a")))
-    found = rows_of(locate_edits(pairs.union(pairs)), "doc_id", "change", "paragraph")
-    expected = [(0, "added", 10), (0, "added", 3001), (0, "removed", 3000), (3, "added", 0), (3, "removed", 0)]
-    assert sorted(found) == expected
+    short = [("a\nb", "a\nb"), ("a\n\nb", "b\n\na"), (None, "a"), ("One. Two. Three.", "One. Too. Three.")]
+    pairs = with_clashing_columns(versions(spark, (LONG_TEXT, edited), *short))
+    assert sorted(rows_of(locate_edits(pairs.union(pairs)), "doc_id", "change", "paragraph", "sentences")) == [
+        (0, "added", 10, [0]),
+        (0, "added", 3001, [0]),
+        (0, "removed", 3000, [0]),
+        (3, "added", 0, [0]),
+        (3, "removed", 0, []),
+        (4, "added", 0, [1]),
+        (4, "removed", 0, [1]),
+    ]
+
+
+def test_the_command_stores_every_tree(spark, tmp_path):
+    documents(spark, ["One. Two.", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["merkle_trees", "--corpus", str(tmp_path), "--output", str(tmp_path / "trees")])
+    stored = rows_of(spark.read.parquet(str(tmp_path / "trees")), "doc_id", "fingerprint")
+    assert sorted(stored) == [(0, plain_root("One. Two.")), (1, plain_root(""))]
 
 
 def test_an_empty_table_gives_no_rows(spark):
