@@ -1,41 +1,19 @@
 """Helpers for the operators that work on Arrow batches of text inside tasks."""
 
-import io
 import sys
 import unicodedata
-import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
-import cupel
-from cupel.sources.scratch import new_folder
-
-_ARCHIVE = "cupel-library.zip"
 _ROW_OVERHEAD_BYTES = 64
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application, by way of the shared folder."""
-    package = Path(cupel.__file__).parent
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.write(source, source.relative_to(package.parent))
-    target = new_folder(spark, "code") / _ARCHIVE
-    target.create_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.path)
-
-
 def chunks(texts: pa.Array, size: int) -> Iterator[slice]:
     """Runs of whole texts of about `size` bytes, so that working arrays stay small however large the batch is."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES)

@@ -59,8 +59,8 @@ def fit_forest(values: np.ndarray, labels: np.ndarray, boosting: Boosting = Boos
         slopes, curvatures = predicted - labels, predicted * (1 - predicted)
         nodes = np.zeros(count, np.intp)
         for level in range(boosting.depth):
-            histograms = (_histograms(binned, nodes, weights, 2**level, boosting.bins) for weights in (slopes, curvatures))
-            features, last_bins = _best_splits(*histograms, boosting)
+            sums = (_histograms(binned, nodes, weights, 2**level, boosting.bins) for weights in (slopes, curvatures))
+            features, last_bins = _best_splits(*sums, boosting)
             places = slice(2**level - 1, 2 ** (level + 1) - 1)
             forest.features[tree, places], forest.thresholds[tree, places] = features, edges[features, last_bins]
             nodes = 2 * nodes + (binned[features[nodes], rows] > last_bins[nodes])

@@ -51,7 +51,8 @@ def fit_domain_classifier(
     Rows with a null domain are ignored. If none has one, all documents belong to the single domain `unknown`.
     """
     domain = F.col(domain_col).cast("string").alias("domain")
-    examples = labelled.select(domain, uniform(id_col).alias("draw"), F.col(text_col).alias("text")).dropna(subset="domain")
+    examples = labelled.select(domain, uniform(id_col).alias("draw"), F.col(text_col).alias("text"))
+    examples = examples.where("domain IS NOT NULL")
     sizes = dict(examples.groupBy("domain").count().collect()) or {UNKNOWN_DOMAIN: 1}
     domains = tuple(sorted(sizes))
     share = constant({name: rows_per_domain / size for name, size in sizes.items()}, "map<string, double>")

@@ -122,14 +122,21 @@ def _in_case_of(mention: Column, surrogate: Column) -> Column:
 
 
 def _scramble_before(ending: str) -> Callable[[Column, Dice], Column]:
-    pattern = f"^(.+?)({ending})?$"
-    return lambda text, dice: F.concat(dice.scramble(F.regexp_extract(text, pattern, 1)), F.regexp_extract(text, pattern, 2))
+    def invent(text: Column, dice: Dice) -> Column:
+        stem, kept = (F.regexp_extract(text, f"^(.+?)({ending})?$", group) for group in (1, 2))
+        return F.concat(dice.scramble(stem), kept)
+
+    return invent
 
 
 def _national_part(phone: Column) -> Column:
     return F.regexp_replace(phone, _CALLING_CODE, "")
 
 
+def _national_digits(phone: Column) -> Column:
+    return _digits_of(_national_part(phone))
+
+
 def _dress_phone(mention: Column, surrogate: Column) -> Column:
     return F.concat(F.regexp_extract(mention, _CALLING_CODE, 0), _in_layout_of(_national_part(mention), surrogate))
 
@@ -194,7 +201,7 @@ ENTITY_TYPES = (
     EntityType("email", _EMAIL, F.lower, _scramble_before(r"\.[^.]+"), _in_case_of),
     EntityType("iban", _IBAN, lambda mention: F.translate(mention, " ", ""), _invent_iban, _in_layout_of),
     EntityType("ipv4", _NUMBERS["ipv4"], F.lower, _invent_address, _in_case_of),
-    EntityType("phone", _NUMBERS["phone"], lambda mention: _digits_of(_national_part(mention)), _invent_number, _dress_phone),
+    EntityType("phone", _NUMBERS["phone"], _national_digits, _invent_number, _dress_phone),
     EntityType("card", _NUMBERS["card"], _digits_of, _invent_card, _in_layout_of),
     EntityType("national_id", _NUMBERS["national_id"], _digits_of, _invent_number, _in_layout_of),
     EntityType(GIVEN_NAME, _GIVEN, F.lower, _invent_given_name, _in_case_of),

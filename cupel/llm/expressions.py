@@ -46,7 +46,10 @@ def running_sums(numbers: Column) -> Column:
 
 
 def place_between(gaps: Column, values: Column) -> Column:
-    """(value, start, end) for each of `values` in the text made of the first gap, first value, second gap and so on."""
+    """(value, start, end) for each of `values` in the text made of the first gap, first value, second gap and so on.
+
+    Positions are in code points from 0, with the end exclusive. Without values, the gaps are not even computed.
+    """
 
     def place(found: Column) -> Column:
         steps = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.length(gap) + F.length(value))
@@ -59,11 +62,6 @@ def place_between(gaps: Column, values: Column) -> Column:
     return let(values, lambda found: F.when(F.size(found) > 0, place(found)).otherwise(F.array()))
 
 
-def find_matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches as (value, start, end), in code points from 0 with the end exclusive."""
-    return place_between(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0))
-
-
 def count_up_to(value: Column, ascending: Sequence[int]) -> Column:
     """How many of the `ascending` numbers are at most `value`, by binary search."""
     numbers = constant(list(ascending), "array<long>")

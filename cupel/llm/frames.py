@@ -1,7 +1,7 @@
 """Steps on whole frames that several operators share."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from cupel.llm.expressions import uniform
 
-# Every step ends in a written table, so its shuffle files need not wait for the driver's garbage collector.
+# Every step ends in a written table, so its shuffle files need not wait for a garbage collection.
 PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_LANES_PER_TASK = 8
+_MAX_LANE_ROWS = 250_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,15 +44,18 @@ def fetch_sample(rows: DataFrame, key: str, size: int, population: int) -> pa.Ta
     return rows.where(draw < share).orderBy(draw, *rows.columns).limit(size).toArrow()
 
 
-def number_within(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
+def number_within(rows: DataFrame, group: str, sizes: Collection[int], identity: Sequence[str], name: str) -> DataFrame:
     """Add `name`, which numbers the rows of each non-null `group` from 0, shuffled by a hash of `identity`.
 
     A group is cut into ranges of that hash, which are numbered by different tasks, so it may be of any size. The
-    numbers depend neither on the order of the rows nor on their partitions. `rows` is read twice.
+    `sizes` of the groups decide only how many ranges there are. The numbers depend neither on that, nor on the order
+    or partitions of the rows. `rows` is read twice.
     """
+    per_lane = min(sum(sizes) // (_LANES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1, _MAX_LANE_ROWS)
+    lanes = max(sizes, default=0) // per_lane + 1
     lane, size, before = map(working_name, ("lane", "size", "before"))
     draw = uniform(F.lit("order"), *identity)
-    in_lanes = rows.withColumn(lane, F.floor(draw * shuffle_partitions(rows.sparkSession)))
+    in_lanes = rows.withColumn(lane, F.floor(draw * lanes))
     earlier = F.sum(size).over(Window.partitionBy(group).orderBy(lane)) - F.col(size)
     starts = in_lanes.groupBy(group, lane).agg(F.count("*").alias(size)).select(group, lane, earlier.alias(before))
     in_lane = F.row_number().over(Window.partitionBy(group, lane).orderBy(draw, *identity))

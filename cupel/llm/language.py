@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import chunks, code_points, run_starts, ship_library, unicode_categories
+from cupel.llm.batches import chunks, code_points, run_starts, unicode_categories
 from cupel.llm.expressions import whole_text
 from cupel.llm.frames import working_name
+from cupel.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 
@@ -78,7 +79,8 @@ def with_language(
     """Add `lang_pred` and `score` (0 to 1) from the `document_size` most frequent n-grams of each whole text.
 
     A text that is null or has no letter gets `und` and 0, as does every text if no language was learned. Of equally
-    near languages the first in alphabetical order wins. Every row is judged alone, and nothing is shuffled.
+    near languages the first in alphabetical order wins. Every row is judged alone, repeated ones too, and nothing
+    is shuffled. Other columns pass through.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)

@@ -87,7 +87,8 @@ def _to_stars(edges: DataFrame, at_most: int) -> DataFrame:
             yield pa.record_batch({"id": ids, "parent": parents}).filter(ids != parents)
 
     tasks = at_most // _EDGES_PER_TASK + 1
-    spread = edges.repartition(tasks, "id") if tasks > shuffle_partitions(edges.sparkSession) else edges.repartition("id")
+    needs_more = tasks > shuffle_partitions(edges.sparkSession)
+    spread = edges.repartition(tasks, "id") if needs_more else edges.repartition("id")
     return spread.mapInArrow(contract, "id long, parent long")
 
 

@@ -51,7 +51,7 @@ def fit_mix(
     the domains' present sizes to the power 1 / `temperature`, and the budget is the size of the corpus or, if that is
     less, what the scarcest domain allows.
 
-    Each step is one aggregate over the memberships, and only a total per domain reaches the driver. Distances are
+    Each step is one aggregate over the memberships, and only a total per domain is fetched from it. Distances are
     measured in the inverse of the domains' overlap matrix and steps per token, which makes 1 the longest safe step.
     The fit ends once every total is within `tolerance` times the budget of its target. If the targets are out of
     reach, it ends at the nearest mix and logs a warning. An empty table gives empty rates and zero totals.

@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import chunks, offsets_of, ship_library
+from cupel.llm.batches import chunks, offsets_of
 from cupel.llm.expressions import constant, whole_text
 from cupel.llm.frames import number_within
 from cupel.llm.tokens import ID_TYPE, Vocabulary
 from cupel.sources.scratch import keep
+from cupel.sources.shipping import ship_library
 
 _CHUNK_BYTES = 2 * 2**20
 
@@ -29,7 +30,7 @@ def cut_into_pieces(
 
     Returns one row per piece: `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and `ids`, as
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row is a document of its
-    own, also if it is repeated or has no id.
+    own, also if it is repeated or has no id. Other columns are ignored, and an empty table gives no pieces.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
@@ -68,7 +69,7 @@ def bucket_by_length(pieces: DataFrame) -> DataFrame:
     lengths = sorted(counts, reverse=True)
     firsts = dict(zip(lengths, accumulate((counts[length] for length in lengths), initial=0), strict=False))
     first_id = constant(firsts, "map<string, long>")[F.col("length").cast("string")]
-    slotted = number_within(stored, "length", ["doc_id", "start", "doc_tokens"], "slot")
+    slotted = number_within(stored, "length", counts.values(), ["doc_id", "start", "doc_tokens"], "slot")
     return slotted.withColumns({"sequence_id": first_id + F.col("slot"), "offset": F.lit(0).cast("long")})
 
 

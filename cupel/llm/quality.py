@@ -8,10 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import Parts, chunks, code_points, ship_library, split_words, unicode_categories
+from cupel.llm.batches import Parts, chunks, code_points, split_words, unicode_categories
 from cupel.llm.boosting import Boosting, Forest, fit_forest
 from cupel.llm.expressions import whole_text
 from cupel.llm.frames import fetch_sample
+from cupel.sources.shipping import ship_library
 
 _CHARACTER_SHARES = ("symbols", "small_letters", "capitals", "digits", "spaces", "punctuation")
 STATISTICS = (
@@ -65,7 +66,10 @@ def fit_quality_model(
 
 
 def with_quality_score(described: DataFrame, model: Forest) -> DataFrame:
-    """Add `score`, the probability of label 1, to rows that have `statistics`. Equal texts score the same."""
+    """Add `score`, the probability of label 1, to rows that have `statistics`. Equal texts score the same.
+
+    Every row is scored alone, repeated ones too, and other columns pass through.
+    """
 
     @F.arrow_udf("double")
     def score(statistics: pa.Array) -> pa.Array:
@@ -82,8 +86,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def _of_characters(texts: pa.Array) -> dict[str, np.ndarray]:
-    kinds = _character_kinds()
-    counts = np.stack([np.bincount(kinds[code_points(text)], minlength=len(_CHARACTER_SHARES)) for text in texts.to_pylist()])
+    kinds, width = _character_kinds(), len(_CHARACTER_SHARES)
+    counts = np.stack([np.bincount(kinds[code_points(text)], minlength=width) for text in texts.to_pylist()])
     lengths = counts.sum(axis=1)
     shares = dict(zip(_CHARACTER_SHARES, counts.T / np.maximum(lengths, 1), strict=True))
     return {"log_characters": np.log1p(lengths), **shares}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.domains import fit_domain_classifier
 from cupel.llm.expressions import constant
+from cupel.llm.fingerprints import with_fingerprint
 from cupel.llm.jaccard import jaccard_join
 from cupel.llm.language import fit_language_profiles, with_language
 from cupel.llm.mixing import fit_mix, with_copies
@@ -19,12 +20,21 @@ from cupel.sources.location import Location
 from cupel.sources.scratch import keep
 
 _RECORD_OVERHEAD_BYTES = 16
+_SMALL_FILE_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet((Location(spark, sf_dir) / f"{name}.parquet").pattern)
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents. One small file would be left to a single task, so that is dealt out over the cluster first."""
+    docs, file = read_table(spark, sf_dir, "documents"), Location(spark, sf_dir).find("documents.parquet")
+    if file and file.size <= _SMALL_FILE_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth of the corpus that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -32,7 +42,7 @@ def is_held_out() -> Column:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, learned from the labels that are not held out."""
-    described = keep(with_statistics(read_table(spark, sf_dir, "documents")).select("doc_id", "statistics")).rows
+    described = keep(with_statistics(read_documents(spark, sf_dir)).select("doc_id", "statistics")).rows
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out()).select("doc_id", "quality")
     scored = with_quality_score(described, fit_quality_model(described.join(labels, "doc_id")))
     predicted = (F.col("score") >= 0.3).cast("int")
@@ -41,17 +51,22 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text with its personal data replaced by surrogates, and where those stand."""
-    replaced = replace_personal_data(read_table(spark, sf_dir, "documents"), surrogate_key(spark))
+    replaced = replace_personal_data(read_documents(spark, sf_dir), surrogate_key(spark))
     return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), "entities")
 
 
 def power_of_two_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The layout of all documents in unpadded sequences of up to 4096 tokens, with a checksum of each piece's ids."""
-    pieces = cut_into_pieces(read_table(spark, sf_dir, "documents"), training_vocabulary(), max_length=4096)
+    pieces = cut_into_pieces(read_documents(spark, sf_dir), training_vocabulary(), max_length=4096)
     sequences = bucket_by_length(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "slot")
 
 
+def merkle_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint and tree, to keep for comparing it with later versions."""
+    return with_fingerprint(read_documents(spark, sf_dir)).select("doc_id", "fingerprint", "tree")
+
+
 def embedding_range_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of embeddings linked by a cosine of 0.95 or more, and the one that each group keeps."""
     return cosine_range_join(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
@@ -59,7 +74,7 @@ def embedding_range_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of documents linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
-    linked = jaccard_join(read_table(spark, sf_dir, "documents"), words=3, threshold=0.9)
+    linked = jaccard_join(read_documents(spark, sf_dir), words=3, threshold=0.9)
     return linked.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
 
 
@@ -69,7 +84,7 @@ def soft_membership_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     The domains are the languages, the one label of origin that shows in the texts. `target_tokens` is the same in all
     rows; the sum of rate times tokens times posterior meets it.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     classifier = fit_domain_classifier(docs, "lang")
     mix = fit_mix(classifier.posteriors(docs), classifier.domains)
     by_domain = F.map_from_arrays(constant(list(classifier.domains), "array<string>"), "posterior")
@@ -84,7 +99,7 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A document stands for a repository, and its source for the owner.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     findings = scan_secrets(docs, repository_col="doc_id", owner_col="source")
     base_kinds = [detector.kind for detector in BASE_DETECTORS]
     order = constant([*base_kinds, LIVE], "array<string>")
@@ -94,8 +109,10 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.collect_set(F.when(condition, span))
 
     def listed(spans: Column) -> Column:
-        texts = F.transform(F.sort_array(spans), lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(texts, ",")
+        def written(span: Column) -> Column:
+            return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+        return F.array_join(F.transform(F.sort_array(spans), written), ",")
 
     base = spans_where(F.col("kind").isin(base_kinds), "kind")
     judged = {verdict: spans_where(F.col("verdict") == verdict, "verdict") for verdict in (LIVE, EXAMPLE)}
@@ -113,7 +130,7 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from the documents that are not held out."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     judged = with_language(docs, fit_language_profiles(docs.where(~is_held_out())))
     return judged.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 

@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import offsets_of, ship_library
+from cupel.llm.batches import offsets_of
 from cupel.llm.frames import PROMPT_SHUFFLE_CLEANUP, fetch_sample, one_per_id
 from cupel.llm.linking import TILE_LINKS, TileLinks, with_components
 from cupel.session import settings
 from cupel.sources.scratch import Scratch, keep, scratch_space
+from cupel.sources.shipping import ship_library
 
 _MAX_PIVOTS = 2048
 _SLAB_CELLS = 2**19
@@ -48,7 +49,7 @@ def cosine_range_join(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, nor do vectors of
     different lengths with each other. Rows without an id are left out; a repeated id counts once, with its greatest
-    vector.
+    vector. Other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold must be a cosine")

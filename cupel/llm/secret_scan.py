@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.expressions import find_matches, whole_text
+from cupel.llm.expressions import let, place_between, whole_text
 from cupel.sources.scratch import keep
 
 LIVE, EXAMPLE, SHARED, PLACEHOLDER = "live", "example", "shared", "placeholder"
@@ -29,12 +29,19 @@ class Detector:
     min_length: int = 1
 
     def candidates(self, text: Column) -> Column:
-        def candidate(match: Column) -> Column:
-            value = F.regexp_extract(match["value"], self.pattern, self.group) if self.group else match["value"]
-            start = match["end"] - F.length(value)
-            return F.struct(F.lit(self.kind).alias("kind"), start.alias("start"), match["end"].alias("end"), value.alias("value"))
+        """(kind, start, end, value) of each candidate in `text`."""
 
-        found = F.transform(find_matches(text, self.pattern), candidate)
+        def extract(group: int) -> Column:
+            return F.regexp_extract_all(text, F.lit(self.pattern), group)
+
+        def candidate(match: Column, value: Column) -> Column:
+            start, end = (match["end"] - F.length(value)).alias("start"), match["end"].alias("end")
+            return F.struct(F.lit(self.kind).alias("kind"), start, end, value.alias("value"))
+
+        def narrowed(matches: Column) -> Column:
+            return F.when(F.size(matches) > 0, F.zip_with(matches, extract(self.group), candidate)).otherwise(F.array())
+
+        found = let(place_between(F.split(text, self.pattern), extract(0)), narrowed)
         return F.filter(found, lambda span: span["end"] - span["start"] >= self.min_length)
 
 
@@ -46,7 +53,7 @@ BASE_DETECTORS = (
 )
 # Looser shapes, which only ownership makes worth reporting: passwords in URLs, and long runs of mixed case and digits.
 WIDE_DETECTORS = (
-    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@|\z)", 1, 6),
+    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 6),
     Detector("opaque", r"(?<![\w+-])(?=[\w+-]{20})(?=[\w+-]*?\d)(?=[\w+-]*?[a-z])(?=[\w+-]*?[A-Z])[\w+-]++"),
 )
 
@@ -77,8 +84,9 @@ def scan_secrets(
     - live: it looks real and has a single owner, in however many repositories.
 
     Null and empty texts have no candidates. A repository is known by its owner and name, and null is one unknown owner
-    or name. A repeated row is reported again but adds nothing to a value's spread. Spread is counted in steps that
-    each combine rows before their shuffle, and adaptive execution splits the join of a very common value.
+    or name. A repeated row is reported again but adds nothing to a value's spread. Other columns are ignored, and an
+    empty table has no findings. Spread is counted in steps that each combine rows before their shuffle, and adaptive
+    execution splits the join of a very common value.
     """
     text = whole_text(text_col)
     found = docs.select(
@@ -90,8 +98,14 @@ def scan_secrets(
     hashed = found.withColumns({"value_sha256": F.sha2("value", 256), "looks_real": _looks_real(F.col("value"))})
     candidates = keep(hashed.drop("value")).rows
 
-    holdings = candidates.select("value_sha256", "owner", "repository").distinct().groupBy("value_sha256", "owner").count()
-    spread = holdings.groupBy("value_sha256").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    spread = (
+        candidates.select("value_sha256", "owner", "repository")
+        .distinct()
+        .groupBy("value_sha256", "owner")
+        .count()
+        .groupBy("value_sha256")
+        .agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    )
     verdict = (
         F.when((F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories), EXAMPLE)
         .when(~F.col("looks_real"), PLACEHOLDER)

@@ -32,8 +32,9 @@ def assign_shards(
     apart. With one more shard, the rows that fill it move, and few others; slack makes those fewer still.
 
     Null is a key like any other. Rows that share a key start at the same node and overflow one by one, in an order
-    drawn from `id_col`, so even a dominant key or repeated rows cannot overfill a shard. `rows` is read three times,
-    twice for just these two columns, and must be the same each time.
+    drawn from `id_col`, so even a dominant key or repeated rows cannot overfill a shard. Other columns are carried
+    along, and an empty table stays empty. `rows` is read three times, twice for just these two columns, and must be
+    the same each time.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual nodes must be positive, and the slack not negative")
@@ -41,12 +42,13 @@ def assign_shards(
     positions, owners = zip(*ring, strict=True)
     arc, number, low, high, shard, shift = map(working_name, ("arc", "number", "low", "high", "shard", "shift"))
     on_ring = rows.withColumn(arc, count_up_to(F.xxhash64(key_col), positions) % len(ring))
+    counts = dict(on_ring.groupBy(arc).count().collect())
 
     # A run ends with its arc or with a full shard, so there are no more runs than nodes and shards together.
-    runs = _walk_clockwise(dict(on_ring.groupBy(arc).count().collect()), owners, shards, slack)
+    runs = _walk_clockwise(counts, owners, shards, slack)
     plan = small_frame(rows.sparkSession, runs, f"{arc} int, {low} long, {high} long, {shard} int, {shift} long")
     return (
-        number_within(on_ring, arc, [id_col, key_col], number)
+        number_within(on_ring, arc, counts.values(), [id_col, key_col], number)
         .join(F.broadcast(plan), arc)
         .where(f"{number} >= {low} AND {number} < {high}")
         .withColumns({"shard": F.col(shard), "slot": F.col(number) + F.col(shift)})

@@ -58,7 +58,8 @@ class _Encoder:
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
         self._spellings = self._letter_spellings()
-        self._plain_word = re.compile(f"([{''.join(map(chr, self._spellings))}]+)([{_MARKS}]?)" if self._spellings else "(?!)")
+        letters = "".join(map(chr, self._spellings))
+        self._plain_word = re.compile(f"([{letters}]+)([{_MARKS}]?)" if letters else "(?!)")
         self._marks = {mark: self._ids(mark) for mark in ["", *_MARKS]}
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +70,14 @@ class _Encoder:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         words = split_words(texts)
-        distinct = [self._known.get(word) or self._learn(word) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
-        _, ends, content = pa.array(distinct, pa.large_binary()).take(words.codes).buffers()
+        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
+        encoded = [self._known.get(word) or self._learn(word) for word in distinct]
+        _, ends, content = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()
         offsets = np.frombuffer(ends, np.int64)[words.offsets] // ID_TYPE.itemsize
         return np.frombuffer(content, ID_TYPE, offsets[-1]), offsets
 
     def _learn(self, word: str) -> bytes:
-        """A plain word goes straight to the tokenizer's model; normalising and splitting it would take twice as long."""
+        """A plain word goes straight to the tokenizer's model; normalising and splitting it costs twice as much."""
         if plain := self._plain_word.fullmatch(word):
             tokens = self._model.tokenize(plain[1].translate(self._spellings))
             ids = _packed([token.id for token in tokens]) + self._marks[plain[2]]

@@ -12,7 +12,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     langs = ["en"] * 5 + ["de"]
     texts = [prose(seed, 120, langs[seed % 6]) for seed in range(120)]
     # Made up for the test: copies of the first text, an address, a very long text, and texts in no known language.
-    texts += [texts[0], texts[0] + " the end", prose(900) + " kim@mail.example.org", prose(901, 50_000), None, "", "12", "漢字"]
+    texts += [texts[0], texts[0] + " the end", prose(900) + " kim@mail.example.org", prose(901, 50_000)]
+    texts += [None, "", "12", "漢字"]
     docs = with_clashing_columns(documents(spark, texts, langs * 20 + [None] * 8))
     docs, results = docs.union(docs.where("doc_id = 7")), {}
     columns = docs.dtypes

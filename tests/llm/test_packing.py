@@ -31,7 +31,7 @@ def ids_of(vocabulary):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-AWKWARD = [" ", "\n", "\v", "\x1c", "\x85", "\xa0", "́", "Σ", "İ", "'s", "'", "<|endoftext|>", *"eÉßµª1!.,"]
+AWKWARD = [" ", "\n", "\v", "\x1c", "\x85", "\xa0", "\u0301", "Σ", "İ", "'s", "'", "<|endoftext|>", *"eÉßµª1!.,"]
 
 
 @settings(deadline=None, max_examples=300)
@@ -58,7 +58,8 @@ def test_pieces_are_the_binary_digits_of_each_document(spark, vocabulary, ids_of
         assert list(starts) == [0, *np.cumsum(lengths[:-1])]
         assert np.frombuffer(b"".join(contents), ID_TYPE).tolist() == expected
 
-    numbers, lengths, slots, offsets = zip(*sorted(rows_of(stored, "sequence_id", "length", "slot", "offset")), strict=True)
+    layout = sorted(rows_of(stored, "sequence_id", "length", "slot", "offset"))
+    numbers, lengths, slots, offsets = zip(*layout, strict=True)
     assert numbers == tuple(range(len(numbers))) and set(offsets) == {0}
     assert list(lengths) == sorted(lengths, reverse=True)
     assert list(slots) == [number - lengths.index(length) for number, length in enumerate(lengths)]

@@ -41,7 +41,8 @@ def replaced(spark) -> list:
 
 @pytest.fixture(scope="module")
 def surrogates(replaced) -> dict[str, list[str]]:
-    return {name: [row.text[start:end] for _, start, end in row.entities] for name, row in zip(PRIVATE, replaced, strict=False)}
+    found = ([row.text[start:end] for _, start, end in row.entities] for row in replaced)
+    return dict(zip(PRIVATE, found, strict=False))
 
 
 def test_clean_texts_and_other_columns_stay_as_they_are(replaced):
@@ -79,7 +80,8 @@ def test_numbers_are_as_valid_as_their_originals(surrogates):
 
 def test_names_keep_gender_and_script(surrogates):
     female, _, male, *_ = surrogates["latin"]
-    assert female in set(GIVEN_NAMES["latin", "female"]) - {"Maria"} and male in set(GIVEN_NAMES["latin", "male"]) - {"John"}
+    assert female in set(GIVEN_NAMES["latin", "female"]) - {"Maria"}
+    assert male in set(GIVEN_NAMES["latin", "male"]) - {"John"}
     female, female_family, male, male_family, greek, greek_family = surrogates["other scripts"]
     assert female in GIVEN_NAMES["cyrillic", "female"] and re.fullmatch("[А-Я][а-я]{3}ова", female_family)
     assert male in GIVEN_NAMES["cyrillic", "male"] and re.fullmatch("[А-Я][а-я]{4}ов", male_family)

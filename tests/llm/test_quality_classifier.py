@@ -32,7 +32,8 @@ def test_trees_learn_an_interaction_and_flat_arrays_answer_like_a_walk():
     def walk(row: np.ndarray, tree: int, node: int = 0) -> float:
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return walk(row, tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return walk(row, tree, 2 * node + (2 if goes_right else 1))
 
     margins = [forest.base + sum(walk(row, tree) for tree in range(len(forest.leaves))) for row in values[:20]]
     assert forest.predict(values[:20]) == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])

@@ -29,7 +29,8 @@ def base_spans(text: str | None) -> list[str]:
 
 
 def test_base_spans_are_those_of_plain_regular_expressions(spark, tmp_path):
-    parts = ["token", "API_key", "Passwd", "ſecret", "=", " : ", '"', "😀", "\n", "AKIA", "Q7ZP4MX2", "0a1b2c3d4e5f", "abc"]
+    parts = ["token", "API_key", "Passwd", "ſecret", "=", " : ", '"', "😀", "\n"]
+    parts += ["AKIA", "Q7ZP4MX2", "0a1b2c3d4e5f", "abc"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=150)) for _ in range(150)]
     texts += [*ODD_TEXTS, "token=token: abcdefgh", "f" * 23, "f" * 24, "secret=abc123 " * 3000]

@@ -23,7 +23,8 @@ def test_a_key_passes_only_full_shards_on_its_way_clockwise(spark):
     placed = rows_of(assign_shards(keys, 10, virtual_nodes=3, slack=0.25), "hash", "shard")
     loads = Counter(shard for _, shard in placed)
     assert max(loads.values()) == 250
-    positions, owners = zip(*sorted((_position(shard, node), shard) for shard in range(10) for node in range(3)), strict=True)
+    ring = sorted((_position(shard, node), shard) for shard in range(10) for node in range(3))
+    positions, owners = zip(*ring, strict=True)
     for position, shard in placed:
         way = (owners * 2)[bisect_right(positions, position) :]
         assert all(loads[passed] == 250 for passed in way[: way.index(shard)])
@@ -31,7 +32,8 @@ def test_a_key_passes_only_full_shards_on_its_way_clockwise(spark):
 
 def test_one_more_shard_moves_few_rows_and_partitioning_moves_none(spark):
     keys = spark.range(20_000).toDF("doc_id")
-    before, again, after = (sorted(rows_of(assign_shards(keys.repartition(n), shards))) for n, shards in ((2, 20), (7, 20), (2, 21)))
+    before, again = (sorted(rows_of(assign_shards(keys.repartition(tasks), 20))) for tasks in (2, 7))
+    after = sorted(rows_of(assign_shards(keys, 21)))
     assert before == again
     assert sum(old[1] != new[1] for old, new in zip(before, after, strict=True)) < 2.5 * len(before) / 21
     assert_even_and_gapless([row[1:] for row in after], 21)
