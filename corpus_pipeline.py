@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.llm import stages
 from cupel.llm.packing import write_buckets
-from cupel.llm.queries import read_table
+from cupel.llm.queries import read_documents
 from cupel.session import build_session
 from cupel.sources.scratch import keep, scratch_space
 
@@ -25,7 +25,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read from there."""
     *refining, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with scratch_space(spark) as scratch:
         for _, stage in refining:
             docs = scratch.save(stage(spark, docs, sf_dir)).rows
