@@ -36,7 +36,8 @@ def spread_minimum(seeds: DataFrame, links: DataFrame, offer: Column) -> DataFra
             handed_on = graph.leaving(near(frontier)).select(F.col("target").alias("node"), offer.alias("value"))
             offers = scratch.save(least(handed_on.where("value IS NOT NULL")))
             held = least(union_all(reached).join(near(offers), "node", "semi")).withColumnRenamed("value", "held")
-            frontier = scratch.save(offers.rows.join(held, "node", "left").where("held IS NULL OR value < held").drop("held"))
+            fallen = offers.rows.join(held, "node", "left").where("held IS NULL OR value < held")
+            frontier = scratch.save(fallen.drop("held"))
             reached.append(frontier.rows)
             if len(reached) == _MAX_FRONTIERS:
                 reached = [scratch.save(least(union_all(reached))).rows]

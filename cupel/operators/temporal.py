@@ -6,7 +6,7 @@ a block bounds what a task receives, however many rows the key has.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import negated
@@ -30,8 +30,11 @@ def trailing_sums(instants: DataFrame, key: str, time: str, seconds: int, sums:
         .withColumn("_leaving", F.explode(F.lit([False, True])))
     )
     so_far = Window.partitionBy(key, "_block").orderBy(F.when(leaving, micros + lifetime).otherwise(micros))
-    taken_back = {of: negated(F.col(of), instants.schema[of].dataType) for of in sums.values()}
-    totals = {name: F.sum(F.when(leaving, taken_back[of]).otherwise(F.col(of))).over(so_far) for name, of in sums.items()}
+
+    def signed(name: str) -> Column:
+        return F.when(leaving, negated(F.col(name), instants.schema[name].dataType)).otherwise(F.col(name))
+
+    totals = {name: F.sum(signed(of)).over(so_far) for name, of in sums.items()}
     return steps.withColumns(totals).where("NOT _leaving AND NOT _copy").select(key, time, *sums)
 
 

@@ -76,17 +76,18 @@ def erase_addresses(warehouse: Warehouse, addresses: DataFrame) -> DataFrame:
     all else is done, `ErasureIncomplete` names them. Quarantines and other derived tables are not searched.
     """
     listed = addresses.toDF("address").select(normalized(F.col("address")).alias("_listed")).dropna().distinct()
-    before = concurrently(warehouse.spark, lambda name: _erase(warehouse.layers[name], name, listed), warehouse.layers)
+    layers = warehouse.layers
+    before = concurrently(warehouse.spark, lambda name: _erase(layers[name], name, listed), layers)
     refresh_gold(warehouse.silver.read(), warehouse)
-    tables = [*warehouse.layers.values(), warehouse.region_risk, warehouse.top_sales]
+    tables = [*layers.values(), warehouse.region_risk, warehouse.top_sales]
     if remaining := [folder.path for table in tables for folder in table.discard_own_superseded()]:
         raise ErasureIncomplete(remaining)
 
-    earlier = [(name, *counts) for name, own in zip(warehouse.layers, before, strict=True) for counts in own.items()]
-    now = union_all([_batch_sizes(layer.read(), layer).withColumn("layer", F.lit(name)) for name, layer in warehouse.layers.items()])
+    earlier = [(name, *counts) for name, own in zip(layers, before, strict=True) for counts in own.items()]
+    now = [_batch_sizes(layer.read(), layer).withColumn("layer", F.lit(name)) for name, layer in layers.items()]
     return (
         small_frame(warehouse.spark, earlier, "layer string, batch long, rows_before long")
-        .join(now, ["layer", "batch"], "left")
+        .join(union_all(now), ["layer", "batch"], "left")
         .fillna({"count": 0})
         .selectExpr(
             "layer",

@@ -26,7 +26,8 @@ GOLD_FROM_LANDING = f"WITH rebuilt AS ({SILVER_FROM_LANDING}) {both_reports('reb
 WITHDRAWN_BATCHES = f"""
     WITH judged AS (
         SELECT {STAMP}, count(*) FILTER (critical AND status = 'FAIL') AS failed_rules, failed_rules > 0 AS withdrawn,
-            max(if(tabela = 'bronze', qtd_registros, 0)) AS bronze, max(if(tabela = 'silver', qtd_registros, 0)) AS silver
+            max(if(tabela = 'bronze', qtd_registros, 0)) AS bronze,
+            max(if(tabela = 'silver', qtd_registros, 0)) AS silver
         FROM ({RULES_BY_BATCH}) GROUP BY {STAMP})
     SELECT {STAMP}, failed_rules, withdrawn,
         if(withdrawn, 0, bronze) AS bronze_rows, if(withdrawn, 0, silver) AS silver_rows,

@@ -17,14 +17,15 @@ def load_with_extra_columns(landing: LandingFolder, warehouse: Warehouse) -> lis
     """
     raw, bronze, silver = warehouse.wide_raw, warehouse.wide_bronze, warehouse.wide_silver
     stored = set(raw.batches())
-    files = [file for file in landing.with_headers(f for f in landing.list_csv() if f.updated_at not in stored) if file.has_rows]
+    waiting = landing.with_headers(file for file in landing.list_csv() if file.updated_at not in stored)
+    files = [file for file in waiting if file.has_rows]
     names = {clean_name(name) for file in files for name in file.header}.union(raw.schema.names)
     extras = sorted(names - {"", *RAW.names, *TRANSACTIONS.names})
     for layer in (raw, bronze, silver):
         layer.widen(extras)
 
-    rows = landing.read(files, clean_headers=True, extras=extras).drop("path").toDF(*LANDING_COLUMNS, *extras, RAW_STAMP)
-    raw.write(rows, {file.updated_at for file in files})
+    rows = landing.read(files, clean_headers=True, extras=extras).drop("path")
+    raw.write(rows.toDF(*LANDING_COLUMNS, *extras, RAW_STAMP), {file.updated_at for file in files})
     promote(raw, bronze, lambda batch: to_float_bronze(batch, keep_extras=True), raw.batches())
     promote(bronze, silver, to_silver_any_schema, bronze.batches())
     return extras

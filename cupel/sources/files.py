@@ -24,21 +24,22 @@ _ENTRIES_WITHOUT_JOB = 1000
 
 def list_files(root: Location) -> tuple[list[ListedFile], DataFrame | None]:
     """Every file below `root`, in two parts: a bounded list, and a frame of the rest, if any, which tasks list."""
-    files, folders = root.walk_up_to(_ENTRIES_WITHOUT_JOB)
+    listed, folders = root.walk_up_to(_ENTRIES_WITHOUT_JOB)
     if not folders:
-        return files, None
+        return listed, None
     address = root.path
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = _resolve(address)
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
             found = system.get_file_info(fs.FileSelector(f"{top}/{folder}".removesuffix("/"), recursive=True))
+            files = [entry for entry in found if entry.is_file]
             # Hadoop reports whole milliseconds, and stamps must not depend on who listed the file.
-            rows = [(file.path[len(top) + 1 :], file.mtime_ns // 10**6 * 1000, file.size) for file in found if file.is_file]
+            rows = [(file.path[len(top) + 1 :], file.mtime_ns // 10**6 * 1000, file.size) for file in files]
             if rows:
                 yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["path", "updated_at", "size"])
 
-    return files, in_tasks(root, [(folder,) for folder in folders], "folder string").mapInArrow(walk, LISTING)
+    return listed, in_tasks(root, [(folder,) for folder in folders], "folder string").mapInArrow(walk, LISTING)
 
 
 def in_tasks(root: Location, work: Iterable[tuple], schema: str) -> DataFrame:

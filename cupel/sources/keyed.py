@@ -36,7 +36,9 @@ class KeyedTable(TypedTable):
     again from the version before it and is stored once. Null key parts count as equal.
     """
 
-    def __init__(self, location: Location, schema: StructType | str, keys: Sequence[str], partition: Column | None = None):
+    def __init__(
+        self, location: Location, schema: StructType | str, keys: Sequence[str], partition: Column | None = None
+    ):
         super().__init__(location, schema)
         self.keys = list(keys)
         self._partition = partition
@@ -144,7 +146,8 @@ class KeyedTable(TypedTable):
         stacked = [self._rows_of(layer, parts).withColumn("_height", F.lit(n)) for n, layer in enumerate(layers, 1)]
         if len(stacked) == 1:
             return stacked[0]
-        return union_all(stacked).groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_height").alias("_row")).select("_row.*")
+        newest = F.max_by(F.struct("*"), "_height").alias("_row")
+        return union_all(stacked).groupBy(*self.keys).agg(newest).select("_row.*")
 
     def _resolve(self, layers: Sequence[_Layer], parts: Collection[int] | None = None) -> DataFrame:
         """The current rows. The oldest and largest layer only meets the keys of the others, and is not regrouped."""
@@ -153,7 +156,8 @@ class KeyedTable(TypedTable):
             return rows.where(F.col(OUTCOME) != DELETED)
         changes, kept = self._newest_changes(layers[1:], parts), F.lit("kept")
         keys = changes.select(F.struct(*self.keys).alias("_key"))
-        base = self._rows_of(layers[0], parts).join(keys, [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys], "anti")
+        same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
+        base = self._rows_of(layers[0], parts).join(keys, same_key, "anti")
         outcome = F.when(F.col("_height") == len(layers) - 1, F.col(OUTCOME)).otherwise(kept)
         changed = changes.where(F.col(OUTCOME) != DELETED).withColumn(OUTCOME, outcome).drop("_height")
         return base.withColumn(OUTCOME, kept).union(changed)

@@ -37,7 +37,10 @@ _FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 # Spark's readers pass over hidden names, and Hadoop takes a colon for the end of a scheme.
 _BEYOND_SPARKS_READERS = re.compile(r"(^|/)[_.][^/]*$|:")
 
+# Where each wanted column stands in a file. One such row per file of a scan is broadcast.
+_LAYOUT = f"path string, {RAW_STAMP} timestamp, width int, places array<int>"
 _FILES_PER_SCAN = 10_000
+
 _HEADERS_WITHOUT_JOB = 100
 
 
@@ -88,7 +91,8 @@ class LandingFolder:
         """Look at each file as far as its first data line; tasks do so if there are many."""
         listed, address = [(file.path, file.updated_at, file.size) for file in files], self.location.path
         if len(listed) <= _HEADERS_WITHOUT_JOB:
-            return concurrently(self.spark, lambda file: CsvFile(*file, *_peek((self.location / file[0]).lines())), listed)
+            starts = concurrently(self.spark, _peek, [(self.location / path).lines() for path, *_ in listed])
+            return [CsvFile(*file, *start) for file, start in zip(listed, starts, strict=True)]
         peek = F.udf(lambda path, size: _peek(lines_between(f"{address}/{path}", 0, size)), "line string, more boolean")
         peeked = in_tasks(self.location, listed, LISTING).withColumn("start", peek("path", "size"))
         return [CsvFile(*file, *start) for *file, start in peeked.collect()]
@@ -112,7 +116,9 @@ class LandingFolder:
         fields = self.read_fields(files, clean_headers=clean_headers, extras=extras).drop("surplus_fields", "line")
         return null_placeholders(fields, fields.columns[1:-1], NULL_TOKENS)
 
-    def read_fields(self, files: Sequence[CsvFile], *, clean_headers: bool = False, extras: Sequence[str] = ()) -> DataFrame:
+    def read_fields(
+        self, files: Sequence[CsvFile], *, clean_headers: bool = False, extras: Sequence[str] = ()
+    ) -> DataFrame:
         """Like `read`, but every field is as written, and only absent fields are null.
 
         It adds the whole `line`, and `surplus_fields`: the line's number of fields minus the header's.
@@ -125,16 +131,17 @@ class LandingFolder:
             return file.path, file.updated_at, max(len(names), 1), places
 
         def with_layouts(group: Sequence[CsvFile]) -> DataFrame:
-            columns = f"path string, {RAW_STAMP} timestamp, width int, places array<int>"
-            return self._data_lines(group).join(F.broadcast(small_frame(self.spark, map(layout, group), columns)), "path")
+            layouts = small_frame(self.spark, map(layout, group), _LAYOUT)
+            return self._data_lines(group).join(F.broadcast(layouts), "path")
 
         groups = list(batched((file for file in files if file.has_rows), _FILES_PER_SCAN)) or [()]
         unquoted = """IF(`{0}` LIKE '"%"', replace(substr(`{0}`, 2, length(`{0}`) - 2), '""', '"'), `{0}`) AS `{0}`"""
         return (
             union_all([with_layouts(group) for group in groups])
             .selectExpr("*", f"{_SPLIT_FIELDS} AS fields")
+            .selectExpr("*", "size(fields) - width AS surplus_fields")
             .selectExpr("*", *(f"get(fields, places[{n}]) AS `{column}`" for n, column in enumerate(wanted)))
-            .selectExpr("path", *map(unquoted.format, wanted), RAW_STAMP, "size(fields) - width AS surplus_fields", "line")
+            .selectExpr("path", *map(unquoted.format, wanted), RAW_STAMP, "surplus_fields", "line")
         )
 
     def _data_lines(self, files: Sequence[CsvFile]) -> DataFrame:
@@ -163,4 +170,4 @@ def is_data_line() -> Column:
 def _peek(lines: Iterator[str]) -> tuple[str, bool]:
     """A file's first line, and whether a data line follows."""
     with closing(lines):
-        return next(lines, "").removeprefix("﻿"), any(line.strip(_BLANKS) for line in lines)
+        return next(lines, "").removeprefix("\ufeff"), any(line.strip(_BLANKS) for line in lines)

@@ -60,7 +60,8 @@ class MultilineLandingFolder(LandingFolder):
         if unclosed := {path for path, inside in is_inside.items() if inside}:
             log.error("refused, since they end inside a quoted field: %s", ", ".join(sorted(unclosed)))
             self.refused |= unclosed
-        accepted = in_tasks(self.location, (split for split in splits if split[0] not in unclosed), f"{_SPLIT}, inside boolean")
+        splits = [split for split in splits if split[0] not in unclosed]
+        accepted = in_tasks(self.location, splits, f"{_SPLIT}, inside boolean")
         records = accepted.lateralJoin(Records(*(F.col(name).outer() for name in accepted.columns)))
         return records.select("path", "line").where(is_data_line())
 

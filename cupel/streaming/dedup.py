@@ -25,4 +25,5 @@ def unique_transactions(bronze: DataFrame, folder: Location) -> StreamJob:
     )
     table = AppendLog(folder / "transactions", bronze.schema.toNullable())
     unique = seen.where("is_new").select(*KEY, "details.*")
-    return StreamJob(unique.writeStream.outputMode("update").foreachBatch(table.append), folder, table.read, LARGE_STATE)
+    writer = unique.writeStream.outputMode("update").foreachBatch(table.append)
+    return StreamJob(writer, folder, table.read, LARGE_STATE)

@@ -31,7 +31,8 @@ def running_top_sales(silver: DataFrame, folder: Location, count: int = 3, reser
     An epoch sees only the receivers that sold in it. A leader's next sale may be small, and then a runner-up moves up.
     The list always holds every sale that ranks above its last, so all latest sales are read only when it runs out.
     """
-    latest, rankings = KeyedTable(folder / "latest_sales", SALE, ["address_receiver"]), AppendLog(folder / "report", SALE)
+    latest = KeyedTable(folder / "latest_sales", SALE, ["address_receiver"])
+    rankings = AppendLog(folder / "report", SALE)
     value, receiver = F.col("value"), F.col("address_receiver")
 
     def contenders(listed: DataFrame, changed: DataFrame) -> DataFrame:

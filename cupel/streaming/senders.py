@@ -79,8 +79,8 @@ def region_switch_alerts(silver: DataFrame, folder: Location, seconds: int = 600
             margin = seconds // WEEK + 1
             weeks = {own + shift for own in arrived.measures["weeks"] for shift in range(-margin, margin + 1)}
 
-            surroundings = arrived.rows.select(SENDER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-            nearby = sightings.read(weeks).withColumn("slot", slot).join(surroundings, [SENDER, "slot"], "semi")
+            around = arrived.rows.select(SENDER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+            nearby = sightings.read(weeks).withColumn("slot", slot).join(around, [SENDER, "slot"], "semi")
             found = recently_different(nearby, SENDER, TIME, REGION, seconds)
             alerts.put(found.join(alerts.read(weeks, version=epoch - 1), sighting, "anti"), epoch)
 

@@ -121,7 +121,8 @@ def test_a_line_of_thirty_thousand_fields_loads_and_counts_as_long(inbox, landin
 
 
 def test_hidden_names_and_colons_are_read_in_splits(spark, inbox, landing):
-    names, lines = ["_a.csv", "sub/.b.csv", "tx_10:00.csv", "10:00/c.csv"], [f"é{n}" if n % 9 else "amount" for n in range(90)]
+    names = ["_a.csv", "sub/.b.csv", "tx_10:00.csv", "10:00/c.csv"]
+    lines = [f"é{n}" if n % 9 else "amount" for n in range(90)]
     for name in names:
         upload(inbox, name, 1, *lines, header="\ufeffamount")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
@@ -133,7 +134,8 @@ def test_hidden_names_and_colons_are_read_in_splits(spark, inbox, landing):
 def test_a_file_with_a_colon_is_restored(spark, tmp_path):
     tables = {"landing_files": [(1, "tx_10:00.csv", day(1), "amount")], "landing_lines": [(1, 1, "5")]}
     landing = Snapshot(spark, write_snapshot(tmp_path, **tables)).restore_landing()
-    assert rows_of(landing.read(landing.csv_files()), "path", "amount", RAW.names[-1]) == [("tx_10:00.csv", "5", day(1))]
+    rows = landing.read(landing.csv_files())
+    assert rows_of(rows, "path", "amount", RAW.names[-1]) == [("tx_10:00.csv", "5", day(1))]
 
 
 def test_a_large_folder_is_listed_and_peeked_at_by_tasks(inbox, landing, monkeypatch):

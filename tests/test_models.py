@@ -150,7 +150,7 @@ def test_unusual_transactions_are_few_low_scored_and_ranked_without_gaps(spark,
 def in_500_regions() -> list[tuple]:
     """Rows that differ only in their region, which is also their receiver. Every second region is high risk."""
     risks = [{"category": "low_risk", "score": 10.0}, {"category": "high_risk", "score": 30.0}]
-    return [transaction(n, receiver=str(region), region=str(region), **risks[region % 2]) for region in range(500) for n in range(50)]
+    return [transaction(t, receiver=str(n), region=str(n), **risks[n % 2]) for n in range(500) for t in range(50)]
 
 
 def test_every_one_of_500_regions_is_learned(spark):

@@ -269,10 +269,11 @@ def with_a_secret_address(inbox, landing, warehouse):
 def test_an_erased_address_is_in_no_file_and_other_batches_are_untouched(spark, warehouse):
     addresses = small_frame(spark, [("secret\t",), ("SECRET",), (None,)], "address string")
     untouched = warehouse.raw.current([batch(3)])
-    report = erase_addresses(warehouse, addresses)
-    assert_same_rows(report.where("layer = 'raw'").drop("layer"), [(day(1), 4, 2, 2), (day(2), 1, 1, 0), (day(3), 1, 0, 1)])
+    report = erase_addresses(warehouse, addresses).where("layer = 'raw'").drop("layer")
+    assert_same_rows(report, [(day(1), 4, 2, 2), (day(2), 1, 1, 0), (day(3), 1, 0, 1)])
     assert sizes(warehouse) == [3, 3, 2] and warehouse.raw.current([batch(3)]) == untouched
-    assert not any("secret" in str(pq.ParquetFile(file).read().to_pylist()).lower() for file in parquet_files(warehouse.location))
+    on_disk = [pq.ParquetFile(file).read().to_pylist() for file in parquet_files(warehouse.location)]
+    assert "secret" not in str(on_disk).lower()
     assert set(rows_of(erase_addresses(warehouse, addresses), "rows_erased")) == {(0,)}
 
 

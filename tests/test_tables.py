@@ -153,7 +153,8 @@ def rows_on_disk(table) -> int:
 def test_a_merge_that_touches_every_partition_writes_only_what_changes(keyed):
     merge(keyed, [(-1, 0), (1, -5), (11, 1), (12, 1)])
     assert rows_on_disk(keyed) == 3 + 2
-    assert_same_rows(keyed.read_with_outcome(), [(-1, 0, "kept"), (1, 0, "kept"), (11, 1, "updated"), (12, 1, "inserted")])
+    expected = [(-1, 0, "kept"), (1, 0, "kept"), (11, 1, "updated"), (12, 1, "inserted")]
+    assert_same_rows(keyed.read_with_outcome(), expected)
     merge(keyed, [(11, 1), (12, 1)])
     assert rows_on_disk(keyed) == 3 + 2
     assert rows_of(keyed.read_with_outcome(), "outcome") == [("kept",)] * 4
