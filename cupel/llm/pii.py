@@ -16,7 +16,7 @@ from cupel.sources.scratch import Scratch, keep, scratch_space
 _ATTEMPTS_IN_FORMAT = 6
 
 
-def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text") -> DataFrame:
     """Replace the personal data in each whole text, and add `entities`: (kind, start, end) of each surrogate in it.
 
     It finds e-mail and IPv4 addresses, telephone, card, bank account and national id numbers, and names that follow a
@@ -27,39 +27,37 @@ def replace_personal_data(docs: DataFrame, key: str, *, id_col: str = "doc_id",
     Surrogates depend on `key` and the entity, and on the rest of the corpus only where two collide. Whoever has the
     key, or the query plans, which hold a digest of it, can test guesses. Null and empty texts and those without
     personal data stay as they are, with no entities. All rows are returned, also repeated ones and those without id.
+
+    The texts are searched once and written to the shared folder. Only those with a mention are then shuffled.
     """
     text = F.col(text_col)
-    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("content"))
-
-    def search(names: Column) -> Column:
-        mentions = F.regexp_extract_all(text, mention_pattern(names), 0)
-        found = F.array(F.struct(names.alias("names"), mentions.alias("mentions")))
-        return F.filter(found, lambda outcome: F.size(outcome["mentions"]) > 0)
+    row, names, mentions, changes, gaps = map(working_name, ("row", "names", "mentions", "changes", "gaps"))
+    named = docs.withColumns({row: F.monotonically_increasing_id(), names: names_in(text)})
+    searched = keep(named.withColumn(mentions, F.regexp_extract_all(text, mention_pattern(F.col(names)), 0))).rows
+    is_private = F.coalesce(F.size(mentions) > 0, F.lit(False))
 
     with scratch_space(docs.sparkSession) as scratch:
-        found = scratch.save(docs.select(row.alias("row"), F.inline(let(names_in(text), search))).distinct()).rows
-        mentions = _identify(found.select("row", F.posexplode("mentions").alias("place", "mention")))
-        surrogates = assign_surrogates(mentions.select("kind", "identity").distinct(), key, scratch)
+        found = _identify(searched.select(row, F.posexplode(mentions).alias("place", "mention")))
+        surrogates = assign_surrogates(found.select("kind", "identity").distinct(), key, scratch)
         dressed = _by_kind(lambda kind: kind.dress(F.col("mention"), F.col("surrogate"))).alias("value")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "kind", dressed))).alias("changes")
-        changes = mentions.join(surrogates, ["kind", "identity"]).groupBy("row").agg(in_order)
-        edits = keep(changes.join(found, "row").select("row", F.struct("names", "changes").alias("edit"))).rows
+        in_order = F.sort_array(F.collect_list(F.struct("place", "kind", dressed))).alias(changes)
+        edits = keep(found.join(surrogates, ["kind", "identity"]).groupBy(row).agg(in_order)).rows
 
-    target, edit, gaps = map(working_name, ("row", "edit", "gaps"))
-    edited, changes = F.col(edit).isNotNull(), F.col(edit)["changes"]
-    rewritten = F.array_join(F.zip_with(gaps, changes["value"], lambda gap, value: F.concat_ws("", gap, value)), "")
+    values = F.col(changes)["value"]
+    rewritten = F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
     entities = F.zip_with(
-        changes["kind"],
-        place_between(F.col(gaps), changes["value"]),
+        F.col(changes)["kind"],
+        place_between(F.col(gaps), values),
         lambda kind, span: F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
     )
-    return (
-        docs.join(edits.toDF(target, edit), row == F.col(target), "left")
-        .withColumn(gaps, F.when(edited, F.split(text, mention_pattern(F.col(edit)["names"]))))
-        .withColumn(text_col, F.when(edited, rewritten).otherwise(text))
-        .withColumn("entities", F.when(edited, entities).otherwise(F.array()))
-        .drop(target, edit, gaps)
+    edited = (
+        searched.where(is_private)
+        .join(edits, row)
+        .withColumn(gaps, F.split(text, mention_pattern(F.col(names))))
+        .withColumns({text_col: rewritten, "entities": entities})
+        .drop(changes, gaps)
     )
+    return searched.where(~is_private).withColumn("entities", F.array()).unionByName(edited).drop(row, names, mentions)
 
 
 def assign_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFrame:
