@@ -81,17 +81,15 @@ def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def soft_membership_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to take each document so that each domain's share of the words follows the square root of its size.
 
-    The domains are the languages, the one label of origin that shows in the texts. `target_tokens` is the same in all
-    rows; the sum of rate times tokens times posterior meets it.
+    The domains are the languages, the one label of origin that shows in the texts. `domains` and `target_tokens` are
+    the same in all rows; the sum of rate times tokens times posterior meets the targets.
     """
     docs = read_documents(spark, sf_dir)
     classifier = fit_domain_classifier(docs, "lang")
     mix = fit_mix(classifier.posteriors(docs), classifier.domains)
-    by_domain = F.map_from_arrays(constant(list(classifier.domains), "array<string>"), "posterior")
-    targets = constant(mix.targets, "map<string, double>")
-    return with_copies(mix.rates).select(
-        "doc_id", "tokens", "rate", "copies", by_domain.alias("posterior"), targets.alias("target_tokens")
-    )
+    domains = constant(list(mix.targets), "array<string>").alias("domains")
+    targets = constant(list(mix.targets.values()), "array<double>").alias("target_tokens")
+    return with_copies(mix.rates).select("doc_id", "tokens", "rate", "copies", domains, "posterior", targets)
 
 
 def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:

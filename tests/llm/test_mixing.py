@@ -67,6 +67,6 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_the_sample_corpus_meets_its_targets(spark, sample_snapshot):
     rows = queries.soft_membership_mix(spark, sample_snapshot).collect()
     labels = dict(rows_of(queries.read_table(spark, sample_snapshot, "documents"), "doc_id", "lang"))
-    assert sum(max(row.posterior, key=row.posterior.get) == labels[row.doc_id] for row in rows) >= 0.97 * len(labels)
-    for domain, target in rows[0].target_tokens.items():
+    assert sum(row.domains[np.argmax(row.posterior)] == labels[row.doc_id] for row in rows) >= 0.97 * len(labels)
+    for domain, target in enumerate(rows[0].target_tokens):
         assert sum(row.rate * row.tokens * row.posterior[domain] for row in rows) == pytest.approx(target, rel=1e-3)
