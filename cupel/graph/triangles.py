@@ -13,33 +13,35 @@ def three_cycles(links: DataFrame) -> DataFrame:
     `links` has one row per source and different target. Addresses are ranked by their number of links, and each
     lists only its higher-ranked partners: a hub's list is nearly empty, and none is longer than about twice the square
     root of the number of links. A cycle shows up at the link between its two lower-ranked addresses, as an entry
-    common to their lists, so paths of two links are never listed.
+    common to their lists, so paths of two links are never listed. The lists hold numbers only; addresses and amounts
+    are looked up for the cycles that are found.
     """
     with scratch_space(links.sparkSession) as scratch:
         saved = scratch.save(links).rows
         ends = saved.select(F.posexplode(F.array("source", "target")).alias("side", "address"))
         sends_and_receives = F.min("side") < F.max("side")
         counted = ends.groupBy("address").agg(F.count("*").alias("degree"), sends_and_receives.alias("relays"))
-        degrees = scratch.save(counted, top=F.max("degree"))
+        degrees = scratch.save(counted.withColumn("number", F.monotonically_increasing_id()), top=F.max("degree"))
         hubs = find_hot_keys(degrees.rows, "address", size=F.max("degree"), at_most=degrees.measures["top"] or 0)
 
-        ranked = saved
+        ranked, relays = saved, degrees.rows.where("relays").drop("relays")
         for end in ("source", "target"):
-            ranked = hubs.join(ranked, degrees.rows.where("relays").drop("relays").toDF(end, f"{end}_degree"), end)
-        rises = F.struct("source_degree", "source") < F.struct("target_degree", "target")
-        oriented = keep(ranked.select("source", "target", "amount", rises.alias("rises"))).rows
+            ranked = hubs.join(ranked, relays.toDF(end, f"{end}_degree", f"{end}_number"), end)
+        rises = F.struct("source_degree", "source_number") < F.struct("target_degree", "target_number")
+        numbered = ranked.select("source_number", "target_number", "source", "target", "amount", rises.alias("rises"))
+        oriented = keep(numbered).rows
 
-    def higher_partners(rows: DataFrame, owner: str, partner: str) -> DataFrame:
-        return rows.groupBy(owner).agg(F.map_from_entries(F.collect_list(F.struct(partner, "amount"))))
-
-    onward = higher_partners(oriented.where("rises"), "source", "target").toDF("target", "onward")
-    back = higher_partners(oriented.where("NOT rises"), "target", "source").toDF("source", "back")
+    onward = oriented.where("rises").groupBy("source").agg(F.collect_list("target_number")).toDF("target", "onward")
+    back = oriented.where("NOT rises").groupBy("target").agg(F.collect_list("source_number")).toDF("source", "back")
     with_lists = hubs.join(hubs.join(oriented, onward, "target"), back, "source")
-    closed = with_lists.withColumn("third", F.explode(F.array_intersect(F.map_keys("onward"), F.map_keys("back"))))
+    cycles = with_lists.withColumn("third_number", F.explode(F.array_intersect("onward", "back")))
+    second = oriented.drop("source", "rises").toDF("target_number", "third_number", "third", "second_amount")
+    last = oriented.drop("source", "target", "rises").toDF("third_number", "source_number", "last_amount")
+    closed = cycles.join(second, ["target_number", "third_number"]).join(last, ["third_number", "source_number"])
 
     members = F.array("source", "target", "third")
     cycle = F.slice(F.concat(members, members), F.array_position(members, F.array_min(members)).cast("int"), 3)
     return closed.select(
         *(cycle[position].alias(f"address_{letter}") for position, letter in enumerate("abc")),
-        F.least("amount", F.col("onward")[F.col("third")], F.col("back")[F.col("third")]).alias("circled_amount"),
+        F.least("amount", "second_amount", "last_amount").alias("circled_amount"),
     )
