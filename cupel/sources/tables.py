@@ -179,11 +179,13 @@ class SlottedTable(TypedTable):
 
     def discard_own_superseded(self) -> list[Location]:
         """Remove the superseded folders that this object wrote, and return the others, which it leaves alone."""
-        folders = self.superseded()
-        for folder in folders:
-            if folder.path in self._own:
-                self._own[folder.path].remove()
-        return [folder for folder in folders if folder.path not in self._own]
+        others = []
+        for folder in self.superseded():
+            if own := self._own.pop(folder.path, None):
+                own.remove()
+            else:
+                others.append(folder)
+        return others
 
     def _fill(self, slot: int, rows: DataFrame) -> None:
         accepted = self._accept(rows)

@@ -21,8 +21,13 @@ def running_region_risk(silver: DataFrame, folder: Location) -> StreamJob:
     """Replace the stored regional report after every epoch. The state is one row per region."""
     figures = region_risk(silver)
     report = ReplacedTable(folder / "report", figures.schema.toNullable())
-    writer = figures.writeStream.outputMode("complete").foreachBatch(lambda rows, _epoch: report.replace(rows))
-    return StreamJob(writer, folder, report.read)
+
+    def publish(rows: DataFrame, _epoch: int) -> None:
+        # Clearing up first leaves readers of the outgoing report one more epoch.
+        report.discard_own_superseded()
+        report.replace(rows)
+
+    return StreamJob(figures.writeStream.outputMode("complete").foreachBatch(publish), folder, report.read)
 
 
 def running_top_sales(silver: DataFrame, folder: Location, count: int = 3, reserve: int = 1000) -> StreamJob:
