@@ -1,3 +1,3 @@
 """Cupel refines fraud-scored transactions from landing CSV files into audited tables and reports, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
