@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cupel.llm.expressions import constant, let, total
-from cupel.llm.names import CHARACTER_CLASSES, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from cupel.llm.names import CHARACTER_CLASSES, FUNCTION_WORDS, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
 
 GIVEN_NAME = "given_name"
 
@@ -35,7 +35,8 @@ _CALLING_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[
 
 _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
 _TITLE = "(?:" + "|".join(TITLES) + ")"
-_CAPITALISED = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++" + _WORD_END
+_NO_FUNCTION_WORD = "(?!(?:" + "|".join(FUNCTION_WORDS) + ")" + _WORD_END + ")"
+_CAPITALISED = _NO_FUNCTION_WORD + r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++" + _WORD_END
 _PERSON = (
     rf"(?=\p{{Lu}}){_WORD_START}(?:(?:{_TITLE}\.? ){{1,3}}|(?={_GIVEN} \p{{Lu}}\p{{Ll}}|{_GIVEN} \p{{Lu}}['’.]))"
     rf"((?:{_GIVEN} ){{0,3}}(?:\p{{Lu}}\. ){{0,2}}{_CAPITALISED}(?:-{_CAPITALISED})?)"

@@ -17,6 +17,10 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Words that often begin a sentence or a title, and are no family name even after a given name.
+FUNCTION_WORDS = """A An And As At But Das Der Die El For From How If In Is It La Le Les Los Of On She That The They This
+    To Was We What When Who With You""".split()
+
 # Endings of family names that tell the bearer's gender; a surrogate keeps them.
 GENDERED_ENDINGS = "ov ova ová ski ska ов ова ев ева ин ина ский ская ος ου ης ας".split()
 

@@ -28,7 +28,8 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
     key, or the query plans, which hold a digest of it, can test guesses. Null and empty texts and those without
     personal data stay as they are, with no entities. All rows are returned, also repeated ones and those without id.
 
-    The texts are searched once and written to the shared folder. Only those with a mention are then shuffled.
+    The texts are searched once and written, as they are, to the shared folder, which must be as private as the corpus.
+    Only those with a mention are then shuffled.
     """
     text = F.col(text_col)
     row, names, mentions, changes, gaps = map(working_name, ("row", "names", "mentions", "changes", "gaps"))

@@ -18,6 +18,7 @@ PRIVATE = {
     "latin": "Maria Schmidt met Dr. John O'Hara. Later Schmidt thanked John.",
     "again": "Ms. Schmidt has the number (212) 555-0142",
     "other scripts": "Анна Петрова и Иван Смирнов, Ελένη Παπαδοπούλου",
+    "heading": "Peter The Great. The end.",
     "long": f"{LONG_TEXT} ann@mail.example.org",
 }
 CLEAN = [*ODD_TEXTS, prose(1), "Version 2.0. Pi is 3.14159265358979323, see 1.2.3.4.5 and 999.1.1.1", "Maria said so"]
@@ -78,6 +79,11 @@ def test_numbers_are_as_valid_as_their_originals(surrogates):
     assert all(int(octet) < 256 for octet in surrogates["phone"][1].split("."))
 
 
+def test_a_function_word_is_no_family_name(replaced, surrogates):
+    (name,) = surrogates["heading"]
+    assert replaced[list(PRIVATE).index("heading")].text == f"{name} The Great. The end."
+
+
 def test_names_keep_gender_and_script(surrogates):
     female, _, male, *_ = surrogates["latin"]
     assert female in set(GIVEN_NAMES["latin", "female"]) - {"Maria"}
