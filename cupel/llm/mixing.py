@@ -64,8 +64,9 @@ def fit_mix(
     wanted = supply ** (1 / temperature) if weights is None else np.array([weights.get(name, 0.0) for name in domains])
     shares = wanted / (wanted.sum() or 1)
     if budget is None:
-        affordable = (1 - _HEADROOM) * max_rate * supply[shares > 0] / shares[shares > 0]
-        budget = affordable.min(initial=supply.sum())
+        growing = shares * supply.sum() > supply * (1 + tolerance)
+        affordable = (1 - _HEADROOM) * max_rate * supply[growing] / shares[growing]
+        budget = affordable.min(initial=min(max_rate, 1) * supply.sum())
     targets = budget * shares
 
     start = float(min(budget / (supply.sum() or 1), max_rate))

@@ -17,7 +17,7 @@ LONG_TEXT = "\n".join(" ".join(f"w{line}x{word}" for word in range(40)) for line
 ODD_TEXTS = (None, "", " \t\n", "12 34", "x", "😀 é 漢字\x00", LONG_TEXT)
 
 # Names that the operators use for their own columns.
-CLASHING = ("id", "count", "block", "digest", "row", "score", "kind", "word", "rate", "copies", "document", "a.b")
+CLASHING = "id count block digest row score lang_pred entities kind word rate copies document tree length a.b".split()
 
 
 def prose(seed: int, words: int = 60, lang: str = "en") -> str:

@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from cupel.session import small_frame
 from cupel.sources.scratch import keep
 from tests.llm.support import CLASHING, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -34,6 +37,29 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert set(ids["packing"]) == set(ids["mixing"])
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [None, 1, 1, 2, 6]),
+        ("near_duplicates", [None, 1, 3, 4, 5, 6]),
+        ("pii", [None, 1, 1, 2, 3, 4, 5, 6]),
+        ("mixing", [None, 1, 1, 2, 3, 4, 5, 6]),
+        ("packing", [None, 1, 1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, name, expected):
+    twice = (1, prose(1), "en", "a", 1)
+    rows = [twice, twice, (2, *twice[1:]), (None, prose(2), "en", "a", 1), (6, prose(3, 50_000), "en", "a", 1)]
+    rows += [(3, None, None, None, None), (4, "", "en", "a", 0), (5, "", None, "a", 0)]
+    docs = with_clashing_columns(small_frame(spark, rows, documents(spark, []).schema))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert Counter(result.toArrow()["doc_id"].to_pylist()) == Counter(expected)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
