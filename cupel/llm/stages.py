@@ -56,7 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     copy = working_name("copy")
     copies = keep(jaccard_join(docs, words=5, threshold=0.8).where("NOT kept").select(F.col("doc_id").alias(copy)))
-    return _one_row_per_id(docs).join(copies.rows, F.col("doc_id") == F.col(copy), "left_anti")
+    # The ids of the copies grow with the corpus and compress so well that their file size is no guide to a broadcast.
+    return _one_row_per_id(docs).join(copies.rows.hint("shuffle_hash"), F.col("doc_id") == F.col(copy), "left_anti")
 
 
 def replace_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
