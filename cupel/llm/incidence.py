@@ -55,6 +55,11 @@ class Incidence:
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def paired_overlaps(self, other: "Incidence") -> np.ndarray:
+        """How many columns each row shares with the same row of `other`."""
+        pairs = zip(*(np.split(side.columns, offsets_of(side.sizes)[1:-1]) for side in (self, other)), strict=True)
+        return np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+
     def overlaps(self, other: "Incidence") -> np.ndarray:
         """This matrix times the transpose of `other`: how many columns each pair of rows shares.
 

@@ -1,56 +1,29 @@
 """Exact Jaccard self-join on word n-grams, as a blocked sparse product of the document by n-gram incidence matrix.
 
-The product of that matrix with its transpose holds the overlap of every pair of documents. Set sizes tell which parts
-of it need not be computed. A set of n n-grams must share ceil(threshold * n) of them with a partner, so the two have a
-column in common among the n - ceil(threshold * n) + 1 rarest of each (Bayardo, Ma and Srikant, 2007).
-
-1. The matrix is dealt out in blocks of columns, where each column's holders are counted and its first holder is noted.
-2. Back in blocks of rows, each document joins the blocks named after the first holders of its rarest shared columns.
-   A document with enough n-grams of its own joins none, which is the usual case.
-3. Each block multiplies the whole rows of its members, in tiles of bounded size. Pairs whose overlap stays below the
-   bound that their sizes give are discarded, and the rest are links.
+The product of that matrix with its transpose holds the overlap of every pair of documents. Set sizes tell which blocks
+of it have to be computed. Each of those multiplies the whole rows of its members, in tiles of bounded size. Pairs whose
+overlap stays below the bound that their sizes give are discarded, and the rest are links.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.batches import chunks, offsets_of, run_starts
-from cupel.llm.expressions import uniform, whole_text
-from cupel.llm.frames import PROMPT_SHUFFLE_CLEANUP, one_per_id, shuffle_partitions
+from cupel.llm.batches import chunks
+from cupel.llm.blocking import Blocking, assign_blocks
+from cupel.llm.expressions import whole_text
+from cupel.llm.frames import PROMPT_SHUFFLE_CLEANUP, one_per_id
 from cupel.llm.incidence import Incidence
-from cupel.llm.linking import TILE_LINKS, TileLinks, with_components
-from cupel.llm.parcels import PARCELS, Routing, block_of, unpack
+from cupel.llm.linking import TILE_LINKS, TileLinks, clique_links, with_components
 from cupel.session import settings
-from cupel.sources.scratch import keep, scratch_space
+from cupel.sources.scratch import Scratch, keep, scratch_space
 from cupel.sources.shipping import ship_library
 
-_CHUNK_BYTES = 3 * 2**20
-_SIGHTINGS_OF_HOT_COLUMN = 32
-_MAX_HOT_COLUMNS = 2**20
-
-
-@dataclass(frozen=True)
-class Blocking:
-    """How much one task holds at a time. None of these changes the result.
-
-    A block of the matrix covers about `block_bytes` of text, and a task writes to `fan_out` blocks at most. A column
-    with more than about `hot_column_rows` holders is spread over all blocks. A tile is two strips, each of about
-    `strip_rows` rows and `strip_entries` ones at most.
-    """
-
-    block_bytes: int = 4 * 2**20
-    fan_out: int = 2048
-    hot_column_rows: int = 250_000
-    strip_rows: int = 512
-    strip_entries: int = 250_000
+_CHUNK_BYTES = 2**20
 
 
 def jaccard_join(
@@ -71,8 +44,8 @@ def jaccard_join(
     blank texts have none and link with nothing. Rows without an id are left out, and a repeated id counts once, with
     its greatest text. Other columns are ignored, and an empty table gives no rows.
 
-    Shingles are compared by 64-bit hashes. Copies of a text are multiplied as one row; g different near copies take
-    g * g overlap counts, spread over tiles.
+    Shingles are compared by 64-bit hashes. Copies of a text are multiplied as one row, and a crowd of very close near
+    copies is linked without multiplying it at all. g looser ones take g * g overlap counts, spread over tiles.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("words must be positive, and the threshold above 0 and at most 1")
@@ -83,109 +56,84 @@ def jaccard_join(
     with settings(spark, PROMPT_SHUFFLE_CLEANUP), scratch_space(spark) as scratch:
         digested = texts.selectExpr("id", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS bytes")
         digests = scratch.save(digested, bytes=F.sum("bytes"))
-        count = max(shuffle_partitions(spark), (digests.measures["bytes"] or 0) // blocking.block_bytes)
-        routing = Routing.reaching(count, blocking.fan_out)
-        hot = _hot_columns(texts, words, digests.count, blocking.hot_column_rows)
-        chosen = _choose_blocks(_count_columns(texts, words, hot, routing), ratio)
+        chosen = assign_blocks(texts, digests.count, digests.measures["bytes"] or 0, words, ratio, blocking)
         items = keep(digests.rows.drop("bytes").join(chosen, "id", "left").fillna({"n_shingles": 0})).rows
-
-        alike = items.where("size(blocks) > 0").groupBy("digest", "n_shingles", "blocks")
+        alike = items.where("size(blocks) > 0").groupBy("digest", "n_shingles", "n_private", "blocks")
         classes = keep(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies"))).rows
-        links = keep(_multiply(_tiles(classes, texts, blocking), words, ratio))
-    return with_components(items.drop("blocks"), classes, links).withColumnRenamed("id", id_col)
+
+        seats = _seats(classes, scratch)
+        anchor = F.max_by("anchor", F.when(F.col("members") > blocking.strip_rows, F.struct("members", "block")))
+        wanted = seats.groupBy("id").agg(F.max("copies").alias("copies"), anchor.alias("anchor"))
+        candidates = scratch.save(texts.join(wanted.hint("shuffle_hash"), "id")).rows
+        cliques = scratch.save(_cliques(candidates, words, ratio)).rows
+
+        tiles = _tiles(seats.join(cliques.drop("copies"), "id", "left"), candidates, blocking, scratch)
+        links = keep(_multiply(tiles, words, ratio).union(clique_links(cliques, scratch)))
+    return with_components(items.select("id", "n_shingles", "digest"), classes, links).withColumnRenamed("id", id_col)
 
 
-def _hot_columns(texts: DataFrame, words: int, documents: int, hot_rows: int) -> np.ndarray:
-    """The n-grams that seem to have `hot_rows` holders or more, ascending. Any choice gives the same links."""
-    if documents < 2 * hot_rows:
-        return np.empty(0, np.int64)
+def _seats(classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per text and block that it shares with others, with its `earlier` blocks.
 
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                yield pa.record_batch({"gram": Incidence.of_ngrams(batch["text"][chunk], words).columns})
+    The block's `anchor` is its most typical member. As a table of their own, the blocks' figures let adaptive execution
+    split the join of a very large one.
+    """
+    seats = classes.withColumn("block", F.explode("blocks"))
+    typical = F.min_by("id", F.struct("n_private", F.size("blocks"), "id"))
+    blocks = seats.groupBy("block").agg(F.count("*").alias("members"), typical.alias("anchor"))
+    shared = seats.join(scratch.save(blocks.where("members > 1")).rows, "block")
+    earlier = "filter(blocks, other -> other < block) AS earlier"
+    return scratch.save(shared.selectExpr("id", "copies", "n_shingles", "block", "members", "anchor", earlier)).rows
+
+
+def _cliques(candidates: DataFrame, words: int, ratio: Fraction) -> DataFrame:
+    """The texts within half the linking distance of their anchor, which names their `clique`.
+
+    The Jaccard distance obeys the triangle inequality, so all members of a clique are linked with each other.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_very_close(texts: pa.Array, models: pa.Array) -> pa.Array:
+        def compare(chunk: slice) -> np.ndarray:
+            own, theirs = (Incidence.of_ngrams(side[chunk], words) for side in (texts, models))
+            return _reaches((1 + ratio) / 2, own.paired_overlaps(theirs), own.sizes + theirs.sizes)
 
-    probed = texts.where(uniform("id") < _SIGHTINGS_OF_HOT_COLUMN / hot_rows).mapInArrow(ngrams, "gram long")
-    often = probed.groupBy("gram").count().where(F.col("count") >= min(_SIGHTINGS_OF_HOT_COLUMN, hot_rows))
-    return np.sort(often.orderBy(F.desc("count"), "gram").limit(_MAX_HOT_COLUMNS).toArrow()["gram"].to_numpy())
+        both = pc.binary_join_element_wise(texts, models, "")
+        return pa.array(np.concatenate([compare(chunk) for chunk in chunks(both, _CHUNK_BYTES)]))
 
+    paired = candidates.join(candidates.selectExpr("id AS anchor", "text AS model"), "anchor")
+    return paired.where(is_very_close("text", "model")).selectExpr("id", "copies", "anchor AS clique")
 
-def _count_columns(texts: DataFrame, words: int, hot: np.ndarray, routing: Routing) -> GroupedData:
-    """The parcels of each row block, with (document, number of holders, first holder) for every one in the matrix.
 
-    Inside its block a column is known by 32 bits. Columns that agree in them are counted as one, which can only send a
-    document to a block that it need not have joined.
+def _tiles(seats: DataFrame, candidates: DataFrame, blocking: Blocking, scratch: Scratch) -> DataFrame:
+    """Each block's texts, in strips; a text goes to every tile (`low`, `high`) that its `strip` is a side of.
+
+    The block's largest clique, its `core`, has strips of its own after the `loose` ones, and faces only those.
     """
-    shared_hot, blocks = texts.sparkSession.sparkContext.broadcast(hot), routing.blocks
-
-    def by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                matrix = Incidence.of_ngrams(batch["text"][chunk], words)
-                ids = np.repeat(batch["id"][chunk].to_numpy(), matrix.sizes)
-                targets, names = (matrix.columns >> 32) % blocks, matrix.columns & 0xFFFFFFFF
-                is_hot = pc.is_in(matrix.columns, pa.array(shared_hot.value)).to_numpy(zero_copy_only=False)
-                targets[is_hot], names[is_hot] = _row_block(ids[is_hot], blocks), ~names[is_hot]
-                yield routing.send(TaskContext.get().partitionId(), targets, ids, names)
-
-    def by_row(parcels: pa.Table) -> pa.Table:
-        ids, names = unpack(parcels, fields=2)
-        order = np.argsort(names)
-        starts = run_starts(names[order])
-        lengths = np.diff(starts, append=len(order))
-        holders, first = np.empty_like(ids), np.empty_like(ids)
-        holders[order] = np.repeat(lengths, lengths)
-        first[order] = np.repeat(np.minimum.reduceat(ids[order], starts), lengths)
-        # No task sees all of a hot column, so all agree to rank it last and to give it a block of its own.
-        is_hot = names < 0
-        holders[is_hot], first[is_hot] = np.iinfo(np.int64).max, names[is_hot]
-        first[holders == 1] = 0
-        return pa.table(routing.send(block_of(parcels), _row_block(ids, blocks), ids, holders, first))
-
-    column_blocks = routing.deliver(texts.mapInArrow(by_column, PARCELS), fields=2)
-    return routing.deliver(column_blocks.applyInArrow(by_row, PARCELS), fields=3)
-
-
-def _choose_blocks(row_blocks: GroupedData, ratio: Fraction) -> DataFrame:
-    """Each document that has shingles, with their number and the `blocks` in which it may meet a partner."""
-
-    def choose(parcels: pa.Table) -> pa.Table:
-        ids, holders, first = unpack(parcels, fields=3)
-        documents = pa.array(ids).dictionary_encode()
-        rows = documents.indices.to_numpy()
-        sizes = np.bincount(rows)
-        may_lack = sizes * (ratio.denominator - ratio.numerator) // ratio.denominator
-        wanted = may_lack + 1 - np.bincount(rows[holders == 1], minlength=len(sizes))
-
-        shared = np.flatnonzero((holders > 1) & (wanted[rows] > 0))
-        shared = shared[np.lexsort((first[shared], holders[shared], rows[shared]))]
-        rarest = shared[np.arange(len(shared)) - np.searchsorted(rows[shared], rows[shared]) < wanted[rows[shared]]]
-        blocks = pa.ListArray.from_arrays(offsets_of(np.maximum(wanted, 0)), first[rarest])
-        return pa.table({"id": documents.dictionary, "n_shingles": sizes, "blocks": blocks})
-
-    chosen = row_blocks.applyInArrow(choose, "id long, n_shingles long, blocks array<long>")
-    return chosen.withColumn("blocks", F.array_distinct("blocks"))
-
-
-def _tiles(classes: DataFrame, texts: DataFrame, blocking: Blocking) -> DataFrame:
-    """Each block's texts, in strips; a text goes to every tile (`low`, `high`) that its `strip` is a side of."""
-    members = classes.select("id", "copies", "n_shingles", "blocks", F.explode("blocks").alias("block"))
-    needed = F.greatest(F.count("*") / blocking.strip_rows, F.sum("n_shingles") / blocking.strip_entries)
-    sizes = members.groupBy("block").agg(F.count("*").alias("members"), F.ceil(needed).alias("strips"))
-    # As a table of its own, this side lets adaptive execution split the members of a very large block.
-    shared = keep(sizes.where("members > 1").selectExpr("block", "least(members, strips) AS strips")).rows
-    strip, earlier = "pmod(xxhash64(id), strips) AS strip", "filter(blocks, other -> other < block) AS earlier"
-    seats = members.join(shared, "block").selectExpr("id", "copies", "block", "strips", strip, earlier)
+    load = F.greatest(F.count("*") / blocking.strip_rows, F.sum("n_shingles") / blocking.strip_entries)
+    loads = seats.groupBy("block", "clique").agg(F.least(load, F.count("*")).alias("load"))
+    largest = F.expr("max(IF(clique IS NOT NULL AND load > 1, struct(load, clique), NULL)) AS core")
+    layouts = (
+        loads.groupBy("block")
+        .agg(largest, F.sum("load").alias("load"))
+        .selectExpr("*", "ceil(load - nvl(core.load, 0)) AS loose", "ceil(core.load) AS tight")
+        .selectExpr("block", "core.clique AS core", "loose", "tight")
+    )
+    strip = "IF(clique = core, loose + pmod(xxhash64(id), tight), pmod(xxhash64(id), loose)) AS strip"
+    faced = "IF(clique = core, loose, loose + nvl(tight, 0)) AS faced"
     return (
-        texts.join(seats.hint("shuffle_hash"), "id")
-        .withColumn("facing", F.explode(F.expr("sequence(0, strips - 1)")))
+        seats.join(scratch.save(layouts).rows, "block")
+        .selectExpr("id", "copies", "clique", "block", "earlier", strip, faced)
+        .where("faced > 0")
+        .join(candidates.select("id", "text"), "id")
+        .withColumn("facing", F.explode(F.expr("sequence(0, faced - 1)")))
         .withColumns({"low": F.least("strip", "facing"), "high": F.greatest("strip", "facing")})
-        .drop("strips", "facing")
+        .drop("faced", "facing")
     )
 
 
 def _multiply(tiles: DataFrame, words: int, ratio: Fraction) -> DataFrame:
-    """The links of every tile. A pair that meets in several blocks is counted in the first of them."""
+    """The links of every tile, but for those within a clique. A pair that shares several blocks counts in the first."""
 
     def matrices(strip: pa.Table) -> tuple[Incidence, Incidence]:
         ngrams = Incidence.of_ngrams(strip["text"].combine_chunks(), words)
@@ -198,18 +146,18 @@ def _multiply(tiles: DataFrame, words: int, ratio: Fraction) -> DataFrame:
             diagonal = low[0] == high[0]
             left, left_blocks = matrices(tile.take(low))
             right, right_blocks = (left, left_blocks) if diagonal else matrices(tile.take(high))
-            # overlap / (a + b - overlap) >= p / q, solved for the overlap
-            bounds = np.add.outer(left.sizes, right.sizes) * ratio.numerator
-            linked = left.overlaps(right) * (ratio.numerator + ratio.denominator) >= bounds
+            linked = _reaches(ratio, left.overlaps(right), np.add.outer(left.sizes, right.sizes))
             if len(left_blocks.columns):
                 linked &= left_blocks.overlaps(right_blocks) == 0
             rows, columns = np.nonzero(np.triu(linked, 1) if diagonal else linked)
-            links.add(low[rows], high[columns])
+            apart = pc.not_equal(tile["clique"].take(low[rows]), tile["clique"].take(high[columns]))
+            counted = apart.fill_null(True).to_numpy()
+            links.add(low[rows[counted]], high[columns[counted]])
         return links.table()
 
     return tiles.groupBy("block", "low", "high").applyInArrow(multiply, TILE_LINKS)
 
 
-def _row_block(ids: np.ndarray, blocks: int) -> np.ndarray:
-    """A multiplicative hash, so that ids with a common stride still spread."""
-    return ((ids * 0x2545F4914F6CDD1D) >> 32) % blocks
+def _reaches(ratio: Fraction, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+    """Whether overlap / (summed size - overlap) is at least `ratio`, solved for the overlap."""
+    return overlaps * (ratio.numerator + ratio.denominator) >= summed_sizes * ratio.numerator

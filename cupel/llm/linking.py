@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.frames import shuffle_partitions
-from cupel.sources.scratch import Saved, keep, scratch_space
+from cupel.sources.scratch import Saved, Scratch, keep, scratch_space
 
 TILE_LINKS = "id long, parent long, n_links long"
 _EDGES_PER_TASK = 1_000_000
@@ -38,6 +38,12 @@ class TileLinks:
         return rows.filter(self._counts > 0)
 
 
+def clique_links(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """What tiles would report for (id, copies, clique) rows of which all in a clique are known to be linked."""
+    cliques = scratch.save(members.groupBy("clique").agg(F.min("id").alias("parent"), F.sum("copies").alias("size")))
+    return members.join(cliques.rows, "clique").selectExpr("id", "parent", "size - copies AS n_links")
+
+
 def with_components(items: DataFrame, classes: DataFrame, tile_links: Saved) -> DataFrame:
     """Replace the `digest` of each item by `n_links`, `component_id` and `kept`.
 

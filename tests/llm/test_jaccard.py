@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cupel.llm import queries
+from cupel.llm import jaccard, queries
+from cupel.llm.blocking import Blocking
 from cupel.llm.incidence import Incidence
-from cupel.llm.jaccard import Blocking, jaccard_join
+from cupel.llm.jaccard import jaccard_join
 from cupel.llm.linking import component_roots
 from cupel.session import small_frame
 from tests.llm.support import ODD_TEXTS, brute_force_groups, documents, prose, with_clashing_columns
@@ -55,11 +56,24 @@ def test_links_are_those_of_comparing_all_pairs(spark, as_if_large, width, perce
     shared_passage = [prose(seed, seed % 9) + " " + prose(99, 50) for seed in range(30)]
     spellings = ["One two", "one\tTWO ", "one two three", "É a b", "é a b", "a\xa0b", "a b"]
     texts = [*family(1, 90), *family(2, 5) * 3, *shared_passage, *map(prose, range(40)), *spellings, *ODD_TEXTS * 2]
+    texts += [prose(7, 200) + " " + prose(seed, seed % 40) for seed in range(80)] * 2
     random.Random(0).shuffle(texts)
     docs = with_clashing_columns(documents(spark, texts))
     assert_exact(jaccard_join(docs, words=width, threshold=percent / 100, blocking=blocking), texts, width, percent)
 
 
+def test_a_crowd_of_very_close_copies_is_linked_without_any_tile(spark, monkeypatch):
+    multiply, tile_rows = jaccard._multiply, []
+
+    def counting(tiles, *parameters):
+        tile_rows.append(tiles.count())
+        return multiply(tiles, *parameters)
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    result = jaccard_join(documents(spark, [f"{prose(1, 100)} copy{n}" for n in range(2000)]))
+    assert set(rows_of(result, "n_links", "component_id")) == {(1999, 0)} and tile_rows == [0]
+
+
 def test_the_sample_corpus_is_joined_exactly(spark, sample_snapshot):
     texts = queries.read_table(spark, sample_snapshot, "documents").toArrow().sort_by("doc_id")["text"].to_pylist()
     assert_exact(queries.ngram_jaccard_join(spark, sample_snapshot), texts, 3, 90)
