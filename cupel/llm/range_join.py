@@ -4,6 +4,7 @@ Unit vectors have a cosine of c or more when they lie within r = sqrt(2 - 2c) of
 cell of its nearest pivot. The line between two linked vectors of different cells crosses the plane midway between the
 two pivots, so by the triangle inequality their distances to that plane add up to r at most, and one of them is within
 r / 2 of it. A vector therefore visits just the cells whose boundary is that near, and each cell finds its links alone.
+The vectors within r / 2 of a pivot, its core, are all linked by the same inequality, and are not compared at all.
 
 How much this saves depends on the data. Clustered vectors visit few cells. Vectors that fill many dimensions evenly
 visit a large share of them, and the work approaches that of comparing all pairs, though still in bounded tiles.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.batches import offsets_of
 from cupel.llm.frames import PROMPT_SHUFFLE_CLEANUP, fetch_sample, one_per_id
-from cupel.llm.linking import TILE_LINKS, TileLinks, with_components
+from cupel.llm.linking import TILE_LINKS, TileLinks, clique_links, with_components
 from cupel.session import settings
 from cupel.sources.scratch import Scratch, keep, scratch_space
 from cupel.sources.shipping import ship_library
@@ -66,8 +67,12 @@ def cosine_range_join(
         distinct = classes.rows.drop("digest")
         wanted = min(pivots or math.isqrt(classes.count) // 8 + 1, _MAX_PIVOTS)
         drawn = fetch_sample(distinct, "id", wanted, classes.count)["vector"].combine_chunks()
-        placed = scratch.save(_place(distinct, _unit_rows(drawn), math.sqrt(2 - 2 * threshold))).rows
-        links = keep(_join_cells(_tiles(placed, strip_rows, scratch), threshold))
+        centres = _unit_rows(drawn)
+        # Pivots that are linked would cut a group of near copies into cells that all visit each other.
+        apart = ~np.tril(centres @ centres.T >= threshold, -1).any(axis=1)
+        placed = scratch.save(_place(distinct, centres[apart], math.sqrt(2 - 2 * threshold))).rows
+        cores = clique_links(placed.where("core").selectExpr("id", "copies", "home AS clique"), scratch)
+        links = keep(_join_cells(_tiles(placed, strip_rows, scratch), threshold).union(cores))
     return with_components(digested.drop("vector"), classes.rows, links).withColumnRenamed("id", id_col)
 
 
@@ -86,10 +91,10 @@ def _unit_rows(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
 
 
 def _place(vectors: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    """Add each vector's `home` cell and the other cells that it `visits`."""
+    """Add each vector's `home` cell, whether it is in that cell's `core`, and the other cells that it `visits`."""
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("home long, visits array<long>")
+    @F.arrow_udf("home long, core boolean, visits array<long>")
     def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         centres = shared.value
         squares = (centres**2).sum(axis=1)
@@ -97,12 +102,15 @@ def _place(vectors: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
         reach = np.sqrt(np.maximum(np.add.outer(squares, squares) - 2 * centres @ centres.T, 0)) * radius / 2 + _MARGIN
 
         def locate(slab: pa.Array) -> pa.Array:
-            closeness = _unit_rows(slab, centres.shape[1]) @ centres.T
+            units = _unit_rows(slab, centres.shape[1])
+            closeness = units @ centres.T
             home = closeness.argmax(axis=1)
+            is_whole = pc.list_value_length(slab).to_numpy() == centres.shape[1]
+            core = is_whole & (np.linalg.norm(units - centres[home], axis=1) <= radius / 2 - _MARGIN)
             near = closeness.max(axis=1, keepdims=True) - closeness <= reach[home]
             near[np.arange(len(home)), home] = False
             visits = pa.ListArray.from_arrays(offsets_of(near.sum(axis=1)), np.nonzero(near)[1])
-            return pa.StructArray.from_arrays([home, visits], ["home", "visits"])
+            return pa.StructArray.from_arrays([home, core, visits], ["home", "core", "visits"])
 
         for batch in batches:
             step = _SLAB_CELLS // len(centres)
@@ -112,11 +120,15 @@ def _place(vectors: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
 
 
 def _tiles(placed: DataFrame, strip_rows: int, scratch: Scratch) -> DataFrame:
-    """Each cell as a grid of tiles: strips of its residents (`row`) by strips of all who are present (`column`)."""
+    """Each cell as a grid of tiles: strips of its residents (`row`) by strips of all who are present (`column`).
+
+    The cell's core takes part only as residents, so its members never face each other.
+    """
+    in_core = "core AND home = cell"
     present = placed.selectExpr("*", "size(vector) AS length", "explode(array_append(visits, home)) AS cell")
     grids = present.groupBy("length", "cell").agg(
         F.ceil(F.count_if(F.col("home") == F.col("cell")) / strip_rows).alias("rows"),
-        F.ceil(F.count("*") / strip_rows).alias("columns"),
+        F.ceil(F.count_if(~F.expr(in_core)) / strip_rows).alias("columns"),
     )
 
     def seats(resident: bool, row: str, column: str, count: str) -> str:
@@ -126,8 +138,8 @@ def _tiles(placed: DataFrame, strip_rows: int, scratch: Scratch) -> DataFrame:
     as_resident = seats(True, "pmod(xxhash64(id), rows)", "strip", "columns")
     as_present = seats(False, "strip", "pmod(xxhash64(id), columns)", "rows")
     return (
-        present.join(scratch.save(grids.where("rows > 0")).rows, ["length", "cell"])
-        .selectExpr("*", f"inline(concat({as_present}, if(home = cell, {as_resident}, array())))")
+        present.join(scratch.save(grids.where("rows > 0 AND columns > 0")).rows, ["length", "cell"])
+        .selectExpr("*", f"inline(if({in_core}, array(), {as_present}) || if(home = cell, {as_resident}, array()))")
         .withColumn("visits", F.expr("if(resident, visits, array())"))
         .drop("rows", "columns")
     )
@@ -138,7 +150,7 @@ def _join_cells(tiles: DataFrame, threshold: float) -> DataFrame:
 
     def join(tile: pa.Table) -> pa.Table:
         ids, homes, cell = tile["id"].to_numpy(), tile["home"].to_numpy(), tile["cell"][0].as_py()
-        is_resident = tile["resident"].to_numpy()
+        is_resident, is_core = tile["resident"].to_numpy(), tile["core"].to_numpy()
         residents, present = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
         visits = tile["visits"].combine_chunks()
         trips = np.zeros((len(ids), _MAX_PIVOTS), bool)
@@ -153,7 +165,8 @@ def _join_cells(tiles: DataFrame, threshold: float) -> DataFrame:
             rows, columns = np.divmod(np.flatnonzero(units[slab] @ resident_units >= threshold), len(residents))
             guest, host = slab[rows], residents[columns]
             origin = homes[guest]
-            counted = np.where(origin == cell, ids[guest] > ids[host], (origin < cell) | ~trips[host, origin])
+            once = is_core[host] | (ids[guest] > ids[host])
+            counted = np.where(origin == cell, once, (origin < cell) | ~trips[host, origin])
             links.add(guest[counted], host[counted])
         return links.table()
 

@@ -19,7 +19,8 @@ def test_links_are_those_of_comparing_all_pairs(spark, as_if_large, dimensions,
     draw = np.random.default_rng(dimensions)
     scattered = draw.normal(size=(300, dimensions))
     crowd = scattered[0] + 0.22 * draw.normal(size=(150, dimensions))
-    vectors = draw.permutation(np.concatenate([scattered, crowd, crowd[:20], crowd[:5], 3 * scattered[:10]]))
+    tight = scattered[0] + 0.09 * draw.normal(size=(400, dimensions))
+    vectors = draw.permutation(np.concatenate([scattered, crowd, tight, crowd[:20], tight[:5], 3 * scattered[:10]]))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = units @ units.T >= 0.95
     rows = with_clashing_columns(small_frame(spark, enumerate(vectors.tolist()), SCHEMA))
