@@ -98,11 +98,11 @@ def _summed(links: DataFrame, scratch: Scratch) -> Saved:
 def _improve(graph: Saved, scratch: Scratch, min_gain: float) -> _Split:
     """The best split that moving single nodes reaches, starting with each node on its own."""
     degrees = graph.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = degrees.selectExpr("*", "node AS community", "degree AS community_degree")
+    nodes = degrees.selectExpr("*", "node AS community", "degree AS community_degree", "0 AS sweep")
     splits: list[_Split] = []
     with outgoing(graph) as links:
         for sweep in itertools.count():
-            choices = _choices(links, nodes, graph.measures["weight"] or 1, sweep)
+            choices = _choices(links, nodes, graph.measures["weight"] or 1)
             saved = scratch.save(choices, modularity=F.sum("modularity"), prospect=F.sum("prospect"))
             modularity, prospect = (round(saved.measures[name] or 0.0, 9) for name in ("modularity", "prospect"))
             log.info(
@@ -112,17 +112,18 @@ def _improve(graph: Saved, scratch: Scratch, min_gain: float) -> _Split:
             # Moves that are made at the same time can cancel out, so progress is judged over two sweeps.
             if prospect < min_gain or (sweep >= 2 and modularity - splits[-3].modularity < 2 * min_gain):
                 break
-            moved = saved.rows.selectExpr("node", "degree", "next_community AS community")
+            moved = saved.rows.selectExpr("node", "degree", "next_community AS community", "sweep + 1 AS sweep")
             totals = moved.groupBy("community").agg(F.sum("degree").alias("community_degree"))
             nodes = find_hot_keys(moved, "community", at_most=saved.count).join(moved, totals, "community")
     return max(splits, key=lambda split: split.modularity)
 
 
-def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int, sweep: int) -> DataFrame:
+def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int) -> DataFrame:
     """For each node: its part of the present modularity, what its best move would add, and where it goes next.
 
     Communities draw lots, and a sweep allows moves in only one direction of the lots, so two nodes never just swap
-    places. The following sweep allows the other direction. The lots also settle equal gains.
+    places. The following sweep allows the other direction. The lots also settle equal gains. The sweep's number is a
+    column rather than a constant, so that all sweeps run the same compiled code.
     """
     is_loop = F.col("source") == F.col("target")
     options = (
@@ -133,10 +134,10 @@ def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int, sweep: i
             F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
         )
     )
-    own = nodes.selectExpr("node", "degree", "community AS home", "community_degree AS home_degree")
+    own = nodes.selectExpr("node", "degree", "community AS home", "community_degree AS home_degree", "sweep")
 
     def lot(community: str) -> str:
-        return f"xxhash64({sweep // 2}, {community}) * {'-' if sweep % 2 else ''}1E-27"
+        return f"xxhash64(int(sweep DIV 2), {community}) * IF(sweep % 2 = 0, 1E-27, -1E-27)"
 
     share = f"degree / {total_weight}"
     gain = f"IF(community = home, NULL, ties - {share} * community_degree)"
@@ -154,6 +155,7 @@ def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int, sweep: i
     return weighed.selectExpr(
         "node",
         "degree",
+        "sweep",
         "home AS community",
         f"(home_ties + loop - {share} * home_degree) / {total_weight} AS modularity",
         f"2 * advantage / {total_weight} AS prospect",
