@@ -20,7 +20,9 @@ _LARGEST_SECONDS = 100_000_000_000
 # The power of ten that turns each epoch unit into seconds.
 EPOCH_UNITS = {"seconds": 0, "milliseconds": -3, "microseconds": -6, "nanoseconds": -9}
 
-_LONG_MANTISSA = r"\A([+-]?[0.]*+(?:[0-9]\.?){19})([0-9.]*+)(.*)"
+# The first 19 significant digits of a number, and the 20th if it or a later one is not zero.
+_LONG_MANTISSA = r"\A(?<head>[+-]?[0.]*+(?:[0-9]\.?){19})(?=[0.]*+[1-9])[0-9]"
+
 _EPOCH = whole_value(r"[+-]?[0-9]++(?:\.[0-9]++)?")
 _DATE_TEXT = whole_value(
     r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -114,16 +116,11 @@ def _tamed(number: Column) -> Column:
     """A number with an exponent as text that lies in the same microsecond and is safe to cast to a decimal.
 
     That cast refuses '0e50', expands '1e-999999999' digit by digit, and rounds. So the size is tested as a double
-    first, and a non-zero tail beyond the 19 digits that can matter becomes all ones.
+    first, and a non-zero tail beyond the 19 digits that can matter is made to begin with 1, which no carry passes.
     """
     size = F.abs(number.try_cast("double"))
-    head, tail, exponent = (F.regexp_extract(number, _LONG_MANTISSA, group) for group in (1, 2, 3))
-    return (
-        F.when(size < 5e-7, F.when(number.rlike(r"\A-[0.]*+[1-9]"), "-5e-7").otherwise("0"))
-        .when(size > 1e12, None)
-        .when(tail.rlike("[1-9]"), F.concat(head, F.regexp_replace(tail, "[0-9]", "1"), exponent))
-        .otherwise(number)
-    )
+    near_zero = F.when(number.rlike(r"\A-[0.]*+[1-9]"), "-5e-7").otherwise("0")
+    return F.when(size < 5e-7, near_zero).when(size < 1e12, F.regexp_replace(number, _LONG_MANTISSA, "${head}1"))
 
 
 def _floor_micros(seconds_text: Column) -> Column:
