@@ -1,8 +1,7 @@
 """Scorecards: every level of every feature carries points, and a transaction's prediction follows from their sum."""
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
@@ -28,19 +27,21 @@ _POINT_DIGITS = 5
 
 @dataclass(frozen=True)
 class Scorecard:
-    """`points` per feature and slot. A banded feature also has a slope, which serves bands that were seldom seen."""
+    """`points` per slot. A banded feature also has a slope, which serves bands that were seldom seen."""
 
     intercept: float | None
-    points: Mapping[str, Mapping[int, float]] = field(default_factory=dict)
+    points: Mapping[int, float] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
     def with_total(self, transactions: DataFrame, name: str) -> DataFrame:
         """Add each row's sum of points as the column `name`. Unknown levels score nothing."""
-        rows = transactions.withColumns(transaction_levels())
-        for feature, points in self.points.items():
-            card = small_frame(rows.sparkSession, points.items(), f"{feature}_slot long, {feature}_points double")
-            rows = rows.join(F.broadcast(card), _slot(feature) == F.col(f"{feature}_slot"), "left")
-        terms = [F.coalesce(f"{feature}_points", F.lit(0.0)) for feature in self.points]
+        levels = transaction_levels()
+        rows = transactions.withColumns(levels)
+        card = F.broadcast(small_frame(rows.sparkSession, self.points.items(), "slot long, points double"))
+        for feature, slot in _slots(levels).items():
+            named = card.toDF(f"{feature}_slot", f"{feature}_points")
+            rows = rows.join(named, slot == F.col(f"{feature}_slot"), "left")
+        terms = [F.coalesce(f"{feature}_points", F.lit(0.0)) for feature in levels]
         terms += [F.coalesce(feature, F.lit(0)) * slope for feature, slope in self.slopes.items()]
         return rows.select(*transactions.columns, sum(terms, F.lit(self.intercept).cast("double")).alias(name))
 
@@ -56,34 +57,34 @@ def fit_scorecard(transactions: DataFrame, label: Column, *, logistic: bool) ->
     alike = labelled.groupBy(*levels, "target") if logistic else labelled.groupBy(*levels)
     cells = alike.agg(F.count("*").alias("weight"), F.avg("target").alias("label"))
     with scratch_space(transactions.sparkSession) as scratch:
-        used = {feature: F.collect_set(_slot(feature)) for feature in levels}
+        used = {feature: F.collect_set(slot) for feature, slot in _slots(levels).items()}
         saved = scratch.save(cells, weight=F.sum("weight"), least=F.min("label"), greatest=F.max("label"), **used)
         least, greatest = saved.measures["least"], saved.measures["greatest"]
         if least == greatest:
             return Scorecard(_log_odds(least) if logistic else least)
 
-        terms = [(feature, slot) for feature in levels for slot in sorted(saved.measures[feature])]
+        terms = sorted(slot for feature in levels for slot in saved.measures[feature])
         solver, penalty = (LogisticRegression, _LOGISTIC_PENALTY) if logistic else (LinearRegression, _LINEAR_PENALTY)
         regression = solver(weightCol="weight", regParam=penalty / saved.measures["weight"], standardization=False)
         model = regression.fit(_vectorised(saved.rows, list(levels), terms))
 
     learned = [round(float(value), _POINT_DIGITS) for value in model.coefficients.toArray()]
-    points: dict[str, dict[int, float]] = defaultdict(dict)
-    for (feature, slot), value in zip(terms, learned[: len(terms)], strict=True):
-        points[feature][slot] = value
+    points = dict(zip(terms, learned[: len(terms)], strict=True))
     slopes = dict(zip(BANDED, learned[len(terms) :], strict=True))
     return Scorecard(round(model.intercept, _POINT_DIGITS), points, slopes)
 
 
-def _slot(feature: str) -> Column:
-    """The slot of the row's level. A missing level has one of its own."""
-    return F.coalesce(F.pmod(feature, F.lit(_SLOTS)), F.lit(_SLOTS))
+def _slots(features: Iterable[str]) -> dict[str, Column]:
+    """For each feature, the slot of the row's level in that feature's part of the card. Null has one of its own."""
+    return {
+        feature: place * (_SLOTS + 1) + F.coalesce(F.pmod(feature, F.lit(_SLOTS)), F.lit(_SLOTS))
+        for place, feature in enumerate(features)
+    }
 
 
-def _vectorised(cells: DataFrame, features: list[str], terms: list[tuple[str, int]]) -> DataFrame:
+def _vectorised(cells: DataFrame, features: list[str], terms: list[int]) -> DataFrame:
     """Sparse vectors with an indicator for each of `terms`, followed by the numbers of the bands."""
-    tokens = F.array(*(F.concat(F.lit(f"{name}="), _slot(name).cast("string")) for name in features))
-    vocabulary = [f"{name}={slot}" for name, slot in terms]
+    tokens, vocabulary = F.array(*_slots(features).values()).cast("array<string>"), list(map(str, terms))
     indicators = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="indicators")
     assembler = VectorAssembler(inputCols=["indicators", *BANDED], outputCol="features")
     described = cells.withColumn("tokens", tokens).fillna(0, list(BANDED))
