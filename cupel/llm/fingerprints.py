@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cupel.llm.expressions import let, total
 
-_SENTENCE = r"(?s).+?(?:[.!?] |[。！？]|\z)"
+# What ends a sentence within a paragraph.
+_SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
 _HASH_LENGTH = 64
 # One hash in eight sorts before this text.
 _SECTION_END_BELOW = "2"
@@ -28,7 +29,7 @@ def merkle_tree(text: Column) -> Column:
         return F.struct(_node_hash("sentence", content).alias("hash"), F.length(content).alias("length"))
 
     def paragraph(line: Column) -> Column:
-        return _branch("paragraph", "sentences", F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), sentence))
+        return _branch("paragraph", "sentences", F.transform(_sentences(line), sentence))
 
     paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph)
     return _branch("document", "sections", let(paragraphs, _sections))
@@ -84,6 +85,13 @@ def locate_edits(
     )
 
 
+def _sentences(paragraph: Column) -> Column:
+    """Marking the ends with line feeds and splitting there takes a fraction of the time of a regular expression."""
+    for end in _SENTENCE_ENDS:
+        paragraph = F.replace(paragraph, F.lit(end), F.lit(f"{end}\n"))
+    return F.array_remove(F.split(paragraph, "\n"), "")
+
+
 def _sections(paragraphs: Column) -> Column:
     def ends_section(count: Column) -> Column:
         last = F.element_at(paragraphs, count)

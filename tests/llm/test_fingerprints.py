@@ -19,7 +19,7 @@ def plain_root(text: str | None) -> str:
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sentences = re.findall(r"(?s).+?(?:[.!?] |[。！？]|\Z)", paragraph)
+        sentences = re.findall(r"(?s)(?=.).*?(?:[.!?] |[。！？]|\Z)", paragraph)
         sections[-1] += (node := digest("paragraph", "".join(digest("sentence", own) for own in sentences)))
         if not paragraph or node[0] in "01":
             sections.append("")
@@ -32,7 +32,7 @@ def versions(spark, *pairs):
 
 
 def test_roots_are_equal_exactly_for_equal_texts(spark):
-    texts = [*ODD_TEXTS, "\n", "a\nb", "a\nb", "b\na", "a\n\nb", "a\nb\n", "A\nb", prose(1, 900)]
+    texts = [*ODD_TEXTS, "\n", "a\nb", "a\nb", "b\na", "a\n\nb", "a\nb\n", "A\nb", ". a.b!! 。c\r", prose(1, 900)]
     fingerprinted = with_fingerprint(with_clashing_columns(documents(spark, texts)).coalesce(1))
     roots = [root for (root,) in rows_of(fingerprinted, "fingerprint")]
     assert roots == list(map(plain_root, texts))
