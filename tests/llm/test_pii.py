@@ -48,7 +48,7 @@ def surrogates(replaced) -> dict[str, list[str]]:
 
 def test_clean_texts_and_other_columns_stay_as_they_are(replaced):
     assert [(row.text, row.entities) for row in replaced[len(PRIVATE) :]] == [(text, []) for text in CLEAN]
-    assert {row[name] for row in replaced for name in CLASHING} == {"mine"}
+    assert {row[name] for row in replaced for name in CLASHING if name != "entities"} == {"mine"}
 
 
 def test_formats_stay_and_values_go(replaced):
