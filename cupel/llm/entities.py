@@ -1,17 +1,30 @@
 """The types of personal data: how each is found, what makes two mentions the same, and how a look-alike is invented."""
 
 import hmac
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.llm.expressions import constant, let, total
-from cupel.llm.names import CHARACTER_CLASSES, FUNCTION_WORDS, GENDERED_ENDINGS, GIVEN_NAMES, TITLES
+from cupel.llm.expressions import constant, interleave, let, total
+from cupel.llm.names import (
+    CHARACTER_CLASSES,
+    FUNCTION_WORDS,
+    GENDERED_ENDINGS,
+    GIVEN_NAMES,
+    PARTICLES,
+    STREET_WORDS,
+    TITLES,
+)
 
 GIVEN_NAME = "given_name"
 
+
+def _one_of(*lists: Iterable[str]) -> str:
+    return "(?:" + "|".join(word for words in lists for word in words) + ")"
+
+
 # Letters of the Latin, Greek and Cyrillic scripts, and digits.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΆ-ӿ"
 _ALPHANUMERIC = _LETTERS + "0-9"
@@ -21,6 +34,12 @@ _NUMBER_START, _NUMBER_END = r"(?<!\d\.)", _WORD_END + r"(?!\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _EMAIL = rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,255}}+@(?:[{_ALPHANUMERIC}-]++\.){{1,16}}[{_LETTERS}]{{2,}}+"
 _IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){2,7}(?: ?\d{1,3})?" + _WORD_END
+_HEX_GROUP = "[0-9A-Fa-f]{1,4}+"
+# Only global, private and link-local addresses count, which leaves times of day and scoped names in code alone.
+_IPV6 = (
+    r"(?=(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80):)(?!(?:\w{0,4}:){8}\w)"
+    rf"{_HEX_GROUP}(?:(?::{_HEX_GROUP}){{7}}|(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}}){_NUMBER_END}"
+)
 _NUMBERS = {
     "ipv4": rf"(?:{_OCTET}\.){{3}}{_OCTET}",
     "phone": (
@@ -33,13 +52,29 @@ _NUMBERS = {
 # Calling codes are free of prefixes: 1 and 7 stand alone, these have two digits, and all others three.
 _CALLING_CODE = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|1(?=(?:\D*\d){10}))"
 
-_GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
-_TITLE = "(?:" + "|".join(TITLES) + ")"
-_NO_FUNCTION_WORD = "(?!(?:" + "|".join(FUNCTION_WORDS) + ")" + _WORD_END + ")"
-_CAPITALISED = _NO_FUNCTION_WORD + r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++" + _WORD_END
+_GIVEN = _one_of(*GIVEN_NAMES.values())
+_PARTICLES = f"(?:{_one_of(PARTICLES)} ){{0,2}}(?:[dl]['’])?"
+_NO_FUNCTION_WORD = f"(?!{_one_of(FUNCTION_WORDS, TITLES)}{_WORD_END})"
+_CAPITALISED = r"(?=\p{Lu})" + _NO_FUNCTION_WORD + r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}++" + _WORD_END
 _PERSON = (
-    rf"(?=\p{{Lu}}){_WORD_START}(?:(?:{_TITLE}\.? ){{1,3}}|(?={_GIVEN} \p{{Lu}}\p{{Ll}}|{_GIVEN} \p{{Lu}}['’.]))"
-    rf"((?:{_GIVEN} ){{0,3}}(?:\p{{Lu}}\. ){{0,2}}{_CAPITALISED}(?:-{_CAPITALISED})?)"
+    rf"(?=\p{{Lu}}){_WORD_START}(?:(?:{_one_of(TITLES)}\.? ){{1,3}}|(?={_GIVEN} {_PARTICLES}\p{{Lu}}[\p{{Ll}}'’.]))"
+    rf"((?:(?:{_GIVEN} ){{1,3}}|{_CAPITALISED} )?(?:\p{{Lu}}\. ){{0,2}}{_PARTICLES}{_CAPITALISED}(?:-{_CAPITALISED})?)"
+)
+
+_HOUSE = r"[1-9]\d{0,4}[A-Za-z]?"
+_STREET_NAME = f"{_CAPITALISED}(?:[ -]{_CAPITALISED}){{0,2}}"
+_STREET_ENDING = _one_of(map(str.lower, STREET_WORDS["german"]))
+_STREET_FORMS = (
+    f"{_NUMBER_START}{_HOUSE} {_STREET_NAME} {_one_of(STREET_WORDS['english'])}",
+    f"{_NUMBER_START}{_HOUSE},? {_one_of(STREET_WORDS['french'])} {_PARTICLES}{_STREET_NAME}",
+    f"{_one_of(STREET_WORDS['spanish'])} {_PARTICLES}{_STREET_NAME},? {_HOUSE}",
+    rf"\p{{Lu}}\p{{Ll}}++(?:(?<={_STREET_ENDING})| {_one_of(STREET_WORDS['german'])}) {_HOUSE}",
+)
+# A number that goes on is no house number; it may be a telephone's.
+_STREET = _one_of(_STREET_FORMS) + _NUMBER_END + r"(?!(?<=\d)(?:-\d{2,3}[ .-]\d{4}|[ -]\d{4,6}[ -]\d{4}))"
+# What tells one address from another: its number and the words of its name.
+_STREET_PART = (
+    rf"\d+|(?!{_one_of(*STREET_WORDS.values())}{_WORD_END})\p{{Lu}}\p{{Ll}}+?(?={_STREET_ENDING}?(?!\p{{Ll}}))"
 )
 
 
@@ -94,7 +129,7 @@ def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these `names`, which are also found where they stand alone."""
     numbers = rf"(?=[\d+(]){_NUMBER_START}(?:{'|'.join(_NUMBERS.values())}){_NUMBER_END}"
     named = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(f"){_WORD_END}"))
-    fixed = F.lit(f"{_WORD_START}(?:{_EMAIL}|{_IBAN}|{numbers}")
+    fixed = F.lit(f"{_WORD_START}(?:{_EMAIL}|{_IBAN}|{_IPV6}|{numbers}|{_STREET}")
     return F.concat(fixed, F.when(F.size(names) > 0, named).otherwise(""), F.lit(")"))
 
 
@@ -147,7 +182,7 @@ def _invent_number(digits: Column, dice: Dice) -> Column:
     return F.concat((dice.below(7, 0) + 2).cast("string"), dice.digits(F.length(digits) - 1))
 
 
-def _invent_address(address: Column, dice: Dice) -> Column:
+def _invent_ipv4(address: Column, dice: Dice) -> Column:
     def octet(old: Column, place: Column) -> Column:
         if dice.extra:
             return dice.below(256, place)
@@ -157,6 +192,48 @@ def _invent_address(address: Column, dice: Dice) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
 
 
+def _all_groups(address: Column) -> Column:
+    """An IPv6 address with all eight groups, in lower case and without leading zeros."""
+    zeros = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(_HEX_GROUP)))
+    return F.regexp_replace(F.replace(F.lower(address), F.lit("::"), F.concat(F.lit(":"), zeros)), r"\b0+\B", "")
+
+
+def _invent_ipv6(address: Column, dice: Dice) -> Column:
+    """An address of the same range. Until the format is used up, its groups are as long and the same ones are zero."""
+
+    def group(old: Column, place: Column) -> Column:
+        least = F.pow(16.0, F.length(old) - 1).cast("int")
+        alike = F.when(old == "0", 0).otherwise(least + dice.below(15 * least, place))
+        return F.when(place == 0, old).otherwise(F.lower(F.hex(dice.below(2**16, place) if dice.extra else alike)))
+
+    return F.array_join(F.transform(F.split(address, ":"), group), ":")
+
+
+def _dress_ipv6(mention: Column, surrogate: Column) -> Column:
+    """`surrogate` shortened and padded where `mention` is, or written out if that would change its value."""
+    written = F.split(mention, ":")
+
+    def fill(old: Column, place: Column) -> Column:
+        skipped = F.when(place >= F.array_position(written, ""), 8 - F.size(written)).otherwise(0)
+        return F.lpad(F.get(F.split(surrogate, ":"), place + skipped), F.length(old), "0")
+
+    filled = F.array_join(F.transform(written, fill), ":")
+    address = let(filled, lambda alike: F.when(_all_groups(alike) == surrogate, alike).otherwise(surrogate))
+    return F.when(mention.rlike("[A-F]"), F.upper(address)).otherwise(address)
+
+
+def _street_parts(mention: Column) -> Column:
+    return F.lower(F.array_join(F.regexp_extract_all(mention, F.lit(_STREET_PART), 0), " "))
+
+
+def _invent_street(parts: Column, dice: Dice) -> Column:
+    return F.regexp_replace(dice.scramble(parts), r"\b0", "1")
+
+
+def _dress_street(mention: Column, surrogate: Column) -> Column:
+    return interleave(F.split(mention, _STREET_PART), F.split(F.initcap(surrogate), " "))
+
+
 def _luhn_sum(digits: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
@@ -201,10 +278,12 @@ def _invent_given_name(name: Column, dice: Dice) -> Column:
 ENTITY_TYPES = (
     EntityType("email", _EMAIL, F.lower, _scramble_before(r"\.[^.]+"), _in_case_of),
     EntityType("iban", _IBAN, lambda mention: F.translate(mention, " ", ""), _invent_iban, _in_layout_of),
-    EntityType("ipv4", _NUMBERS["ipv4"], F.lower, _invent_address, _in_case_of),
+    EntityType("ipv4", _NUMBERS["ipv4"], F.lower, _invent_ipv4, _in_case_of),
+    EntityType("ipv6", _IPV6, _all_groups, _invent_ipv6, _dress_ipv6),
     EntityType("phone", _NUMBERS["phone"], _national_digits, _invent_number, _dress_phone),
     EntityType("card", _NUMBERS["card"], _digits_of, _invent_card, _in_layout_of),
     EntityType("national_id", _NUMBERS["national_id"], _digits_of, _invent_number, _in_layout_of),
+    EntityType("street", _STREET, _street_parts, _invent_street, _dress_street),
     EntityType(GIVEN_NAME, _GIVEN, F.lower, _invent_given_name, _in_case_of),
     EntityType("family_name", _CAPITALISED, F.lower, _scramble_before("|".join(GENDERED_ENDINGS)), _in_case_of),
 )

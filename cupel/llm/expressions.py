@@ -45,8 +45,13 @@ def running_sums(numbers: Column) -> Column:
     return let(numbers.cast("array<long>"), double_up)
 
 
+def interleave(gaps: Column, values: Column) -> Column:
+    """The text made of the first gap, first value, second gap and so on."""
+    return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
+
+
 def place_between(gaps: Column, values: Column) -> Column:
-    """(value, start, end) for each of `values` in the text made of the first gap, first value, second gap and so on.
+    """(value, start, end) for each of `values` in the text that `interleave` makes.
 
     Positions are in code points from 0, with the end exclusive. Without values, the gaps are not even computed.
     """

@@ -1,4 +1,4 @@
-"""What the surrogate generator knows about personal names and alphabets."""
+"""What the surrogate generator knows about personal names, streets and alphabets."""
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
@@ -21,6 +21,17 @@ TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Seño
 FUNCTION_WORDS = """A An And As At But Das Der Die El For From How If In Is It La Le Les Los Of On She That The They This
     To Was We What When Who With You""".split()
 
+# Small words that lead up to the name of a family or a street.
+PARTICLES = "da de del della den der des di du la las los van von".split()
+
+# Words for a street, by where they stand: 12 Baker Street, 12 rue Cler, Calle Mayor 12, Lange Gasse 12, Hauptstraße 12.
+STREET_WORDS = {
+    "english": "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street Terrace".split(),
+    "french": "allée avenue boulevard chemin impasse quai rue Rue".split(),
+    "spanish": "Avenida avenida Calle calle Carrera Paseo paseo".split(),
+    "german": "Allee Gasse Strasse Straße".split(),
+}
+
 # Endings of family names that tell the bearer's gender; a surrogate keeps them.
 GENDERED_ENDINGS = "ov ova ová ski ska ов ова ев ева ин ина ский ская ος ου ης ας".split()
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.llm.entities import ENTITY_TYPES, GIVEN_NAME, Dice, EntityType, mention_pattern, names_in
-from cupel.llm.expressions import let, place_between
+from cupel.llm.expressions import interleave, let, place_between
 from cupel.llm.frames import working_name
 from cupel.sources.scratch import Scratch, keep, scratch_space
 
@@ -19,10 +19,11 @@ _ATTEMPTS_IN_FORMAT = 6
 def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text") -> DataFrame:
     """Replace the personal data in each whole text, and add `entities`: (kind, start, end) of each surrogate in it.
 
-    It finds e-mail and IPv4 addresses, telephone, card, bank account and national id numbers, and names that follow a
-    title or begin with a known given name. A surrogate has the type, separators, case and script of its mention, and a
-    name keeps its gender. Across all of `docs`, one entity gets one surrogate however it is written, and different
-    entities get different ones. Given names are exchanged among each other; no other surrogate is a detected value.
+    It finds e-mail, IP and street addresses, telephone, card, bank account and national id numbers, and names that
+    follow a title or begin with a known given name. A surrogate has the type, separators, case and script of its
+    mention, and a name keeps its gender. Across all of `docs`, one entity gets one surrogate however it is written, and
+    different entities get different ones. Given names are exchanged among each other; no other surrogate is a detected
+    value.
 
     Surrogates depend on `key` and the entity, and on the rest of the corpus only where two collide. Whoever has the
     key, or the query plans, which hold a digest of it, can test guesses. Null and empty texts and those without
@@ -45,7 +46,6 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
         edits = keep(found.join(surrogates, ["kind", "identity"]).groupBy(row).agg(in_order)).rows
 
     values = F.col(changes)["value"]
-    rewritten = F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
     entities = F.zip_with(
         F.col(changes)["kind"],
         place_between(F.col(gaps), values),
@@ -55,7 +55,7 @@ def replace_personal_data(docs: DataFrame, key: str, *, text_col: str = "text")
         searched.where(is_private)
         .join(edits, row)
         .withColumn(gaps, F.split(text, mention_pattern(F.col(names))))
-        .withColumns({text_col: rewritten, "entities": entities})
+        .withColumns({text_col: interleave(F.col(gaps), values), "entities": entities})
         .drop(changes, gaps)
     )
     return searched.where(~is_private).withColumn("entities", F.array()).unionByName(edited).drop(row, names, mentions)

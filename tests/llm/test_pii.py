@@ -1,6 +1,7 @@
 """Surrogates keep type, format and who is who. All people, addresses and numbers are made up for the tests."""
 
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -18,10 +19,15 @@ PRIVATE = {
     "latin": "Maria Schmidt met Dr. John O'Hara. Later Schmidt thanked John.",
     "again": "Ms. Schmidt has the number (212) 555-0142",
     "other scripts": "Анна Петрова и Иван Смирнов, Ελένη Παπαδοπούλου",
+    "full names": "Mrs. Xanthippe Quill, Mr. Orrin Dr. Vance and Juan de la Brisa. Quill left.",
+    "ipv6": "[2001:db8::8a2e:7]:80 is 2001:0DB8:0000:0000:0000:0000:8A2E:0007, not fe80::1.",
+    "streets": "221B Old Quince Street (221B Old Quince St.); 8, rue de la Brume; Calle Nublada, 14; Birnenstraße 5a",
+    "no house": "Birnenstraße 212-555-0142",
     "heading": "Peter The Great. The end.",
     "long": f"{LONG_TEXT} ann@mail.example.org",
 }
 CLEAN = [*ODD_TEXTS, prose(1), "Version 2.0. Pi is 3.14159265358979323, see 1.2.3.4.5 and 999.1.1.1", "Maria said so"]
+CLEAN += ["At 2024:12:30:45, face::add in 2001:db8::/32", "3 The Road fans, 12 Angry Men and a street"]
 
 
 def shape(text: str) -> str:
@@ -84,6 +90,28 @@ def test_a_function_word_is_no_family_name(replaced, surrogates):
     assert replaced[list(PRIVATE).index("heading")].text == f"{name} The Great. The end."
 
 
+def test_all_words_of_a_name_go_and_titles_and_particles_stay(replaced, surrogates):
+    names, row = surrogates["full names"], replaced[list(PRIVATE).index("full names")]
+    assert row.text == "Mrs. {} {}, Mr. {} Dr. {} and {} de la {}. {} left.".format(*names)
+    assert names[1] == names[-1] and set(names).isdisjoint(re.findall(r"\w+", PRIVATE["full names"]))
+
+
+def test_an_ipv6_address_keeps_its_range_and_is_one_entity_in_short_and_in_full(surrogates):
+    short, full, local = surrogates["ipv6"]
+    assert IPv6Address(short) == IPv6Address(full) != IPv6Address("2001:db8::8a2e:7")
+    assert re.fullmatch(r"2001:\w{3}::\w{4}:\w", short) and full == IPv6Address(short).exploded.upper()
+    assert re.fullmatch("fe80::[2-9a-f]", local)
+
+
+def test_a_street_address_keeps_only_its_form(surrogates):
+    full, short, french, spanish, german = surrogates["streets"]
+    assert shape(full) == shape("221B Old Quince Street") and full == short + "reet" and "Quince" not in full
+    assert re.fullmatch("[1-9], rue de la (?!Brume)[A-Z][a-z]{4}", french)
+    assert re.fullmatch("Calle (?!Nublada)[A-Z][a-z]{6}, [1-9][0-9]", spanish)
+    assert re.fullmatch("(?!Birnen)[A-Z][a-z]{5}straße [1-9]a", german)
+    assert list(map(shape, surrogates["no house"])) == ["999-999-9999"]
+
+
 def test_names_keep_gender_and_script(surrogates):
     female, _, male, *_ = surrogates["latin"]
     assert female in set(GIVEN_NAMES["latin", "female"]) - {"Maria"}
@@ -103,9 +131,10 @@ def test_surrogates_follow_the_key_and_rows_may_repeat_or_lack_an_id(spark, surr
 
 def test_entities_stay_distinct_when_their_format_is_used_up(spark):
     addresses = [f"{name}@{host}.org" for name in "aeiou" for host in "aeiou"] + [f"{n}@{n}.org" for n in range(10)]
+    addresses += [f"fe80::{n:x}" for n in range(16)]
     found = {text for (text,) in rows_of(replace_personal_data(documents(spark, addresses), "key"), "text")}
     assert len(found) == len(addresses) and found.isdisjoint(addresses)
-    assert all(re.fullmatch(r"\w+@\w\.org", address) for address in found)
+    assert all(re.fullmatch(r"\w+@\w\.org", address) or IPv6Address(address).is_link_local for address in found)
 
 
 def test_an_empty_table_stays_empty(spark):
