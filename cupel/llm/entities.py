@@ -77,6 +77,9 @@ _STREET_PART = (
     rf"\d+|(?!{_one_of(*STREET_WORDS.values())}{_WORD_END})\p{{Lu}}\p{{Ll}}+?(?={_STREET_ENDING}?(?!\p{{Ll}}))"
 )
 
+# How any mention but an e-mail address begins. Most words fail this test and are spared all those patterns.
+_LIKELY_START = rf"(?=[\d+(\p{{Lu}}f{''.join(word[0] for word in STREET_WORDS['spanish'])}])"
+
 
 @dataclass(frozen=True)
 class Dice:
@@ -129,8 +132,8 @@ def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these `names`, which are also found where they stand alone."""
     numbers = rf"(?=[\d+(]){_NUMBER_START}(?:{'|'.join(_NUMBERS.values())}){_NUMBER_END}"
     named = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(f"){_WORD_END}"))
-    fixed = F.lit(f"{_WORD_START}(?:{_EMAIL}|{_IBAN}|{_IPV6}|{numbers}|{_STREET}")
-    return F.concat(fixed, F.when(F.size(names) > 0, named).otherwise(""), F.lit(")"))
+    fixed = F.lit(f"{_WORD_START}(?:{_EMAIL}|{_LIKELY_START}(?:{_IBAN}|{_IPV6}|{numbers}|{_STREET}")
+    return F.concat(fixed, F.when(F.size(names) > 0, named).otherwise(""), F.lit("))"))
 
 
 def _digits_of(mention: Column) -> Column:
