@@ -95,10 +95,11 @@ def soft_membership_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secret spans: those of the base patterns, and a `live` one for each credential of one owner.
 
-    A document stands for a repository, and its source for the owner.
+    A document stands for a repository, and its source for the owner. Every row gets the spans of its own text, also
+    if its id is null or shared with other rows.
     """
-    docs = read_documents(spark, sf_dir)
-    findings = scan_secrets(docs, repository_col="doc_id", owner_col="source")
+    docs = read_documents(spark, sf_dir).withColumn("version", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    findings = scan_secrets(docs, id_col="version", repository_col="doc_id", owner_col="source")
     base_kinds = [detector.kind for detector in BASE_DETECTORS]
     order = constant([*base_kinds, LIVE], "array<string>")
 
@@ -115,12 +116,12 @@ def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = spans_where(F.col("kind").isin(base_kinds), "kind")
     judged = {verdict: spans_where(F.col("verdict") == verdict, "verdict") for verdict in (LIVE, EXAMPLE)}
     counted = {kind: spans_where(F.col("kind") == kind, "kind") for kind in base_kinds} | judged
-    summaries = findings.groupBy("doc_id").agg(
+    summaries = findings.groupBy("version").agg(
         *(F.size(spans).cast("long").alias(f"n_{name}") for name, spans in counted.items()),
         listed(base).alias("base"),
         listed(F.concat(base, judged[LIVE])).alias("spans"),
     )
-    complete = docs.select("doc_id").join(summaries, "doc_id", "left")
+    complete = docs.select("doc_id", "version").join(summaries, "version", "left")
     filled = complete.fillna({"base": "", "spans": ""} | {f"n_{name}": 0 for name in counted})
     digest = F.sha2("base", 256).alias("base_sha256")
     return filled.select("doc_id", "n_assign", "n_access", "n_hex", digest, "spans", "n_live", "n_example")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from cupel.llm import queries
 from cupel.llm.secret_scan import scan_secrets
@@ -43,6 +44,16 @@ def test_base_spans_are_those_of_plain_regular_expressions(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in found) for kind in (*BASE, "live", "example"))
 
 
+def test_each_text_keeps_its_own_spans_when_ids_are_null_or_repeated(spark, as_if_large, tmp_path):
+    first, second = "token=abc123xyz", "see " + "0a1b2c" * 5
+    texts = [(1, first), (1, first), (1, second), (1, None), (None, first), (None, second), (None, "clean")]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts]
+    small_frame(spark, rows, documents(spark, []).schema).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(queries.secret_ownership(spark, str(tmp_path)), "doc_id", "base_sha256")
+    expected = [(doc_id, hashlib.sha256(",".join(base_spans(text)).encode()).hexdigest()) for doc_id, text in texts]
+    assert Counter(found) == Counter(expected)
+
+
 def test_ownership_separates_examples_from_live_credentials(spark, as_if_large):
     holders = {
         "token=tut0rial9Key": [(f"r{n}", f"o{n}") for n in range(5)],
