@@ -36,14 +36,20 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the fifth of the corpus that no model learns from."""
+    """Whether a document is in the fifth of the corpus that no model learns from.
+
+    Without an id this is null, and no model learns from the document either.
+    """
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's probability of being of good quality, learned from the labels that are not held out."""
+    """Each document's probability of being of good quality, learned from the labels that are not held out.
+
+    A repeated label counts once, so an id that repeats in both tables does not multiply in their join.
+    """
     described = keep(with_statistics(read_documents(spark, sf_dir)).select("doc_id", "statistics")).rows
-    labels = read_table(spark, sf_dir, "labels").where(~is_held_out()).select("doc_id", "quality")
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out()).select("doc_id", "quality").distinct()
     scored = with_quality_score(described, fit_quality_model(described.join(labels, "doc_id")))
     predicted = (F.col("score") >= 0.3).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
