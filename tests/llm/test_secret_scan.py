@@ -21,7 +21,7 @@ SCHEMA = "doc_id long, text string, repository string, owner string"
 
 def base_spans(text: str | None) -> list[str]:
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,15 @@ def test_base_spans_are_those_of_plain_regular_expressions(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in found) for kind in (*BASE, "live", "example"))
 
 
+def test_an_assignment_spans_name_and_value_and_its_credential_only_the_value(spark, tmp_path):
+    texts = ['😀 API_KEY = "' + "0a1b2c" * 4 + '"', "password=short"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assigned, too_short = sorted(queries.secret_ownership(spark, str(tmp_path)).collect())
+    assert assigned.spans == "assign:2:37,hex:13:37,live:13:37"
+    assert assigned.base_sha256 == hashlib.sha256(b"assign:2:37,hex:13:37").hexdigest()
+    assert (too_short.n_assign, too_short.spans) == (0, "")
+
+
 def test_each_text_keeps_its_own_spans_when_ids_are_null_or_repeated(spark, as_if_large, tmp_path):
     first, second = "token=abc123xyz", "see " + "0a1b2c" * 5
     texts = [(1, first), (1, first), (1, second), (1, None), (None, first), (None, second), (None, "clean")]
