@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cupel.layers.silver import newest_copies
+from cupel.operators.skew import reduce_in_ranges
 from cupel.operators.upsert import upsert
 from cupel.schema import KEY, STAMP
 from cupel.sources.keyed import KeyedTable
@@ -17,4 +18,5 @@ def merge_transactions(current: KeyedTable, cleaned: DataFrame) -> None:
     def later_upload_wins(stored: DataFrame, source: DataFrame) -> DataFrame:
         return upsert(stored, source, KEY, lambda new, old: new[STAMP] > old[STAMP])
 
-    current.merge(newest_copies(cleaned), later_upload_wins)
+    # The key begins with the time, so a range of keys lies in few weeks.
+    current.merge_by_key(reduce_in_ranges(cleaned, KEY, newest_copies), later_upload_wins)

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,9 @@ _MIN_TRACKED_KEYS = 1_000
 # Shards land in partitions at random, so they are made this much smaller than a task could take.
 _SHARDS_PER_TASK = 4
 
+# Keys that are nearly all different are counted by this many hash values, so that the counts combine in each task.
+_COUNTED_SLOTS = 2**14
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -74,3 +77,16 @@ def find_hot_keys(rows: DataFrame, key: str, *, size: Column | None = None, at_m
     per_task = max(threshold, sum(largest.values()) / tracked)
     hot = {value: count / per_task for value, count in largest.items() if count > per_task}
     return HotKeys({value: 2 ** math.ceil(math.log2(_SHARDS_PER_TASK * tasks)) for value, tasks in hot.items()})
+
+
+def reduce_in_ranges(rows: DataFrame, keys: Sequence[str], one_per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``one_per_key(rows)``, from a single shuffle that also leaves each task with one range of the keys.
+
+    Hot keys go through `one_per_key` once beforehand, so it must choose among a key's rows and thin them out before
+    its own shuffle, as `winners` does. `rows` is read several times.
+    """
+    slotted = rows.withColumn("_slot", F.pmod(F.xxhash64(*keys), F.lit(_COUNTED_SLOTS)))
+    if hot := find_hot_keys(slotted, "_slot"):
+        thinned = one_per_key(slotted.where(hot.holds("_slot")).drop("_slot"))
+        rows = slotted.where(~hot.holds("_slot")).drop("_slot").unionByName(thinned)
+    return one_per_key(rows.repartitionByRange(*keys))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.operators.columns import conform, union_all
+from cupel.operators.sieve import sift
 from cupel.operators.upsert import DELETED, OUTCOME, differences
 from cupel.sources.location import Location
 from cupel.sources.scratch import scratch_space
@@ -21,6 +22,9 @@ from cupel.sources.tables import TypedTable, write_new
 
 _MAX_LAYERS = 8
 
+# Up to this size, joining a whole layer costs less than sifting it first.
+_MAX_UNSIFTED_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class _Layer:
@@ -79,6 +83,25 @@ class KeyedTable(TypedTable):
             saved = scratch.save(source, parts=F.collect_set(self._partition))
             self.apply(changes(self._resolve(layers, saved.measures["parts"]).drop(OUTCOME), saved.rows), version)
 
+    def merge_by_key(self, source: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """`merge` for `changes` that decide each source row by the stored row with its key alone.
+
+        Only rows that may have a partner are shuffled. The others are written by the tasks that hold them, so each
+        task of `source` should hold few of the table's partitions.
+        """
+        version = self._checked(None)
+        layers, nothing = self._layers(version - 1), self._scan([])
+        if not layers:
+            self._commit(self._with_part(changes(nothing, source)), version)
+            return
+        with scratch_space(self.location.spark) as scratch:
+            saved = scratch.save(source, parts=F.collect_set(self._part))
+            stored = self._resolve(layers, saved.measures["parts"]).drop(OUTCOME)
+            rivals = scratch.save(sift(stored, saved.rows, self.keys, saved.count)[0])
+            contested, new = sift(saved.rows, rivals.rows, self.keys, rivals.count)
+            decided = self._gathered(changes(rivals.rows, contested))
+            self._commit(decided.union(self._with_part(changes(nothing, new))), version)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self.apply(differences(self.read(), rows, self.keys))
@@ -89,10 +112,13 @@ class KeyedTable(TypedTable):
 
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
         """Store rows with an `outcome`, one per key, as a new version. The outcome 'deleted' removes the key."""
+        self._commit(self._gathered(changes), version)
+
+    def _commit(self, placed: DataFrame, version: int | None) -> None:
         self.create()
         version = self._checked(version)
         # A replayed epoch is computed too, since a stream's state advances only as its rows are read.
-        newest = self._write(changes)
+        newest = self._write(placed)
         if not self._manifest(version).exists():
             layers = [*self._compacted(self._layers(version - 1)), newest]
             self._manifest(version).create_text(json.dumps([asdict(layer) for layer in layers]))
@@ -101,6 +127,10 @@ class KeyedTable(TypedTable):
     def _layer_schema(self) -> StructType:
         return StructType(list(self.schema)).add(OUTCOME, "string")
 
+    @property
+    def _part(self) -> Column:
+        return F.lit(0) if self._partition is None else self._partition
+
     def _manifest(self, version: int) -> Location:
         return self.location / f"_versions/{version}.json"
 
@@ -113,12 +143,16 @@ class KeyedTable(TypedTable):
             raise ValueError(f"version {version} cannot be redone or reached, since {self.location} is at {newest}")
         return newest + 1 if version is None else version
 
-    def _write(self, changes: DataFrame) -> _Layer:
-        folder, seen, rows = f"layer-{uuid.uuid4().hex}", Observation(), conform(changes, self._layer_schema)
-        if self._partition is None:
-            placed = rows.withColumn("part", F.lit(0))
-        else:
-            placed = rows.withColumn("part", self._partition).hint("rebalance", "part")
+    def _with_part(self, changes: DataFrame) -> DataFrame:
+        return conform(changes, self._layer_schema).withColumn("part", self._part)
+
+    def _gathered(self, changes: DataFrame) -> DataFrame:
+        """The rows with their `part`, shuffled so that each partition gets few files."""
+        rows = self._with_part(changes)
+        return rows if self._partition is None else rows.hint("rebalance", "part")
+
+    def _write(self, placed: DataFrame) -> _Layer:
+        folder, seen = f"layer-{uuid.uuid4().hex}", Observation()
         counted = placed.observe(seen, F.count("*").alias("rows"), F.collect_set("part").alias("parts"))
         write_new(counted, self.location / folder, ["part"])
         return _Layer(folder, seen.get["rows"], sorted(seen.get["parts"]))
@@ -135,7 +169,8 @@ class KeyedTable(TypedTable):
         while first and layers[first - 1].rows <= sum(layer.rows for layer in layers[first:]):
             first -= 1
         folded = self._newest_changes(layers[first:]).drop("_height")
-        return [*layers[:first], self._write(folded if first else folded.where(F.col(OUTCOME) != DELETED))]
+        needed = folded if first else folded.where(F.col(OUTCOME) != DELETED)
+        return [*layers[:first], self._write(self._gathered(needed))]
 
     def _rows_of(self, layer: _Layer, parts: Collection[int] | None) -> DataFrame:
         chosen = (part for part in layer.parts if parts is None or part in parts)
@@ -155,9 +190,20 @@ class KeyedTable(TypedTable):
             rows = self._rows_of(layers[0], parts) if layers else self._scan([], self._layer_schema)
             return rows.where(F.col(OUTCOME) != DELETED)
         changes, kept = self._newest_changes(layers[1:], parts), F.lit("kept")
-        keys = changes.select(F.struct(*self.keys).alias("_key"))
-        same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
-        base = self._rows_of(layers[0], parts).join(keys, same_key, "anti")
         outcome = F.when(F.col("_height") == len(layers) - 1, F.col(OUTCOME)).otherwise(kept)
         changed = changes.where(F.col(OUTCOME) != DELETED).withColumn(OUTCOME, outcome).drop("_height")
-        return base.withColumn(OUTCOME, kept).union(changed)
+        return self._unchanged(layers, parts).withColumn(OUTCOME, kept).union(changed)
+
+    def _unchanged(self, layers: Sequence[_Layer], parts: Collection[int] | None) -> DataFrame:
+        """The rows of the oldest layer whose key no later one has. Of a large layer, only the doubtful are joined."""
+        base, *later = (self._rows_of(layer, parts) for layer in layers)
+        keys, count = union_all(later).select(*self.keys), sum(layer.rows for layer in layers[1:])
+
+        def without(rows: DataFrame, others: DataFrame) -> DataFrame:
+            same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
+            return rows.join(others.select(F.struct(*self.keys).alias("_key")), same_key, "anti")
+
+        if layers[0].rows <= _MAX_UNSIFTED_ROWS:
+            return without(base, keys)
+        doubtful, untouched = sift(base, keys, self.keys, count)
+        return untouched.union(without(doubtful, sift(keys, doubtful, self.keys, count)[0]))
