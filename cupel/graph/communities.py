@@ -11,16 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.graph.links import (
-    ENDS,
-    OutgoingLinks,
-    both_directions,
-    hubs_of,
-    number_nodes,
-    outgoing,
-    payment_links,
-    relabel,
-)
+from cupel.graph.blocks import LinkBlocks, in_blocks
+from cupel.graph.links import ENDS, both_directions, number_nodes, payment_links, relabel_addresses
 from cupel.operators.skew import find_hot_keys
 from cupel.reports.measures import mean_of_parts, row_count, score_parts, total_amount
 from cupel.schema import AMOUNT, SCORE
@@ -47,12 +39,14 @@ def find_communities(links: Saved, min_gain: float = 0.005) -> Saved:
     with scratch_space(links.rows.sparkSession) as scratch:
         addresses, numbered = number_nodes(links, scratch)
         graph = _summed(both_directions(numbered), scratch)
-        levels = [_improve(graph, scratch, min_gain)]
-        gain = levels[0].modularity
-        while gain >= min_gain:
-            graph = _summed(relabel(graph.rows, levels[-1].members, hubs_of(graph)), scratch)
-            levels.append(_improve(graph, scratch, min_gain))
-            gain = levels[-1].modularity - levels[-2].modularity
+        levels: list[_Split] = []
+        while True:
+            reached = levels[-1].modularity if levels else 0.0
+            with in_blocks(graph) as blocks:
+                levels.append(_improve(blocks, graph.measures["weight"] or 1, scratch, min_gain))
+                if levels[-1].modularity - reached < min_gain:
+                    break
+                graph = _summed(_between_communities(blocks, levels[-1].members), scratch)
 
         members = levels.pop().members
         for level in reversed(levels):
@@ -73,7 +67,7 @@ def trading_communities(silver: DataFrame) -> DataFrame:
     members = find_communities(flows)
 
     sent = (
-        relabel(flows.rows, members.rows, hubs_of(flows))
+        relabel_addresses(flows, members.rows)
         .groupBy(F.col("source").alias("community"))
         .agg(
             F.sum("weight").alias("row_count"),
@@ -95,30 +89,32 @@ def _summed(links: DataFrame, scratch: Scratch) -> Saved:
     return scratch.save(links.groupBy(*ENDS).agg(F.sum("weight").alias("weight")), weight=F.sum("weight"))
 
 
-def _improve(graph: Saved, scratch: Scratch, min_gain: float) -> _Split:
+def _between_communities(links: LinkBlocks, members: DataFrame) -> DataFrame:
+    ties = links.arriving(members, members.toDF("node", "home"), F.sum("weight").alias("weight"))
+    return ties.selectExpr("community AS source", "home AS target", "weight")
+
+
+def _improve(links: LinkBlocks, total_weight: int, scratch: Scratch, min_gain: float) -> _Split:
     """The best split that moving single nodes reaches, starting with each node on its own."""
-    degrees = graph.rows.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    degrees = links.totals(F.sum("weight").alias("degree"))
     nodes = degrees.selectExpr("*", "node AS community", "degree AS community_degree", "0 AS sweep")
     splits: list[_Split] = []
-    with outgoing(graph) as links:
-        for sweep in itertools.count():
-            choices = _choices(links, nodes, graph.measures["weight"] or 1)
-            saved = scratch.save(choices, modularity=F.sum("modularity"), prospect=F.sum("prospect"))
-            modularity, prospect = (round(saved.measures[name] or 0.0, 9) for name in ("modularity", "prospect"))
-            log.info(
-                "%d nodes, sweep %d: modularity %.4f, moves promise %.4f", saved.count, sweep, modularity, prospect
-            )
-            splits.append(_Split(saved.rows.select("node", "community"), saved.count, modularity))
-            # Moves that are made at the same time can cancel out, so progress is judged over two sweeps.
-            if prospect < min_gain or (sweep >= 2 and modularity - splits[-3].modularity < 2 * min_gain):
-                break
-            moved = saved.rows.selectExpr("node", "degree", "next_community AS community", "sweep + 1 AS sweep")
-            totals = moved.groupBy("community").agg(F.sum("degree").alias("community_degree"))
-            nodes = find_hot_keys(moved, "community", at_most=saved.count).join(moved, totals, "community")
+    for sweep in itertools.count():
+        choices = _choices(links, nodes, total_weight)
+        saved = scratch.save(choices, modularity=F.sum("modularity"), prospect=F.sum("prospect"))
+        modularity, prospect = (round(saved.measures[name] or 0.0, 9) for name in ("modularity", "prospect"))
+        log.info("%d nodes, sweep %d: modularity %.4f, moves promise %.4f", saved.count, sweep, modularity, prospect)
+        splits.append(_Split(saved.rows.select("node", "community"), saved.count, modularity))
+        # Moves that are made at the same time can cancel out, so progress is judged over two sweeps.
+        if prospect < min_gain or (sweep >= 2 and modularity - splits[-3].modularity < 2 * min_gain):
+            break
+        moved = saved.rows.selectExpr("node", "degree", "next_community AS community", "sweep + 1 AS sweep")
+        totals = moved.groupBy("community").agg(F.sum("degree").alias("community_degree"))
+        nodes = find_hot_keys(moved, "community", at_most=saved.count).join(moved, totals, "community")
     return max(splits, key=lambda split: split.modularity)
 
 
-def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int) -> DataFrame:
+def _choices(links: LinkBlocks, nodes: DataFrame, total_weight: int) -> DataFrame:
     """For each node: its part of the present modularity, what its best move would add, and where it goes next.
 
     Communities draw lots, and a sweep allows moves in only one direction of the lots, so two nodes never just swap
@@ -126,15 +122,13 @@ def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int) -> DataF
     column rather than a constant, so that all sweeps run the same compiled code.
     """
     is_loop = F.col("source") == F.col("target")
-    options = (
-        links.leaving(nodes)
-        .groupBy(F.col("target").alias("node"), "community", "community_degree")
-        .agg(
-            F.sum(F.when(~is_loop, F.col("weight"))).alias("ties"),
-            F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
-        )
-    )
     own = nodes.selectExpr("node", "degree", "community AS home", "community_degree AS home_degree", "sweep")
+    options = links.arriving(
+        nodes.select("node", "community", "community_degree"),
+        own,
+        F.sum(F.when(~is_loop, F.col("weight"))).alias("ties"),
+        F.sum(F.when(is_loop, F.col("weight"))).alias("loop"),
+    )
 
     def lot(community: str) -> str:
         return f"xxhash64(int(sweep DIV 2), {community}) * IF(sweep % 2 = 0, 1E-27, -1E-27)"
@@ -142,8 +136,7 @@ def _choices(links: OutgoingLinks, nodes: DataFrame, total_weight: int) -> DataF
     share = f"degree / {total_weight}"
     gain = f"IF(community = home, NULL, ties - {share} * community_degree)"
     weighed = (
-        links.hubs.join(options, own, "node")
-        .groupBy(*own.columns)
+        options.groupBy(*own.columns)
         .agg(
             F.expr("coalesce(sum(IF(community = home, ties, 0)), 0) AS home_ties"),
             F.expr("coalesce(sum(loop), 0) AS loop"),

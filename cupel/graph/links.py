@@ -1,9 +1,10 @@
 """Frames of links: building them, renaming their ends, and keeping them ready for repeated joins."""
 
+import itertools
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,24 @@ def relabel(links: DataFrame, labels: DataFrame, hubs: HotKeys) -> DataFrame:
     return links
 
 
+def relabel_addresses(links: Saved, labels: DataFrame) -> DataFrame:
+    """`relabel` for links between long addresses, all of which have a label.
+
+    The joins carry 64-bit digests instead, under a seed that is checked to give every address its own.
+    """
+    address, label = labels.columns
+
+    def digest(name: str, seed: int) -> Column:
+        return F.when(F.col(name).isNotNull(), F.xxhash64(F.lit(seed), name))
+
+    def tells_apart(seed: int) -> bool:
+        return labels.groupBy(digest(address, seed)).count().where("count > 1").isEmpty()
+
+    seed = next(filter(tells_apart, itertools.count()))
+    short = replace(links, rows=links.rows.withColumns({end: digest(end, seed) for end in ENDS}))
+    return relabel(short.rows, labels.select(digest(address, seed), label), hubs_of(short))
+
+
 def number_nodes(links: Saved, scratch: Scratch) -> tuple[Saved, DataFrame]:
     """Give each `address` a number, `node`, and return those with the links between the numbers.
 
@@ -48,7 +67,7 @@ def number_nodes(links: Saved, scratch: Scratch) -> tuple[Saved, DataFrame]:
     addresses = _ends(links.rows).distinct().toDF("address")
     laid_out = addresses.repartition(math.ceil((links.count + 1) / _LINKS_PER_PARTITION), "address")
     numbers = scratch.save(laid_out.sortWithinPartitions("address").withColumn("node", F.monotonically_increasing_id()))
-    return numbers, relabel(links.rows, numbers.rows, hubs_of(links))
+    return numbers, relabel_addresses(links, numbers.rows)
 
 
 @dataclass(frozen=True)
