@@ -18,5 +18,8 @@ def merge_transactions(current: KeyedTable, cleaned: DataFrame) -> None:
     def later_upload_wins(stored: DataFrame, source: DataFrame) -> DataFrame:
         return upsert(stored, source, KEY, lambda new, old: new[STAMP] > old[STAMP])
 
-    # The key begins with the time, so a range of keys lies in few weeks.
-    current.merge_by_key(reduce_in_ranges(cleaned, KEY, newest_copies), later_upload_wins)
+    def newest_in_ranges(rows: DataFrame) -> DataFrame:
+        # The key begins with the time, so a range of keys lies in few weeks.
+        return reduce_in_ranges(rows, KEY, newest_copies)
+
+    current.merge_by_key(cleaned, later_upload_wins, newest_in_ranges)

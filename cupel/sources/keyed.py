@@ -28,9 +28,13 @@ _MAX_UNSIFTED_ROWS = 250_000
 
 @dataclass(frozen=True)
 class _Layer:
+    """`replacing_rows` and `replacing_parts` say how many rows hide an older one, and where; None if unknown."""
+
     folder: str
     rows: int
     parts: list[int]
+    replacing_rows: int | None = None
+    replacing_parts: list[int] | None = None
 
 
 class KeyedTable(TypedTable):
@@ -83,24 +87,30 @@ class KeyedTable(TypedTable):
             saved = scratch.save(source, parts=F.collect_set(self._partition))
             self.apply(changes(self._resolve(layers, saved.measures["parts"]).drop(OUTCOME), saved.rows), version)
 
-    def merge_by_key(self, source: DataFrame, changes: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """`merge` for `changes` that decide each source row by the stored row with its key alone.
+    def merge_by_key(
+        self,
+        source: DataFrame,
+        changes: Callable[[DataFrame, DataFrame], DataFrame],
+        one_per_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """`merge` for `changes` that decide each row of ``one_per_key(source)`` by the stored row with its key alone.
 
-        Only rows that may have a partner are shuffled. The others are written by the tasks that hold them, so each
-        task of `source` should hold few of the table's partitions.
+        They may call a row 'inserted' only if there is no such stored row. Only rows that may have a partner are
+        joined. The others are written by the tasks in which `one_per_key` leaves them, so each of those should hold
+        few of the table's partitions. Unless the table is new, `one_per_key` reads a saved copy of `source`.
         """
         version = self._checked(None)
         layers, nothing = self._layers(version - 1), self._scan([])
         if not layers:
-            self._commit(self._with_part(changes(nothing, source)), version)
+            self._commit(self._with_part(changes(nothing, one_per_key(source))), version)
             return
         with scratch_space(self.location.spark) as scratch:
             saved = scratch.save(source, parts=F.collect_set(self._part))
             stored = self._resolve(layers, saved.measures["parts"]).drop(OUTCOME)
             rivals = scratch.save(sift(stored, saved.rows, self.keys, saved.count)[0])
-            contested, new = sift(saved.rows, rivals.rows, self.keys, rivals.count)
+            contested, new = sift(one_per_key(saved.rows), rivals.rows, self.keys, rivals.count)
             decided = self._gathered(changes(rivals.rows, contested))
-            self._commit(decided.union(self._with_part(changes(nothing, new))), version)
+            self._commit(decided.union(self._with_part(changes(nothing, new))), version, inserts_are_new=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -114,11 +124,11 @@ class KeyedTable(TypedTable):
         """Store rows with an `outcome`, one per key, as a new version. The outcome 'deleted' removes the key."""
         self._commit(self._gathered(changes), version)
 
-    def _commit(self, placed: DataFrame, version: int | None) -> None:
+    def _commit(self, placed: DataFrame, version: int | None, *, inserts_are_new: bool = False) -> None:
         self.create()
         version = self._checked(version)
         # A replayed epoch is computed too, since a stream's state advances only as its rows are read.
-        newest = self._write(placed)
+        newest = self._write(placed, inserts_are_new=inserts_are_new)
         if not self._manifest(version).exists():
             layers = [*self._compacted(self._layers(version - 1)), newest]
             self._manifest(version).create_text(json.dumps([asdict(layer) for layer in layers]))
@@ -151,11 +161,16 @@ class KeyedTable(TypedTable):
         rows = self._with_part(changes)
         return rows if self._partition is None else rows.hint("rebalance", "part")
 
-    def _write(self, placed: DataFrame) -> _Layer:
+    def _write(self, placed: DataFrame, *, inserts_are_new: bool = False) -> _Layer:
         folder, seen = f"layer-{uuid.uuid4().hex}", Observation()
-        counted = placed.observe(seen, F.count("*").alias("rows"), F.collect_set("part").alias("parts"))
+        measures = {"rows": F.count("*"), "parts": F.sort_array(F.collect_set("part"))}
+        if inserts_are_new:
+            replaces = F.col(OUTCOME) != "inserted"
+            measures["replacing_rows"] = F.count(F.when(replaces, 1))
+            measures["replacing_parts"] = F.sort_array(F.collect_set(F.when(replaces, F.col("part"))))
+        counted = placed.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
         write_new(counted, self.location / folder, ["part"])
-        return _Layer(folder, seen.get["rows"], sorted(seen.get["parts"]))
+        return _Layer(folder, **seen.get)
 
     def _compacted(self, layers: list[_Layer]) -> list[_Layer]:
         """Once there are many layers, fold the newest into one, down to the first that outweighs all above it.
@@ -194,16 +209,29 @@ class KeyedTable(TypedTable):
         changed = changes.where(F.col(OUTCOME) != DELETED).withColumn(OUTCOME, outcome).drop("_height")
         return self._unchanged(layers, parts).withColumn(OUTCOME, kept).union(changed)
 
+    def _replacing_keys(self, layer: _Layer, parts: Collection[int] | None) -> tuple[DataFrame, int, list[int]]:
+        """The keys with which `layer` may hide older rows, a bound on their number, and their partitions."""
+        if layer.replacing_rows is None:
+            return self._rows_of(layer, parts).select(*self.keys), layer.rows, layer.parts
+        chosen = [part for part in layer.replacing_parts if parts is None or part in parts]
+        replacing = self._rows_of(layer, chosen).where(F.col(OUTCOME) != "inserted")
+        return replacing.select(*self.keys), layer.replacing_rows, chosen
+
     def _unchanged(self, layers: Sequence[_Layer], parts: Collection[int] | None) -> DataFrame:
         """The rows of the oldest layer whose key no later one has. Of a large layer, only the doubtful are joined."""
-        base, *later = (self._rows_of(layer, parts) for layer in layers)
-        keys, count = union_all(later).select(*self.keys), sum(layer.rows for layer in layers[1:])
+        base, *later = layers
+        frames, counts, places = zip(*(self._replacing_keys(layer, parts) for layer in later), strict=True)
+        keys, count = union_all(frames), sum(counts)
 
         def without(rows: DataFrame, others: DataFrame) -> DataFrame:
             same_key = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
             return rows.join(others.select(F.struct(*self.keys).alias("_key")), same_key, "anti")
 
-        if layers[0].rows <= _MAX_UNSIFTED_ROWS:
-            return without(base, keys)
-        doubtful, untouched = sift(base, keys, self.keys, count)
-        return untouched.union(without(doubtful, sift(keys, doubtful, self.keys, count)[0]))
+        if base.rows <= _MAX_UNSIFTED_ROWS:
+            return without(self._rows_of(base, parts), keys)
+        wanted, touched = set(base.parts if parts is None else parts), set().union(*places)
+        doubtful, untouched = sift(self._rows_of(base, wanted & touched), keys, self.keys, count)
+        # Keys stored without a look at the table may be mostly new. Thinning them out is worth another scan.
+        if any(layer.replacing_rows is None for layer in later):
+            keys = sift(keys, doubtful, self.keys, count)[0]
+        return union_all([self._rows_of(base, wanted - touched), untouched, without(doubtful, keys)])
