stream_region_switch_alerts: scan stored state once per epoch

Symptom: Streaming 1.2 million silver rows in three epochs read 11.7 million rows and shuffled 560 MB.
Evidence: Every epoch deduplicated its state again: each layer of sightings was scanned three times, the slot join ran once per branch of that read (4.8 million rows into one stage), and a further shuffle made its result distinct.
Fix: Repeats are dropped only in the window that finds the alerts. Arrivals go straight to it, earlier sightings are scanned once and sifted without a shuffle, and alerts are stored as new keys so that their layers read as a plain union.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 951 -> 462 s, shuffle 5.91 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 370 -> 235 MB; at 6 GB of input CPU 3825 -> 1427 s, shuffle 35.98 -> 12.89 GB, spill 0.00 -> 0.00 GB, read 27.63 -> 16.55 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 980 -> 462 s, shuffle 5.91 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.75 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 370 -> 235 MB.

@@ -60,14 +60,18 @@ def recently_different(rows: DataFrame, key: str, time: str, value: str, seconds
     """The distinct (key, time, value) rows whose key showed another value at that time or up to `seconds` before.
 
     A stretch of a sorted timeline holds two values exactly if two neighbours in it differ, so it is enough to carry
-    along the start of the latest such change.
+    along the start of the latest such change. Repeats are neighbours too, and are dropped only there, so callers thin
+    out rows that may come very often.
     """
     timeline = Window.partitionBy(key, "_block")
     neighbours = timeline.orderBy(time, value)
     change_start = F.when(F.lag(value).over(neighbours) != F.col(value), F.lag(time).over(neighbours))
+    is_repeat = F.lag(time).over(neighbours).eqNullSafe(F.col(time))
+    is_repeat &= F.lag(value).over(neighbours).eqNullSafe(F.col(value))
     marked = (
-        _in_blocks(rows.select(key, time, value).distinct(), time, seconds)
-        .withColumn("_change", change_start)
+        _in_blocks(rows.select(key, time, value), time, seconds)
+        .withColumns({"_change": change_start, "_repeat": is_repeat})
+        .where("NOT _repeat")
         .withColumn("_change", F.max("_change").over(timeline.orderBy(time)))
     )
     age = F.unix_micros(time) - F.unix_micros("_change")

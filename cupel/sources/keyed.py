@@ -60,9 +60,15 @@ class KeyedTable(TypedTable):
             newest += step * self._manifest(newest + step).exists()
         return newest
 
-    def read(self, parts: Collection[int] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of some partitions or of all, as of some version or of the newest."""
-        return self._resolve(self._layers(self.version() if version is None else version), parts).drop(OUTCOME)
+    def read(
+        self, parts: Collection[int] | None = None, version: int | None = None, *, old_copies: bool = False
+    ) -> DataFrame:
+        """The rows of some partitions or of all, as of some version or of the newest.
+
+        With `old_copies`, rows that were replaced or deleted may come too. That takes one scan and no shuffle.
+        """
+        layers = self._layers(self.version() if version is None else version)
+        return self._resolve(layers, parts, old_copies=old_copies).drop(OUTCOME)
 
     def read_with_outcome(self) -> DataFrame:
         """The table, and as `outcome` what the last merge did to each row: 'inserted', 'updated' or 'kept'."""
@@ -116,13 +122,17 @@ class KeyedTable(TypedTable):
         """Make `rows` the whole table."""
         self.apply(differences(self.read(), rows, self.keys))
 
-    def put(self, rows: DataFrame, version: int | None = None) -> None:
-        """Store `rows` over any with the same keys, without reading the table."""
-        self.apply(rows.withColumn(OUTCOME, F.lit("updated")), version)
+    def put(self, rows: DataFrame, version: int | None = None, *, all_new: bool = False) -> None:
+        """Store `rows` over any with the same keys, without reading the table. `all_new` promises there are none."""
+        outcome = F.lit("inserted" if all_new else "updated")
+        self.apply(rows.withColumn(OUTCOME, outcome), version, inserts_are_new=all_new)
 
-    def apply(self, changes: DataFrame, version: int | None = None) -> None:
-        """Store rows with an `outcome`, one per key, as a new version. The outcome 'deleted' removes the key."""
-        self._commit(self._gathered(changes), version)
+    def apply(self, changes: DataFrame, version: int | None = None, *, inserts_are_new: bool = False) -> None:
+        """Store rows with an `outcome`, one per key, as a new version. The outcome 'deleted' removes the key.
+
+        `inserts_are_new` promises that no stored row has the key of an 'inserted' one, so readers need not look.
+        """
+        self._commit(self._gathered(changes), version, inserts_are_new=inserts_are_new)
 
     def _commit(self, placed: DataFrame, version: int | None, *, inserts_are_new: bool = False) -> None:
         self.create()
@@ -185,7 +195,8 @@ class KeyedTable(TypedTable):
             first -= 1
         folded = self._newest_changes(layers[first:]).drop("_height")
         needed = folded if first else folded.where(F.col(OUTCOME) != DELETED)
-        return [*layers[:first], self._write(self._gathered(needed))]
+        all_new = all(layer.replacing_rows == 0 for layer in layers[first:])
+        return [*layers[:first], self._write(self._gathered(needed), inserts_are_new=all_new)]
 
     def _rows_of(self, layer: _Layer, parts: Collection[int] | None) -> DataFrame:
         chosen = (part for part in layer.parts if parts is None or part in parts)
@@ -199,12 +210,18 @@ class KeyedTable(TypedTable):
         newest = F.max_by(F.struct("*"), "_height").alias("_row")
         return union_all(stacked).groupBy(*self.keys).agg(newest).select("_row.*")
 
-    def _resolve(self, layers: Sequence[_Layer], parts: Collection[int] | None = None) -> DataFrame:
+    def _resolve(
+        self, layers: Sequence[_Layer], parts: Collection[int] | None = None, *, old_copies: bool = False
+    ) -> DataFrame:
         """The current rows. The oldest and largest layer only meets the keys of the others, and is not regrouped."""
         if len(layers) < 2:
             rows = self._rows_of(layers[0], parts) if layers else self._scan([], self._layer_schema)
             return rows.where(F.col(OUTCOME) != DELETED)
-        changes, kept = self._newest_changes(layers[1:], parts), F.lit("kept")
+        kept = F.lit("kept")
+        if old_copies or all(layer.replacing_rows == 0 for layer in layers[1:]):
+            *older, newest = (self._resolve([layer], parts) for layer in layers)
+            return union_all(older).withColumn(OUTCOME, kept).union(newest)
+        changes = self._newest_changes(layers[1:], parts)
         outcome = F.when(F.col("_height") == len(layers) - 1, F.col(OUTCOME)).otherwise(kept)
         changed = changes.where(F.col(OUTCOME) != DELETED).withColumn(OUTCOME, outcome).drop("_height")
         return self._unchanged(layers, parts).withColumn(OUTCOME, kept).union(changed)

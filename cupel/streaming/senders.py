@@ -4,10 +4,11 @@ Spark's session windows and stream joins keep a sender's whole history in one ta
 rows. These jobs keep their state in tables instead, split by time, and revisit only the part that an epoch touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.times import MICROS_PER_SECOND, period_of
+from cupel.operators.sieve import sift
 from cupel.operators.temporal import merge_intervals, recently_different
 from cupel.operators.upsert import differences
 from cupel.quality.rules import PLACEHOLDER_REGIONS
@@ -66,12 +67,15 @@ def region_switch_alerts(silver: DataFrame, folder: Location, seconds: int = 600
     """Append an alert, once, for each sighting of a sender up to `seconds` after one in another region.
 
     A late sighting can set off an alert for one that arrived long before, so each epoch looks again at the stored
-    sightings around its own.
+    sightings around its own. A few more of them, or repeats, do no harm: every alert found among them is real.
     """
-    sighting = [SENDER, TIME, REGION]
-    slot, week = period_of(F.col(TIME), seconds), period_of(F.col(TIME), WEEK)
+    sighting, week = [SENDER, TIME, REGION], period_of(F.col(TIME), WEEK)
     sightings, alerts = (KeyedTable(folder / name, _SIGHTING, sighting, week) for name in ("sightings", "alerts"))
 
+    def slot(shift: int) -> Column:
+        # Slots are as long as a sighting's reach back and forth together, so its two ends name all that it touches.
+        return period_of(F.timestamp_micros(F.unix_micros(TIME) + shift * MICROS_PER_SECOND), 2 * seconds)
+
     def examine(rows: DataFrame, epoch: int) -> None:
         with scratch_space(folder.spark) as scratch:
             arrived = scratch.save(rows.distinct(), weeks=F.collect_set(week))
@@ -79,10 +83,12 @@ def region_switch_alerts(silver: DataFrame, folder: Location, seconds: int = 600
             margin = seconds // WEEK + 1
             weeks = {own + shift for own in arrived.measures["weeks"] for shift in range(-margin, margin + 1)}
 
-            around = arrived.rows.select(SENDER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-            nearby = sightings.read(weeks).withColumn("slot", slot).join(around, [SENDER, "slot"], "semi")
-            found = recently_different(nearby, SENDER, TIME, REGION, seconds)
-            alerts.put(found.join(alerts.read(weeks, version=epoch - 1), sighting, "anti"), epoch)
+            around = arrived.rows.select(SENDER, F.explode(F.array(slot(-seconds), slot(seconds))).alias("slot"))
+            stored = sightings.read(weeks, version=epoch - 1, old_copies=True).withColumn("slot", slot(0))
+            nearby, _ = sift(stored, around, [SENDER, "slot"], 2 * arrived.count)
+            examined = arrived.rows.unionByName(nearby.drop("slot")).where(F.col(SENDER).isNotNull())
+            found = recently_different(examined, SENDER, TIME, REGION, seconds)
+            alerts.put(found.join(alerts.read(weeks, version=epoch - 1), sighting, "anti"), epoch, all_new=True)
 
     located = silver.where(~F.col(REGION).isin(*PLACEHOLDER_REGIONS)).select(*sighting)
     return StreamJob(located.writeStream.foreachBatch(examine), folder, alerts.read)

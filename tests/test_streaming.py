@@ -1,5 +1,6 @@
 """Streams under late rows, restarts and replayed epochs."""
 
+import random
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -8,12 +9,14 @@ import pytest
 
 from cupel.layers.sql import valid_and_normalized
 from cupel.schema import AMOUNT, SCORE, SENDER, STAMP
+from cupel.sources import keyed
 from cupel.sources.location import Location
+from cupel.sources.tables import write_new
 from cupel.streaming import queries, reports, senders
 from cupel.streaming.dedup import unique_transactions
 from cupel.streaming.job import StreamJob, arriving_transactions
 from cupel.streaming.landing import landing_to_silver
-from tests.support import assert_same_rows, at, day, rows_of, run_sql, transaction, upload, write_rows
+from tests.support import assert_same_rows, at, day, plan_of, rows_of, run_sql, transaction, upload, write_rows
 
 
 def replay_last_epoch(job: StreamJob) -> None:
@@ -91,6 +94,48 @@ def test_a_late_sighting_raises_one_alert_for_an_earlier_arrival(run_stream):
     assert rows_of(run_stream(senders.region_switch_alerts, *increments)) == [("s", at(300), "asia")]
 
 
+def test_an_epoch_scans_the_stored_sightings_and_alerts_once(run_stream, as_if_large, monkeypatch):
+    plans = []
+
+    def recording(rows, *arguments):
+        plans.append(plan_of(rows))
+        write_new(rows, *arguments)
+
+    monkeypatch.setattr(keyed, "write_new", recording)
+    monkeypatch.setattr(keyed, "_MAX_UNSIFTED_ROWS", 0)
+    increments = [[transaction(time, region=region) for region in ("asia", "europe")] for time in range(3)]
+    alerts = run_stream(senders.region_switch_alerts, *increments)
+    assert alerts.count() == 6
+    # The arrivals twice, and two earlier epochs each of sightings and of alerts.
+    assert plans[-1].count("FileScan") == 6
+    assert "Exchange" not in plan_of(alerts)
+
+
+def test_repeated_sightings_alert_once_and_those_without_sender_time_or_region_never(run_stream):
+    def seen_in(region: str) -> list[tuple]:
+        return [transaction(time, sender, region=region) for time, sender in ((0, ""), (0, None), (None, "s"))] * 2
+
+    nowhere = [transaction(0, "", region=region) for region in (None, "0", "", "nan")]
+    increments = seen_in("asia"), nowhere, seen_in("asia") + seen_in("europe"), seen_in("europe")
+    alerts = run_stream(senders.region_switch_alerts, *increments)
+    assert_same_rows(alerts, [("", at(0), "asia"), ("", at(0), "europe")])
+
+
+def test_alerts_equal_a_comparison_of_all_pairs_when_layers_are_folded(run_stream, monkeypatch):
+    monkeypatch.setattr(keyed, "_MAX_LAYERS", 3)
+    pick = random.Random(0).choice
+    times = [step + offset for step in range(-3000, 3000, 300) for offset in (0, 1)]
+    increments = [[(pick("abcd"), pick(times), pick("xy")) for _ in range(size)] for size in (70, 10, 10, 10, 10)]
+    seen = set().union(*increments)
+    expected = [
+        (sender, at(time), region)
+        for sender, time, region in seen
+        if any(who == sender and where != region and 0 <= time - when <= 600 for who, when, where in seen)
+    ]
+    feed = [[transaction(time, sender, region=region) for sender, time, region in rows] for rows in increments]
+    assert_same_rows(run_stream(senders.region_switch_alerts, *feed), expected)
+
+
 def test_files_of_one_upload_time_form_one_batch_even_if_they_arrive_apart(inbox, landing, warehouse):
     job = landing_to_silver(landing, warehouse, files_per_epoch=1)
     upload(inbox, "a.csv", 30, "0,s,r,1", "0,only in a,r,1")
